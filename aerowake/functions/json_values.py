@@ -4,6 +4,8 @@ Spark's own parser stops after the first value and turns anything into text on r
 expressions add the missing checks, and run the costly ones only for unusual input.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,18 +13,27 @@ _FAULT = "_fault"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
 
-def json_object(text: Column, fields: str) -> Column:
-    """A struct of ``fields``, or null unless ``text`` is exactly one JSON object in UTF-8.
+def json_object(text: Column, fields: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the parsed ``fields``; null unless ``text`` is one JSON object in UTF-8.
 
     A value that doesn't fit its field's type makes only that field null.
     """
 
-    def if_whole(record: Column) -> Column:
-        plainly_whole = record[_FAULT].isNull() & _closes_only_at_end(text)
-        return F.when((plainly_whole | _is_one_object(text)) & F.is_valid_utf8(text), record)
+    def if_whole(parsed: Column) -> Column:
+        plainly_whole = parsed[_FAULT].isNull() & _closes_only_at_end(text)
+        return F.when((plainly_whole | _is_one_object(text)) & F.is_valid_utf8(text), use(parsed))
 
     # Passing through a one-element array names the parsed value, so the text is parsed once.
-    return F.transform(F.array(F.from_json(text, f"{fields}, {_FAULT} string", _OPTIONS)), if_whole)[0]
+    parsed = F.array(F.from_json(text, f"{fields}, {_FAULT} string", _OPTIONS))
+    return F.transform(parsed, if_whole)[0]
+
+
+def text_or_digits(text: Column, parsed: Column, key: str) -> Column:
+    """The string field ``key`` of the ``parsed`` text; null if it held a boolean, list or object."""
+    value = parsed[key]
+    in_doubt = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
+    was_quoted = F.schema_of_variant(F.from_json(text, f"`{key}` variant")[key]) == "STRING"
+    return F.when(~in_doubt | was_quoted, value)
 
 
 def evaluated_once(value: Column) -> Column:
@@ -30,21 +41,6 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def variant_as(value: Column, kind: str) -> Column:
-    """A variant as ``string``, ``double``, ``bigint`` or ``boolean``; null if it isn't one.
-
-    A number also serves as text, and the text "NaN" as a double.
-    """
-    found = F.schema_of_variant(value)
-    if kind in ("bigint", "boolean"):
-        return F.when(found == kind.upper(), value.try_cast(kind))
-    text = found == "STRING"
-    if kind == "double":
-        text &= value.try_cast("string") == "NaN"
-    number = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE")
-    return F.when(number | text, value.try_cast(kind))
-
-
 def _closes_only_at_end(text: Column) -> Column:
     return F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
 

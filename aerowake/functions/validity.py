@@ -1,6 +1,7 @@
 """What makes a flight record usable."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from aerowake.schemas import FEATURES
 
 
-def has_values(*names: str) -> Column:
-    """None of the number columns is null or NaN. Unlike ``dropna``, it reaches a Parquet scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() & ~F.isnan(name) for name in names))
+def has_values(*numbers: Column | str) -> Column:
+    """None of the numbers is null or NaN. Unlike ``dropna``, the test reaches a Parquet scan."""
+    return reduce(operator.and_, (F.isnotnull(number) & ~F.isnan(number) for number in numbers))
 
 
 def nan_as_null(name: str) -> Column:
@@ -42,10 +43,13 @@ def is_airborne() -> Column:
     return F.col("on_ground").eqNullSafe(False)
 
 
-def is_trainable() -> Column:
-    """The record shows an aircraft in flight, with every model feature present and sane."""
-    sane = (F.col("baro_altitude") > 0) & (F.col("velocity") >= 0)
-    return is_airborne() & has_values(*FEATURES) & sane
+def is_trainable(field: Callable[[str], Column] = F.col) -> Column:
+    """The record shows an aircraft in flight, with every model feature present and sane.
+
+    ``field`` finds a flight field by name, for records that aren't laid out as columns.
+    """
+    sane = (field("baro_altitude") > 0) & (field("velocity") >= 0)
+    return field("on_ground").eqNullSafe(False) & has_values(*map(field, FEATURES)) & sane
 
 
 def is_on_globe() -> Column:

@@ -1,46 +1,41 @@
 """Flight records to and from their JSON messages."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowake.functions.json_values import evaluated_once, json_object, variant_as
+from aerowake.functions.json_values import evaluated_once, json_object, text_or_digits
 from aerowake.schemas import FLIGHT_TYPES
 
 _JSON_KEYS = {name: name for name in FLIGHT_TYPES} | {"position_time": "timestamp"}
-
-# Text is read as a variant, which remembers whether it was text, a number or something else.
-_JSON_FIELDS = ", ".join(
-    f"`{_JSON_KEYS[name]}` {'variant' if kind == 'string' else kind}"
-    for name, kind in FLIGHT_TYPES.items()
-)
+_JSON_FIELDS = ", ".join(f"`{_JSON_KEYS[name]}` {kind}" for name, kind in FLIGHT_TYPES.items())
 
 
 def parse_record(text: Column) -> Column:
-    """Parse one message for ``record_fields``; null unless it is one whole JSON object."""
-    return json_object(text, _JSON_FIELDS)
+    """A struct of one message's flight fields; null unless it is one whole JSON object.
 
+    Wrongly typed and infinite values are null. A number serves as text, and "NaN" as a double.
+    """
 
-def record_fields(record: Column) -> dict[str, Column]:
-    """The flight fields of a parsed message. Wrongly typed and infinite values are null."""
-    fields = {}
-    for name, kind in FLIGHT_TYPES.items():
-        value = record[_JSON_KEYS[name]]
+    def field(parsed: Column, name: str) -> Column:
+        key, kind = _JSON_KEYS[name], FLIGHT_TYPES[name]
         if kind == "string":
-            value = variant_as(value, kind)
-        elif kind == "double":
-            value = F.when(F.abs(value) != float("inf"), value)
-        fields[name] = value
-    return fields
+            return text_or_digits(text, parsed, key)
+        value = parsed[key]
+        return F.when(F.abs(value) != math.inf, value) if kind == "double" else value
+
+    def record(parsed: Column) -> Column:
+        return F.struct(*(field(parsed, name).alias(name) for name in FLIGHT_TYPES))
+
+    return json_object(text, _JSON_FIELDS, record)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``parsed`` and the flight fields of ``payload``. No message is dropped or can fail."""
-    record = F.col("_record")
-    parsed = evaluated_once(parse_record(F.col("payload").cast("string")))
-    return (
-        messages.withColumn("_record", parsed)
-        .withColumns({"parsed": record.isNotNull(), **record_fields(record)})
-        .drop("_record")
+    record = evaluated_once(parse_record(F.col("payload").cast("string")))
+    return messages.withColumn("_record", record).select(
+        *messages.columns, F.col("_record").isNotNull().alias("parsed"), "_record.*"
     )
 
 

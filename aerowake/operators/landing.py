@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerowake.functions.json_values import evaluated_once
 from aerowake.functions.periods import utc_clock
-from aerowake.operators.codec import parse_record, record_fields
+from aerowake.operators.codec import parse_record
 from aerowake.operators.joins import lookup
 from aerowake.operators.ordering import top_per
 
@@ -33,8 +33,7 @@ def intact_records(files: DataFrame) -> DataFrame:
         files.select("folder", "file_id", evaluated_once(lines).alias("lines"))
         .filter(F.forall("lines", lambda line: line["record"].isNotNull()))
         .select("folder", "file_id", F.inline("lines"))
-        .withColumns(record_fields(F.col("record")))
-        .drop("record")
+        .select("folder", "file_id", "line_no", "record.*")
     )
 
 

@@ -1,15 +1,20 @@
-"""Responses of the flight API: their records, and what each polling run achieved."""
+"""Responses of the flight API: their records, and what each polling run achieved.
+
+Reports reduce each response to its addresses where it is read, so no body is ever shuffled.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowake.functions.json_values import evaluated_once, json_object, variant_as
-from aerowake.functions.periods import BATCH_SECONDS, period_start
+from aerowake.functions.json_values import evaluated_once, json_object
+from aerowake.functions.periods import MINUTE, period_start
 from aerowake.functions.validity import is_trainable
 from aerowake.operators.joins import lookup
 from aerowake.operators.ordering import top_per, with_previous
 from aerowake.schemas import FLIGHT_TYPES
-from aerowake.workspace import materialize, measure
+from aerowake.workspace import materialize
 
 # Where a state vector holds each flight field, counted from zero.
 VECTOR_POSITIONS = {
@@ -26,19 +31,18 @@ VECTOR_POSITIONS = {
     "vertical_rate": 11,
 }
 
+# The columns that identify one state vector.
+VECTOR_IDS = ("snapshot_id", "state_no")
+
 # A collection run stops once it has seen this many aircraft, or has made this many calls.
 TARGET_AIRCRAFT = 800
 MAX_CALLS = 5
 
+_CALL_ORDER = ("fetched_at", "snapshot_id")
 _FIRST_ERROR_STATUS = 400
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per call; a response may have been stored more than once."""
-    return snapshots.dropDuplicates(["snapshot_id"])
-
-
 def flatten_states(snapshots: DataFrame) -> DataFrame:
     """One flight record per state vector of each good response, numbered by ``state_no``.
 
@@ -46,12 +50,11 @@ def flatten_states(snapshots: DataFrame) -> DataFrame:
     that was empty to begin with is null.
     """
     fields = {name: _vector_field(F.col("_vector"), name) for name in FLIGHT_TYPES}
-    callsign = F.col("callsign")
+    callsign = fields["callsign"]
+    fields["callsign"] = F.when(callsign != "", F.btrim(callsign, F.lit(_WHITE_SPACE)))
     return (
-        snapshots.filter(_succeeded())
-        .select("*", F.posexplode(_body()["states"]).alias("state_no", "_vector"))
+        snapshots.select("*", F.posexplode(_state_vectors()).alias("state_no", "_vector"))
         .withColumns(fields)
-        .withColumn("callsign", F.when(callsign != "", F.btrim(callsign, F.lit(_WHITE_SPACE))))
         .drop("_vector", "response_body", "http_status")
     )
 
@@ -62,88 +65,85 @@ def collection_runs(
     """What each run gathers by taking whole calls until ``target`` aircraft have been seen.
 
     Gives ``calls_used``, ``records``, ``aircraft``, and as ``samples`` the aircraft with a record
-    fit for training. Only a run's first ``max_calls`` responses are ever parsed.
+    fit for training.
     """
-    turns = measure(_first_calls(snapshots, max_calls))
-    calls = lookup(snapshots.drop("run_id"), turns, ["snapshot_id"], "inner")
-    seen = (
-        flatten_states(distinct_snapshots(calls))
-        .groupBy("run_id", "icao24")
-        .agg(
-            F.min("turn").alias("first_seen"),
-            F.min(F.when(is_trainable(), F.col("turn"))).alias("first_fit"),
-            F.array(*(F.count_if(F.col("turn") <= n) for n in range(max_calls))).alias("records"),
-        )
-    )
-    after_each_turn = (
-        seen.select("*", F.posexplode("records").alias("turn", "records_so_far"))
-        .unionByName(turns.frame, allowMissingColumns=True)
-        .groupBy("run_id", "turn")
-        .agg(
-            F.count("snapshot_id").alias("calls"),
-            F.coalesce(F.sum("records_so_far"), F.lit(0)).alias("records"),
-            F.count_if(F.col("first_seen") <= F.col("turn")).alias("aircraft"),
-            F.count_if(F.col("first_fit") <= F.col("turn")).alias("samples"),
-        )
-        .filter(F.col("calls") > 0)
-    )
-    reached_at = F.when(F.col("aircraft") >= target, F.col("turn"))
-    stop_first = Window.partitionBy("run_id").orderBy(reached_at.asc_nulls_last(), F.desc("turn"))
-    return (
-        after_each_turn.withColumn("place", F.row_number().over(stop_first))
-        .filter(F.col("place") == 1)
-        .select("run_id", (F.col("turn") + 1).alias("calls_used"), "records", "aircraft", "samples")
-    )
+    final = (F.max(name).alias(name) for name in ("calls_used", "records", "aircraft", "samples"))
+    return _calls_taken(snapshots, target, max_calls).groupBy("run_id").agg(*final)
 
 
 def collected_snapshots(
     snapshots: DataFrame, target: int = TARGET_AIRCRAFT, max_calls: int = MAX_CALLS
 ) -> DataFrame:
-    """The responses that each run takes under the rule of ``collection_runs``."""
-    used = collection_runs(snapshots, target, max_calls)
-    taken = _first_calls(snapshots, max_calls).join(used, "run_id").filter("turn < calls_used")
-    return distinct_snapshots(
-        lookup(snapshots, taken.select("snapshot_id"), ["snapshot_id"], "semi")
-    )
+    """The responses that the runs take under the rule of ``collection_runs``, each once."""
+    taken = _calls_taken(snapshots, target, max_calls).select("snapshot_id")
+    return lookup(snapshots.dropDuplicates(["snapshot_id"]), taken, ["snapshot_id"], "semi")
 
 
 def poll_turnover(snapshots: DataFrame) -> DataFrame:
     """Each call's ``outcome``, and the aircraft gained and lost since its run's last good call."""
-    states = F.col("body.states")
+    named = F.when(F.col("outcome") == "ok", F.array_compact("addresses"))
+    polls = _calls(snapshots).select("run_id", "outcome", *_CALL_ORDER, named.alias("present"))
+    minute = period_start("fetched_at", MINUTE)
+    present, past = F.col("present"), F.col("previous.present")
+    return with_previous(
+        materialize(polls), ["run_id", "outcome"], _CALL_ORDER, minute, ["present"]
+    ).select(
+        "snapshot_id",
+        "run_id",
+        "outcome",
+        _length(present).alias("aircraft"),
+        _length(F.array_except(present, past)).alias("appeared"),
+        _length(F.array_except(past, present)).alias("vanished"),
+    )
+
+
+def _calls(snapshots: DataFrame) -> DataFrame:
+    """One short row per call, however often its response was stored."""
+    vectors = F.col("vectors")
     outcome = (
         F.when(~_succeeded().eqNullSafe(True), "failed")
-        .when(F.col("body").isNull(), "unreadable")
-        .when(F.size(states) > 0, "ok")
-        .otherwise("empty")
+        .when(vectors.isNull(), "unreadable")
+        .when(F.size(vectors) == 0, "empty")
+        .otherwise("ok")
     )
-    addresses = F.array_compact(F.transform(states, lambda state: _vector_field(state, "icao24")))
-    polls = materialize(
-        distinct_snapshots(snapshots)
-        .withColumn("body", evaluated_once(F.when(_succeeded(), _body())))
+    fit = F.filter(vectors, lambda vector: is_trainable(partial(_vector_field, vector)))
+
+    def addresses(among: Column) -> Column:
+        return F.array_distinct(F.transform(among, lambda vector: _vector_field(vector, "icao24")))
+
+    return (
+        snapshots.withColumn("vectors", evaluated_once(_state_vectors()))
         .select(
-            "snapshot_id",
             "run_id",
-            "fetched_at",
+            *_CALL_ORDER,
             outcome.alias("outcome"),
-            F.when(F.size(states) > 0, F.array_distinct(addresses)).alias("present"),
+            F.coalesce(_length(vectors), F.lit(0)).alias("records"),
+            addresses(vectors).alias("addresses"),
+            addresses(fit).alias("fit_addresses"),
         )
+        .dropDuplicates(["snapshot_id"])
     )
 
-    good = polls.filter(F.col("outcome") == "ok")
-    links = with_previous(
-        good.select("run_id", "fetched_at", "snapshot_id"),
-        keys=["run_id"],
-        order=["fetched_at", "snapshot_id"],
-        bucket=period_start("fetched_at", BATCH_SECONDS),
-    ).select("snapshot_id", F.col("previous.snapshot_id").alias("previous_id"))
-    earlier = good.select(F.col("snapshot_id").alias("previous_id"), F.col("present").alias("past"))
-    return polls.join(links.join(earlier, "previous_id"), "snapshot_id", "left").select(
-        "snapshot_id",
-        "run_id",
-        "outcome",
-        F.array_size("present").cast("bigint").alias("aircraft"),
-        F.array_size(F.array_except("present", "past")).cast("bigint").alias("appeared"),
-        F.array_size(F.array_except("past", "present")).cast("bigint").alias("vanished"),
+
+def _calls_taken(snapshots: DataFrame, target: int, max_calls: int) -> DataFrame:
+    """The calls that each run makes before it stops, with its totals after each of them."""
+    in_turn = Window.partitionBy("run_id").orderBy("place")
+
+    def distinct_so_far(addresses: str) -> Column:
+        return _length(F.array_distinct(F.flatten(F.collect_list(addresses).over(in_turn))))
+
+    return (
+        top_per(_calls(snapshots), ["run_id"], _CALL_ORDER, max_calls)
+        .withColumns(
+            {
+                "records": F.sum("records").over(in_turn),
+                "aircraft": distinct_so_far("addresses"),
+                "samples": distinct_so_far("fit_addresses"),
+            }
+        )
+        .withColumn("seen_before", F.lag("aircraft", default=0).over(in_turn))
+        .filter(F.col("seen_before") < target)
+        .withColumnRenamed("place", "calls_used")
     )
 
 
@@ -151,17 +151,25 @@ def _succeeded() -> Column:
     return F.col("http_status") < _FIRST_ERROR_STATUS
 
 
-def _body() -> Column:
-    return json_object(F.col("response_body"), "states array<variant>")
+def _state_vectors() -> Column:
+    """A response's vectors as lists of texts; null if the call failed or can't be read."""
+    body = F.col("response_body")
+    # An entry that isn't a list defeats the one-step parse, but must not cost the others.
+    one_by_one = F.transform(
+        F.from_json(body, "states array<string>")["states"],
+        lambda entry: F.from_json(entry, "array<string>"),
+    )
+    vectors = json_object(
+        body,
+        "states array<array<string>>",
+        lambda parsed: F.coalesce(parsed["states"], one_by_one, F.array()),
+    )
+    return F.when(_succeeded(), vectors)
 
 
 def _vector_field(vector: Column, name: str) -> Column:
-    value = F.variant_get(vector, f"$[{VECTOR_POSITIONS[name]}]", "variant")
-    return variant_as(value, FLIGHT_TYPES[name])
+    return F.get(vector, VECTOR_POSITIONS[name]).try_cast(FLIGHT_TYPES[name])
 
 
-def _first_calls(snapshots: DataFrame, max_calls: int) -> DataFrame:
-    """Each run's first calls, with their ``turn`` counted from zero."""
-    calls = snapshots.select("run_id", "fetched_at", "snapshot_id").distinct()
-    first = top_per(calls, ["run_id"], [F.col("fetched_at"), F.col("snapshot_id")], max_calls)
-    return first.select("snapshot_id", "run_id", (F.col("place") - 1).alias("turn"))
+def _length(values: Column) -> Column:
+    return F.array_size(values).cast("bigint")

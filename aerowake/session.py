@@ -15,7 +15,7 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -23,17 +23,12 @@ def build_session(
 ) -> SparkSession:
     """Start a session suited to the library. Any other session gives the same results.
 
-    Unless the deployment says otherwise, a local session shuffles into one partition per core,
-    and a cluster keeps stream state in RocksDB, off the executors' heap.
+    Unless told otherwise, a local session shuffles into one partition per core.
     """
     builder = SparkSession.builder.appName("aerowake").config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark):
-        key, value = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    else:
-        key, value = "spark.sql.streaming.stateStore.providerClass", _ROCKSDB
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -43,24 +38,20 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``defaults`` that the session doesn't set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """The few file-system operations that Spark's readers and writers don't offer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._as_path = self._apache.hadoop.fs.Path
         self._location = self._as_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,10 +27,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """The number and total length of the files at or below the path."""
-        summary = self._files.getContentSummary(self._location)
-        return summary.getFileCount(), summary.getLength()
+    def is_mounted(self) -> bool:
+        """Whether the path is on a local or network disk, not in HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
+    def row_groups(self) -> int:
+        """About how many Parquet row groups lie at the path, judging all files by the first."""
+        hadoop = self._apache.parquet.hadoop
+        entries = self._files.listStatus(self._location, hadoop.util.HiddenFileFilter.INSTANCE)
+        if not entries or entries[0].isDirectory():
+            return self._files.getContentSummary(self._location).getFileCount()
+        first = hadoop.util.HadoopInputFile.fromStatus(entries[0], self._files.getConf())
+        with closing(hadoop.ParquetFileReader.open(first)) as reader:
+            return len(entries) * reader.getRowGroups().size()
 
     def create(self) -> None:
         self._files.mkdirs(self._location)

@@ -18,19 +18,21 @@ TABLE_SCHEMAS = {
     "stored_trees": schemas.TREES,
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or folder. Ask to ``spread`` it when costly work per row follows."""
+    rows = spark.read.schema(schema).parquet(path)
+    return _spread(rows, path) if spread else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table. Ask to ``spread`` it when costly work per row follows the scan."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread(rows, Folder(spark, path)) if spread else rows
+    """Read one of the input tables."""
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], spread)
 
 
 def stream_parquet(
@@ -40,15 +42,16 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    source = Folder(spark, path)
     # The file source follows folders and patterns, so one file is named by a pattern.
-    pattern = re.sub(r".$", r"[\g<0>]", path) if source.is_file() else path
-    return _spread(reader.parquet(pattern), source)
+    pattern = re.sub(r".$", r"[\g<0>]", path) if Folder(spark, path).is_file() else path
+    return reader.parquet(pattern)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Follow one of the input tables as a stream."""
+    path = table_path(data_dir, name)
+    rows = stream_parquet(spark, path, TABLE_SCHEMAS[name])
+    return _spread(rows, path) if spread else rows
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -56,10 +59,9 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
-def _spread(rows: DataFrame, source: Folder) -> DataFrame:
-    """Share a table of too few row groups among all cores. A large table isn't shuffled."""
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Share rows among all cores if the scan, one task per row group, would leave most idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files, size = source.files_and_bytes()
-    if max(files, size // _ROW_GROUP_BYTES) >= cores:
+    if 2 * Folder(rows.sparkSession, path).row_groups() > cores:
         return rows
     return rows.repartition(cores, rows.columns[0])

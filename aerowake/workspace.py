@@ -14,6 +14,8 @@ from aerowake.sources.folders import Folder
 SMALL_BYTES_SETTING = "spark.aerowake.smallTableBytes"
 DEFAULT_SMALL_BYTES = 32 << 20
 
+_WORD = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -66,7 +68,7 @@ class Measured:
 
 def measure(frame: DataFrame) -> Measured:
     """Materialize ``frame`` and take its size in the same pass."""
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    row_bytes = F.lit(sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema))
     observation = Observation()
     stored = materialize(
         frame.observe(observation, F.count("*").alias("rows"), F.sum(row_bytes).alias("size"))
@@ -75,13 +77,13 @@ def measure(frame: DataFrame) -> Measured:
     return Measured(stored, totals["rows"], totals["size"] or 0)
 
 
-def _bytes(value: Column, kind: T.DataType) -> Column:
-    word = F.lit(8).cast("bigint")
+def _bytes(value: Column, kind: T.DataType) -> Column | int:
+    """The room that a value takes: a plain number if its type alone decides it."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(word + F.octet_length(value), word)
+        return _WORD + F.zeroifnull(F.octet_length(value))
     if isinstance(kind, T.StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
-    if isinstance(kind, T.ArrayType):
-        total = F.aggregate(value, word, lambda size, item: size + _bytes(item, kind.elementType))
-        return F.coalesce(total, word)
-    return word
+        return _WORD + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if not isinstance(kind, T.ArrayType):
+        return _WORD
+    items = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes(item, kind.elementType))
+    return _WORD + F.zeroifnull(items)

@@ -1,26 +1,9 @@
--- with: scored_states
-WITH RECURSIVE splits AS (
-  SELECT * FROM (
-    SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true)
-    FROM stored_trees
-  ) WHERE feature_no >= 0
-), alerts AS (
-  SELECT state_id, model_id, anomaly_score,
-    list_transform([baro_altitude, velocity, vertical_rate, heading, longitude, latitude],
-      lambda x, i: (if(NOT isnan(x), x, 0) - feature_means[i]) / feature_scales[i]) AS z
-  FROM scored_states JOIN stored_models USING (model_id) WHERE is_anomaly
-), walk AS (
-  SELECT state_id, z, tree_id, 0 AS node, -1 AS tested FROM alerts JOIN stored_trees USING (model_id)
-  UNION ALL
-  SELECT state_id, z, tree_id, if(z[feature_no + 1] <= threshold, left_child, right_child), feature_no
-  FROM walk JOIN splits USING (tree_id, node)
-), votes AS (
-  SELECT state_id, tested, count(*)::INTEGER AS isolating_trees
-  FROM walk ANTI JOIN splits USING (tree_id, node) WHERE tested >= 0 GROUP BY ALL
-)
+-- with: scored_states, reached_leaves
 SELECT state_id, anomaly_score,
-  ['baro_altitude', 'velocity', 'vertical_rate', 'heading', 'longitude', 'latitude'][tested + 1]
+  ['baro_altitude', 'velocity', 'vertical_rate', 'heading', 'longitude', 'latitude'][last_tested + 1]
     AS top_feature,
-  isolating_trees
-FROM alerts JOIN votes USING (state_id)
-QUALIFY row_number() OVER (PARTITION BY state_id ORDER BY isolating_trees DESC, tested) = 1
+  count(*)::INTEGER AS isolating_trees
+FROM scored_states JOIN reached_leaves USING (state_id, recency)
+WHERE is_anomaly AND last_tested >= 0
+GROUP BY state_id, anomaly_score, last_tested
+QUALIFY row_number() OVER (PARTITION BY state_id ORDER BY isolating_trees DESC, last_tested) = 1

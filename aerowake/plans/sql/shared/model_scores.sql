@@ -1,31 +1,13 @@
--- Every archived record under every complete model, by walking each tree node by node.
--- with: complete_models
-WITH RECURSIVE tree_nodes AS (
-  SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true)
-  FROM stored_trees
-), scaled AS (
-  SELECT state_id, model_id, feature_no,
-    (CASE WHEN NOT isnan(value) THEN value ELSE 0 END - feature_means[feature_no + 1])
-      / feature_scales[feature_no + 1] AS z
-  FROM complete_models, (
-    SELECT state_id, unnest(range(6)) AS feature_no,
-      unnest([baro_altitude, velocity, vertical_rate, heading, longitude, latitude]) AS value
-    FROM flight_states
-  )
-), walk AS (
-  SELECT state_id, model_id, tree_id, 0 AS node, 0 AS splits FROM flight_states, stored_trees
-  UNION ALL
-  SELECT state_id, model_id, tree_id, if(z <= threshold, left_child, right_child), splits + 1
-  FROM walk JOIN tree_nodes USING (tree_id, node) JOIN scaled USING (state_id, model_id, feature_no)
-), depths AS (
-  SELECT m, CASE WHEN m <= 2 THEN m - 1 ELSE 2 * (ln(m - 1) + 0.5772156649) - 2 * (m - 1) / m END AS c
-  FROM (SELECT n_samples AS m FROM tree_nodes UNION SELECT sample_size FROM stored_models)
+-- Every archived record's score under every complete model.
+-- with: complete_models, reached_leaves
+WITH depths AS (
+  SELECT m, if(m <= 2, m - 1, 2 * (ln(m - 1) + 0.5772156649) - 2 * (m - 1) / m) AS c
+  FROM (SELECT unnest(range(1, max(sample_size) + 1)) AS m FROM stored_models)
 ), paths AS (
-  SELECT state_id, model_id, avg((splits + c)::DECIMAL(18, 14)) AS mean_path
-  FROM walk JOIN tree_nodes USING (tree_id, node) JOIN depths ON m = n_samples
-  WHERE feature_no < 0
+  SELECT state_id, model_id, recency, avg((splits + c)::DECIMAL(18, 14)) AS mean_path
+  FROM reached_leaves JOIN depths ON m = n_samples
   GROUP BY ALL
 )
 SELECT state_id, model_id, recency, mean_path, -pow(2, -mean_path / c) AS raw_score,
   raw_score - score_offset AS anomaly_score, anomaly_score < 0 AS is_anomaly
-FROM paths JOIN complete_models USING (model_id) JOIN depths ON m = sample_size
+FROM paths JOIN stored_models USING (model_id) JOIN depths ON m = sample_size

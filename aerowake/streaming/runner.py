@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerowake.functions.periods import BATCH_SECONDS
-from aerowake.session import session_settings
+from aerowake.session import session_defaults
 from aerowake.sources.json_folders import HOUR_COLUMN, WRITE_OPTIONS
 from aerowake.sources.versioned import VersionedTable
 
@@ -43,7 +43,7 @@ class Outputs:
     ) -> StreamingQuery:
         """Start ``writer`` as the output ``name``, with ``settings`` applying to it alone."""
         trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if self.live else {"availableNow": True}
-        with session_settings(self.spark, settings or {}):
+        with session_defaults(self.spark, settings or {}):
             return (
                 writer.queryName(f"{name}-{zlib.crc32(self.folder.encode()):08x}")
                 .option("checkpointLocation", self.path(f"_checkpoints/{name}"))

@@ -13,7 +13,7 @@ from aerowake.sources.tables import TABLE_SCHEMAS, table_path
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for name in TABLE_SCHEMAS:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path

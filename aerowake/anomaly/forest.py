@@ -11,6 +11,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _EULER_GAMMA = 0.5772156649
 _WORD_BITS = 64
@@ -37,6 +38,13 @@ class Model:
         header = {field.name: rows[field.name][0].as_py() for field in fields(cls)[:-1]}
         return cls(**header, trees=rows.sort_by("tree_id")["nodes"].combine_chunks())
 
+    @classmethod
+    def by_id(cls, rows: pa.Table) -> dict[int, "Model"]:
+        """Build each of the models whose trees are among ``rows``."""
+        owners = rows["model_id"]
+        models = (cls.from_tree_rows(rows.filter(pc.equal(owners, key))) for key in owners.unique())
+        return {model.model_id: model for model in models}
+
 
 def expected_depth(samples: np.ndarray | int) -> np.ndarray:
     """The mean number of splits that isolate one of ``samples`` points."""

@@ -1,6 +1,6 @@
 """Scoring records on the executors, with one model or with a model per record."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +94,7 @@ def score_by_model(flights: DataFrame, forests: DataFrame | Measured) -> DataFra
 class _Shipped:
     """Broadcast models, each prepared when a task first needs it."""
 
-    def __init__(self, spark: SparkSession, models: Sequence[Model]):
+    def __init__(self, spark: SparkSession, models: Iterable[Model]):
         self._models = spark.sparkContext.broadcast({m.model_id: vars(m) for m in models})
         self._prepared: dict[int, Forest] = {}
 
@@ -123,10 +123,7 @@ def _apply(spark: SparkSession, model: Model, compute: _Kernel, result_type: str
 
 
 def _score_broadcast(flights: DataFrame, forests: DataFrame) -> DataFrame:
-    trees = forests.toArrow()
-    owners = trees["model_id"]
-    models = [Model.from_tree_rows(trees.filter(pc.equal(owners, key))) for key in owners.unique()]
-    shipped = _Shipped(flights.sparkSession, models)
+    shipped = _Shipped(flights.sparkSession, Model.by_id(forests.toArrow()).values())
 
     @F.arrow_udf("double")
     def isolation_forests(*columns: pa.Array) -> pa.Array:

@@ -11,10 +11,10 @@ from aerowake.schemas import MODELS, TREES
 from aerowake.sources.folders import Folder
 from aerowake.sources.tables import TABLE_SCHEMAS, empty_frame, read_table, table_path
 
-# The largest model that is loaded and broadcast: about 6 MB, five times a full default forest.
-MAX_MODEL_NODES = 250_000
+# The most tree nodes that are loaded and broadcast at once: 48 MB, or 39 of the largest forests.
+MAX_LOADED_NODES = 2_000_000
 
-# The most models whose save times or scores are laid side by side in one job.
+# The most models whose save times are laid side by side in one job.
 MAX_LISTED_MODELS = 10_000
 
 _log = logging.getLogger(__name__)
@@ -27,11 +27,15 @@ class ModelStore:
         self._spark = spark
         self._folder = folder
 
+    def is_empty(self) -> bool:
+        """Whether no model is complete."""
+        return self._complete().isEmpty()
+
     def current(self, default: Model | None = None) -> Model | None:
         """The complete model that was saved last, else ``default``. Having neither is logged."""
         newest = self._complete().orderBy(F.desc("saved_at"), F.desc("model_id")).first()
         if newest is not None:
-            return self._load(newest)
+            return self._load([newest])[0]
         if default is None:
             _log.warning("no complete model in %s; train one to enable scoring", self._folder)
         return default
@@ -45,7 +49,7 @@ class ModelStore:
 
     def all(self) -> list[Model]:
         """Every complete model, oldest first."""
-        return [self._load(entry) for entry in self._history()]
+        return self._load(self._history())
 
     def forests(self) -> DataFrame:
         """One row per tree of every complete model, with that model's columns."""
@@ -84,9 +88,10 @@ class ModelStore:
         return empty_frame(self._spark, TABLE_SCHEMAS[name])
 
     def _complete(self) -> DataFrame:
-        trees = self._table("stored_trees").select("model_id", F.size("nodes.n_samples").alias("nodes"))
         return (
-            trees.unionByName(self._table("stored_models"), allowMissingColumns=True)
+            self._table("stored_trees")
+            .select("model_id", F.size("nodes.n_samples").alias("nodes"))
+            .unionByName(self._table("stored_models"), allowMissingColumns=True)
             .groupBy("model_id")
             .agg(F.max("saved_at").alias("saved_at"), F.sum("nodes").alias("nodes"))
             .dropna()
@@ -99,8 +104,9 @@ class ModelStore:
             raise ValueError(f"{self._folder} holds more than {MAX_LISTED_MODELS} models")
         return history
 
-    def _load(self, entry: Row) -> Model:
-        if entry.nodes > MAX_MODEL_NODES:
-            raise ValueError(f"model {entry.model_id} has more than {MAX_MODEL_NODES} nodes")
-        rows = self.forests().filter(F.col("model_id") == entry.model_id)
-        return Model.from_tree_rows(rows.toArrow())
+    def _load(self, entries: list[Row]) -> list[Model]:
+        if sum(entry.nodes for entry in entries) > MAX_LOADED_NODES:
+            raise ValueError("too many tree nodes to load; pass forests() to score_by_model")
+        ids = [entry.model_id for entry in entries]
+        loaded = Model.by_id(self.forests().filter(F.col("model_id").isin(ids)).toArrow())
+        return [loaded[model_id] for model_id in ids]

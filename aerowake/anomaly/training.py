@@ -50,12 +50,6 @@ class Training:
         }
         return scaler_rows(spark.createDataFrame(pa.Table.from_pylist([figures])))
 
-    def mark_samples(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-        """Add ``in_training`` after ``ids``: whether the model learned from the row."""
-        samples = self.samples.select(*ids, F.lit(True).alias("in_training"))
-        in_training = F.col("in_training").isNotNull().alias("in_training")
-        return lookup(rows, samples, ids).select(*ids, in_training, *rows.drop(*ids).columns)
-
 
 def training_samples(
     flights: DataFrame, ids: Sequence[str], per: Sequence[str] = (), keep: Sequence[str] = ()
@@ -70,6 +64,12 @@ def training_samples(
     return latest_per(fit, [*per, "icao24"], ["position_time", *ids])
 
 
+def mark_samples(rows: DataFrame, samples: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Add ``in_training``: whether the row, which ``ids`` identify, is among the ``samples``."""
+    marks = samples.select(*ids, F.lit(True).alias("in_training"))
+    return lookup(rows, marks, ids, skewed=False).fillna({"in_training": False})
+
+
 def readiness() -> Column:
     """Whether ``records`` and ``samples`` suffice for training: no_data, too_few or ready."""
     return (
@@ -115,7 +115,8 @@ def train(
 
     raw = with_anomaly_score(_as_one_model(samples, count), model)
     cut = exact_cutoffs(materialize(raw.select("model_id", "anomaly_score")), contamination).first()
-    _log.info("trained on %d samples, %d flagged (%.1f%%)", count, cut.flagged, 100 * cut.flagged / count)
+    percent = 100 * cut.flagged / count
+    _log.info("trained on %d samples, %d flagged (%.1f%%)", count, cut.flagged, percent)
     return Training(replace(model, score_offset=cut.cutoff), samples, count, cut.flagged)
 
 

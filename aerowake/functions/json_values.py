@@ -4,8 +4,6 @@ Spark's own parser stops after the first value and turns anything into text on r
 expressions add the missing checks, and run the costly ones only for unusual input.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,36 +11,36 @@ _FAULT = "_fault"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
 
-def json_object(text: Column, fields: str, use: Callable[[Column], Column]) -> Column:
-    """``use`` applied to the parsed ``fields``; null unless ``text`` is one JSON object in UTF-8.
+def parse_fields(text: Column, fields: str) -> Column:
+    """A struct of the ``fields`` in ``text``, to be trusted only if ``is_whole_object``.
 
     A value that doesn't fit its field's type makes only that field null.
     """
+    return F.from_json(text, f"{fields}, {_FAULT} string", _OPTIONS)
 
-    def if_whole(parsed: Column) -> Column:
-        plainly_whole = parsed[_FAULT].isNull() & _closes_only_at_end(text)
-        return F.when((plainly_whole | _is_one_object(text)) & F.is_valid_utf8(text), use(parsed))
 
-    # Passing through a one-element array names the parsed value, so the text is parsed once.
-    parsed = F.array(F.from_json(text, f"{fields}, {_FAULT} string", _OPTIONS))
-    return F.transform(parsed, if_whole)[0]
+def is_whole_object(text: Column, parsed: Column) -> Column:
+    """``text``, which ``parse_fields`` has ``parsed``, is exactly one JSON object in UTF-8."""
+    plainly_whole = parsed[_FAULT].isNull() & _closes_only_at_end(text)
+    return (plainly_whole | _is_one_object(text)) & F.is_valid_utf8(text)
 
 
 def text_or_digits(text: Column, parsed: Column, key: str) -> Column:
-    """The string field ``key`` of the ``parsed`` text; null if it held a boolean, list or object."""
+    """The string field ``key`` of the ``parsed`` text; null for a boolean, list or object."""
     value = parsed[key]
     in_doubt = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
     was_quoted = F.schema_of_variant(F.from_json(text, f"`{key}` variant")[key]) == "STRING"
     return F.when(~in_doubt | was_quoted, value)
 
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column | str) -> Column:
     """``value`` as a generator, so that later filters read it instead of computing it again."""
     return F.explode(F.array(value))
 
 
 def _closes_only_at_end(text: Column) -> Column:
-    return F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    all_but_last_byte = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    return text.endswith("}") & ~all_but_last_byte.cast("string").contains("}")
 
 
 def _is_one_object(text: Column) -> Column:

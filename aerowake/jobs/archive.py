@@ -5,8 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowake.anomaly.forest import Model
-from aerowake.anomaly.scoring import scored_records
 from aerowake.functions.periods import event_time, utc_date
 from aerowake.functions.validity import nan_as_null
 from aerowake.operators import landing
@@ -16,11 +14,9 @@ from aerowake.operators.joins import lookup
 from aerowake.operators.tracks import latest_positions, position_changes
 from aerowake.operators.traffic import window_stats
 from aerowake.schemas import FLIGHT_FIELDS
-from aerowake.session import side_by_side
-from aerowake.sources.json_folders import HOUR_COLUMN, with_processing_hour, write_json
+from aerowake.sources.json_folders import write_json
 from aerowake.sources.topics import Topic
 from aerowake.sources.versioned import VersionedTable, replace_table
-from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT
 from aerowake.workspace import materialize, measure
 
 POSITIONS = (
@@ -57,24 +53,8 @@ def replay(states: DataFrame, topic: Topic) -> None:
 
 def write_trend(flights: DataFrame, path: str) -> None:
     """Write every window of clean ``flights`` to a new JSON folder; no record is too late."""
-    write_json(window_stats(flights.withColumn("vertical_rate", nan_as_null("vertical_rate"))), path)
-
-
-def rebuild_monitor_folders(states: DataFrame, model: Model | None, folder: str) -> None:
-    """Write the monitor's three JSON folders anew from the archive, as if processed on arrival."""
-    flights = clean_flights(states).select(
-        F.col("state_id").alias("message_id"),
-        *FLIGHT_FIELDS,
-        F.col("received_at").alias("processing_time"),
-    )
-    hourly = with_processing_hour(flights)
-    scored = scored_records(hourly, model, ["message_id", HOUR_COLUMN])
-    side_by_side(
-        states.sparkSession,
-        lambda: write_json(hourly, f"{folder}/{CLEANED_OUTPUT}"),
-        lambda: write_json(scored, f"{folder}/{SCORED_OUTPUT}"),
-        lambda: write_trend(flights, f"{folder}/{WINDOW_OUTPUT}"),
-    )
+    rates = flights.withColumn("vertical_rate", nan_as_null("vertical_rate"))
+    write_json(window_stats(rates), path)
 
 
 def seed_positions(flights: DataFrame, id_column: str, path: str) -> None:
@@ -104,9 +84,10 @@ def compact_files(files: DataFrame, folder: str) -> DataFrame:
     """
     listing = materialize(landing.fingerprints(files))
     originals = measure(landing.first_copies(listing))
-    chosen = lookup(files, originals.select("file_id"), ["file_id"], "semi")
+    chosen = lookup(files, originals.select("file_id"), ["file_id"], "semi", skewed=False)
     records = replace_table(landing.intact_records(chosen), f"{folder}/records", ["folder"])
-    return replace_table(landing.file_statuses(listing, originals.frame, records), f"{folder}/files")
+    statuses = landing.file_statuses(listing, originals.frame, records)
+    return replace_table(statuses, f"{folder}/files")
 
 
 def _position_table(flights: DataFrame, path: str) -> VersionedTable:

@@ -15,52 +15,62 @@ from aerowake.operators.traffic import top_countries
 from aerowake.session import side_by_side
 from aerowake.sources.files import list_files
 from aerowake.sources.json_folders import read_intact_json, read_newest_json
-from aerowake.sources.versioned import VersionedTable, replace_table
+from aerowake.sources.versioned import VersionedTable
 from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT
 
-HEADLINE = (
-    "active_flights bigint, anomalies bigint, avg_altitude double, avg_velocity double, "
-    "centre_latitude double, centre_longitude double, last_received_at timestamp, "
-    "flights_delta bigint, anomalies_delta bigint, altitude_delta double, velocity_delta double"
-)
+PANELS = ("headline", "map", "top_countries", "feed", "trend", "explorer", "freshness")
+REFRESH_SECONDS = 15
 
 _NEWEST = ("processing_time", "message_id")
+_FLAGS = "callsign string, is_anomaly boolean, rule_based_anomaly boolean"
 
 
-def refresh(
-    spark: SparkSession, monitor_folder: str, panel_folder: str, search: str = ""
-) -> dict[str, DataFrame]:
-    """Replace each panel's table in ``panel_folder``, and return the tables by name.
+class Dashboard:
+    """One table per panel under ``panel_folder``, computed from a monitor's output folder."""
 
-    The panels are headline, map, top_countries, feed, trend, explorer and freshness. Flights are
-    those of the five newest batches, while flags count from all time. Damaged files are skipped,
-    and a missing folder gives zeros and empty panels.
-    """
-    cleaned, scored, windows = (
-        f"{monitor_folder}/{name}" for name in (CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT)
-    )
-    recent, flagged, last_scored, trend = side_by_side(
-        spark,
-        lambda: _recent_flights(spark, cleaned),
-        lambda: read_intact_json(spark, scored, schemas.SCORED, keep=is_flagged()),
-        lambda: read_newest_json(spark, scored, schemas.SCORED, _fills_the_feed),
-        lambda: read_trend(spark, windows),
-    )
-    searches = spark.range(1).select(F.lit(search).alias("search_text"))
-    builders = {
-        "headline": lambda: _headline(recent, flagged, f"{panel_folder}/headline"),
-        "map": lambda: map_points(recent, flagged, "message_id"),
-        "top_countries": lambda: top_countries(recent),
-        "feed": lambda: panels.anomaly_feed(last_scored, _NEWEST),
-        "trend": lambda: trend,
-        "explorer": lambda: explore(recent, searches, _NEWEST),
-        "freshness": lambda: _freshness(spark, monitor_folder),
-    }
+    def __init__(self, spark: SparkSession, monitor_folder: str, panel_folder: str):
+        self._spark = spark
+        self._monitor_folder = monitor_folder
+        self._tables = {name: VersionedTable(spark, f"{panel_folder}/{name}") for name in PANELS}
+
+    def refresh(self, search: str = "") -> dict[str, DataFrame]:
+        """Replace every panel's table, and return the tables by name.
+
+        Flights are those of the five newest batches, while flags count from all time. Damaged
+        files are skipped, and a missing folder gives zeros and empty panels.
+        """
+        spark = self._spark
+        cleaned, scored, windows = (
+            f"{self._monitor_folder}/{name}"
+            for name in (CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT)
+        )
+        recent, flagged, last_scored, trend = side_by_side(
+            spark,
+            lambda: _recent_flights(spark, cleaned),
+            lambda: read_intact_json(spark, scored, _FLAGS, keep=is_flagged()),
+            lambda: read_newest_json(spark, scored, schemas.SCORED, _fills_the_feed),
+            lambda: read_trend(spark, windows),
+        )
+        searches = spark.range(1).select(F.lit(search).alias("search_text"))
+        builders = {
+            "headline": lambda: _headline(recent, flagged, self._tables["headline"]),
+            "map": lambda: map_points(recent, flagged, "message_id"),
+            "top_countries": lambda: top_countries(recent),
+            "feed": lambda: panels.anomaly_feed(last_scored, _NEWEST),
+            "trend": lambda: trend,
+            "explorer": lambda: explore(recent, searches, _NEWEST),
+            "freshness": lambda: _freshness(spark, self._monitor_folder),
+        }
+
+        def publish(name: str) -> DataFrame:
+            self._tables[name].replace(builders[name]())
+            return self.panel(name)
 
-    def publish(name: str) -> DataFrame:
-        return replace_table(builders[name](), f"{panel_folder}/{name}")
+        return dict(zip(PANELS, side_by_side(spark, *(partial(publish, name) for name in PANELS))))
 
-    return dict(zip(builders, side_by_side(spark, *(partial(publish, name) for name in builders))))
+    def panel(self, name: str) -> DataFrame:
+        """One of the ``PANELS`` as of the last refresh."""
+        return self._tables[name].read()
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
@@ -82,9 +92,9 @@ def _fills_the_feed(scored: DataFrame) -> bool:
     return len(scored.take(panels.FEED_LENGTH)) == panels.FEED_LENGTH
 
 
-def _headline(recent: DataFrame, flagged: DataFrame, path: str) -> DataFrame:
-    """The figures and their changes since the last refresh, whose figures lie at ``path``."""
-    last = VersionedTable(recent.sparkSession, path, HEADLINE).read().first()
+def _headline(recent: DataFrame, flagged: DataFrame, shown: VersionedTable) -> DataFrame:
+    """The figures, and how they differ from those ``shown`` so far."""
+    last = shown.read().first() if shown.version >= 0 else None
     changes = {
         delta: F.col(name) - (last[name] if last else F.col(name))
         for name, delta in panels.HEADLINE_DELTAS.items()

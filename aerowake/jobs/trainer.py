@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 
 from aerowake.anomaly.store import ModelStore
 from aerowake.anomaly.training import Training, train, training_samples
-from aerowake.operators.snapshots import flatten_states
-
-VECTOR_IDS = ("snapshot_id", "state_no")
+from aerowake.operators.snapshots import VECTOR_IDS, flatten_states
 
 
 def train_on_snapshots(snapshots: DataFrame, store: ModelStore) -> Training:

@@ -5,38 +5,35 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowake.functions.json_values import evaluated_once, json_object, text_or_digits
+from aerowake.functions.json_values import (
+    evaluated_once,
+    is_whole_object,
+    parse_fields,
+    text_or_digits,
+)
 from aerowake.schemas import FLIGHT_TYPES
 
 _JSON_KEYS = {name: name for name in FLIGHT_TYPES} | {"position_time": "timestamp"}
 _JSON_FIELDS = ", ".join(f"`{_JSON_KEYS[name]}` {kind}" for name, kind in FLIGHT_TYPES.items())
 
 
-def parse_record(text: Column) -> Column:
-    """A struct of one message's flight fields; null unless it is one whole JSON object.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Add ``parsed`` and the flight fields of ``payload``. No message is dropped or can fail.
 
     Wrongly typed and infinite values are null. A number serves as text, and "NaN" as a double.
     """
-
-    def field(parsed: Column, name: str) -> Column:
-        key, kind = _JSON_KEYS[name], FLIGHT_TYPES[name]
-        if kind == "string":
-            return text_or_digits(text, parsed, key)
-        value = parsed[key]
-        return F.when(F.abs(value) != math.inf, value) if kind == "double" else value
-
-    def record(parsed: Column) -> Column:
-        return F.struct(*(field(parsed, name).alias(name) for name in FLIGHT_TYPES))
-
-    return json_object(text, _JSON_FIELDS, record)
+    text = F.col("payload").cast("string")
+    return (
+        messages.withColumn("_json", _parse(text))
+        .withColumn("_checked", _checked_record(text, F.col("_json")))
+        .withColumn("_record", evaluated_once("_checked"))
+        .select(*messages.columns, F.col("_record").isNotNull().alias("parsed"), "_record.*")
+    )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``parsed`` and the flight fields of ``payload``. No message is dropped or can fail."""
-    record = evaluated_once(parse_record(F.col("payload").cast("string")))
-    return messages.withColumn("_record", record).select(
-        *messages.columns, F.col("_record").isNotNull().alias("parsed"), "_record.*"
-    )
+def decode_lines(lines: Column | str) -> Column:
+    """An array of texts as an array of records; null for each that isn't one JSON object."""
+    return F.zip_with(lines, F.transform(lines, _parse), _checked_record)
 
 
 def encode_messages(flights: DataFrame) -> DataFrame:
@@ -44,3 +41,18 @@ def encode_messages(flights: DataFrame) -> DataFrame:
     record = F.struct(*(F.col(name).alias(key) for name, key in _JSON_KEYS.items()))
     payload = F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
     return flights.withColumn("payload", payload).drop(*FLIGHT_TYPES)
+
+
+def _parse(text: Column) -> Column:
+    return parse_fields(text, _JSON_FIELDS)
+
+
+def _checked_record(text: Column, parsed: Column) -> Column:
+    def field(key: str, kind: str) -> Column:
+        if kind == "string":
+            return text_or_digits(text, parsed, key)
+        value = parsed[key]
+        return F.when(F.abs(value) != math.inf, value) if kind == "double" else value
+
+    fields = (field(_JSON_KEYS[name], kind).alias(name) for name, kind in FLIGHT_TYPES.items())
+    return F.when(is_whole_object(text, parsed), F.struct(*fields))

@@ -12,16 +12,23 @@ HOT_KEYS = 1000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "left",
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` as ``left``, ``inner``, ``semi`` or ``anti``.
 
     The table is measured first, and broadcast only if it is small. Otherwise both sides are
-    shuffled, with the rows of each hot key salted over all partitions. Null keys match nothing.
+    shuffled, with the rows of each hot key salted over all partitions. Finding those takes a pass
+    over ``rows``, so say when the keys can't be ``skewed``. Null keys match nothing.
     """
     table = table if isinstance(table, Measured) else measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.frame), list(keys), how)
+    if not skewed:
+        return rows.join(table.frame.hint("merge"), list(keys), how)
     return _salted_join(rows, table.frame, keys, how)
 
 

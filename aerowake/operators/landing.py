@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aerowake.functions.json_values import evaluated_once
 from aerowake.functions.periods import utc_clock
-from aerowake.operators.codec import parse_record
+from aerowake.operators.codec import decode_lines
 from aerowake.operators.joins import lookup
 from aerowake.operators.ordering import top_per
 
@@ -23,17 +23,14 @@ def intact_records(files: DataFrame) -> DataFrame:
 
     A file is parsed and judged within its own row, so nothing is shuffled.
     """
-
-    def parse(text: Column, index: Column) -> Column:
-        line = F.struct((index + 1).alias("line_no"), parse_record(text).alias("record"))
-        return F.when(_has_content(text), line)
-
-    lines = F.array_compact(F.transform(F.split("file_text", r"\r?\n"), parse))
     return (
-        files.select("folder", "file_id", evaluated_once(lines).alias("lines"))
-        .filter(F.forall("lines", lambda line: line["record"].isNotNull()))
-        .select("folder", "file_id", F.inline("lines"))
-        .select("folder", "file_id", "line_no", "record.*")
+        files.withColumn("text", F.split("file_text", r"\r?\n"))
+        .withColumn("record", decode_lines("text"))
+        .select("folder", "file_id", evaluated_once(F.arrays_zip("text", "record")).alias("lines"))
+        .filter(F.forall("lines", lambda line: line.record.isNotNull() | ~_has_content(line.text)))
+        .select("folder", "file_id", F.posexplode("lines.record").alias("index", "record"))
+        .filter(F.col("record").isNotNull())
+        .select("folder", "file_id", (F.col("index") + 1).alias("line_no"), "record.*")
     )
 
 
@@ -41,7 +38,8 @@ def recent_records(files: DataFrame, per_folder: int = RECENT_FILES) -> DataFram
     """The records of each folder's newest data files. A damaged file is skipped, not replaced."""
     listing = files.filter(is_data_file()).select("folder", "modified_at", "file_id")
     newest = top_per(listing, ["folder"], [F.desc("modified_at"), F.desc("file_id")], per_folder)
-    return intact_records(lookup(files, newest.select("file_id"), ["file_id"], "semi"))
+    chosen = lookup(files, newest.select("file_id"), ["file_id"], "semi", skewed=False)
+    return intact_records(chosen)
 
 
 def folder_freshness(files: DataFrame) -> DataFrame:

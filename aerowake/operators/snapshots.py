@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowake.functions.json_values import evaluated_once, json_object
+from aerowake.functions.json_values import evaluated_once, is_whole_object, parse_fields
 from aerowake.functions.periods import MINUTE, period_start
 from aerowake.functions.validity import is_trainable
 from aerowake.operators.joins import lookup
@@ -53,9 +53,10 @@ def flatten_states(snapshots: DataFrame) -> DataFrame:
     callsign = fields["callsign"]
     fields["callsign"] = F.when(callsign != "", F.btrim(callsign, F.lit(_WHITE_SPACE)))
     return (
-        snapshots.select("*", F.posexplode(_state_vectors()).alias("state_no", "_vector"))
+        _with_vectors(snapshots)
+        .select("*", F.posexplode("vectors").alias("state_no", "_vector"))
         .withColumns(fields)
-        .drop("_vector", "response_body", "http_status")
+        .drop("vectors", "_vector", "http_status")
     )
 
 
@@ -112,7 +113,7 @@ def _calls(snapshots: DataFrame) -> DataFrame:
         return F.array_distinct(F.transform(among, lambda vector: _vector_field(vector, "icao24")))
 
     return (
-        snapshots.withColumn("vectors", evaluated_once(_state_vectors()))
+        _with_vectors(snapshots)
         .select(
             "run_id",
             *_CALL_ORDER,
@@ -151,20 +152,21 @@ def _succeeded() -> Column:
     return F.col("http_status") < _FIRST_ERROR_STATUS
 
 
-def _state_vectors() -> Column:
-    """A response's vectors as lists of texts; null if the call failed or can't be read."""
-    body = F.col("response_body")
+def _with_vectors(snapshots: DataFrame) -> DataFrame:
+    """Replace each body by its ``vectors``, as lists of texts; null if it failed or is damaged."""
+    body, parsed = F.col("response_body"), F.col("_json")
     # An entry that isn't a list defeats the one-step parse, but must not cost the others.
     one_by_one = F.transform(
         F.from_json(body, "states array<string>")["states"],
         lambda entry: F.from_json(entry, "array<string>"),
     )
-    vectors = json_object(
-        body,
-        "states array<array<string>>",
-        lambda parsed: F.coalesce(parsed["states"], one_by_one, F.array()),
+    vectors = F.coalesce(parsed["states"], one_by_one, F.array())
+    readable = _succeeded() & is_whole_object(body, parsed)
+    return (
+        snapshots.withColumn("_json", parse_fields(body, "states array<array<string>>"))
+        .withColumn("vectors", evaluated_once(F.when(readable, vectors)))
+        .drop("_json", "response_body")
     )
-    return F.when(_succeeded(), vectors)
 
 
 def _vector_field(vector: Column, name: str) -> Column:

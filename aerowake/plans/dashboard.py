@@ -1,4 +1,4 @@
-"""The dashboard and its panels, computed from the archive."""
+"""The dashboard's panels, computed from the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from aerowake.anomaly.scoring import with_flags
 from aerowake.anomaly.store import ModelStore
 from aerowake.functions.rules import breaks_a_rule
 from aerowake.jobs import dashboard
-from aerowake.jobs.archive import rebuild_monitor_folders, write_trend
+from aerowake.jobs.archive import write_trend
 from aerowake.operators import maps, panels
 from aerowake.operators.explorer import explore
 from aerowake.plans.inputs import archive, clean_archive, scored_archive
@@ -17,15 +17,6 @@ from aerowake.workspace import scratch_folder
 _NEWEST = ("received_at", "state_id")
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the monitor's folders from the archive, refresh all panels, and show the headline."""
-    folder = scratch_folder(spark, "dashboard")
-    model = ModelStore(spark, data_dir).current()
-    rebuild_monitor_folders(archive(spark, data_dir, spread=True), model, f"{folder}/monitor")
-    tables = dashboard.refresh(spark, f"{folder}/monitor", f"{folder}/panels")
-    return tables["headline"].drop(*panels.HEADLINE_DELTAS.values())
-
-
 def kpi_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures at every logged refresh, and how they moved within the session."""
     refreshes = read_table(spark, data_dir, "dashboard_refreshes")

@@ -26,9 +26,14 @@ def scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_flags(clean_archive(spark, data_dir, spread=True), model)
 
 
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log as a stream."""
+    return stream_table(spark, data_dir, "flight_messages", spread=True)
+
+
 def clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log's clean records, as a stream."""
-    return clean_messages(stream_table(spark, data_dir, "flight_messages"))
+    return clean_messages(message_stream(spark, data_dir))
 
 
 def scratch_outputs(spark: SparkSession) -> Outputs:

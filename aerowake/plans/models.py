@@ -7,12 +7,12 @@ from aerowake.anomaly import cutoffs, diagnostics, families, scaler, scoring, tr
 from aerowake.anomaly.regimes import flight_regimes
 from aerowake.anomaly.store import ModelStore
 from aerowake.functions.validity import is_trainable
-from aerowake.jobs.trainer import train_on_archive, train_on_snapshots
+from aerowake.jobs import scoring as jobs
+from aerowake.jobs.trainer import train_on_snapshots
 from aerowake.operators.snapshots import collection_runs
 from aerowake.plans.inputs import archive, clean_archive, scored_archive
 from aerowake.schemas import FEATURES
 from aerowake.sources.tables import read_table
-from aerowake.sources.versioned import replace_table
 from aerowake.workspace import scratch_folder
 
 
@@ -29,11 +29,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a scaler on the training set, and apply it to every clean record."""
-    fitted = scaler.fit_scalers(training_set(spark, data_dir))
-    count, means, scales = replace_table(fitted, scratch_folder(spark, "scaler")).first()
-    scaled = scaler.scaled_features(means, scales)
-    flights = clean_archive(spark, data_dir).filter(F.lit(count > 0))
-    return flights.select("state_id", *(value.alias(f"z_{name}") for name, value in scaled.items()))
+    return jobs.standardize(archive(spark, data_dir), scratch_folder(spark, "scaler"))
 
 
 def fit_clipped_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +51,8 @@ def train_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on the archive, load it again, and rescore all history with it."""
-    store = _new_store(spark)
-    trained = train_on_archive(archive(spark, data_dir), store)
-    scored = scoring.with_anomaly_score(clean_archive(spark, data_dir, spread=True), store.current())
-    rows = trained.mark_samples(scored.select("state_id", "anomaly_score", "is_anomaly"), ["state_id"])
-    return replace_table(rows, scratch_folder(spark, "scores"))
+    states = archive(spark, data_dir, spread=True)
+    return jobs.retrain_and_rescore(states, _new_store(spark), scratch_folder(spark, "scores"))
 
 
 def train_country_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +73,8 @@ def cluster_flight_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current model's score for every clean record; none without a model."""
     model = ModelStore(spark, data_dir).current()
-    scored = scoring.with_anomaly_score(clean_archive(spark, data_dir, spread=True), model)
-    model_id = F.lit(model and model.model_id).cast("bigint").alias("model_id")
-    rows = scored.select("state_id", model_id, "mean_path", "anomaly_score", "is_anomaly")
-    return replace_table(rows, scratch_folder(spark, "scores"))
+    states = archive(spark, data_dir, spread=True)
+    return jobs.score_history(states, model, scratch_folder(spark, "scores"))
 
 
 def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +121,8 @@ def flags_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hour's airborne traffic lies from what the current model learned."""
-    return diagnostics.feature_drift(archive(spark, data_dir), ModelStore(spark, data_dir).required())
+    model = ModelStore(spark, data_dir).required()
+    return diagnostics.feature_drift(archive(spark, data_dir), model)
 
 
 def _new_store(spark: SparkSession) -> ModelStore:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerowake.functions.periods import BATCH_SECONDS, period_start
-from aerowake.functions.rules import is_flagged
+from aerowake.anomaly.store import ModelStore
+from aerowake.jobs.scoring import list_flagged
 from aerowake.operators import alerts, identities, maps, proximity, tracks, traffic
-from aerowake.operators.panels import FEED_COLUMNS
 from aerowake.plans.inputs import clean_archive, scored_archive
-from aerowake.sources.versioned import replace_table
 from aerowake.workspace import scratch_folder
 
 
@@ -25,12 +23,9 @@ def rule_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged records of every ten-second batch, and count them by kind of flag."""
-    batch = {"batch_start": period_start("received_at", BATCH_SECONDS)}
-    flagged = scored_archive(spark, data_dir).filter(is_flagged()).withColumns(batch)
-    listed = replace_table(
-        flagged.select(*batch, "state_id", "icao24", *FEED_COLUMNS), scratch_folder(spark, "flagged")
-    )
-    return alerts.batch_summary(clean_archive(spark, data_dir).withColumns(batch), listed)
+    flights = clean_archive(spark, data_dir, spread=True)
+    model = ModelStore(spark, data_dir).current()
+    return list_flagged(flights, model, scratch_folder(spark, "flagged"))
 
 
 def most_anomalous_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:

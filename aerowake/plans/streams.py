@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowake.anomaly.store import ModelStore
-from aerowake.jobs.trainer import VECTOR_IDS, train_on_snapshots
-from aerowake.operators.cleaning import clean_messages
+from aerowake.jobs.cold_start import cold_start
 from aerowake.operators.codec import decode_messages
-from aerowake.plans.inputs import clean_stream, scratch_outputs
-from aerowake.schemas import FLIGHT_FIELDS, SCORED
-from aerowake.session import side_by_side
-from aerowake.sources.tables import read_table, stream_table
+from aerowake.operators.snapshots import VECTOR_IDS
+from aerowake.plans.inputs import clean_stream, message_stream, scratch_outputs
+from aerowake.schemas import FLIGHT_FIELDS
+from aerowake.sources.tables import stream_table, table_path
 from aerowake.sources.topics import FolderTopic
 from aerowake.streaming import live_tables, monitor, watches
 from aerowake.streaming.ingest import PUBLISHED, start_publisher
-from aerowake.streaming.runner import Outputs, run
-
-_TOPIC = "topic"
+from aerowake.streaming.runner import run
+from aerowake.workspace import scratch_folder
 
 
 def run_flight_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor's four outputs together, and count what each has written."""
     outputs = scratch_outputs(spark)
     model = ModelStore(spark, data_dir).current()
-    run(*monitor.start_monitor(clean_stream(spark, data_dir), model, outputs))
+    monitor.run_monitor(message_stream(spark, data_dir), model, outputs)
     return monitor.output_totals(outputs)
 
 
@@ -51,33 +49,23 @@ def stream_scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's scored folder: every clean record with both flags; none without a model."""
     outputs = scratch_outputs(spark)
     if model := ModelStore(spark, data_dir).current():
-        run(monitor.start_scored(clean_stream(spark, data_dir), model, outputs))
+        run(monitor.start_scored(clean_stream(spark, data_dir), outputs, model))
     return monitor.read_scored(outputs)
 
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the API responses as messages, and show what a subscriber would decode."""
     outputs = scratch_outputs(spark)
-    _publish(data_dir, outputs)
-    messages = outputs.read_parquet(_TOPIC, PUBLISHED)
+    topic = FolderTopic(outputs.path("topic"), PUBLISHED)
+    run(start_publisher(stream_table(spark, data_dir, "api_snapshots"), topic, outputs))
+    messages = outputs.read_parquet("topic", PUBLISHED)
     return decode_messages(messages).select(*VECTOR_IDS, *FLIGHT_FIELDS)
 
 
 def snapshots_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cold start: train on the API responses, publish them, and score the published stream."""
-    outputs = scratch_outputs(spark)
-    store = ModelStore(spark, outputs.path("models"))
-    snapshots = read_table(spark, data_dir, "api_snapshots", spread=True)
-    training, topic = side_by_side(
-        spark, lambda: train_on_snapshots(snapshots, store), lambda: _publish(data_dir, outputs)
-    )
-    flights = clean_messages(topic.subscribe(spark))
-    run(monitor.start_scored(flights, store.required(), outputs, VECTOR_IDS))
-
-    verdicts = ("anomaly_score", "is_anomaly", "rule_based_anomaly")
-    scored = monitor.read_scored(outputs, f"snapshot_id bigint, state_no int, {SCORED}")
-    marked = training.mark_samples(scored.select(*VECTOR_IDS, "icao24", *verdicts), VECTOR_IDS)
-    return marked.select(*VECTOR_IDS, "icao24", "in_training", *verdicts)
+    responses = table_path(data_dir, "api_snapshots")
+    return cold_start(spark, responses, scratch_folder(spark, "cold-start"))
 
 
 def stream_aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +111,3 @@ def _run_watch(spark: SparkSession, data_dir: str, watch: watches.Watch) -> Data
     outputs = scratch_outputs(spark)
     run(watch.start(clean_stream(spark, data_dir), outputs))
     return watch.read(outputs)
-
-
-def _publish(data_dir: str, outputs: Outputs) -> FolderTopic:
-    topic = FolderTopic(outputs.path(_TOPIC), PUBLISHED)
-    run(start_publisher(stream_table(outputs.spark, data_dir, "api_snapshots"), topic, outputs))
-    return topic

@@ -100,14 +100,17 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or in the folder at any other location."""
+def open_topic(location: str, bookmark: str | None = None) -> Topic:
+    """The topic at ``kafka://host:port/name``, or in the folder at any other location.
+
+    A first subscription starts at the oldest message, or with a ``bookmark`` path at the newest.
+    """
     if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(location)
+        return FolderTopic(location, bookmark=bookmark)
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, "latest" if bookmark else "earliest")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -29,13 +29,16 @@ class _Commit(NamedTuple):
 
 
 class VersionedTable:
-    """A table that can be replaced, appended to or, if it has ``keys``, upserted into."""
+    """A table that can be replaced, appended to or, if it has ``keys``, upserted into.
+
+    With a ``schema``, a table that was never written reads as empty.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        schema: str | None = None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ):
@@ -50,17 +53,21 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The newest committed version; -1 before the first."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        commits = self._written or self._commits()
+        return commits[-1].version if commits else -1
 
     def read(self) -> DataFrame:
         """The table as of its newest commit."""
         commits = self._commits()
+        if not commits and self._schema is None:
+            raise FileNotFoundError(self._markers.path)
         if not commits:
             return empty_frame(self._spark, self._schema)
         paths = [f"{self._data.path}/{commit.name}" for commit in commits]
+        schema = self._schema or _schema_of(self._spark.read.parquet(paths[0]).drop("_version"))
         if not self._keys or len(commits) == 1:
-            return self._spark.read.schema(self._schema).parquet(*paths)
-        rows = self._spark.read.schema(f"{self._schema}, _version bigint").parquet(*paths)
+            return self._spark.read.schema(schema).parquet(*paths)
+        rows = self._spark.read.schema(f"{schema}, _version bigint").parquet(*paths)
         return latest_per(rows, self._keys, ["_version"]).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -96,6 +103,7 @@ class VersionedTable:
         if version <= newest:
             return
         commit = _Commit(version, kind, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
+        self._schema = self._schema or _schema_of(rows)
         if self._keys:
             rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
         rows.write.partitionBy(*self._partition_by).parquet(f"{self._data.path}/{commit.name}")
@@ -114,7 +122,10 @@ class VersionedTable:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole of the table at ``path``, and return it as stored."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    table = VersionedTable(rows.sparkSession, path, schema, partition_by=partition_by)
+    table = VersionedTable(rows.sparkSession, path, partition_by=partition_by)
     table.replace(rows)
     return table.read().select(*rows.columns)
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

@@ -1,6 +1,6 @@
 """Stateful transformations of a stream of clean records. Their results are append-only."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -14,13 +14,11 @@ from aerowake.functions.validity import is_airborne
 from aerowake.operators.alerts import rule_hits
 from aerowake.operators.cleaning import timed
 from aerowake.streaming.runner import MEMORY
+from aerowake.streaming.thinning import thin_copies
 
 ALERT = "message_id bigint, rule_name string, icao24 string, position_time bigint, observed double"
 _ALERT_COLUMNS = [field.split()[0] for field in ALERT.split(", ")]
 
-# How many hits a task gathers before it thins them out.
-_HITS_PER_THINNING = 500_000
-
 
 def distinct_reports(flights: DataFrame, memory: str = MEMORY) -> DataFrame:
     """Each position report once, however often it is resent.
@@ -29,9 +27,10 @@ def distinct_reports(flights: DataFrame, memory: str = MEMORY) -> DataFrame:
     """
     # Adding zero turns -0.0 into 0.0; state keys are compared byte by byte.
     point = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
-    shown = ["icao24", "position_time", *point, "message_id", "baro_altitude", "velocity"]
+    identity = ["icao24", "position_time", *point]
+    reports = flights.withColumns(point).select(*identity, "message_id", "baro_altitude", "velocity")
     return (
-        timed(flights.withColumns(point).select(*shown))
+        timed(thin_copies(reports, identity))
         .withWatermark("event_time", memory)
         .dropDuplicates(["icao24", "event_time", *point])
         .drop("event_time")
@@ -75,7 +74,8 @@ def muted_rule_alerts(flights: DataFrame, mute: int = 5 * MINUTE, memory: str =
             return
         hits = next(chunks)
         for chunk in chunks:
-            hits = _first_of_each_second([hits, chunk])
+            hits = pd.concat([hits, chunk]).sort_values("message_id")
+            hits = hits.drop_duplicates("position_time")
         order = np.lexsort([hits["message_id"], hits["position_time"]])
         times = hits["position_time"].to_numpy()[order]
         muted_until, alerts = state.get[0] if state.exists else int(times[0]), []
@@ -89,7 +89,7 @@ def muted_rule_alerts(flights: DataFrame, mute: int = 5 * MINUTE, memory: str =
     # A null would make pandas hold the whole column as inexact floats.
     hits = rule_hits(flights).select(*_ALERT_COLUMNS).fillna({"message_id": 0})
     return (
-        timed(hits.mapInPandas(_thin_out, ALERT))
+        timed(thin_copies(hits, ["icao24", "rule_name", "position_time"], first_by="message_id"))
         .withWatermark("event_time", memory)
         .groupBy("icao24", "rule_name")
         .applyInPandasWithState(
@@ -133,20 +133,3 @@ def recent_alert_marks(
         & time.between(F.col("since"), F.col("until"))
     )
     return points.alias("point").join(pieces.alias("piece"), marks, "semi").select(*shown)
-
-
-def _thin_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    gathered, size = [], 0
-    for batch in batches:
-        gathered.append(batch)
-        size += len(batch)
-        if size >= _HITS_PER_THINNING:
-            yield _first_of_each_second(gathered)
-            gathered, size = [], 0
-    if gathered:
-        yield _first_of_each_second(gathered)
-
-
-def _first_of_each_second(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    hits = pd.concat(parts).sort_values("message_id")
-    return hits.drop_duplicates(["icao24", "rule_name", "position_time"])

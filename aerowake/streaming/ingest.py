@@ -1,28 +1,22 @@
-"""Getting flight records in: from API responses, from a live topic, and from landing folders."""
-
-from dataclasses import replace
+"""Getting flight records in: from API responses and from landing folders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowake.operators.cleaning import clean_messages
-from aerowake.operators.codec import decode_messages, encode_messages
-from aerowake.operators.snapshots import flatten_states
-from aerowake.schemas import FLIGHT, FLIGHT_FIELDS
+from aerowake.operators.codec import encode_messages
+from aerowake.operators.snapshots import VECTOR_IDS, flatten_states
+from aerowake.schemas import FLIGHT_FIELDS
 from aerowake.sources.files import stream_lines
-from aerowake.sources.tables import stream_parquet
-from aerowake.sources.topics import FolderTopic, Topic
+from aerowake.sources.topics import Topic
 from aerowake.streaming.monitor import start_cleaned
 from aerowake.streaming.runner import MEMORY, NO_IDLE_BATCHES, Outputs
+from aerowake.streaming.thinning import thin_copies
 
 PUBLISHED = (
     "message_id bigint, snapshot_id bigint, state_no int, appended_at timestamp, payload binary"
 )
-DECODED = (
-    f"message_id bigint, topic_partition int, log_offset bigint, appended_at timestamp, {FLIGHT}"
-)
-DECODED_OUTPUT = "decoded_flights"
 
 
 def start_publisher(snapshots: DataFrame, topic: Topic, outputs: Outputs) -> StreamingQuery:
@@ -30,36 +24,20 @@ def start_publisher(snapshots: DataFrame, topic: Topic, outputs: Outputs) -> Str
 
     A response that is delivered again is published once. Failed and empty polls are passed over.
     """
-    polls = snapshots.withWatermark("fetched_at", MEMORY).dropDuplicatesWithinWatermark(
-        ["snapshot_id"]
+    polls = (
+        thin_copies(snapshots, ["snapshot_id"])
+        .withWatermark("fetched_at", MEMORY)
+        .dropDuplicatesWithinWatermark(["snapshot_id"])
     )
     flights = flatten_states(polls).select(
-        F.xxhash64("snapshot_id", "state_no").alias("message_id"),
-        "snapshot_id",
-        "state_no",
+        F.xxhash64(*VECTOR_IDS).alias("message_id"),
+        *VECTOR_IDS,
         F.col("fetched_at").alias("appended_at"),
         *FLIGHT_FIELDS,
     )
     return outputs.start("publisher", topic.sink(encode_messages(flights)), NO_IDLE_BATCHES)
 
 
-def start_consumer(topic: Topic, outputs: Outputs) -> StreamingQuery:
-    """Join a topic at its newest offsets and keep a Parquet feed of its decoded records.
-
-    Gaps in the offsets and unreadable messages are passed over. Any number of jobs can then
-    ``follow_feed`` without reading the topic or parsing its JSON again.
-    """
-    if isinstance(topic, FolderTopic):
-        topic = replace(topic, bookmark=outputs.path("_checkpoints/subscription"))
-    records = decode_messages(topic.subscribe(outputs.spark)).filter("parsed")
-    return outputs.append_parquet(DECODED_OUTPUT, records.drop("payload", "parsed"))
-
-
-def follow_feed(outputs: Outputs) -> DataFrame:
-    """The records that ``start_consumer`` writes to ``outputs``, as a stream."""
-    return stream_parquet(outputs.spark, outputs.path(DECODED_OUTPUT), DECODED)
-
-
 def start_file_ingest(
     root: str, outputs: Outputs, files_per_batch: int | None = None
 ) -> StreamingQuery:

@@ -78,6 +78,13 @@ def read_corrected_windows(outputs: Outputs) -> DataFrame:
     )
 
 
+JOBS = {
+    _STATUS: start_aircraft_status,
+    _ESTIMATES: start_aircraft_estimates,
+    _CORRECTIONS: start_corrected_windows,
+}
+
+
 def _status_table(outputs: Outputs) -> VersionedTable:
     schema = (
         "icao24 string, callsign string, position_time bigint, latitude double, longitude double, "

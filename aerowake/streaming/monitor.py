@@ -1,7 +1,7 @@
-"""The flight monitor: four outputs that are kept up to date from one stream of clean records."""
+"""The flight monitor: four outputs that are kept up to date from one stream of messages."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from aerowake.operators.traffic import country_stats, window_stats
 from aerowake.sources.folders import Folder
 from aerowake.sources.json_folders import HOUR_COLUMN, read_json, with_processing_hour
 from aerowake.sources.versioned import VersionedTable
-from aerowake.streaming.runner import Outputs
+from aerowake.streaming.feed import run_jobs
+from aerowake.streaming.runner import Job, Outputs
 
 CLEANED_OUTPUT = "cleaned_flights"
 COUNTRY_OUTPUT = "country_aggregations"
@@ -24,19 +25,18 @@ WINDOW_OUTPUT = "windowed_stats"
 SCORED_OUTPUT = "anomaly_detection"
 
 
-def start_monitor(flights: DataFrame, model: Model | None, outputs: Outputs) -> list[StreamingQuery]:
-    """Start all four outputs, or without a model the three that need none."""
-    queries: list[StreamingQuery] = []
-    try:
-        for start in (start_windows, start_countries, start_cleaned):
-            queries.append(start(flights, outputs))
-        if model is not None:
-            queries.append(start_scored(flights, model, outputs))
-    except BaseException:
-        for query in queries:
-            query.stop()
-        raise
-    return queries
+def run_monitor(
+    messages: DataFrame, model: Model | None, outputs: Outputs, also: Sequence[Job] = ()
+) -> None:
+    """Run all four outputs, or without a model the three that need none, and ``also`` other jobs.
+
+    Returns once the waiting messages are consumed, unless the outputs are live. Raises the error
+    of any output that fails.
+    """
+    jobs = [start_windows, start_countries, start_cleaned, *also]
+    if model is not None:
+        jobs.insert(0, partial(start_scored, model=model))
+    run_jobs(messages, outputs, jobs)
 
 
 def start_cleaned(flights: DataFrame, outputs: Outputs) -> StreamingQuery:
@@ -58,7 +58,7 @@ def start_windows(flights: DataFrame, outputs: Outputs) -> StreamingQuery:
 
 
 def start_scored(
-    flights: DataFrame, model: Model, outputs: Outputs, ids: Sequence[str] = ("message_id",)
+    flights: DataFrame, outputs: Outputs, model: Model, ids: Sequence[str] = ("message_id",)
 ) -> StreamingQuery:
     """Append every record with its score and flags; each batch reports how many it flagged."""
     scored = scored_records(_stamped(flights), model, [*ids, HOUR_COLUMN])

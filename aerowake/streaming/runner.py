@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerowake.functions.periods import BATCH_SECONDS
-from aerowake.session import session_defaults
+from aerowake.session import is_local, session_defaults
+from aerowake.sources.folders import Folder
 from aerowake.sources.json_folders import HOUR_COLUMN, WRITE_OPTIONS
 from aerowake.sources.versioned import VersionedTable
 
@@ -19,6 +20,21 @@ MEMORY = "2 days"
 # For jobs that emit rows at once: their old state can wait to be evicted by the next real batch.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# On a cluster, state may outgrow the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a mounted disk a plain rename is atomic, and far cheaper than Hadoop's emulation of one.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _POLL_SECONDS = 1
 
 _log = logging.getLogger(__name__)
@@ -29,6 +45,7 @@ class Outputs:
     """A folder of named outputs, with their checkpoints under ``_checkpoints``.
 
     ``live`` jobs run a batch every ten seconds until stopped. Others take what waits and end.
+    Either kind resumes from its checkpoint when it is started on the same folder again.
     """
 
     spark: SparkSession
@@ -41,24 +58,29 @@ class Outputs:
     def start(
         self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
-        """Start ``writer`` as the output ``name``, with ``settings`` applying to it alone."""
-        trigger = {"processingTime": f"{BATCH_SECONDS} seconds"} if self.live else {"availableNow": True}
-        with session_defaults(self.spark, settings or {}):
-            return (
-                writer.queryName(f"{name}-{zlib.crc32(self.folder.encode()):08x}")
-                .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-                .trigger(**trigger)
-                .start()
+        """Start ``writer`` as the output ``name``. The session's own settings beat ``settings``."""
+        defaults = dict(settings or {})
+        if not is_local(self.spark):
+            defaults |= _STATE_ON_DISK
+        if Folder(self.spark, self.folder).is_mounted():
+            defaults |= _PLAIN_RENAMES
+
+        if self.live:
+            writer = writer.trigger(processingTime=f"{BATCH_SECONDS} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        with session_defaults(self.spark, defaults):
+            return writer.start(
+                queryName=f"{name}-{zlib.crc32(self.folder.encode()):08x}",
+                checkpointLocation=self.path(f"_checkpoints/{name}"),
             )
 
-    def append_json(
-        self, name: str, rows: DataFrame, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
+    def append_json(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append each row exactly once to a JSON folder, divided by hour if rows carry one."""
         writer = rows.writeStream.format("json").options(path=self.path(name), **WRITE_OPTIONS)
         if HOUR_COLUMN in rows.columns:
             writer = writer.partitionBy(HOUR_COLUMN)
-        return self.start(name, writer, settings)
+        return self.start(name, writer)
 
     def append_parquet(
         self, name: str, rows: DataFrame, settings: Mapping[str, str] | None = None
@@ -91,6 +113,10 @@ class Outputs:
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
 
+# Starts one output on a stream of clean records.
+Job = Callable[[DataFrame, Outputs], StreamingQuery]
+
+
 def run(*queries: StreamingQuery) -> None:
     """Wait for all queries, logging what each batch observed. One failure stops and fails all."""
     reported = {query.id: -1 for query in queries}

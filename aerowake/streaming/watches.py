@@ -56,3 +56,5 @@ DISTINCT_REPORTS = Watch(
     "baro_altitude double, velocity double",
     NO_IDLE_BATCHES,
 )
+
+ALL = (RULE_ALERTS, ALERT_RATES, ALERT_MARKS, LOST_CONTACTS, DISTINCT_REPORTS)

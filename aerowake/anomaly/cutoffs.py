@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerowake.functions.periods import HOUR, period_start
 from aerowake.operators.joins import lookup
 from aerowake.operators.quality import percentile_map
+from aerowake.workspace import Measured
 
 # The share of its training samples that a model calls anomalous.
 CONTAMINATION = 0.05
@@ -18,40 +19,41 @@ _BINS = 1 << 16
 _CUTOFF_ACCURACY = 5000
 
 
-def exact_cutoffs(scores: DataFrame, share: float = CONTAMINATION) -> DataFrame:
-    """Per ``model_id``: its ``samples``, their interpolated ``cutoff``, and those ``flagged`` below.
+def exact_cutoffs(scores: Measured, share: float = CONTAMINATION) -> DataFrame:
+    """Per ``model_id``: its ``samples``, their interpolated ``cutoff``, and the ``flagged`` below.
 
-    Spark's exact percentile gathers all values in one task. Here a histogram finds the bins that
-    hold the two ranks in question, and only the distinct scores of those bins are sorted.
-    ``scores`` is read twice, so it should be materialized.
+    Spark's exact percentile gathers all values in one task. Here, unless the scores are few, a
+    histogram finds the bins with the two ranks in question, and only their scores are sorted.
     """
-    binned = scores.select("model_id", F.col("anomaly_score").alias("score"))
-    binned = binned.withColumn("bin", F.floor(F.col("score") * _BINS))
-    model = Window.partitionBy("model_id")
-    count, before, score = F.col("count"), F.col("before"), F.col("score")
+    count, before, score = F.col("count"), F.col("before"), F.col("anomaly_score")
     rank = share * (F.col("samples") - 1)
     holds_rank = (before <= F.ceil(rank)) & (before + count > F.floor(rank))
+    model = Window.partitionBy("model_id")
 
-    bins = (
-        binned.groupBy("model_id", "bin")
-        .count()
-        .withColumn("samples", F.sum(count).over(model))
-        .withColumn("before", F.sum(count).over(model.orderBy("bin")) - count)
-        .filter(holds_rank)
-        .drop("count")
-    )
-    in_bin = Window.partitionBy("model_id").orderBy("score")
-    neighbours = (
-        lookup(binned, bins, ["model_id", "bin"], "inner")
-        .groupBy("model_id", "samples", "before", "score")
-        .count()
-        .withColumn("before", F.min(before).over(in_bin) + F.sum(count).over(in_bin) - count)
-        .filter(holds_rank)
-    )
+    def counted_before(step: Column | str) -> Column:
+        return F.sum(count).over(model.orderBy(step)) - count
+
+    def histogram(rows: DataFrame, step: Column | str) -> DataFrame:
+        totals = {"samples": F.sum(count).over(model), "before": counted_before(step)}
+        return rows.groupBy("model_id", step).count().withColumns(totals)
+
+    if scores.is_small:
+        ranked = histogram(scores.frame, score)
+    else:
+        binned = scores.frame.select("model_id", score, F.floor(score * _BINS).alias("bin"))
+        bins = histogram(binned, "bin").filter(holds_rank).drop("count")
+        ranked = (
+            lookup(binned, bins, ["model_id", "bin"], "inner")
+            .groupBy("model_id", "samples", "before", score)
+            .count()
+            .withColumn("before", F.min(before).over(model) + counted_before(score))
+        )
     cutoff = F.min(score) + (F.max(score) - F.min(score)) * (rank - F.floor(rank))
-    return neighbours.groupBy("model_id", "samples").agg(
-        cutoff.alias("cutoff"),
-        F.when(cutoff > F.min(score), F.max(before)).otherwise(F.min(before)).alias("flagged"),
+    flagged = F.when(cutoff > F.min(score), F.max(before)).otherwise(F.min(before))
+    return (
+        ranked.filter(holds_rank)
+        .groupBy("model_id", "samples")
+        .agg(cutoff.alias("cutoff"), flagged.alias("flagged"))
     )
 
 

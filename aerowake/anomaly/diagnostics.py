@@ -15,7 +15,7 @@ from aerowake.functions.periods import HOUR, period_start
 from aerowake.functions.validity import has_values, is_trainable
 from aerowake.operators.quality import per_feature
 from aerowake.schemas import FEATURES
-from aerowake.workspace import materialize
+from aerowake.workspace import measure
 
 
 def rule_agreement(scored: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def feature_drift(flights: DataFrame, model: Model, far: float = 3) -> DataFrame
 
 
 def compare_models(flights: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """How each two of ``models``, given oldest first, disagree. Each model scores a record once."""
+    """How each two of ``models``, given oldest first, disagree. Each scores a record once."""
     spark = flights.sparkSession
     scores = F.array(*(score_column(spark, model) for model in models)).cast("array<double>")
     pairs = F.lit([list(pair) for pair in combinations(range(len(models)), 2)])
@@ -105,8 +105,8 @@ def recalibrate(samples: DataFrame, models: Sequence[Model]) -> DataFrame:
             for model in models
         )
     ).cast("array<struct<model_id bigint, old_offset double, anomaly_score double>>")
-    raw = materialize(samples.select(verdicts.alias("verdicts")).select(F.inline("verdicts")))
-    before = raw.groupBy("model_id", "old_offset").agg(
+    raw = measure(samples.select(verdicts.alias("verdicts")).select(F.inline("verdicts")))
+    before = raw.frame.groupBy("model_id", "old_offset").agg(
         F.count_if(F.col("anomaly_score") < F.col("old_offset")).alias("flagged_before")
     )
     return before.join(exact_cutoffs(raw), "model_id").select(

@@ -50,7 +50,7 @@ def score_by_country(flights: DataFrame, store: ModelStore) -> DataFrame:
 
 
 def backtest_hourly(flights: DataFrame) -> DataFrame:
-    """Score each hour's samples with a model learned from the hour before, and from nothing else."""
+    """Score each hour's samples with a model learned only from the hour before."""
     hourly = flights.withColumn("hour_start", period_start("received_at", HOUR))
     samples = materialize(training_samples(hourly, ["state_id"], per=["hour_start"]))
 
@@ -85,14 +85,14 @@ def _train_family(rows: DataFrame, scalers: Measured) -> _Family:
         lookup(trees, scalers, ["model_id"]).withColumns({**header, "score_offset": F.lit(0.0)})
     )
 
-    raw = materialize(score_by_model(fitted.drop(*_SCALER), forests).drop("icao24", *FEATURES))
+    raw = measure(score_by_model(fitted.drop(*_SCALER), forests).drop("icao24", *FEATURES))
     cutoffs = exact_cutoffs(raw.filter(F.col("teaches") & enough))
     offsets = measure(cutoffs.select("model_id", F.col("cutoff").alias("score_offset")))
     score = F.col("anomaly_score") - F.col("score_offset")
     return _Family(
         models=lookup(scalers.frame, offsets, ["model_id"], "inner").withColumns(header),
         trees=forests.frame.select("tree_id", "model_id", "nodes"),
-        scored=lookup(raw, offsets, ["model_id"]).withColumns(
+        scored=lookup(raw.frame, offsets, ["model_id"]).withColumns(
             {"anomaly_score": score, "is_anomaly": score < 0}
         ),
     )

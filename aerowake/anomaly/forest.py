@@ -147,7 +147,8 @@ def _masks(
     switch_on, switch_off = (np.searchsorted(cuts, bound, side="right") for bound in (low, high))
     changes = np.unique(np.concatenate([[0], switch_on, switch_off]))
     flips = np.zeros((len(changes), word[-1] + 1), np.uint64)
+    leaf_bit = 1 << bit.astype(np.uint64)
     for ranks in (switch_on, switch_off):
-        np.bitwise_xor.at(flips, (np.searchsorted(changes, ranks), word), 1 << bit.astype(np.uint64))
+        np.bitwise_xor.at(flips, (np.searchsorted(changes, ranks), word), leaf_bit)
     row_of_rank = np.searchsorted(changes, np.arange(len(cuts) + 1), side="right") - 1
     return row_of_rank, np.bitwise_xor.accumulate(flips)

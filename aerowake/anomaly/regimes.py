@@ -28,7 +28,9 @@ _RESTARTS, _MAX_STEPS = 10, 50
 _MIN_GAIN = 0.01
 
 
-def flight_regimes(flights: DataFrame, id_column: str, regimes: int = 5, seed: int = SEED) -> DataFrame:
+def flight_regimes(
+    flights: DataFrame, id_column: str, regimes: int = 5, seed: int = SEED
+) -> DataFrame:
     """Each record's nearest ``regime``, numbered by rising altitude, and its ``distance`` to it."""
     count, means, scales = fit_scalers(flights).first()
     if not count:
@@ -76,8 +78,8 @@ def _centres_of_grid(points: DataFrame, regimes: int, seed: int) -> np.ndarray:
     cells = sorted(points.groupBy(cell).agg(F.count("*").alias("records"), _centroid()).collect())
     weights = np.array([cell.records for cell in cells], float)
     centroids = np.array([cell.centroid for cell in cells])
-    random = np.random.default_rng(seed)
-    runs = (_k_means(centroids, weights, min(regimes, len(cells)), random) for _ in range(_RESTARTS))
+    random, count = np.random.default_rng(seed), min(regimes, len(cells))
+    runs = (_k_means(centroids, weights, count, random) for _ in range(_RESTARTS))
     return min(runs, key=lambda run: run[0])[1]
 
 
@@ -116,7 +118,8 @@ def _refine(points: DataFrame, centres: np.ndarray, regimes: int) -> np.ndarray:
             break
         centres = np.array([group.centroid for group in groups])
         if len(groups) < regimes:
-            worst = _with_nearest(points, centres).agg(F.max(F.struct("squared", *_AXES))).first()[0]
+            farthest = F.max(F.struct("squared", *_AXES))
+            worst = _with_nearest(points, centres).agg(farthest).first()[0]
             if np.isclose(worst.squared, 0, atol=1e-24):
                 break
             centres = np.vstack([centres, worst[1:]])

@@ -41,7 +41,7 @@ def scaled_features(means: Column | list[float], scales: Column | list[float]) -
 
 
 def scaler_rows(scaler: DataFrame) -> DataFrame:
-    """One row per ``feature``, with its ``feature_mean``, ``feature_scale`` and all other columns."""
+    """One row per ``feature``, with ``feature_mean``, ``feature_scale`` and all other columns."""
     features = F.arrays_zip(F.lit(list(FEATURES)), "feature_means", "feature_scales")
     return scaler.select(
         F.inline(features).alias("feature", "feature_mean", "feature_scale"), "*"
@@ -89,7 +89,8 @@ def fit_clipped_scaler(flights: DataFrame, deviations: float = 4, max_clips: int
             if varies and clips < max_clips and (least < low or greatest > high):
                 unsettled[feature] = _Clipping(max(low, least), min(high, greatest), clips + 1)
             else:
-                settled.append((feature, clips, kept, total - kept, mean, spread if varies else 1.0))
+                scale = spread if varies else 1.0
+                settled.append((feature, clips, kept, total - kept, mean, scale))
     rows = [dict(zip(_CLIPPED.names, row)) for row in settled]
     return flights.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CLIPPED))
 

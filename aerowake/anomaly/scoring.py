@@ -14,14 +14,12 @@ from aerowake.functions.periods import utc_text
 from aerowake.functions.rules import breaks_a_rule
 from aerowake.operators.cleaning import fill_features
 from aerowake.operators.joins import lookup
-from aerowake.schemas import FEATURES, SCORED
+from aerowake.schemas import FEATURES, SCORED, column_names
 from aerowake.workspace import Measured, measure
 
 # About how many records one task scores when the models are too many to broadcast.
 RECORDS_PER_SHARD = 500_000
 
-_SCORED_COLUMNS = [field.split()[0] for field in SCORED.split(", ")]
-
 _Kernel = Callable[[Forest, np.ndarray], pa.Array]
 
 
@@ -48,7 +46,7 @@ def scored_records(flights: DataFrame, model: Model | None, ids: Sequence[str])
     return (
         fill_features(with_flags(flights, model))
         .withColumn("processing_time", utc_text("processing_time"))
-        .select(*ids, *_SCORED_COLUMNS[1:])
+        .select(*ids, *column_names(SCORED)[1:])
     )
 
 

@@ -114,7 +114,7 @@ def train(
     )
 
     raw = with_anomaly_score(_as_one_model(samples, count), model)
-    cut = exact_cutoffs(materialize(raw.select("model_id", "anomaly_score")), contamination).first()
+    cut = exact_cutoffs(measure(raw.select("model_id", "anomaly_score")), contamination).first()
     percent = 100 * cut.flagged / count
     _log.info("trained on %d samples, %d flagged (%.1f%%)", count, cut.flagged, percent)
     return Training(replace(model, score_offset=cut.cutoff), samples, count, cut.flagged)

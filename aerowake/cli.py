@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(
         _monitor, "topic", "models", "output", live=live, from_newest="skip older messages"
     )
-    options.add_argument("--also", nargs="+", default=[], choices=EXTRA_OUTPUTS, help="more outputs")
+    options.add_argument("--also", nargs="+", default=[], choices=EXTRA_OUTPUTS, help="more jobs")
     options = command(_dashboard, "monitor", "output", live=live)
     options.add_argument("--search", default="", help="the explorer's pattern for countries")
     command(_cold_start, "responses", "output")

@@ -22,7 +22,7 @@ def with_rule_flags(flights: DataFrame) -> DataFrame:
 
 
 def rule_hits(flights: DataFrame) -> DataFrame:
-    """One row per timed record and rule it breaks, with ``rule_name`` and the value ``observed``."""
+    """One row per timed record and broken rule, with ``rule_name`` and the value ``observed``."""
     return (
         flights.filter(F.col("position_time").isNotNull() & rules.breaks_a_rule())
         .select("*", F.inline(rules.rule_checks()))
@@ -46,7 +46,7 @@ def rule_episodes(flights: DataFrame, gap: int = MINUTE) -> DataFrame:
 
 
 def batch_summary(flights: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Count all ``flights`` and the ``flagged`` ones in each ``batch_start`` that has the latter."""
+    """Count all ``flights`` and the ``flagged`` ones in each ``batch_start`` that has some."""
     totals = flights.groupBy("batch_start").agg(F.count("*").alias("records"))
     flags = flagged.groupBy("batch_start").agg(
         F.count_if("is_anomaly").alias("model_flagged"),

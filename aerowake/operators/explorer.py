@@ -61,7 +61,8 @@ def explore(
         .cogroup(right.toDF("origin_country", *blocks).groupBy(*blocks))
         .applyInArrow(match, "search_text string, matched_country string")
     )
-    hits = matches.join(candidates.frame, F.col("matched_country").eqNullSafe(F.col("origin_country")))
+    same_country = F.col("matched_country").eqNullSafe(F.col("origin_country"))
+    hits = matches.join(candidates.frame, same_country)
     answers = top_per(hits, ["search_text"], newest_first, limit)
     return answers.select("search_text", "place", *flights.columns)
 

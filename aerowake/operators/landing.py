@@ -53,7 +53,7 @@ def folder_freshness(files: DataFrame) -> DataFrame:
 
 
 def fingerprints(files: DataFrame) -> DataFrame:
-    """Each file without its text: a ``digest`` if it may hold records, else why it is ``skipped``."""
+    """Each file with a ``digest`` in place of its text, or with why it is ``skipped``."""
     text = F.col("file_text")
     skipped = F.when(~is_data_file(), "ignored").when(~_has_content(text), "empty")
     return files.select(

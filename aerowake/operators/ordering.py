@@ -54,7 +54,8 @@ def accumulate(
     rows = rows.withColumns({"_bucket": bucket, **{name: fold[1] for name, fold in folds.items()}})
     folded = {name: fold[0](name) for name, fold in folds.items()}
 
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "_bucket")
         .agg(*(value.alias(name) for name, value in folded.items()))
@@ -81,7 +82,7 @@ def with_previous(
     bucket: Column,
     values: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``values`` of the key's row before; null for its first."""
+    """Add ``previous``: the ``order`` and ``values`` of the key's row before, if any."""
     folds = {"previous": (F.max, F.struct(*order, *values))}
     return accumulate(rows, keys, order, bucket, folds, inclusive=False)
 

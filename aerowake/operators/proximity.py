@@ -1,60 +1,55 @@
-"""Aircraft that were in nearly the same place at nearly the same time."""
+"""Aircraft that were in nearly the same place at nearly the same time.
+
+Reports are binned in a grid over earth-centred position, time and altitude. A report near the
+upper edge of its cell also spills into the next one, so two close reports always share a cell,
+and there is exactly one such cell into which they haven't both spilled along the same axis.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.functions.geo import earth_centred, great_circle_m
 from aerowake.functions.validity import is_airborne, is_on_globe
+from aerowake.operators.joins import lookup
+from aerowake.workspace import Measured, measure
 
 _FIX = ("icao24", "position_time", "baro_altitude", "latitude", "longitude")
 
 # The edge of a grid cell, in multiples of the search distance along that axis.
 _CELL_REACHES = 8
 
+# An address with about this many fixes in one cell is a crowd. A probe of the reports spots
+# crowds; it decides only which of two exact joins handles them, and never the result.
+CROWD_FIXES = 1000
+_PROBED_SHARE = 0.01
+
 
 def close_approaches(
     flights: DataFrame, seconds: int = 5, height_m: float = 150, distance_m: float = 2000
 ) -> DataFrame:
     """One row per pair of airborne aircraft with reports within all three limits of each other.
 
-    Reports are binned in a grid over earth-centred position, time and altitude, and each one
-    searches only the cells that its limits reach into. Copies of a report are counted, not
-    paired. A search meets the other addresses of a cell before it meets their reports, so the
-    reports of one address are never paired among themselves.
+    Copies of a report are counted, not paired.
     """
     # A chord is shorter than its arc; the extra metre absorbs rounding at a cell's edge.
     reaches = dict.fromkeys("xyz", distance_m + 1)
     reaches |= {"position_time": seconds + 0.5, "baro_altitude": height_m + 1}
 
-    def index(axis: str, side: int) -> Column:
-        return F.floor((F.col(axis) + side * reaches[axis]) / (reaches[axis] * _CELL_REACHES))
-
-    fixes = (
-        flights.filter(F.col("position_time").isNotNull() & is_airborne() & is_on_globe())
-        .groupBy(*_FIX)
-        .agg(F.count("*").alias("copies"))
-        .withColumns(earth_centred())
-    )
-
-    def side(rows: DataFrame, cell: list[Column], suffix: str) -> DataFrame:
-        renamed = (F.col(name).alias(f"{name}_{suffix}") for name in (*_FIX, "copies"))
-        return rows.select(F.xxhash64(*cell).alias("cell"), *renamed)
-
-    residents = side(fixes, [index(axis, 0) for axis in reaches], "b")
-    for axis in reaches:
-        reached = F.sequence(index(axis, -1), index(axis, 1))
-        fixes = fixes.withColumn(f"{axis}_index", F.explode(reached))
-    searches = side(fixes, [F.col(f"{axis}_index") for axis in reaches], "a")
+    reports = flights.filter(F.col("position_time").isNotNull() & is_airborne() & is_on_globe())
+    probe = _in_grid(reports.sample(_PROBED_SHARE, seed=0), reaches).groupBy("cell", "icao24")
+    crowds = probe.count().filter(F.col("count") >= CROWD_FIXES * _PROBED_SHARE).drop("count")
 
     def within(name: str, limit: float) -> Column:
         return F.abs(F.col(f"{name}_a") - F.col(f"{name}_b")) <= limit
 
     ends = map(F.col, ("latitude_a", "longitude_a", "latitude_b", "longitude_b"))
     return (
-        searches.join(residents.select("cell", "icao24_b").distinct(), "cell")
-        .filter(F.col("icao24_a") < F.col("icao24_b"))
-        .join(residents, ["cell", "icao24_b"])
+        _cellmates(_in_grid(reports, reaches), measure(crowds))
+        .filter(F.col("spills_a").bitwiseAND(F.col("spills_b")) == 0)
         .filter(within("position_time", seconds) & within("baro_altitude", height_m))
+        .filter(F.col("icao24_a") < F.col("icao24_b"))
         .withColumn("distance_m", great_circle_m(*ends))
         .filter(F.col("distance_m") <= distance_m)
         .groupBy("icao24_a", "icao24_b")
@@ -64,3 +59,32 @@ def close_approaches(
             F.min("distance_m").alias("min_distance_m"),
         )
     )
+
+
+def _in_grid(reports: DataFrame, reaches: Mapping[str, float]) -> DataFrame:
+    """Each distinct fix once per ``cell`` it reaches; ``spills`` has a bit for each axis."""
+    fixes = reports.groupBy(*_FIX).agg(F.count("*").alias("copies")).withColumns(earth_centred())
+    cell, spills = [], F.lit(0)
+    for axis, reach in reaches.items():
+        own, last = (F.floor((F.col(axis) + way) / (reach * _CELL_REACHES)) for way in (0, reach))
+        step, index = f"{axis}_step", f"{axis}_index"
+        fixes = fixes.select("*", F.posexplode(F.sequence(own, last)).alias(step, index))
+        cell.append(index)
+        spills = spills * 2 + F.col(step)
+    return fixes.select(F.xxhash64(*cell).alias("cell"), spills.alias("spills"), "copies", *_FIX)
+
+
+def _cellmates(fixes: DataFrame, crowds: Measured) -> DataFrame:
+    """The fixes that share a cell, side by side. Those of one crowd never meet each other."""
+
+    def side(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.toDF(*(name if name == "cell" else f"{name}_{suffix}" for name in rows.columns))
+
+    first = side(fixes, "a").hint("merge")
+    if not crowds.rows:
+        return first.join(side(fixes, "b"), "cell")
+    apart, crowded = (lookup(fixes, crowds, ["cell", "icao24"], how) for how in ("anti", "semi"))
+    visitors = first.join(side(crowds.frame, "b"), "cell").filter("icao24_a < icao24_b")
+    return first.join(side(apart, "b"), "cell").unionByName(
+        visitors.join(side(crowded, "b"), ["cell", "icao24_b"])
+    )

@@ -5,7 +5,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowake.functions.periods import BATCH_SECONDS, DAY, WINDOW_SECONDS, period_number, period_start
+from aerowake.functions.periods import (
+    BATCH_SECONDS,
+    DAY,
+    WINDOW_SECONDS,
+    period_number,
+    period_start,
+)
 from aerowake.functions.validity import is_airborne, nan_as_null
 from aerowake.operators.cleaning import timed
 from aerowake.operators.ordering import accumulate, with_previous

@@ -34,13 +34,11 @@ def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(hits) == panels.FEED_LENGTH:
         flights = flights.filter(F.col("received_at") >= F.timestamp_micros(F.lit(hits[-1].at)))
     scored = with_flags(flights, ModelStore(spark, data_dir).current())
-    everything, flagged = (
-        panels.anomaly_feed(scored, _NEWEST, only_flagged=name == "flagged").select(
-            F.lit(name).alias("feed"), "place", "state_id", *panels.FEED_COLUMNS, "received_at", "severity"
-        )
-        for name in ("all", "flagged")
+    newest = panels.anomaly_feed(scored, _NEWEST).withColumn("feed", F.lit("all"))
+    flagged = panels.anomaly_feed(scored, _NEWEST, only_flagged=True)
+    return newest.union(flagged.withColumn("feed", F.lit("flagged"))).select(
+        "feed", "place", "state_id", *panels.FEED_COLUMNS, "received_at", "severity"
     )
-    return everything.union(flagged)
 
 
 def explore_flights(spark: SparkSession, data_dir: str) -> DataFrame:

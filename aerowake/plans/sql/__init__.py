@@ -13,10 +13,11 @@ _WITH = re.compile(r"^-- with: (.+)$", re.MULTILINE)
 
 def statements(folder: Path = _FOLDER) -> dict[str, str]:
     """One self-contained statement for each SQL file in ``folder``, by name."""
-    return {path.stem: _complete(path.read_text("utf-8")) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: complete(path.read_text("utf-8")) for path in sorted(folder.glob("*.sql"))}
 
 
-def _complete(query: str) -> str:
+def complete(query: str) -> str:
+    """``query`` together with the shared tables that it asks for."""
     parts = ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_parts(query).items())
     return f"WITH {parts}\nSELECT * FROM (\n{query})" if parts else query
 

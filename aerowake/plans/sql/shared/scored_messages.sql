@@ -1,0 +1,3 @@
+-- The message log's clean records under the current model.
+-- with: clean_messages, model_scores
+SELECT * FROM clean_messages JOIN model_scores ON state_id = message_id WHERE recency = 1

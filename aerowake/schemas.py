@@ -50,3 +50,8 @@ WINDOWS = (
     "window_start timestamp, window_end timestamp, flight_count bigint, avg_vertical_rate double"
 )
 COUNTRIES = "origin_country string, active_flights bigint, avg_velocity double, avg_altitude double"
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema without nested columns."""
+    return [field.split()[0] for field in schema.split(", ")]

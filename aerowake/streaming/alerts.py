@@ -13,11 +13,11 @@ from aerowake.functions.rules import breaks_a_rule
 from aerowake.functions.validity import is_airborne
 from aerowake.operators.alerts import rule_hits
 from aerowake.operators.cleaning import timed
+from aerowake.schemas import column_names
 from aerowake.streaming.runner import MEMORY
 from aerowake.streaming.thinning import thin_copies
 
 ALERT = "message_id bigint, rule_name string, icao24 string, position_time bigint, observed double"
-_ALERT_COLUMNS = [field.split()[0] for field in ALERT.split(", ")]
 
 
 def distinct_reports(flights: DataFrame, memory: str = MEMORY) -> DataFrame:
@@ -28,9 +28,9 @@ def distinct_reports(flights: DataFrame, memory: str = MEMORY) -> DataFrame:
     # Adding zero turns -0.0 into 0.0; state keys are compared byte by byte.
     point = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
     identity = ["icao24", "position_time", *point]
-    reports = flights.withColumns(point).select(*identity, "message_id", "baro_altitude", "velocity")
+    shown = [*identity, "message_id", "baro_altitude", "velocity"]
     return (
-        timed(thin_copies(reports, identity))
+        timed(thin_copies(flights.withColumns(point).select(*shown), identity))
         .withWatermark("event_time", memory)
         .dropDuplicates(["icao24", "event_time", *point])
         .drop("event_time")
@@ -59,8 +59,8 @@ def lost_contacts(
     )
 
 
-def muted_rule_alerts(flights: DataFrame, mute: int = 5 * MINUTE, memory: str = MEMORY) -> DataFrame:
-    """Rule hits that come at least ``mute`` seconds after the last alert of their aircraft and rule.
+def muted_rule_alerts(flights: DataFrame, mute: int = 5 * MINUTE) -> DataFrame:
+    """Rule hits at least ``mute`` seconds after the last alert of their aircraft and rule.
 
     Only the first hit of a second can alert, so the rest are thinned out before the shuffle and
     again as they arrive. The state is one time per aircraft and rule.
@@ -69,31 +69,26 @@ def muted_rule_alerts(flights: DataFrame, mute: int = 5 * MINUTE, memory: str =
     def alert(
         _key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         hits = next(chunks)
         for chunk in chunks:
             hits = pd.concat([hits, chunk]).sort_values("message_id")
             hits = hits.drop_duplicates("position_time")
-        order = np.lexsort([hits["message_id"], hits["position_time"]])
+        order = np.lexsort([hits["message_id"].to_numpy(), hits["position_time"].to_numpy()])
         times = hits["position_time"].to_numpy()[order]
         muted_until, alerts = state.get[0] if state.exists else int(times[0]), []
         while (place := np.searchsorted(times, muted_until)) < len(times):
             alerts.append(order[place])
             muted_until = int(times[place]) + mute
         state.update((muted_until,))
-        state.setTimeoutTimestamp(max(muted_until * 1000, state.getCurrentWatermarkMs() + 1))
-        yield hits.take(alerts)[_ALERT_COLUMNS]
+        yield hits.take(alerts)
 
     # A null would make pandas hold the whole column as inexact floats.
-    hits = rule_hits(flights).select(*_ALERT_COLUMNS).fillna({"message_id": 0})
+    hits = rule_hits(timed(flights)).select(*column_names(ALERT)).fillna({"message_id": 0})
     return (
-        timed(thin_copies(hits, ["icao24", "rule_name", "position_time"], first_by="message_id"))
-        .withWatermark("event_time", memory)
+        thin_copies(hits, ["icao24", "rule_name", "position_time"], first_by="message_id")
         .groupBy("icao24", "rule_name")
         .applyInPandasWithState(
-            alert, ALERT, "muted_until bigint", "append", GroupStateTimeout.EventTimeTimeout
+            alert, ALERT, "muted_until bigint", "append", GroupStateTimeout.NoTimeout
         )
     )
 

@@ -55,11 +55,12 @@ def start_corrected_windows(flights: DataFrame, outputs: Outputs) -> StreamingQu
                 F.lit(1).alias("versions"),
             )
         )
+        totals = (F.sum(name).alias(name) for name in arrived.columns[1:])
         changed = (
             arrived.withColumn("changed", F.lit(True))
             .unionByName(table.read(), allowMissingColumns=True)
             .groupBy("window_start")
-            .agg(F.bool_or("changed").alias("changed"), *(F.sum(c).alias(c) for c in arrived.columns[1:]))
+            .agg(F.bool_or("changed").alias("changed"), *totals)
         )
         table.upsert(changed.filter("changed").drop("changed"), number)
 
@@ -100,6 +101,7 @@ def _estimate_table(outputs: Outputs) -> VersionedTable:
 
 def _window_table(outputs: Outputs) -> VersionedTable:
     schema = (
-        "window_start timestamp, flight_count bigint, rates bigint, rate_sum double, versions bigint"
+        "window_start timestamp, flight_count bigint, rates bigint, rate_sum double, "
+        "versions bigint"
     )
     return VersionedTable(outputs.spark, outputs.path(_CORRECTIONS), schema, keys=["window_start"])

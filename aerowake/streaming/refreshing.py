@@ -46,7 +46,8 @@ def start_refreshed_scoring(
         batch.persist()
         try:
             now = batch.agg(F.max(F.unix_seconds("appended_at"))).first()[0]
-            stamped = with_processing_time(batch).withColumn("model_id", F.lit(model.model_id).cast("bigint"))
+            model_id = F.lit(model.model_id).cast("bigint")
+            stamped = with_processing_time(batch).withColumn("model_id", model_id)
             scores.append(scored_records(stamped, model, ["model_id", "message_id"]), number)
             if now is None:
                 return

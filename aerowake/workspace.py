@@ -65,6 +65,10 @@ class Measured:
         """Some of the columns, for which the measured size is still an upper bound."""
         return Measured(self.frame.select(*names), self.rows, self.size)
 
+    def filter(self, condition: Column) -> "Measured":
+        """Some of the rows, for which the measured count and size are still upper bounds."""
+        return Measured(self.frame.filter(condition), self.rows, self.size)
+
 
 def measure(frame: DataFrame) -> Measured:
     """Materialize ``frame`` and take its size in the same pass."""

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from aerowake.plans import sql
 from aerowake.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -21,6 +22,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def shared_rows(data_dir: str, part: str, columns: str = "*", rest: str = "") -> pa.Table:
+    """Select from one of the tables that the SQL statements share, such as ``clean_states``."""
+    return run_sql(data_dir, sql.complete(f"-- with: {part}\nSELECT {columns} FROM {part} {rest}"))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows, in any order, with doubles equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -32,7 +38,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
-    exact_first = sorted(range(table.num_columns), key=lambda i: table.field(i).type == pa.float64())
+    is_double = [pa.types.is_float64(field.type) for field in table.schema]
+    exact_first = sorted(range(table.num_columns), key=is_double.__getitem__)
 
     def order(row: Sequence) -> list[tuple]:
         values = (round(row[i], 6) if isinstance(row[i], float) else row[i] for i in exact_first)

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerowake.anomaly.forest import Forest, Model
 from aerowake.functions.periods import utc_text
@@ -146,6 +147,8 @@ def _score_sharded(flights: DataFrame, forests: DataFrame) -> DataFrame:
         *(F.col(name).alias(name) for name in forests.columns),
         F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"),
     )
+    schema = T.StructType([*flights.schema, T.StructField("anomaly_score", T.DoubleType())])
+    in_utc = to_arrow_schema(schema)
 
     def score_shard(shard: pa.Table, trees: pa.Table) -> pa.Table:
         scores = pa.nulls(shard.num_rows, pa.float64())
@@ -153,9 +156,9 @@ def _score_sharded(flights: DataFrame, forests: DataFrame) -> DataFrame:
             forest = Forest(Model.from_tree_rows(trees))
             path = forest.mean_path(_matrix(shard.select(FEATURES).columns))
             scores = pa.array(forest.anomaly_score(path))
-        return shard.drop_columns("_shard").append_column("anomaly_score", scores)
+        # Timestamps arrive in the session's time zone, but must be handed back in UTC.
+        return shard.drop_columns("_shard").append_column("anomaly_score", scores).cast(in_utc)
 
-    schema = T.StructType([*flights.schema, T.StructField("anomaly_score", T.DoubleType())])
     keys = ("model_id", "_shard")
     scored = records.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInArrow(score_shard, schema)
     return scored.unionByName(flights.filter(F.col("model_id").isNull()), allowMissingColumns=True)

@@ -18,7 +18,7 @@ from aerowake.workspace import Measured, measure
 _FIX = ("icao24", "position_time", "baro_altitude", "latitude", "longitude")
 
 # The edge of a grid cell, in multiples of the search distance along that axis.
-_CELL_REACHES = 8
+_CELL_REACHES = 5
 
 # An address with about this many fixes in one cell is a crowd. A probe of the reports spots
 # crowds; it decides only which of two exact joins handles them, and never the result.

@@ -28,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 
 def start_refreshed_scoring(
-    flights: DataFrame, first_model: Model, store: ModelStore, outputs: Outputs, period: int = HOUR
+    flights: DataFrame, outputs: Outputs, first_model: Model, store: ModelStore, period: int = HOUR
 ) -> StreamingQuery:
     """Score every record once with the newest model, and retrain once per ``period`` seconds.
 

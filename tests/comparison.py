@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, in the form that spells out every detail."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
     is_double = [pa.types.is_float64(field.type) for field in table.schema]

@@ -116,7 +116,8 @@ def test_rules_fire_only_beyond_their_limits(spark):
         flight(baro_altitude=10.0, on_ground=True),
     ]
     harmful = [flight(vertical_rate=-15.5), flight(baro_altitude=499.5), flight(velocity=400.5)]
-    flags = values(with_rule_flags(states(spark, harmless + harmful)), "state_id", "rule_based_anomaly")
+    judged = with_rule_flags(states(spark, harmless + harmful))
+    flags = values(judged, "state_id", "rule_based_anomaly")
     assert [flag for _, flag in flags] == [False] * 4 + [True] * 3
 
 

@@ -4,7 +4,6 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ def test_leaf_masks_score_like_walking_the_trees(model):
     """Half of the values lie exactly on a threshold."""
     unscaled = replace(model, feature_means=[0.0] * 6, feature_scales=[1.0] * 6)
     nodes, random = model.trees.flatten(), np.random.default_rng(0)
-    cuts = (nodes.field("threshold").filter(pc.equal(nodes.field("feature_no"), n)) for n in range(6))
-    on_cuts = np.column_stack([random.choice(thresholds, 1500) for thresholds in cuts])
+    tested, cuts = (nodes.field(name).to_numpy(False) for name in ("feature_no", "threshold"))
+    on_cuts = np.column_stack([random.choice(cuts[tested == n], 1500) for n in range(6)])
     points = np.vstack([on_cuts, random.standard_cauchy((1500, 6))])
     forest = Forest(unscaled)
     scores = forest.anomaly_score(forest.mean_path(points))
@@ -54,12 +53,14 @@ def test_leaf_masks_score_like_walking_the_trees(model):
 def test_every_node_splits_its_own_samples(spark, sample_dir):
     samples = shared_rows(sample_dir, "training_rows")
     points = dict(zip(samples["state_id"].to_pylist(), features_of(samples)))
-    nodes = {(n.tree_no, n.node_no): n for n in models.fit_isolation_forest(spark, sample_dir).collect()}
+    forest = models.fit_isolation_forest(spark, sample_dir).collect()
+    nodes = {(node.tree_no, node.node_no): node for node in forest}
     chosen, shares = Counter(), []
 
     def members(tree, number):
         node = nodes.pop((tree, number))
-        sides = [node.state_ids] if node.state_ids else [members(tree, 2 * number + n) for n in (0, 1)]
+        children = (2 * number, 2 * number + 1)
+        sides = [node.state_ids] if node.state_ids else [members(tree, child) for child in children]
         own = [state_id for side in sides for state_id in side]
         is_final = number >= 256 or not np.ptp([points[state_id] for state_id in own], axis=0).any()
         assert node.n_samples == len(own) and (node.feature is None) == is_final
@@ -224,4 +225,5 @@ def test_each_hour_is_scored_by_the_hour_before_alone(spark, sample_dir):
             assert agreement(own["anomaly_score"], taught, samples.filter(hours == hour)) > 0.85
 
     before_midnight = archive(spark, sample_dir).filter(F.col("received_at") < instant(0))
-    assert_same_rows(backtest_hourly(before_midnight), backtest.filter(F.col("hour_start") < instant(0)))
+    early_hours = backtest.filter(F.col("hour_start") < instant(0))
+    assert_same_rows(backtest_hourly(before_midnight), early_hours)

@@ -35,7 +35,8 @@ def test_records_are_scored_in_one_arrow_pass(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["sample_map_points", "most_anomalous_aircraft"])
 def test_rankings_are_cut_before_the_shuffle(spark, small_dir, name):
-    assert re.search(r"row_number\(\), \d+, Partial", executed_plan(REPORTS[name](spark, small_dir)))
+    plan = executed_plan(REPORTS[name](spark, small_dir))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["close_approaches", "kpi_deltas", "explore_flights"])

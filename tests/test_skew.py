@@ -53,9 +53,11 @@ def test_bucketed_folds_equal_plain_windows(events):
     folded = ordering.accumulate(events, ["key"], order, bucket, {"total": (F.sum, F.col("id"))})
     folded = ordering.with_previous(folded, ["key"], order, bucket)
     in_order = Window.partitionBy("key").orderBy(*order)
-    expected = events.select("id", F.sum("id").over(in_order), F.lag("id").over(in_order))
-    names = ("id", "total", "before")
-    assert_same_rows(folded.select("id", "total", "previous.id").toDF(*names), expected.toDF(*names))
+    total, before = F.sum("id").over(in_order), F.lag("id").over(in_order)
+    assert_same_rows(
+        folded.select("id", "total", F.col("previous.id").alias("before")),
+        events.select("id", total.alias("total"), before.alias("before")),
+    )
 
 
 def test_sessions_end_only_after_a_longer_pause(events):

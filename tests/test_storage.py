@@ -92,8 +92,8 @@ def test_a_kafka_subscriber_tolerates_lost_data():
 
 def test_kafka_records_get_distinct_ids_and_are_written_without_keys(spark):
     places = [{"partition": n % 2, "offset": n // 2, "value": b"{}"} for n in range(4)]
-    records = frame(spark, places, "partition int, offset bigint, timestamp timestamp, value binary")
-    messages = topics.from_kafka_records(records)
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    messages = topics.from_kafka_records(frame(spark, places, schema))
     assert messages.columns == schemas.column_names(schemas.MESSAGES)
     assert len(set(values(messages, "message_id"))) == 4
     assert topics.to_kafka_records(messages).columns == ["value"]

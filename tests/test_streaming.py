@@ -203,7 +203,7 @@ def test_muting_lasts_across_restarts_and_is_not_prolonged(stream):
 def test_repeats_are_recognized_across_restarts(stream):
     watch = watches.DISTINCT_REPORTS
     stream.deliver(watch.start, flight(0, longitude=0.0), flight(9_000))
-    stream.deliver(watch.start, flight(0, longitude=-0.0), flight(-86_400), flight(0, longitude=1.0))
+    stream.deliver(watch.start, flight(longitude=-0.0), flight(-86_400), flight(longitude=1.0))
     assert values(watch.read(stream.outputs), "message_id") == [0, 1, 3, 4]
 
 

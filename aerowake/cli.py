@@ -104,7 +104,7 @@ def _cold_start(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the clean records of new landing files to the cleaned folder."""
-    run(ingest.start_file_ingest(options.landing, Outputs(spark, options.output, options.live)))
+    ingest.run_file_ingest(options.landing, Outputs(spark, options.output, options.live))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:

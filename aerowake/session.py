@@ -50,16 +50,6 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def sibling_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A session with the settings of ``spark``, and with ``defaults`` where that sets none."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
-    return sibling
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

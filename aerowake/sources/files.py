@@ -5,11 +5,22 @@ from pyspark.sql import functions as F
 
 from aerowake.operators.landing import DATA_FILE_PATTERN
 from aerowake.schemas import LANDING_FILES
-from aerowake.session import sibling_session
 from aerowake.sources.folders import Folder
 from aerowake.sources.tables import empty_frame
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for very many tiny files.
+
+    By default Spark spends one task on listing each of them, and one on reading every few dozen.
+    """
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``root`` in the shape of ``landing_files``; none if it is missing.
 
@@ -30,15 +41,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the data files below ``root``, each line a ``payload`` with its ``source_file``."""
-    # Landing files are tiny. Spark's defaults would spend a task on listing each of them, and
-    # another on reading every few dozen.
-    many_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            4 * spark.sparkContext.defaultParallelism
-        ),
-        "spark.sql.files.openCostInBytes": "64k",
-    }
-    reader = sibling_session(spark, many_small_files).readStream
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.text(

@@ -8,10 +8,11 @@ from aerowake.operators.cleaning import clean_messages
 from aerowake.operators.codec import encode_messages
 from aerowake.operators.snapshots import VECTOR_IDS, flatten_states
 from aerowake.schemas import FLIGHT_FIELDS
-from aerowake.sources.files import stream_lines
+from aerowake.session import session_defaults
+from aerowake.sources.files import small_file_settings, stream_lines
 from aerowake.sources.topics import Topic
 from aerowake.streaming.monitor import start_cleaned
-from aerowake.streaming.runner import MEMORY, NO_IDLE_BATCHES, Outputs
+from aerowake.streaming.runner import MEMORY, NO_IDLE_BATCHES, Outputs, run
 from aerowake.streaming.thinning import thin_copies
 
 PUBLISHED = (
@@ -38,12 +39,11 @@ def start_publisher(snapshots: DataFrame, topic: Topic, outputs: Outputs) -> Str
     return outputs.start("publisher", topic.sink(encode_messages(flights)), NO_IDLE_BATCHES)
 
 
-def start_file_ingest(
-    root: str, outputs: Outputs, files_per_batch: int | None = None
-) -> StreamingQuery:
+def run_file_ingest(root: str, outputs: Outputs, files_per_batch: int | None = None) -> None:
     """Append the clean records of each new data file below ``root`` to the cleaned folder.
 
     Lines are judged one by one, so the good lines of a damaged file still count.
     """
-    lines = stream_lines(outputs.spark, root, files_per_batch)
-    return start_cleaned(clean_messages(lines), outputs)
+    with session_defaults(outputs.spark, small_file_settings(outputs.spark)):
+        lines = stream_lines(outputs.spark, root, files_per_batch)
+        run(start_cleaned(clean_messages(lines), outputs))

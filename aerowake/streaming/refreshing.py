@@ -34,8 +34,8 @@ def start_refreshed_scoring(
 
     Time is the messages' ``appended_at``. The first batch of a new period is still scored by the
     old model; a new one is then trained on the aircraft heard within the last period, saved to
-    ``store``, and used from the next batch on. ``first_model`` serves until the store has one.
-    With too few samples the old model stays in force.
+    ``store``, and used from the next batch on. ``first_model`` serves only until the stream has
+    brought enough samples for a model of its own. With too few, the old model stays in force.
     """
     scores = _score_table(outputs)
     samples = VersionedTable(outputs.spark, outputs.path(_SAMPLES), _SAMPLE_SCHEMA)
@@ -58,7 +58,7 @@ def start_refreshed_scoring(
             samples.replace(latest, number)
         finally:
             batch.unpersist()
-        if now // period > model.saved_at.timestamp() // period:
+        if model is first_model or now // period > model.saved_at.timestamp() // period:
             model = _retrain(samples.read(), store, now) or model
 
     return outputs.start(_SCORES, flights.writeStream.foreachBatch(handle))

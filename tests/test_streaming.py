@@ -274,5 +274,5 @@ def test_only_new_and_finished_files_are_ingested(stream, tmp_path):
         for name in ("part-1.json", "part-2.json.tmp", ".part-1.json.crc", "PART-3.json"):
             # The cut-off second line is made up for the test.
             (root / folder / name).write_text(as_json(flight(callsign=folder)) + '\r\n{"icao')
-        run(ingest.start_file_ingest(str(root), stream.outputs))
+        ingest.run_file_ingest(str(root), stream.outputs)
     assert values(monitor.read_cleaned(stream.outputs), "callsign") == ["north", "south"]

@@ -39,11 +39,10 @@ class Model:
         return cls(**header, trees=rows.sort_by("tree_id")["nodes"].combine_chunks())
 
     @classmethod
-    def by_id(cls, rows: pa.Table) -> dict[int, "Model"]:
-        """Build each of the models whose trees are among ``rows``."""
+    def all_from_tree_rows(cls, rows: pa.Table) -> list["Model"]:
+        """Build each of the models whose trees are among ``rows``, in order of appearance."""
         owners = rows["model_id"]
-        models = (cls.from_tree_rows(rows.filter(pc.equal(owners, key))) for key in owners.unique())
-        return {model.model_id: model for model in models}
+        return [cls.from_tree_rows(rows.filter(pc.equal(owners, key))) for key in owners.unique()]
 
 
 def expected_depth(samples: np.ndarray | int) -> np.ndarray:

@@ -1,27 +1,11 @@
 """Feature means and scales. A scale is the population standard deviation, or 1 for a constant."""
 
-import math
-from dataclasses import dataclass
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.functions.validity import zero_filled
-from aerowake.operators.quality import per_feature
 from aerowake.schemas import FEATURES
 
-_CLIPPED = pa.schema(
-    [
-        ("feature", pa.string()),
-        ("rounds", pa.int32()),
-        ("kept", pa.int64()),
-        ("dropped", pa.int64()),
-        ("feature_mean", pa.float64()),
-        ("feature_scale", pa.float64()),
-    ]
-)
-
 
 def fit_scalers(samples: DataFrame, *keys: str) -> DataFrame:
     """The number of ``samples``, ``feature_means`` and ``feature_scales`` for each key."""
@@ -48,53 +32,6 @@ def scaler_rows(scaler: DataFrame) -> DataFrame:
     ).drop("feature_means", "feature_scales")
 
 
-@dataclass
-class _Clipping:
-    """How far one feature has been narrowed."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    clips: int = 0
-
-
-def fit_clipped_scaler(flights: DataFrame, deviations: float = 4, max_clips: int = 10) -> DataFrame:
-    """Means and scales after repeatedly dropping values too many ``deviations`` from the mean.
-
-    The values still kept always form an interval, so each pass is one aggregation that shuffles
-    no records, and it reads only the features that haven't settled.
-    """
-    unsettled = {name: _Clipping() for name in FEATURES}
-
-    def figures(feature: str) -> dict[str, Column]:
-        value, bounds = F.col(feature), unsettled[feature]
-        kept = F.when(value.between(bounds.low, bounds.high), value)
-        return {
-            "total": F.count("*"),
-            "kept": F.count(kept),
-            "mean": F.avg(kept),
-            "spread": F.stddev_pop(kept),
-            "least": F.min(kept),
-            "greatest": F.max(kept),
-        }
-
-    settled = []
-    while unsettled:
-        found = flights.agg(per_feature(figures, list(unsettled))).first()[0]
-        if not found[0].total:
-            break
-        for feature, total, kept, mean, spread, least, greatest in found:
-            clips = unsettled.pop(feature).clips
-            low, high = mean - deviations * spread, mean + deviations * spread
-            varies = least < greatest
-            if varies and clips < max_clips and (least < low or greatest > high):
-                unsettled[feature] = _Clipping(max(low, least), min(high, greatest), clips + 1)
-            else:
-                scale = spread if varies else 1.0
-                settled.append((feature, clips, kept, total - kept, mean, scale))
-    rows = [dict(zip(_CLIPPED.names, row)) for row in settled]
-    return flights.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CLIPPED))
-
-
 def _scale(value: Column) -> Column:
     spread = F.stddev_pop(value)
     return F.when((F.min(value) < F.max(value)) & (spread > 0), spread).otherwise(1.0)

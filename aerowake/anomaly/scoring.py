@@ -122,7 +122,7 @@ def _apply(spark: SparkSession, model: Model, compute: _Kernel, result_type: str
 
 
 def _score_broadcast(flights: DataFrame, forests: DataFrame) -> DataFrame:
-    shipped = _Shipped(flights.sparkSession, Model.by_id(forests.toArrow()).values())
+    shipped = _Shipped(flights.sparkSession, Model.all_from_tree_rows(forests.toArrow()))
 
     @F.arrow_udf("double")
     def isolation_forests(*columns: pa.Array) -> pa.Array:

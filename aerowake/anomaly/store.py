@@ -3,6 +3,7 @@
 import logging
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from aerowake.schemas import MODELS, TREES
 from aerowake.sources.folders import Folder
 from aerowake.sources.tables import TABLE_SCHEMAS, empty_frame, read_table, table_path
 
-# The most tree nodes that are loaded and broadcast at once: 48 MB, or 39 of the largest forests.
-MAX_LOADED_NODES = 2_000_000
+# The most trees that are loaded and broadcast at once. A tree of 256 samples takes up to 12 KB.
+MAX_LOADED_TREES = 2_500
 
 # The most models whose save times are laid side by side in one job.
 MAX_LISTED_MODELS = 10_000
@@ -21,21 +22,25 @@ _log = logging.getLogger(__name__)
 
 
 class ModelStore:
-    """A folder of models. A model counts only if it is complete: it has both a row and trees."""
+    """A folder's models for all traffic, or those for the fleet of one ``country``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A model counts only if it is complete: it has both a row and trees.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, country: str | None = None):
         self._spark = spark
         self._folder = folder
+        self._country = country
 
     def is_empty(self) -> bool:
         """Whether no model is complete."""
-        return self._complete().isEmpty()
+        return self.forests().isEmpty()
 
     def current(self, default: Model | None = None) -> Model | None:
         """The complete model that was saved last, else ``default``. Having neither is logged."""
-        newest = self._complete().orderBy(F.desc("saved_at"), F.desc("model_id")).first()
-        if newest is not None:
-            return self._load([newest])[0]
+        trees = self._newest_trees()
+        if trees.num_rows:
+            return _models(trees.filter(pc.field("model_id") == trees["model_id"][0]))[0]
         if default is None:
             _log.warning("no complete model in %s; train one to enable scoring", self._folder)
         return default
@@ -49,27 +54,33 @@ class ModelStore:
 
     def all(self) -> list[Model]:
         """Every complete model, oldest first."""
-        return self._load(self._history())
+        return _models(self._newest_trees())[::-1]
 
     def forests(self) -> DataFrame:
         """One row per tree of every complete model, with that model's columns."""
-        return self._table("stored_trees").join(self._table("stored_models"), "model_id")
+        own = self._table("stored_models").filter(F.col("model_country").eqNullSafe(self._country))
+        return self._table("stored_trees").join(own, "model_id")
 
     def in_force(self, at: Column) -> Column:
         """The ``model_id`` that was current at the timestamp ``at``; null before the first save."""
+        saves = self.forests().select(F.unix_micros("saved_at").alias("micros"), "model_id")
+        history = saves.distinct().orderBy("micros", "model_id").take(MAX_LISTED_MODELS + 1)
+        if len(history) > MAX_LISTED_MODELS:
+            raise ValueError(f"{self._folder} holds more than {MAX_LISTED_MODELS} models")
 
         def search(entries: list[Row | None]) -> Column:
             if len(entries) == 1:
                 return F.lit(entries[0] and entries[0].model_id).cast("bigint")
             half = len(entries) // 2
-            is_later = F.unix_micros(at) >= entries[half].saved_micros
+            is_later = F.unix_micros(at) >= entries[half].micros
             return F.when(is_later, search(entries[half:])).otherwise(search(entries[:half]))
 
-        return search([None, *self._history()])
+        return search([None, *history])
 
     def save(self, model: Model) -> None:
         """Add one model."""
         header = {name: [value] for name, value in vars(model).items() if name != "trees"}
+        header["model_country"] = pa.array([self._country], pa.string())
         owner = [model.model_id] * len(model.trees)
         trees = {"tree_id": range(len(owner)), "model_id": owner, "nodes": model.trees}
         self.save_all(
@@ -87,26 +98,12 @@ class ModelStore:
             return read_table(self._spark, self._folder, name)
         return empty_frame(self._spark, TABLE_SCHEMAS[name])
 
-    def _complete(self) -> DataFrame:
-        return (
-            self._table("stored_trees")
-            .select("model_id", F.size("nodes.n_samples").alias("nodes"))
-            .unionByName(self._table("stored_models"), allowMissingColumns=True)
-            .groupBy("model_id")
-            .agg(F.max("saved_at").alias("saved_at"), F.sum("nodes").alias("nodes"))
-            .dropna()
-        )
+    def _newest_trees(self) -> pa.Table:
+        newest_first = self.forests().orderBy(F.desc("saved_at"), F.desc("model_id"))
+        return newest_first.limit(MAX_LOADED_TREES + 1).toArrow()
 
-    def _history(self) -> list[Row]:
-        entries = self._complete().withColumn("saved_micros", F.unix_micros("saved_at"))
-        history = entries.orderBy("saved_at", "model_id").take(MAX_LISTED_MODELS + 1)
-        if len(history) > MAX_LISTED_MODELS:
-            raise ValueError(f"{self._folder} holds more than {MAX_LISTED_MODELS} models")
-        return history
-
-    def _load(self, entries: list[Row]) -> list[Model]:
-        if sum(entry.nodes for entry in entries) > MAX_LOADED_NODES:
-            raise ValueError("too many tree nodes to load; pass forests() to score_by_model")
-        ids = [entry.model_id for entry in entries]
-        loaded = Model.by_id(self.forests().filter(F.col("model_id").isin(ids)).toArrow())
-        return [loaded[model_id] for model_id in ids]
+
+def _models(trees: pa.Table) -> list[Model]:
+    if trees.num_rows > MAX_LOADED_TREES:
+        raise ValueError("too many trees to load; pass forests() to score_by_model instead")
+    return Model.all_from_tree_rows(trees)

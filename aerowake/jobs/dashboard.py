@@ -1,7 +1,12 @@
-"""The dashboard's data job: from the monitor's folders to one table per panel."""
+"""The dashboard's data job: from the monitor's folders to one table per panel.
 
-from functools import partial, reduce
+A refresh parses the last few minutes of records and the scored files that are new since the
+refresh before, however much history the folders hold.
+"""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +14,26 @@ from aerowake import schemas
 from aerowake.functions.periods import utc_clock
 from aerowake.functions.rules import is_flagged
 from aerowake.operators import panels
+from aerowake.operators.alerts import flag_totals
 from aerowake.operators.explorer import explore
 from aerowake.operators.maps import map_points
 from aerowake.operators.traffic import top_countries
 from aerowake.session import side_by_side
-from aerowake.sources.files import list_files
-from aerowake.sources.json_folders import read_intact_json, read_newest_json
+from aerowake.sources.json_folders import JsonFolder, intact_rows
 from aerowake.sources.versioned import VersionedTable
 from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT
+from aerowake.streaming.runner import Outputs, run
 
 PANELS = ("headline", "map", "top_countries", "feed", "trend", "explorer", "freshness")
 REFRESH_SECONDS = 15
 
+_SCHEMAS = {
+    CLEANED_OUTPUT: schemas.CLEANED,
+    SCORED_OUTPUT: schemas.SCORED,
+    WINDOW_OUTPUT: schemas.WINDOWS,
+}
 _NEWEST = ("processing_time", "message_id")
-_FLAGS = "callsign string, is_anomaly boolean, rule_based_anomaly boolean"
+_TOTALS = "flag_totals"
 
 
 class Dashboard:
@@ -30,8 +41,11 @@ class Dashboard:
 
     def __init__(self, spark: SparkSession, monitor_folder: str, panel_folder: str):
         self._spark = spark
-        self._monitor_folder = monitor_folder
-        self._tables = {name: VersionedTable(spark, f"{panel_folder}/{name}") for name in PANELS}
+        self._monitor, self._outputs = Outputs(spark, monitor_folder), Outputs(spark, panel_folder)
+        self._tables = {name: VersionedTable(spark, self._outputs.path(name)) for name in PANELS}
+        self._totals = VersionedTable(
+            spark, self._outputs.path(_TOTALS), "callsign string, anomalies bigint"
+        )
 
     def refresh(self, search: str = "") -> dict[str, DataFrame]:
         """Replace every panel's table, and return the tables by name.
@@ -40,26 +54,25 @@ class Dashboard:
         files are skipped, and a missing folder gives zeros and empty panels.
         """
         spark = self._spark
-        cleaned, scored, windows = (
-            f"{self._monitor_folder}/{name}"
-            for name in (CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT)
-        )
-        recent, flagged, last_scored, trend = side_by_side(
+        folders = {
+            name: JsonFolder(spark, self._monitor.path(name), schema)
+            for name, schema in _SCHEMAS.items()
+        }
+        flags, recent, last_scored = side_by_side(
             spark,
-            lambda: _recent_flights(spark, cleaned),
-            lambda: read_intact_json(spark, scored, _FLAGS, keep=is_flagged()),
-            lambda: read_newest_json(spark, scored, schemas.SCORED, _fills_the_feed),
-            lambda: read_trend(spark, windows),
+            self._count_new_flags,
+            lambda: _recent_flights(folders[CLEANED_OUTPUT]),
+            lambda: folders[SCORED_OUTPUT].newest(_fills_the_feed),
         )
         searches = spark.range(1).select(F.lit(search).alias("search_text"))
         builders = {
-            "headline": lambda: _headline(recent, flagged, self._tables["headline"]),
-            "map": lambda: map_points(recent, flagged, "message_id"),
+            "headline": lambda: _headline(recent, flags, self._tables["headline"]),
+            "map": lambda: map_points(recent, flags, "message_id"),
             "top_countries": lambda: top_countries(recent),
             "feed": lambda: panels.anomaly_feed(last_scored, _NEWEST),
-            "trend": lambda: trend,
+            "trend": lambda: read_trend(spark, folders[WINDOW_OUTPUT].path),
             "explorer": lambda: explore(recent, searches, _NEWEST),
-            "freshness": lambda: _freshness(spark, self._monitor_folder),
+            "freshness": lambda: _freshness(spark, folders),
         }
 
         def publish(name: str) -> DataFrame:
@@ -72,19 +85,31 @@ class Dashboard:
         """One of the ``PANELS`` as of the last refresh."""
         return self._tables[name].read()
 
+    def _count_new_flags(self) -> DataFrame:
+        """Add the scored files that no refresh has seen yet to the stored ``flag_totals``."""
+
+        def add(lines: DataFrame, number: int) -> None:
+            both = self._totals.read().union(flag_totals(intact_rows(lines, keep=is_flagged())))
+            totals = both.groupBy("callsign").agg(F.sum("anomalies").alias("anomalies"))
+            self._totals.replace(totals, number)
+
+        flags = "callsign string, is_anomaly boolean, rule_based_anomaly boolean"
+        scored = JsonFolder(self._spark, self._monitor.path(SCORED_OUTPUT), flags)
+        if scored.exists:
+            run(self._outputs.keep_table(_TOTALS, scored.follow(), "append", self._totals, add))
+        return self._totals.read()
+
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
     """The windows of a JSON folder in time order, without those of damaged files."""
-    return read_intact_json(spark, path, schemas.WINDOWS).orderBy("window_start")
+    return JsonFolder(spark, path, schemas.WINDOWS).intact().orderBy("window_start")
 
 
-def _recent_flights(spark: SparkSession, path: str) -> DataFrame:
+def _recent_flights(cleaned: JsonFolder) -> DataFrame:
     def batches(flights: DataFrame) -> list[int]:
         return panels.newest_batches(flights, "processing_time")
 
-    flights = read_newest_json(
-        spark, path, schemas.CLEANED, lambda rows: len(batches(rows)) == panels.RECENT_BATCHES
-    )
+    flights = cleaned.newest(lambda rows: len(batches(rows)) == panels.RECENT_BATCHES)
     return flights.filter(F.unix_seconds("processing_time") >= min(batches(flights), default=0))
 
 
@@ -92,21 +117,18 @@ def _fills_the_feed(scored: DataFrame) -> bool:
     return len(scored.take(panels.FEED_LENGTH)) == panels.FEED_LENGTH
 
 
-def _headline(recent: DataFrame, flagged: DataFrame, shown: VersionedTable) -> DataFrame:
+def _headline(recent: DataFrame, flags: DataFrame, shown: VersionedTable) -> DataFrame:
     """The figures, and how they differ from those ``shown`` so far."""
     last = shown.read().first() if shown.version >= 0 else None
     changes = {
         delta: F.col(name) - (last[name] if last else F.col(name))
         for name, delta in panels.HEADLINE_DELTAS.items()
     }
-    return panels.headline_figures(recent, flagged, "processing_time").withColumns(changes)
+    return panels.headline_figures(recent, flags, "processing_time").withColumns(changes)
 
 
-def _freshness(spark: SparkSession, monitor_folder: str) -> DataFrame:
-    newest = (
-        list_files(spark, f"{monitor_folder}/{name}").agg(
-            F.lit(name).alias("output_name"), F.max("modified_at").alias("newest_at")
-        )
-        for name in (CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT)
-    )
-    return reduce(DataFrame.union, newest).withColumn("newest_clock", utc_clock("newest_at"))
+def _freshness(spark: SparkSession, folders: dict[str, JsonFolder]) -> DataFrame:
+    written = [folder.last_written for folder in folders.values()]
+    times = pa.array(written, pa.timestamp("us", "UTC"))
+    newest = spark.createDataFrame(pa.table({"output_name": list(folders), "newest_at": times}))
+    return newest.coalesce(1).withColumn("newest_clock", utc_clock("newest_at"))

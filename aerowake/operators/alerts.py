@@ -45,6 +45,14 @@ def rule_episodes(flights: DataFrame, gap: int = MINUTE) -> DataFrame:
     )
 
 
+def flag_totals(scored: DataFrame, key: str = "callsign") -> DataFrame:
+    """Each ``key`` with a flagged record. ``anomalies`` counts the model's flags alone."""
+    totals = scored.groupBy(key).agg(
+        F.count_if("is_anomaly").alias("anomalies"), F.bool_or(is_flagged()).alias("flagged")
+    )
+    return totals.filter("flagged").drop("flagged")
+
+
 def batch_summary(flights: DataFrame, flagged: DataFrame) -> DataFrame:
     """Count all ``flights`` and the ``flagged`` ones in each ``batch_start`` that has some."""
     totals = flights.groupBy("batch_start").agg(F.count("*").alias("records"))

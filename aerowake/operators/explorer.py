@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerowake.operators.joins import lookup
 from aerowake.operators.ordering import top_per
 from aerowake.workspace import measure
 
@@ -36,7 +37,8 @@ def explore(
     take part. With ``literal``, searches are plain text instead of expressions.
     """
     newest_first = [F.desc(name) for name in order]
-    candidates = measure(top_per(flights, ["origin_country"], newest_first, limit))
+    contenders = _not_outnumbered(flights, order, limit)
+    candidates = measure(top_per(contenders, ["origin_country"], newest_first, limit))
     texts = measure(
         searches.select(F.coalesce("search_text", F.lit("")).alias("search_text")).distinct()
     )
@@ -78,6 +80,23 @@ def matching_names(search: str, names: Iterable[str | None]) -> list[str | None]
     return [name for name in names if name is not None and pattern.search(name)]
 
 
+def _not_outnumbered(flights: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
+    """Spare the sort those flights whose country is certain to have ``limit`` newer ones.
+
+    A country's flights are dealt into ``limit`` lots. A flight that is older than the newest of
+    every lot cannot be among the newest ``limit``.
+    """
+    time, lot = F.col(order[0]), F.pmod(F.hash(*order), F.lit(limit))
+    bars = (
+        flights.groupBy("origin_country", lot)
+        .agg(F.max(time).alias("newest"))
+        .groupBy("origin_country")
+        .agg(F.when(F.count("newest") == limit, F.min("newest")).alias("bar"))
+    )
+    clears_bar = F.col("bar").isNull() | (time >= F.col("bar"))
+    return lookup(flights, bars, ["origin_country"]).filter(clears_bar).drop("bar")
+
+
 def _block_of(text: str, blocks: int) -> Column:
     return F.pmod(F.hash(text), F.lit(blocks))
 

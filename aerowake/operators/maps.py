@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.functions.geo import map_cell
-from aerowake.functions.rules import breaks_a_rule, is_flagged
+from aerowake.functions.rules import breaks_a_rule
 from aerowake.functions.validity import is_on_globe
 from aerowake.operators.components import with_component_totals
 from aerowake.operators.joins import lookup
@@ -24,13 +24,12 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def map_points(
-    flights: DataFrame, scored: DataFrame, id_column: str, key: str = "callsign"
+    flights: DataFrame, flags: DataFrame, id_column: str, key: str = "callsign"
 ) -> DataFrame:
-    """One coloured point per flight: red if any ``scored`` record with its ``key`` is flagged."""
-    flagged = scored.filter(F.col(key).isNotNull() & is_flagged()).select(key).distinct()
+    """One coloured point per flight: red if its ``key`` is in the ``flag_totals`` given."""
     shown = flights.select(*dict.fromkeys([id_column, key, *POINT_COLUMNS]))
     is_anomaly = F.col("marked").isNotNull()
-    return lookup(shown, flagged.withColumn("marked", F.lit(True)), [key]).select(
+    return lookup(shown, flags.select(key, F.lit(True).alias("marked")), [key]).select(
         id_column,
         *POINT_COLUMNS,
         is_anomaly.alias("is_anomaly"),

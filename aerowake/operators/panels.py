@@ -40,16 +40,16 @@ def newest_batches(flights: DataFrame, time: str, count: int = RECENT_BATCHES) -
     return [row.start for row in starts.dropna().distinct().orderBy(F.desc("start")).take(count)]
 
 
-def headline_figures(recent: DataFrame, scored: DataFrame, time: str) -> DataFrame:
-    """One row: count, means and map centre of the ``recent`` flights, and all model flags."""
+def headline_figures(recent: DataFrame, flags: DataFrame, time: str) -> DataFrame:
+    """One row: count, means and map centre of ``recent`` flights, and the sum of ``flags``."""
     flights = recent.select(
         time, "baro_altitude", "velocity", "latitude", "longitude", F.lit(True).alias("is_recent")
     )
-    return flights.unionByName(scored.select("is_anomaly"), allowMissingColumns=True).agg(
+    return flights.unionByName(flags.select("anomalies"), allowMissingColumns=True).agg(
         F.count_if("is_recent").alias("active_flights"),
-        F.count_if("is_anomaly").alias("anomalies"),
-        _or_zero(F.avg(nan_as_null("baro_altitude"))).alias("avg_altitude"),
-        _or_zero(F.avg(nan_as_null("velocity"))).alias("avg_velocity"),
+        F.zeroifnull(F.sum("anomalies")).alias("anomalies"),
+        F.zeroifnull(F.avg(nan_as_null("baro_altitude"))).alias("avg_altitude"),
+        F.zeroifnull(F.avg(nan_as_null("velocity"))).alias("avg_velocity"),
         F.avg("latitude").alias("centre_latitude"),
         F.avg("longitude").alias("centre_longitude"),
         F.max(time).alias("last_received_at"),
@@ -134,14 +134,10 @@ def _figures_by_slot(scored: DataFrame, slots: DataFrame) -> DataFrame:
             F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_velocity"),
         )
     )
-    figures = F.struct(*(_or_zero(F.col(name)).alias(name) for name in HEADLINE_DELTAS))
+    figures = F.struct(*(F.zeroifnull(F.col(name)).alias(name) for name in HEADLINE_DELTAS))
     shown = timeline.filter("wanted").join(recent, "batches", "left")
     return shown.select("slot", figures.alias("figures"))
 
 
 def _slot(instant: str) -> Column:
     return period_number(F.unix_seconds(instant), BATCH_SECONDS).alias("slot")
-
-
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))

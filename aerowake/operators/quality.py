@@ -16,6 +16,7 @@ from aerowake.functions.validity import is_airborne, nan_as_null
 from aerowake.operators.cleaning import timed
 from aerowake.operators.ordering import accumulate, with_previous
 from aerowake.schemas import FEATURES
+from aerowake.workspace import materialize
 
 # The allowances, in seconds, that the lateness report compares.
 ALLOWANCES = (0, 30, 60, 120, 300, 900)
@@ -97,7 +98,7 @@ def late_record_losses(flights: DataFrame, allowances: Sequence[int] = ALLOWANCE
     A record is lost if its window had closed on the strength of the batches before its own.
     """
     window_end = (period_number(F.col("position_time"), WINDOW_SECONDS) + 1) * WINDOW_SECONDS
-    arrivals = (
+    arrivals = materialize(
         timed(flights)
         .groupBy(period_start("received_at", BATCH_SECONDS).alias("batch"), window_end.alias("end"))
         .agg(F.count("*").alias("records"), F.max("position_time").alias("newest"))

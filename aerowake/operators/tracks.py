@@ -33,10 +33,8 @@ def position_jumps(flights: DataFrame, max_speed: float = MAX_VELOCITY) -> DataF
     """
     point = ["latitude", "longitude"]
     located = _with_time(flights).filter(is_on_globe())
-    fixes = latest_per(
-        located.select("icao24", "position_time", "state_id", *point),
-        keys=["icao24", "position_time"],
-        order=["state_id"],
+    fixes = located.groupBy("icao24", "position_time").agg(
+        *(F.max_by(name, "state_id").alias(name) for name in ("state_id", *point))
     )
     hour = period_number(F.col("position_time"), HOUR)
     steps = with_previous(fixes, ["icao24"], ["position_time"], hour, ["state_id", *point])

@@ -9,6 +9,7 @@ from aerowake.functions.rules import breaks_a_rule
 from aerowake.jobs import dashboard
 from aerowake.jobs.archive import write_trend
 from aerowake.operators import maps, panels
+from aerowake.operators.alerts import flag_totals
 from aerowake.operators.explorer import explore
 from aerowake.plans.inputs import clean_archive, scored_archive
 from aerowake.sources.tables import read_table
@@ -56,8 +57,8 @@ def traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as a map point, red if its callsign has ever been flagged."""
-    scored = scored_archive(spark, data_dir)
-    return maps.map_points(clean_archive(spark, data_dir), scored, "state_id")
+    flags = flag_totals(scored_archive(spark, data_dir))
+    return maps.map_points(clean_archive(spark, data_dir), flags, "state_id")
 
 
 def map_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowake.anomaly import cutoffs, diagnostics, families, scaler, scoring, training
+from aerowake.anomaly import clipping, cutoffs, diagnostics, families, scoring, training
 from aerowake.anomaly.regimes import flight_regimes
 from aerowake.anomaly.store import ModelStore
 from aerowake.functions.validity import is_trainable
@@ -34,7 +34,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_clipped_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means and scales of airborne traffic that sensor spikes cannot drag away."""
-    return scaler.fit_clipped_scaler(archive(spark, data_dir).filter(is_trainable()))
+    return clipping.fit_clipped_scaler(archive(spark, data_dir).filter(is_trainable()))
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:

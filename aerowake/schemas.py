@@ -35,7 +35,7 @@ REFRESHES = "refresh_id bigint, session_id bigint, refreshed_at timestamp, searc
 
 MODELS = (
     "model_id bigint, saved_at timestamp, sample_size int, score_offset double, "
-    "feature_means array<double>, feature_scales array<double>"
+    "feature_means array<double>, feature_scales array<double>, model_country string"
 )
 NODE = "feature_no int, threshold double, left_child int, right_child int, n_samples int"
 TREES = f"tree_id bigint, model_id bigint, nodes array<struct<{NODE}>>"

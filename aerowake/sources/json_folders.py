@@ -1,12 +1,17 @@
 """Folders of JSON-lines files, the form in which the monitor hands its outputs on."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from aerowake.functions.periods import utc_hour_label
+from aerowake.functions.periods import utc_hour_label, utc_text
 from aerowake.operators.joins import lookup
+from aerowake.sources.files import list_files
 from aerowake.sources.folders import Folder
 from aerowake.sources.tables import empty_frame
 from aerowake.workspace import materialize
@@ -15,8 +20,13 @@ WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 
 # Folders that grow with the traffic are divided by this column, so readers can skip old hours.
 HOUR_COLUMN = "processing_hour"
+_HOUR_FORMAT = "%Y-%m-%dT%H"
 
-_DAMAGE = "_damaged_line"
+# How far back a search for the newest rows looks first, and how far two clocks may disagree.
+_FIRST_LOOK_BACK = timedelta(minutes=2)
+_CLOCK_SKEW = timedelta(minutes=1)
+
+_DAMAGE, _FILE = "_damaged_line", "_file"
 
 
 def with_processing_hour(rows: DataFrame) -> DataFrame:
@@ -30,57 +40,100 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.options(**WRITE_OPTIONS).partitionBy(*hour).json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of a folder that is known to be sound. Of a stream's, only committed files."""
-    if not Folder(spark, path).exists():
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).json(path).drop(HOUR_COLUMN)
-
+def intact_rows(lines: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Those of a folder's ``lines`` that pass ``keep`` and lie in a file without a bad line.
 
-def read_intact_json(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    keep: Column | None = None,
-    from_hour: str | None = None,
-) -> DataFrame:
-    """The rows of a folder's undamaged files; none if the folder is missing.
-
-    One bad line disqualifies its whole file. The files are parsed once and the rows that pass
-    ``keep`` are materialized, so all later steps see the same state of a growing folder.
+    The files are parsed once and the rows materialized, so all later steps see the same state of
+    a growing folder.
     """
-    if not Folder(spark, path).exists():
-        return empty_frame(spark, schema)
-    lines = spark.read.json(
-        path,
-        f"{schema}, {_DAMAGE} string",
-        columnNameOfCorruptRecord=_DAMAGE,
-        pathGlobFilter="*.json",
-    )
-    if from_hour and HOUR_COLUMN in lines.columns:
-        lines = lines.filter(F.col(HOUR_COLUMN) >= from_hour)
     damaged = F.col(_DAMAGE).isNotNull()
     if keep is not None:
         lines = lines.filter(keep | damaged)
-
     damage = Observation()
-    lines = lines.withColumn("_file", F.xxhash64("_metadata.file_path")).drop(HOUR_COLUMN)
-    lines = materialize(lines.observe(damage, F.count_if(damaged).alias("lines")))
+    lines = materialize(lines.drop(HOUR_COLUMN).observe(damage, F.count_if(damaged).alias("lines")))
     if damage.get["lines"]:
-        lines = lookup(lines, lines.filter(damaged).select("_file").distinct(), ["_file"], "anti")
-    return lines.drop("_file", _DAMAGE)
-
-
-def read_newest_json(
-    spark: SparkSession, path: str, schema: str, enough: Callable[[DataFrame], bool]
-) -> DataFrame:
-    """The intact rows of a folder's newest hours, going back only until they are ``enough``."""
-    prefix = f"{HOUR_COLUMN}="
-    hours = [n.removeprefix(prefix) for n in Folder(spark, path).names() if n.startswith(prefix)]
-    span = 1
-    while span < len(hours):
-        rows = read_intact_json(spark, path, schema, from_hour=hours[-span])
-        if enough(rows):
-            return rows
-        span *= 2
-    return read_intact_json(spark, path, schema)
+        lines = lookup(lines, lines.filter(damaged).select(_FILE).distinct(), [_FILE], "anti")
+    return lines.drop(_FILE, _DAMAGE)
+
+
+@dataclass(frozen=True)
+class JsonFolder:
+    """One look at a folder, read with a fixed schema. A missing folder has no rows."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    @cached_property
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
+    @cached_property
+    def last_written(self) -> datetime | None:
+        """When the newest file was written."""
+        hour = f"{HOUR_COLUMN}={self._hours[-1]:{_HOUR_FORMAT}}" if self._hours else ""
+        newest = list_files(self.spark, f"{self.path}/{hour}").agg(F.max("modified_at"))
+        return newest.toArrow()[0][0].as_py()
+
+    def rows(self) -> DataFrame:
+        """All rows of a folder that is known to be sound. Of a stream's, only committed files."""
+        if not self.exists:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).json(self.path).drop(HOUR_COLUMN)
+
+    def intact(self, since: datetime | None = None) -> DataFrame:
+        """The rows of undamaged files; in a folder of hours, optionally only ``since`` a time.
+
+        No file is older than its rows' ``processing_time``, so older files aren't even opened.
+        """
+        if not self.exists:
+            return empty_frame(self.spark, self.schema)
+        lines = self._lines(self.spark.read)
+        if since is None:
+            return intact_rows(lines)
+        is_text = dict(lines.dtypes)["processing_time"] == "string"
+        time = F.col("processing_time") if is_text else utc_text("processing_time")
+        return intact_rows(
+            lines.filter(F.col(HOUR_COLUMN) >= f"{since:{_HOUR_FORMAT}}").filter(
+                F.col("_metadata.file_modification_time") >= since - _CLOCK_SKEW
+            ),
+            keep=time >= f"{since:%Y-%m-%d %H:%M:%S}",
+        )
+
+    def newest(self, enough: Callable[[DataFrame], bool]) -> DataFrame:
+        """The newest intact rows, going back in whole minutes only until they are ``enough``."""
+        for since in self._ever_earlier():
+            if enough(rows := self.intact(since)):
+                return rows
+        return self.intact()
+
+    def follow(self) -> DataFrame:
+        """A stream of the lines of new files, whose batches are for ``intact_rows``."""
+        return self._lines(self.spark.readStream)
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = f"{self.schema}, {_DAMAGE} string, {HOUR_COLUMN} string"
+        lines = reader.json(
+            self.path, schema, columnNameOfCorruptRecord=_DAMAGE, pathGlobFilter="*.json"
+        )
+        return lines.withColumn(_FILE, F.xxhash64("_metadata.file_path"))
+
+    @cached_property
+    def _hours(self) -> list[datetime]:
+        return [
+            datetime.strptime(name, f"{HOUR_COLUMN}={_HOUR_FORMAT}").replace(tzinfo=UTC)
+            for name in Folder(self.spark, self.path).names()
+            if name.startswith(HOUR_COLUMN)
+        ]
+
+    def _ever_earlier(self) -> Iterator[datetime]:
+        if not self._hours:
+            return
+        if self.last_written:
+            lately = (self.last_written - _FIRST_LOOK_BACK).replace(second=0, microsecond=0)
+            if lately < self._hours[-1] + timedelta(hours=1):
+                yield lately
+        span = 1
+        while span < len(self._hours):
+            yield self._hours[-span]
+            span *= 2

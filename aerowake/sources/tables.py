@@ -44,7 +44,7 @@ def stream_parquet(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source follows folders and patterns, so one file is named by a pattern.
     pattern = re.sub(r".$", r"[\g<0>]", path) if Folder(spark, path).is_file() else path
-    return reader.parquet(pattern)
+    return reader.parquet(pattern, recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:

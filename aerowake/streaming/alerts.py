@@ -23,17 +23,22 @@ ALERT = "message_id bigint, rule_name string, icao24 string, position_time bigin
 def distinct_reports(flights: DataFrame, memory: str = MEMORY) -> DataFrame:
     """Each position report once, however often it is resent.
 
-    Reports older than ``memory`` are forgotten, and turned away if they come again.
+    A report is remembered for ``memory`` after its arrival. Going by arrival, not by the time it
+    states, means that a transponder with a wrong clock cannot get other reports turned away.
     """
     # Adding zero turns -0.0 into 0.0; state keys are compared byte by byte.
     point = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
     identity = ["icao24", "position_time", *point]
-    shown = [*identity, "message_id", "baro_altitude", "velocity"]
+    reports = (
+        flights.filter(F.col("position_time").isNotNull())
+        .withColumns(point)
+        .select(*identity, "message_id", "baro_altitude", "velocity", "appended_at")
+    )
     return (
-        timed(thin_copies(flights.withColumns(point).select(*shown), identity))
-        .withWatermark("event_time", memory)
-        .dropDuplicates(["icao24", "event_time", *point])
-        .drop("event_time")
+        thin_copies(reports, identity)
+        .withWatermark("appended_at", memory)
+        .dropDuplicatesWithinWatermark(identity)
+        .drop("appended_at")
     )
 
 

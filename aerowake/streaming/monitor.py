@@ -14,7 +14,7 @@ from aerowake.functions.rules import is_flagged
 from aerowake.operators.cleaning import with_processing_time
 from aerowake.operators.traffic import country_stats, window_stats
 from aerowake.sources.folders import Folder
-from aerowake.sources.json_folders import HOUR_COLUMN, read_json, with_processing_hour
+from aerowake.sources.json_folders import HOUR_COLUMN, JsonFolder, with_processing_hour
 from aerowake.sources.versioned import VersionedTable
 from aerowake.streaming.feed import run_jobs
 from aerowake.streaming.runner import Job, Outputs
@@ -68,7 +68,7 @@ def start_scored(
 
 def read_cleaned(outputs: Outputs, schema: str = schemas.CLEANED) -> DataFrame:
     """The cleaned records written so far."""
-    return read_json(outputs.spark, outputs.path(CLEANED_OUTPUT), schema)
+    return JsonFolder(outputs.spark, outputs.path(CLEANED_OUTPUT), schema).rows()
 
 
 def read_countries(outputs: Outputs) -> DataFrame:
@@ -78,12 +78,12 @@ def read_countries(outputs: Outputs) -> DataFrame:
 
 def read_windows(outputs: Outputs) -> DataFrame:
     """The windows closed so far."""
-    return read_json(outputs.spark, outputs.path(WINDOW_OUTPUT), schemas.WINDOWS)
+    return JsonFolder(outputs.spark, outputs.path(WINDOW_OUTPUT), schemas.WINDOWS).rows()
 
 
 def read_scored(outputs: Outputs, schema: str = schemas.SCORED) -> DataFrame:
     """The scored records written so far."""
-    return read_json(outputs.spark, outputs.path(SCORED_OUTPUT), schema)
+    return JsonFolder(outputs.spark, outputs.path(SCORED_OUTPUT), schema).rows()
 
 
 def output_totals(outputs: Outputs) -> DataFrame:

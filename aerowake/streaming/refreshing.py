@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from aerowake.anomaly.training import TooFewSamples, train, training_samples
 from aerowake.functions.periods import HOUR
 from aerowake.operators.cleaning import with_processing_time
 from aerowake.schemas import FEATURES, SCORED
+from aerowake.session import side_by_side
 from aerowake.sources.versioned import VersionedTable
 from aerowake.streaming.runner import Outputs
 
@@ -41,25 +43,32 @@ def start_refreshed_scoring(
     samples = VersionedTable(outputs.spark, outputs.path(_SAMPLES), _SAMPLE_SCHEMA)
     model = store.current(default=first_model)
 
+    def score(batch: DataFrame, number: int) -> None:
+        model_id = F.lit(model.model_id).cast("bigint")
+        stamped = with_processing_time(batch).withColumn("model_id", model_id)
+        scores.append(scored_records(stamped, model, ["model_id", "message_id"]), number)
+
+    def learn(batch: DataFrame, number: int, now: int) -> Model | None:
+        kept = samples.read()
+        heard = kept.unionByName(batch.select(*kept.columns))
+        recent = heard.filter(F.unix_seconds("appended_at") > now - period)
+        latest = training_samples(recent, ["message_id"], keep=["on_ground", "appended_at"])
+        samples.replace(latest, number)
+        is_due = model is first_model or now // period > model.saved_at.timestamp() // period
+        return _retrain(samples.read(), store, now) if is_due else None
+
     def handle(batch: DataFrame, number: int) -> None:
         nonlocal model
         batch.persist()
         try:
             now = batch.agg(F.max(F.unix_seconds("appended_at"))).first()[0]
-            model_id = F.lit(model.model_id).cast("bigint")
-            stamped = with_processing_time(batch).withColumn("model_id", model_id)
-            scores.append(scored_records(stamped, model, ["model_id", "message_id"]), number)
-            if now is None:
-                return
-            kept = samples.read()
-            heard = kept.unionByName(batch.select(*kept.columns))
-            recent = heard.filter(F.unix_seconds("appended_at") > now - period)
-            latest = training_samples(recent, ["message_id"], keep=["on_ground", "appended_at"])
-            samples.replace(latest, number)
+            if now is not None:
+                _, retrained = side_by_side(
+                    outputs.spark, partial(score, batch, number), partial(learn, batch, number, now)
+                )
+                model = retrained or model
         finally:
             batch.unpersist()
-        if model is first_model or now // period > model.saved_at.timestamp() // period:
-            model = _retrain(samples.read(), store, now) or model
 
     return outputs.start(_SCORES, flights.writeStream.foreachBatch(handle))
 

@@ -14,7 +14,7 @@ from aerowake.sources.folders import Folder
 from aerowake.sources.json_folders import HOUR_COLUMN, WRITE_OPTIONS
 from aerowake.sources.versioned import VersionedTable
 
-# How long, in event time, a job remembers what it has seen. Some clocks run a whole day behind.
+# How long after an arrival a job still recognizes a repeat of it.
 MEMORY = "2 days"
 
 # For jobs that emit rows at once: their old state can wait to be evicted by the next real batch.
@@ -44,13 +44,14 @@ _log = logging.getLogger(__name__)
 class Outputs:
     """A folder of named outputs, with their checkpoints under ``_checkpoints``.
 
-    ``live`` jobs run a batch every ten seconds until stopped. Others take what waits and end.
+    ``live`` jobs run every ``batch_seconds`` until stopped. Others take what waits and end.
     Either kind resumes from its checkpoint when it is started on the same folder again.
     """
 
     spark: SparkSession
     folder: str
     live: bool = False
+    batch_seconds: int = BATCH_SECONDS
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -66,7 +67,7 @@ class Outputs:
             defaults |= _PLAIN_RENAMES
 
         if self.live:
-            writer = writer.trigger(processingTime=f"{BATCH_SECONDS} seconds")
+            writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
         with session_defaults(self.spark, defaults):

@@ -1,39 +1,49 @@
 """The dashboard's data job on hand-written monitor folders."""
 
 import json
+import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from aerowake.jobs.dashboard import PANELS, Dashboard
+from aerowake.schemas import CLEANED
+from aerowake.sources.json_folders import JsonFolder
 from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT
 from tests.rows import flight, instant, values
 
 
 class Monitor:
-    """Output folders that a test fills batch by batch."""
+    """Output folders that a test fills batch by batch. Live files are as old as their rows."""
 
     def __init__(self, spark, folder: Path):
-        self._spark, self._folder, self._written = spark, folder, 0
+        self._spark = spark
+        self.folder = folder
+        self.is_live = False
 
     def add_batch(self, second: int, *records: dict, tail: str = "") -> None:
         """Write a cleaned and a scored file of records processed at ``second``."""
         at = instant(second)
-        extras = {"is_anomaly": False, "rule_based_anomaly": False}
-        extras["processing_time"] = at.isoformat()
-        rows = [{"message_id": n} | extras | row for n, row in enumerate(records, self._written)]
-        for output in (CLEANED_OUTPUT, SCORED_OUTPUT):
-            self.add_file(f"{output}/processing_hour={at:%Y-%m-%dT%H}", rows, tail)
-
-    def add_file(self, folder: str, rows: list[dict], tail: str = "") -> None:
-        self._written += len(rows) + 1
-        path = self._folder / "monitor" / folder / f"part-{self._written}.json"
+        unflagged = {"is_anomaly": False, "rule_based_anomaly": False}
+        for output, time in ((CLEANED_OUTPUT, at.isoformat()), (SCORED_OUTPUT, f"{at:%F %T}")):
+            rows = [
+                {"message_id": number, "processing_time": time} | unflagged | record
+                for number, record in enumerate(records)
+            ]
+            path = self.add_file(f"{output}/processing_hour={at:%FT%H}", rows, tail)
+            if self.is_live:
+                os.utime(path, (at.timestamp() + 1, at.timestamp() + 1))
+
+    def add_file(self, folder: str, rows: list[dict], tail: str = "") -> Path:
+        path = self.folder / "monitor" / folder / f"part-{uuid.uuid4()}.json"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("".join(json.dumps(row) + "\n" for row in rows) + tail)
+        return path
 
     def refresh(self, search: str = "") -> dict:
         """Refresh the panels as a new process would."""
-        folders = (str(self._folder / name) for name in ("monitor", "panels"))
+        folders = (str(self.folder / name) for name in ("monitor", "panels"))
         return Dashboard(self._spark, *folders).refresh(search)
 
 
@@ -49,7 +59,9 @@ def test_missing_folders_give_zeros_and_empty_panels(monitor):
     assert all(panels[name].isEmpty() for name in set(PANELS) - {"headline", "freshness"})
 
 
-def test_panels_show_recent_flights_and_the_flags_of_all_time(monitor):
+@pytest.mark.parametrize("is_live", [False, True])
+def test_panels_show_recent_flights_and_the_flags_of_all_time(monitor, is_live):
+    monitor.is_live = is_live
     monitor.add_batch(-20_000, flight(callsign="ODD", is_anomaly=True), flight(baro_altitude=1.0))
     for second in (-4_000, -10, 0, 10):
         monitor.add_batch(second, flight())
@@ -86,3 +98,21 @@ def test_a_refresh_shows_the_change_since_the_last_and_skips_damaged_files(monit
     for hour in range(1, 4):
         monitor.add_batch(3600 * hour, flight(velocity=250.0, is_anomaly=True))
         assert headline() == [(2 + hour, 1, 2 + hour, 1, 0.0)]
+
+
+def test_only_the_last_minutes_of_a_live_folder_are_read(spark, monitor):
+    monitor.is_live = True
+    for second in range(0, 600, 30):
+        monitor.add_batch(second, flight())
+    cleaned = JsonFolder(spark, f"{monitor.folder}/monitor/{CLEANED_OUTPUT}", CLEANED)
+    assert cleaned.last_written == instant(571)
+    newest = cleaned.newest(lambda rows: rows.count() >= 5)
+    assert values(newest, "processing_time") == [instant(second) for second in range(420, 600, 30)]
+
+
+def test_flags_are_counted_from_each_file_only_once(monitor):
+    monitor.add_batch(0, flight(is_anomaly=True))
+    monitor.refresh()
+    [counted] = (monitor.folder / "monitor" / SCORED_OUTPUT).rglob("*.json")
+    counted.write_text("")
+    assert values(monitor.refresh()["headline"], "anomalies") == [1]

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aerowake.anomaly.clipping import fit_clipped_scaler
 from aerowake.anomaly.regimes import flight_regimes
 from aerowake.operators.traffic import country_aircraft_estimates
 from aerowake.plans import dashboard, models, streams, traffic
+from aerowake.schemas import FEATURES
 from tests.comparison import assert_same_rows, shared_rows
 from tests.plain_forest import features_of
 from tests.rows import flight, states, values
@@ -130,3 +132,17 @@ def test_few_distinct_records_each_get_a_regime(spark, altitudes):
     flights = states(spark, [flight(baro_altitude=altitude) for altitude in altitudes] * 2)
     found = flight_regimes(flights, "state_id").filter(F.col("state_id") < len(altitudes))
     assert values(found, "state_id", "regime") == [(n, n) for n in range(len(altitudes))]
+
+
+def test_clipping_is_exact_even_when_limits_fall_inside_a_bin(spark):
+    random = np.random.default_rng(0)
+    columns = [10_000 + random.standard_cauchy(3000), random.pareto(0.5, 3000), np.full(3000, 0.1)]
+    columns += [random.normal(size=3000), random.standard_t(2, 3000).round(), np.eye(3000)[0]]
+    flights = states(spark, (dict(zip(FEATURES, row)) for row in np.transpose(columns)))
+
+    for found, kept in zip(fit_clipped_scaler(flights).collect(), columns, strict=True):
+        clips = 0
+        while clips < 10 and (far := abs(kept - kept.mean()) > 4 * kept.std()).any():
+            kept, clips = kept[~far], clips + 1
+        scale = kept.std() if np.ptp(kept) else 1
+        assert found[1:] == pytest.approx((clips, len(kept), 3000 - len(kept), kept.mean(), scale))

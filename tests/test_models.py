@@ -197,15 +197,19 @@ def test_large_fleets_get_models_of_their_own(spark, sample_dir, any_size, tmp_p
     large = {name for name, size in Counter(countries).items() if name and size >= 50}
     assert large and scored["state_id"] == samples["state_id"]
     assert scored["model_country"].to_pylist() == [c if c in large else None for c in countries]
-    assert len(store.all()) == len(large) + 1
 
     for country in large:
         own = [name == country for name in countries]
-        scores, fleet_samples = scored.filter(own), samples.filter(own)
-        assert agreement(scores["anomaly_score"], fleet_samples, fleet_samples) > 0.85
+        scores, aircraft = scored.filter(own), samples.filter(own)
+        assert agreement(scores["anomaly_score"], aircraft, aircraft) > 0.85
         assert abs(pc.sum(scores["is_anomaly"]).as_py() - 0.05 * sum(own)) <= 1
+        [saved] = ModelStore(spark, str(tmp_path), country).all()
+        assert np.allclose(scores["anomaly_score"], walked_scores(saved, features_of(aircraft)))
+
     rest = scored["model_country"].is_null()
-    assert agreement(scored.filter(rest)["anomaly_score"], samples, samples.filter(rest)) > 0.85
+    scores, [fallback] = scored.filter(rest)["anomaly_score"], store.all()
+    assert agreement(scores, samples, samples.filter(rest)) > 0.85
+    assert np.allclose(scores, walked_scores(fallback, features_of(samples.filter(rest))))
 
 
 def test_each_hour_is_scored_by_the_hour_before_alone(spark, sample_dir):

@@ -16,7 +16,7 @@ from aerowake.operators.cleaning import clean_messages
 from aerowake.plans import streams
 from aerowake.sources.tables import stream_parquet
 from aerowake.sources.topics import FolderTopic
-from aerowake.streaming import feed, ingest, live_tables, monitor, refreshing, runner, watches
+from aerowake.streaming import feed, ingest, live_tables, monitor, refreshing, watches
 from aerowake.streaming.runner import Job, Outputs, run
 from tests.comparison import assert_same_rows, shared_rows
 from tests.plain_forest import features_of, walked_scores
@@ -118,9 +118,8 @@ def test_the_monitor_resumes_without_loss_or_repeats(stream, model):
     assert totals() == expected
 
 
-def test_a_live_monitor_follows_the_topic_until_an_output_fails(spark, stream, monkeypatch):
-    monkeypatch.setattr(runner, "BATCH_SECONDS", 1)
-    outputs = Outputs(spark, stream.outputs.folder, live=True)
+def test_a_live_monitor_follows_the_topic_until_an_output_fails(spark, stream):
+    outputs = Outputs(spark, stream.outputs.folder, live=True, batch_seconds=1)
 
     def fail_once_counted(_batch, _number):
         deadline = time.monotonic() + 60
@@ -200,9 +199,9 @@ def test_muting_lasts_across_restarts_and_is_not_prolonged(stream):
     assert alerts == [(1, "fast"), (3, "low"), (4, "fast")]
 
 
-def test_repeats_are_recognized_across_restarts(stream):
+def test_repeats_are_recognized_across_restarts_whatever_the_clocks_say(stream):
     watch = watches.DISTINCT_REPORTS
-    stream.deliver(watch.start, flight(0, longitude=0.0), flight(9_000))
+    stream.deliver(watch.start, flight(longitude=0.0), flight(30 * 86_400))
     stream.deliver(watch.start, flight(longitude=-0.0), flight(-86_400), flight(longitude=1.0))
     assert values(watch.read(stream.outputs), "message_id") == [0, 1, 3, 4]
 

@@ -15,20 +15,22 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session suited to the library. Any other session gives the same results.
-
-    Unless told otherwise, a local session shuffles into one partition per core.
-    """
+    """Start a session suited to the library. Any other session gives the same results."""
     builder = SparkSession.builder.appName("aerowake").config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for key, value in deployment_defaults(spark).items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
@@ -37,6 +39,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def deployment_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core. On a cluster, stream state off the heap."""
+    if is_local(spark):
+        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return dict(_STATE_ON_DISK)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of ``defaults`` that the session doesn't set itself."""

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,6 +12,7 @@ from aerowake.sources.tables import stream_parquet
 from aerowake.sources.versioned import VersionedTable
 
 _KAFKA_SCHEME = "kafka://"
+_STREAM_LOG = "_spark_metadata"
 
 # A Kafka message's id is its offset followed by this many bits of partition number.
 _PARTITION_BITS = 16
@@ -22,7 +23,9 @@ class FolderTopic:
     """Parquet files of messages. Columns beside ``payload`` are kept, like message headers.
 
     A subscriber starts at the oldest message unless there is a ``bookmark`` path. The first
-    subscription then notes each partition's newest offset there and starts just after it.
+    subscription then notes each partition's newest message there and starts just after it.
+
+    A folder takes either batches or one stream, as readers see only the files in a stream's log.
     """
 
     path: str
@@ -38,23 +41,30 @@ class FolderTopic:
         messages = stream_parquet(spark, self.path, self.schema, self.files_per_batch)
         if self.bookmark is None:
             return messages
-        is_new = F.coalesce(F.col("log_offset") > F.col("newest"), F.lit(True))
-        joined = messages.join(self._newest_offsets(spark), "topic_partition", "left")
+        same_partition = F.col("topic_partition").eqNullSafe(F.col("noted_partition"))
+        joined = messages.join(self._noted_places(spark), same_partition, "left")
+        is_new = F.col("newest").isNull() | (_place() > F.col("newest"))
         return joined.filter(is_new).select(*messages.columns)
 
     def publish(self, messages: DataFrame) -> None:
         """Add a batch of messages."""
+        if Folder(messages.sparkSession, f"{self.path}/{_STREAM_LOG}").exists():
+            raise ValueError(f"{self.path} is written by a stream and cannot take a batch")
         messages.write.mode("append").parquet(self.path)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that adds a stream of messages, each exactly once."""
+        spark = messages.sparkSession
+        is_resumed = Folder(spark, f"{self.path}/{_STREAM_LOG}").exists()
+        if not is_resumed and Folder(spark, self.path).names():
+            raise ValueError(f"{self.path} holds batches and cannot take a stream")
         return messages.writeStream.format("parquet").option("path", self.path)
 
-    def _newest_offsets(self, spark: SparkSession) -> DataFrame:
-        noted = VersionedTable(spark, self.bookmark, "topic_partition int, newest bigint")
-        waiting = spark.read.schema(self.schema).parquet(self.path)
-        newest = waiting.groupBy("topic_partition").agg(F.max("log_offset").alias("newest"))
-        noted.replace(newest, version=0)
+    def _noted_places(self, spark: SparkSession) -> DataFrame:
+        waiting = spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        partitions = waiting.groupBy(F.col("topic_partition").alias("noted_partition"))
+        noted = VersionedTable(spark, self.bookmark)
+        noted.replace(partitions.agg(F.max(_place()).alias("newest")), version=0)
         return noted.read()
 
 
@@ -127,3 +137,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the connector's rows. Having no key, they spread evenly over the partitions."""
     return messages.select(F.col("payload").alias("value"))
+
+
+def _place() -> Column:
+    """Orders the messages of a partition by offset, or by arrival if they have none."""
+    return F.struct("log_offset", "appended_at")

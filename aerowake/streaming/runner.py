@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerowake.functions.periods import BATCH_SECONDS
-from aerowake.session import is_local, session_defaults
+from aerowake.session import deployment_defaults, session_defaults
 from aerowake.sources.folders import Folder
 from aerowake.sources.json_folders import HOUR_COLUMN, WRITE_OPTIONS
 from aerowake.sources.versioned import VersionedTable
@@ -20,18 +20,11 @@ MEMORY = "2 days"
 # For jobs that emit rows at once: their old state can wait to be evicted by the next real batch.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# On a cluster, state may outgrow the executors' heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # On a mounted disk a plain rename is atomic, and far cheaper than Hadoop's emulation of one.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     )
 }
 
@@ -60,9 +53,7 @@ class Outputs:
         self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Start ``writer`` as the output ``name``. The session's own settings beat ``settings``."""
-        defaults = dict(settings or {})
-        if not is_local(self.spark):
-            defaults |= _STATE_ON_DISK
+        defaults = {**deployment_defaults(self.spark), **(settings or {})}
         if Folder(self.spark, self.folder).is_mounted():
             defaults |= _PLAIN_RENAMES
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from aerowake import schemas
 from aerowake.anomaly.store import ModelStore
+from aerowake.jobs.archive import replay
 from aerowake.jobs.cold_start import cold_start
 from aerowake.operators.cleaning import clean_messages
 from aerowake.plans import streams
@@ -20,7 +21,7 @@ from aerowake.streaming import feed, ingest, live_tables, monitor, refreshing, w
 from aerowake.streaming.runner import Job, Outputs, run
 from tests.comparison import assert_same_rows, shared_rows
 from tests.plain_forest import features_of, walked_scores
-from tests.rows import MIDNIGHT, as_json, flight, instant, poll, values, write_parquet
+from tests.rows import MIDNIGHT, as_json, flight, instant, poll, states, values, write_parquet
 
 
 class Stream:
@@ -246,6 +247,17 @@ def test_a_subscriber_can_start_at_the_newest_offsets(spark, stream):
     assert values(feed.read_feed(stream.outputs), "message_id") == list(range(3, 9))
 
 
+def test_messages_without_offsets_are_skipped_by_arrival(spark, stream):
+    topic = FolderTopic(stream.topic.path, bookmark=stream.outputs.path("bookmark"))
+    for second in (0, 1):
+        replay(states(spark, [flight(state_id=second, received_at=instant(second))]), topic)
+        run(feed.start_feed(topic.subscribe(spark), stream.outputs))
+    assert values(feed.read_feed(stream.outputs), "message_id") == [1]
+
+    with pytest.raises(ValueError, match="cannot take a stream"):
+        topic.sink(stream.messages())
+
+
 def test_a_response_delivered_again_is_published_once(spark, stream, tmp_path):
     responses = tmp_path / "responses"
     for delivery, numbers in enumerate([(1, 1), (1, 2)]):
@@ -256,6 +268,9 @@ def test_a_response_delivered_again_is_published_once(spark, stream, tmp_path):
     published = spark.read.parquet(stream.topic.path)
     assert values(published, "snapshot_id", "state_no") == [(1, 0), (1, 1), (2, 0), (2, 1)]
 
+    with pytest.raises(ValueError, match="cannot take a batch"):
+        stream.topic.publish(published)
+
 
 def test_a_resumed_cold_start_keeps_its_model(spark, tmp_path):
     responses, folder = tmp_path / "responses", str(tmp_path / "outputs")

@@ -3,8 +3,6 @@
 Reports reduce each response to its addresses where it is read, so no body is ever shuffled.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,14 +47,12 @@ def flatten_states(snapshots: DataFrame) -> DataFrame:
     Failed, unreadable and empty responses yield nothing. Callsigns lose their padding, and one
     that was empty to begin with is null.
     """
-    fields = {name: _vector_field(F.col("_vector"), name) for name in FLIGHT_TYPES}
-    callsign = fields["callsign"]
-    fields["callsign"] = F.when(callsign != "", F.btrim(callsign, F.lit(_WHITE_SPACE)))
+    kept = snapshots.drop("response_body", "http_status").columns
     return (
         _with_vectors(snapshots)
-        .select("*", F.posexplode("vectors").alias("state_no", "_vector"))
-        .withColumns(fields)
-        .drop("vectors", "_vector", "http_status")
+        .select(*kept, F.posexplode("vectors").alias("state_no", "vector"))
+        .withColumn("record", evaluated_once(_record(F.col("vector"))))
+        .select(*kept, "state_no", "record.*")
     )
 
 
@@ -107,11 +103,8 @@ def _calls(snapshots: DataFrame) -> DataFrame:
         .when(F.size(vectors) == 0, "empty")
         .otherwise("ok")
     )
-    fit = F.filter(vectors, lambda vector: is_trainable(partial(_vector_field, vector)))
-
-    def addresses(among: Column) -> Column:
-        return F.array_distinct(F.transform(among, lambda vector: _vector_field(vector, "icao24")))
-
+    addresses = F.transform(vectors, lambda vector: _vector_field(vector, "icao24"))
+    fit = F.filter(F.transform(vectors, _record), lambda record: is_trainable(record.getField))
     return (
         _with_vectors(snapshots)
         .select(
@@ -119,8 +112,8 @@ def _calls(snapshots: DataFrame) -> DataFrame:
             *_CALL_ORDER,
             outcome.alias("outcome"),
             F.coalesce(_length(vectors), F.lit(0)).alias("records"),
-            addresses(vectors).alias("addresses"),
-            addresses(fit).alias("fit_addresses"),
+            F.array_distinct(addresses).alias("addresses"),
+            F.array_distinct(fit["icao24"]).alias("fit_addresses"),
         )
         .dropDuplicates(["snapshot_id"])
     )
@@ -169,6 +162,13 @@ def _with_vectors(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _record(vector: Column) -> Column:
+    fields = {name: _vector_field(vector, name) for name in FLIGHT_TYPES}
+    callsign = fields["callsign"]
+    fields["callsign"] = F.when(callsign != "", F.btrim(callsign, F.lit(_WHITE_SPACE)))
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _vector_field(vector: Column, name: str) -> Column:
     return F.get(vector, VECTOR_POSITIONS[name]).try_cast(FLIGHT_TYPES[name])
 

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.schemas import FEATURES
 
-# Bins are this many to a unit of asinh: 0.1% of a value wide, and 30,000 for values up to 10^6.
+# The first scan knows no range. Its bins are this many to a unit of asinh, so 0.1% of a value
+# wide, and 30,000 for values up to 10^6. Later scans divide the range still kept.
 _BINS_PER_UNIT = 1024
+_BINS_PER_RANGE = 1 << 17
 
 _RESULT = pa.schema(
     {
@@ -57,6 +59,15 @@ class _Clipping:
     mean: float = 0.0
     scale: float = 1.0
 
+    def binned(self) -> Column:
+        """A struct of the feature's ``value`` and its ``bin``; null if the value was dropped."""
+        value = F.col(self.feature)
+        place = F.asinh(value) * _BINS_PER_UNIT
+        if self.clips:
+            place = F.try_divide(value - self.low, F.lit(self.high - self.low)) * _BINS_PER_RANGE
+        binned = F.struct(value.alias("value"), F.floor(place).alias("bin"))
+        return F.when(value.between(self.low, self.high), binned)
+
     def settle(self, bins: pd.DataFrame) -> bool:
         """Clip as far as the ``bins`` of the kept values allow; false if new bins are needed."""
         while len(bins):
@@ -66,7 +77,7 @@ class _Clipping:
             stays = (bins.least >= low) & (bins.greatest <= high)
             if stays.all() or self.clips == self.max_clips:
                 break
-            self.low, self.high = max(self.low, low), min(self.high, high)
+            self.low, self.high = max(low, min(bins.least)), min(high, max(bins.greatest))
             self.clips += 1
             if not (stays | (bins.greatest < low) | (bins.least > high)).all():
                 return False
@@ -87,11 +98,11 @@ class _Clipping:
 
 def _histograms(flights: DataFrame, clippings: Sequence[_Clipping]) -> pd.DataFrame:
     """The bins of each clipping's kept values; ``pos`` is the clipping's place in the list."""
-    kept = (F.when(F.col(c.feature).between(c.low, c.high), F.col(c.feature)) for c in clippings)
     bins = (
-        flights.select(F.posexplode(F.array(*kept)).alias("pos", "value"))
+        flights.select(F.posexplode(F.array(*(clipping.binned() for clipping in clippings))))
+        .select("pos", "col.*")
         .filter(F.col("value").isNotNull())
-        .groupBy("pos", F.floor(F.asinh("value") * _BINS_PER_UNIT))
+        .groupBy("pos", "bin")
         .agg(
             F.count("*").alias("records"),
             F.avg("value").alias("centre"),

@@ -13,7 +13,7 @@ from aerowake.operators.alerts import flag_totals
 from aerowake.operators.explorer import explore
 from aerowake.plans.inputs import clean_archive, scored_archive
 from aerowake.sources.tables import read_table
-from aerowake.workspace import scratch_folder
+from aerowake.workspace import materialize, scratch_folder
 
 _NEWEST = ("received_at", "state_id")
 
@@ -35,6 +35,7 @@ def anomaly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(hits) == panels.FEED_LENGTH:
         flights = flights.filter(F.col("received_at") >= F.timestamp_micros(F.lit(hits[-1].at)))
     scored = with_flags(flights, ModelStore(spark, data_dir).current())
+    scored = materialize(scored.select(*_NEWEST, *panels.FEED_COLUMNS))
     newest = panels.anomaly_feed(scored, _NEWEST).withColumn("feed", F.lit("all"))
     flagged = panels.anomaly_feed(scored, _NEWEST, only_flagged=True)
     return newest.union(flagged.withColumn("feed", F.lit("flagged"))).select(

@@ -4,7 +4,7 @@ A refresh parses the last few minutes of records and the scored files that are n
 refresh before, however much history the folders hold.
 """
 
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +106,7 @@ def read_trend(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _recent_flights(cleaned: JsonFolder) -> DataFrame:
+    @cache
     def batches(flights: DataFrame) -> list[int]:
         return panels.newest_batches(flights, "processing_time")
 

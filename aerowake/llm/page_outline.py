@@ -113,9 +113,10 @@ class _Element:
 
 
 class _Open(NamedTuple):
-    """An open tag, with the element that gets the text inside it; none if that can't be seen."""
+    """An open tag, the innermost block tag there, and the element that gets any visible text."""
 
     tag: str
+    block: str
     element: _Element | None
 
 
@@ -126,7 +127,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.root = _Element("body", "body")
         self.blocks: list[tuple[_Element, str, int]] = []
-        self._open = [_Open("body", self.root)]
+        self._open = [_Open("body", "body", self.root)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -136,10 +137,10 @@ class _Reader(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        if tag in _BLOCKS:
-            while (inside := self._open[-1].element) and inside.tag in ("p", *_ENDS.get(tag, ())):
-                self.handle_endtag(inside.tag)
-        self._open.append(_Open(tag, self._element_for(tag, dict(attrs))))
+        while tag in _BLOCKS and self._open[-1].block in ("p", *_ENDS.get(tag, ())):
+            self.handle_endtag(self._open[-1].block)
+        block = tag if tag in _BLOCKS or tag in _UNSEEN else self._open[-1].block
+        self._open.append(_Open(tag, block, self._element_for(tag, dict(attrs))))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -161,6 +162,10 @@ class _Reader(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, as browsers do. The base class raises on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while not self._open[-1].element:

@@ -131,9 +131,11 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     """Join the segments of each origin in order. A group is never larger than its one record."""
     part = F.struct("number", "total", "block")
     head = F.struct("number", *(name for name, _ in _HEAD))
-    groups = segments.groupBy("origin").agg(
-        F.array_distinct(F.sort_array(F.collect_list(part))).alias("parts"),
-        F.min(head).alias("head"),
+    once_each = F.filter("parts", lambda this, place: ~this.eqNullSafe(F.get("parts", place - 1)))
+    groups = (
+        segments.groupBy("origin")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.min(head).alias("head"))
+        .withColumn("parts", once_each)
     )
     count, total = F.size("parts"), F.element_at("parts.total", -1)
     numbered = F.col("parts.number") == F.sequence(F.lit(1).cast("long"), count.cast("long"))

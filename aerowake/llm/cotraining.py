@@ -41,7 +41,7 @@ class CoTraining:
     """
 
     max_labelled: int = 10_000
-    cue_words: int = 48
+    cue_words: int = 128
     exchanges: int = 3
     lessons: int = 300
     confidence: float = 0.98

@@ -24,6 +24,8 @@ _CHARACTER_CLASSES = (
     list(range(128, 256)),
 )
 _REPEAT_WIDTHS = (1, 5)
+# Cue words are picked on the sample that they are then fitted to. A small value restrains them.
+_CUE_VALUE = 0.25
 _CATEGORY_SLOTS = {"source": 64, "lang": 16}
 _LARGEST_LOG = 20
 
@@ -58,7 +60,7 @@ def _content(texts: Sequence[bytes], counts: np.ndarray, cues: np.ndarray) -> np
     if len(cues):
         nearest = np.minimum(np.searchsorted(cues, words.hashes), len(cues) - 1)
         is_cue = cues[nearest] == words.hashes
-        present[words.owners()[is_cue], nearest[is_cue]] = 1
+        present[words.owners()[is_cue], nearest[is_cue]] = _CUE_VALUE
     return np.column_stack([*characters, *shares, present])
 
 

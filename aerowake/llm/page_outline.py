@@ -19,10 +19,11 @@ _PROSE = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption".split()
 )
 _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
-_BLOCKS = _PROSE | _FURNITURE | frozenset(
+_CONTAINERS = frozenset(
     "article main section div center address details summary fieldset hgroup table thead tbody "
     "tfoot tr td th".split()
 )
+_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
 
 # Open elements that a start tag ends by implication, besides a paragraph.
 _ENDS = {
@@ -79,6 +80,7 @@ def outline(host: str, html: str) -> tuple[list[Node], list[Block]]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
+    _clear_wrappers(reader.root)
 
     nodes: dict[int, Node] = {}
     reader.root.key = _hash(host)
@@ -108,6 +110,8 @@ class _Element:
     label: str
     furniture: bool = False
     main: bool = False
+    titled: bool = False
+    chars: int = 0
     children: list["_Element"] = field(default_factory=list)
     key: int = 0
 
@@ -183,23 +187,34 @@ class _Reader(HTMLParser):
             return parent
 
         self._end_block()
-        is_main = tag == "main" or attrs.get("role") == "main"
-        if is_main:
-            # Whatever wraps the main region is no furniture, even if it is a form.
-            for around in self._open:
-                around.element.furniture = False
+        is_main = tag in ("main", "article") or attrs.get("role") == "main"
         label = f"{tag} {_NUMBERS.sub('0', names)}" if names else tag
-        element = _Element(tag, label, furniture and not is_main, is_main or tag == "article")
+        element = _Element(tag, label, furniture, is_main, titled=tag in ("h1", "main"))
         parent.children.append(element)
         return element
 
     def _end_block(self) -> None:
         if self._pieces and (element := self._open[-1].element):
             if text := " ".join("".join(self._pieces).split()):
+                element.chars += len(text)
                 self.blocks.append((element, text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
 
+def _clear_wrappers(root: _Element) -> None:
+    """What holds the title and most of the text is no furniture, even if it is a form."""
+    elements = [root]
+    for element in elements:
+        elements.extend(element.children)
+    for element in reversed(elements):
+        for child in element.children:
+            element.chars += child.chars
+            element.titled |= child.titled
+    for element in elements:
+        if element.titled and element.tag != "header" and 2 * element.chars > root.chars:
+            element.furniture = False
+
+
 def _names_furniture(names: str) -> bool:
     parts = _NAME_PARTS.findall(_LAYOUT_SWITCH.sub("", names))
     return not _FURNITURE_WORDS.isdisjoint(part.lower() for part in parts)

@@ -10,7 +10,6 @@ with one page. So importance is also lowered by links, and by markup that declar
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerowake.llm.frames import Scratch, utf8
+from aerowake.llm.importance import important_nodes
 from aerowake.llm.page_outline import outline
 from aerowake.llm.words import text_chunks
 from aerowake.operators.joins import lookup
@@ -28,11 +28,6 @@ from aerowake.workspace import materialize
 THRESHOLD = 0.35
 MIN_PAGES = 3
 
-# The share of a node's importance that comes from below it, for each layout that it has.
-_ATTENUATION = 0.9
-# What is left of the importance of furniture, and of text outside a declared main region.
-_FURNITURE_PRIOR = 0.25
-
 _HOST = re.compile(r"(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)")
 _OUTLINE = (
     "host string, nodes array<struct<node: long, parent: long, depth: int, label: string, "
@@ -55,7 +50,7 @@ def extract_main_text(
     article look like a template. Repeated rows and rows without an id are each returned.
     """
     outlines = Scratch(pages.sparkSession, "style-tree").store("outlines", outline_pages(pages))
-    tree = materialize(site_style_tree(outlines, min_pages).drop("host", "label"))
+    tree = materialize(site_style_tree(outlines, min_pages).drop("host"))
     layout = F.xxhash64("nodes.node", F.sort_array(F.array_distinct("blocks.node")))
     outlines = outlines.withColumn("layout", layout)
 
@@ -125,50 +120,6 @@ def site_style_tree(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFram
     )
 
 
-def important_nodes(nodes: list[dict], threshold: float) -> list[int]:
-    """Of the tree's rows for one page, those whose own text stays.
-
-    Composite importance is summed up from the leaves. Plain paragraphs, headings and lists then
-    share that of their container, or are sure to stay in a declared article. So a sentence that
-    many articles happen to have isn't cut out of them.
-    """
-    nodes = sorted(nodes, key=lambda node: (node["depth"], node["node"]))
-    composite = _composite_importance(nodes)
-
-    furniture, in_main, inherited = {None: False}, {None: False}, {None: 0.0}
-    for node in nodes:
-        key, parent = node["node"], node["parent"]
-        furniture[key] = furniture[parent] or node["furniture"]
-        in_main[key] = in_main[parent] or node["main"]
-        heir = node["prose"] and node["depth"] > 1
-        inherited[key] = max(inherited[parent], composite[parent]) if heir else 0.0
-
-    speaking = [node for node in nodes if node["speaks"]]
-    has_main = any(in_main[node["node"]] and not furniture[node["node"]] for node in speaking)
-
-    def importance(node: dict) -> float:
-        key = node["node"]
-        prior = _FURNITURE_PRIOR if furniture[key] or has_main and not in_main[key] else 1.0
-        shared = 1.0 if in_main[key] and node["prose"] else inherited[key] * node["unlinked"]
-        return prior * max(composite[key], node["content"], shared)
-
-    return [node["node"] for node in speaking if importance(node) >= threshold]
-
-
-def _composite_importance(nodes: list[dict]) -> dict[int, float]:
-    """Blend each node's presentation with the importance below it, weighted by amount of text."""
-    chars, worth, composite = defaultdict(float), defaultdict(float), {}
-    for node in reversed(nodes):
-        key, from_below = node["node"], _ATTENUATION ** (node["styles"] - 1)
-        chars[key] += node["chars"]
-        below = (worth[key] + node["chars"] * node["content"]) / max(chars[key], 1)
-        composite[key] = (1 - from_below) * node["presentation"] + from_below * below
-        if not node["furniture"]:
-            chars[node["parent"]] += chars[key]
-            worth[node["parent"]] += chars[key] * composite[key]
-    return composite
-
-
 def _mean_log(name: str, weight: str) -> Column:
     return F.sum(F.col(weight) * F.log(name)) / F.sum(weight)
 

@@ -18,7 +18,7 @@ _MAX_SECONDS = 9 * 10**12
 
 def period_number(value: Column, length: int) -> Column:
     """``value / length`` rounded down, in exact integer arithmetic."""
-    return F.call_function("div", value - F.pmod(value, F.lit(length)), F.lit(length))
+    return F.call_function("div", value, F.lit(length)) - (value % length < 0).cast("int")
 
 
 def period_start(instant: Column | str, seconds: int) -> Column:

@@ -13,7 +13,6 @@ from aerowake.functions.periods import (
     period_start,
 )
 from aerowake.functions.validity import is_airborne, nan_as_null
-from aerowake.operators.cleaning import timed
 from aerowake.operators.ordering import accumulate, with_previous
 from aerowake.schemas import FEATURES
 from aerowake.workspace import materialize
@@ -97,9 +96,11 @@ def late_record_losses(flights: DataFrame, allowances: Sequence[int] = ALLOWANCE
 
     A record is lost if its window had closed on the strength of the batches before its own.
     """
-    window_end = (period_number(F.col("position_time"), WINDOW_SECONDS) + 1) * WINDOW_SECONDS
+    # Decimals, because the window of an absurd time may end beyond the largest integer.
+    window = period_number(F.col("position_time"), WINDOW_SECONDS).cast("decimal(18)")
+    window_end = (window + 1) * WINDOW_SECONDS
     arrivals = materialize(
-        timed(flights)
+        flights.filter(F.col("position_time").isNotNull())
         .groupBy(period_start("received_at", BATCH_SECONDS).alias("batch"), window_end.alias("end"))
         .agg(F.count("*").alias("records"), F.max("position_time").alias("newest"))
     )

@@ -8,38 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from aerowake.functions.periods import LATENESS_SECONDS, MINUTE, period_number
-from aerowake.functions.rules import breaks_a_rule
+from aerowake.functions.periods import LATENESS_SECONDS, MINUTE
 from aerowake.functions.validity import is_airborne
 from aerowake.operators.alerts import rule_hits
 from aerowake.operators.cleaning import timed
 from aerowake.schemas import column_names
-from aerowake.streaming.runner import MEMORY
 from aerowake.streaming.thinning import thin_copies
 
 ALERT = "message_id bigint, rule_name string, icao24 string, position_time bigint, observed double"
 
-
-def distinct_reports(flights: DataFrame, memory: str = MEMORY) -> DataFrame:
-    """Each position report once, however often it is resent.
-
-    A report is remembered for ``memory`` after its arrival. Going by arrival, not by the time it
-    states, means that a transponder with a wrong clock cannot get other reports turned away.
-    """
-    # Adding zero turns -0.0 into 0.0; state keys are compared byte by byte.
-    point = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
-    identity = ["icao24", "position_time", *point]
-    reports = (
-        flights.filter(F.col("position_time").isNotNull())
-        .withColumns(point)
-        .select(*identity, "message_id", "baro_altitude", "velocity", "appended_at")
-    )
-    return (
-        thin_copies(reports, identity)
-        .withWatermark("appended_at", memory)
-        .dropDuplicatesWithinWatermark(identity)
-        .drop("appended_at")
-    )
+_END_OF_TIME = np.iinfo(np.int64).max
 
 
 def lost_contacts(
@@ -80,56 +58,21 @@ def muted_rule_alerts(flights: DataFrame, mute: int = 5 * MINUTE) -> DataFrame:
             hits = hits.drop_duplicates("position_time")
         order = np.lexsort([hits["message_id"].to_numpy(), hits["position_time"].to_numpy()])
         times = hits["position_time"].to_numpy()[order]
-        muted_until, alerts = state.get[0] if state.exists else int(times[0]), []
-        while (place := np.searchsorted(times, muted_until)) < len(times):
+        place, alerts = np.searchsorted(times, state.get[0], "right") if state.exists else 0, []
+        while place < len(times):
             alerts.append(order[place])
-            muted_until = int(times[place]) + mute
-        state.update((muted_until,))
-        yield hits.take(alerts)
+            muted_through = min(int(times[place]) + mute - 1, _END_OF_TIME)
+            place = np.searchsorted(times, muted_through, "right")
+        if alerts:
+            state.update((muted_through,))
+            yield hits.take(alerts)
 
     # A null would make pandas hold the whole column as inexact floats.
-    hits = rule_hits(timed(flights)).select(*column_names(ALERT)).fillna({"message_id": 0})
+    hits = rule_hits(flights).select(*column_names(ALERT)).fillna({"message_id": 0})
     return (
         thin_copies(hits, ["icao24", "rule_name", "position_time"], first_by="message_id")
         .groupBy("icao24", "rule_name")
         .applyInPandasWithState(
-            alert, ALERT, "muted_until bigint", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
-def recent_alert_marks(
-    flights: DataFrame, span: int = 10 * MINUTE, lateness: str = "1 hour"
-) -> DataFrame:
-    """The points whose callsign broke a rule in the ``span`` seconds up to their own time.
-
-    Points and alerts may arrive in either order, up to ``lateness`` behind the newest. Each alert
-    is cut into the minutes it covers and equal pieces are dropped. A busy callsign is thereby
-    split by minute, and a point meets at most 120 pieces however many alerts there are.
-    """
-    time, minute = F.col("position_time"), F.col("minute")
-    named = timed(flights).filter(F.col("callsign") != "")
-
-    def by_minute(rows: DataFrame) -> DataFrame:
-        stamped = rows.withColumn("minute", F.timestamp_seconds(minute * MINUTE))
-        return stamped.withWatermark("minute", lateness)
-
-    shown = ["message_id", "callsign", "position_time", "latitude", "longitude"]
-    points = by_minute(named.select(*shown, period_number(time, MINUTE).alias("minute")))
-    covered = F.sequence(period_number(time, MINUTE), period_number(time + span, MINUTE))
-    pieces = by_minute(
-        named.filter(breaks_a_rule())
-        .withColumn("minute", F.explode(covered))
-        .select(
-            "callsign",
-            "minute",
-            F.greatest(time, minute * MINUTE).alias("since"),
-            F.least(time + span, (minute + 1) * MINUTE - 1).alias("until"),
+            alert, ALERT, "muted_through bigint", "append", GroupStateTimeout.NoTimeout
         )
-    ).dropDuplicates()
-    marks = (
-        (F.col("point.callsign") == F.col("piece.callsign"))
-        & (F.col("point.minute") == F.col("piece.minute"))
-        & time.between(F.col("since"), F.col("until"))
     )
-    return points.alias("point").join(pieces.alias("piece"), marks, "semi").select(*shown)

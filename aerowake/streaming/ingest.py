@@ -12,7 +12,7 @@ from aerowake.session import session_defaults
 from aerowake.sources.files import small_file_settings, stream_lines
 from aerowake.sources.topics import Topic
 from aerowake.streaming.monitor import start_cleaned
-from aerowake.streaming.runner import MEMORY, NO_IDLE_BATCHES, Outputs, run
+from aerowake.streaming.runner import NO_IDLE_BATCHES, Outputs, run
 from aerowake.streaming.thinning import thin_copies
 
 PUBLISHED = (
@@ -23,13 +23,10 @@ PUBLISHED = (
 def start_publisher(snapshots: DataFrame, topic: Topic, outputs: Outputs) -> StreamingQuery:
     """Publish one message per state vector of a stream of API responses.
 
-    A response that is delivered again is published once. Failed and empty polls are passed over.
+    A response is published once, however late or often it is delivered; the state for that is one
+    id per poll. Failed and empty polls are passed over.
     """
-    polls = (
-        thin_copies(snapshots, ["snapshot_id"])
-        .withWatermark("fetched_at", MEMORY)
-        .dropDuplicatesWithinWatermark(["snapshot_id"])
-    )
+    polls = thin_copies(snapshots, ["snapshot_id"]).dropDuplicates(["snapshot_id"])
     flights = flatten_states(polls).select(
         F.xxhash64(*VECTOR_IDS).alias("message_id"),
         *VECTOR_IDS,

@@ -14,9 +14,6 @@ from aerowake.sources.folders import Folder
 from aerowake.sources.json_folders import HOUR_COLUMN, WRITE_OPTIONS
 from aerowake.sources.versioned import VersionedTable
 
-# How long after an arrival a job still recognizes a repeat of it.
-MEMORY = "2 days"
-
 # For jobs that emit rows at once: their old state can wait to be evicted by the next real batch.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowake.operators.traffic import sliding_alert_rates
-from aerowake.streaming import alerts
+from aerowake.sources.hourly import HourlyTable
+from aerowake.streaming import alerts, recall
 from aerowake.streaming.runner import NO_IDLE_BATCHES, Outputs
 
 # Each task merges its own reports into sessions before the shuffle, which tames hot addresses.
@@ -30,6 +31,26 @@ class Watch:
         return outputs.read_parquet(self.name, self.schema)
 
 
+@dataclass(frozen=True)
+class RecallingWatch:
+    """A step that adds each batch's findings to a table, which is also its memory."""
+
+    name: str
+    add: Callable[[DataFrame, HourlyTable], None]
+    schema: str
+
+    def start(self, flights: DataFrame, outputs: Outputs) -> StreamingQuery:
+        table = self._table(outputs)
+        writer = flights.writeStream.foreachBatch(lambda batch, _: self.add(batch, table))
+        return outputs.start(self.name, writer)
+
+    def read(self, outputs: Outputs) -> DataFrame:
+        return self._table(outputs).read()
+
+    def _table(self, outputs: Outputs) -> HourlyTable:
+        return HourlyTable(outputs.spark, outputs.path(self.name), self.schema)
+
+
 RULE_ALERTS = Watch("rule_alerts", alerts.muted_rule_alerts, alerts.ALERT, NO_IDLE_BATCHES)
 ALERT_RATES = Watch(
     "alert_rates",
@@ -37,24 +58,13 @@ ALERT_RATES = Watch(
     "window_start timestamp, origin_country string, records bigint, rule_flagged bigint, "
     "alert_rate double",
 )
-ALERT_MARKS = Watch(
-    "alert_marks",
-    alerts.recent_alert_marks,
-    "message_id bigint, callsign string, position_time bigint, latitude double, longitude double",
-    NO_IDLE_BATCHES,
-)
 LOST_CONTACTS = Watch(
     "lost_contacts",
     alerts.lost_contacts,
     "icao24 string, position_time bigint, latitude double, longitude double, baro_altitude double",
     _MERGE_EARLY,
 )
-DISTINCT_REPORTS = Watch(
-    "distinct_reports",
-    alerts.distinct_reports,
-    "icao24 string, position_time bigint, latitude double, longitude double, message_id bigint, "
-    "baro_altitude double, velocity double",
-    NO_IDLE_BATCHES,
-)
+ALERT_MARKS = RecallingWatch("alert_marks", recall.add_alert_marks, recall.MARK)
+DISTINCT_REPORTS = RecallingWatch("distinct_reports", recall.add_distinct_reports, recall.REPORT)
 
 ALL = (RULE_ALERTS, ALERT_RATES, ALERT_MARKS, LOST_CONTACTS, DISTINCT_REPORTS)

@@ -1,21 +1,30 @@
 """How models behave on traffic: against the rules, against each other, and over time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
-from itertools import combinations
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.anomaly.cutoffs import exact_cutoffs
 from aerowake.anomaly.forest import Model
 from aerowake.anomaly.scaler import scaled_features
-from aerowake.anomaly.scoring import score_column
+from aerowake.anomaly.scoring import summarize_scores
 from aerowake.functions.periods import HOUR, period_start
 from aerowake.functions.validity import has_values, is_trainable
 from aerowake.operators.quality import per_feature
-from aerowake.schemas import FEATURES
-from aerowake.workspace import measure
+from aerowake.schemas import FEATURES, column_names
+from aerowake.sources.tables import empty_frame
+from aerowake.workspace import materialize, measure
+
+_PAIR_SUMS = (
+    "older_model_id bigint, newer_model_id bigint, records bigint, both_flag bigint, "
+    "older_only bigint, newer_only bigint, gaps double"
+)
+_RAW_SCORES = "model_id bigint, old_offset double, anomaly_score double"
 
 
 def rule_agreement(scored: DataFrame) -> DataFrame:
@@ -68,44 +77,31 @@ def feature_drift(flights: DataFrame, model: Model, far: float = 3) -> DataFrame
     )
 
 
-def compare_models(flights: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """How each two of ``models``, given oldest first, disagree. Each scores a record once."""
-    spark = flights.sparkSession
-    scores = F.array(*(score_column(spark, model) for model in models)).cast("array<double>")
-    pairs = F.lit([list(pair) for pair in combinations(range(len(models)), 2)])
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    older, newer = (F.col("scores")[F.col("pair")[side]] for side in (0, 1))
+def compare_models(flights: DataFrame, blocks: Sequence[Sequence[Model]]) -> DataFrame:
+    """How each two models disagree. They are given oldest first, in blocks that fit in a task.
+
+    One pass scores the records under one or two blocks, and sums up their pairs batch by batch.
+    """
+
+    def passes() -> Iterator[DataFrame]:
+        for place, block in enumerate(blocks):
+            yield _pair_sums(flights, block, [])
+            for later in range(place + 1, len(blocks)):
+                yield _pair_sums(flights, block, blocks[later])
+
+    counts = (F.sum(name).alias(name) for name in column_names(_PAIR_SUMS)[2:-1])
     return (
-        flights.select(scores.alias("scores"))
-        .withColumn("pair", F.explode(pairs.cast("array<array<int>>")))
-        .groupBy(
-            ids[F.col("pair")[0]].alias("older_model_id"),
-            ids[F.col("pair")[1]].alias("newer_model_id"),
-        )
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if((older < 0) & (newer < 0)).alias("both_flag"),
-            F.count_if((older < 0) & (newer >= 0)).alias("older_only"),
-            F.count_if((older >= 0) & (newer < 0)).alias("newer_only"),
-            F.avg(F.abs(older - newer)).alias("mean_score_gap"),
-        )
+        _one_by_one(flights, passes(), _PAIR_SUMS)
+        .groupBy("older_model_id", "newer_model_id")
+        .agg(*counts, (F.sum("gaps") / F.sum("records")).alias("mean_score_gap"))
     )
 
 
-def recalibrate(samples: DataFrame, models: Sequence[Model]) -> DataFrame:
+def recalibrate(samples: DataFrame, blocks: Sequence[Sequence[Model]]) -> DataFrame:
     """For each model, the offset that would flag the usual share of ``samples`` with its trees."""
-    spark = samples.sparkSession
-    verdicts = F.array(
-        *(
-            F.struct(
-                F.lit(model.model_id).cast("bigint").alias("model_id"),
-                F.lit(model.score_offset).alias("old_offset"),
-                score_column(spark, replace(model, score_offset=0.0)).alias("anomaly_score"),
-            )
-            for model in models
-        )
-    ).cast("array<struct<model_id bigint, old_offset double, anomaly_score double>>")
-    raw = measure(samples.select(verdicts.alias("verdicts")).select(F.inline("verdicts")))
+    samples = materialize(samples) if len(blocks) > 1 else samples
+    passes = (_raw_scores(samples, block) for block in blocks)
+    raw = measure(_one_by_one(samples, passes, _RAW_SCORES))
     before = raw.frame.groupBy("model_id", "old_offset").agg(
         F.count_if(F.col("anomaly_score") < F.col("old_offset")).alias("flagged_before")
     )
@@ -117,3 +113,43 @@ def recalibrate(samples: DataFrame, models: Sequence[Model]) -> DataFrame:
         "flagged_before",
         F.col("flagged").alias("flagged_after"),
     )
+
+
+def _one_by_one(rows: DataFrame, passes: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The union of passes over ``rows``, run in turn so that their models aren't held together."""
+    done: list[DataFrame] = []
+    for following in passes:
+        if done:
+            done[-1] = materialize(done[-1])
+        done.append(following)
+    return reduce(DataFrame.union, done, empty_frame(rows.sparkSession, schema))
+
+
+def _pair_sums(flights: DataFrame, block: Sequence[Model], later: Sequence[Model]) -> DataFrame:
+    """Partial sums for each model of ``block`` against ``later``, or else against its own block."""
+    ids, olders = np.array([model.model_id for model in (*block, *later)]), len(block)
+    first_newer = olders if later else 0
+
+    def summarize(scores: np.ndarray) -> Iterator[pa.RecordBatch]:
+        flags = scores < 0
+        for older in range(olders):
+            newer = slice(max(older + 1, first_newer), None)
+            both = (flags[older] & flags[newer]).sum(axis=1)
+            alone = flags[older].sum() - both, flags[newer].sum(axis=1) - both
+            gaps = np.abs(scores[older] - scores[newer]).sum(axis=1)
+            sums = np.broadcast_arrays(ids[older], ids[newer], scores.shape[1], both, *alone, gaps)
+            yield pa.record_batch([column.copy() for column in sums], column_names(_PAIR_SUMS))
+
+    return summarize_scores(flights, [*block, *later], summarize, _PAIR_SUMS)
+
+
+def _raw_scores(samples: DataFrame, models: Sequence[Model]) -> DataFrame:
+    headers = [(model.model_id, model.score_offset) for model in models]
+
+    def spell_out(scores: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for header, own in zip(headers, scores):
+            repeated = (pa.repeat(value, len(own)) for value in header)
+            yield pa.record_batch([*repeated, own], column_names(_RAW_SCORES))
+
+    unshifted = [replace(model, score_offset=0.0) for model in models]
+    return summarize_scores(samples, unshifted, spell_out, _RAW_SCORES)

@@ -51,13 +51,25 @@ def scored_records(flights: DataFrame, model: Model | None, ids: Sequence[str])
     )
 
 
-def score_column(spark: SparkSession, model: Model) -> Column:
-    """The ``anomaly_score`` under one model. Several in one projection share a pass."""
+def summarize_scores(
+    flights: DataFrame,
+    models: Sequence[Model],
+    summarize: Callable[[np.ndarray], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Score records under several models in one pass, and ``summarize`` each batch's scores.
+
+    The scores are a matrix with a row per model and a column per record.
+    """
+    shipped, ids = _Shipped(flights.sparkSession, models), [model.model_id for model in models]
 
-    def score(forest: Forest, features: np.ndarray) -> pa.Array:
-        return pa.array(forest.anomaly_score(forest.mean_path(features)))
+    def isolation_forests(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            features, forests = _matrix(batch.columns), map(shipped.forest, ids)
+            scores = [forest.anomaly_score(forest.mean_path(features)) for forest in forests]
+            yield from summarize(np.stack(scores))
 
-    return _apply(spark, model, score, "double")
+    return flights.select(*FEATURES).mapInArrow(isolation_forests, schema)
 
 
 def explained_anomalies(flights: DataFrame, model: Model | None) -> DataFrame:
@@ -67,16 +79,17 @@ def explained_anomalies(flights: DataFrame, model: Model | None) -> DataFrame:
     """
 
     def explain(forest: Forest, features: np.ndarray) -> pa.Array:
-        votes = forest.isolating_trees(features)
+        scores = forest.anomaly_score(forest.mean_path(features))
+        votes = np.zeros(features.shape, np.int32)
+        votes[scores < 0] = forest.isolating_trees(features[scores < 0])
         return _struct(
-            anomaly_score=forest.anomaly_score(forest.mean_path(features)),
+            anomaly_score=scores,
             top_feature=pa.array(FEATURES).take(votes.argmax(axis=1)),
             isolating_trees=votes.max(axis=1),
         )
 
-    anomalies = with_anomaly_score(flights, model).filter("is_anomaly").select(*flights.columns)
     added = "anomaly_score double, top_feature string, isolating_trees int"
-    return _extend(anomalies, model, explain, added)
+    return _extend(flights, model, explain, added).filter(F.col("anomaly_score") < 0)
 
 
 def score_by_model(flights: DataFrame, forests: DataFrame | Measured) -> DataFrame:
@@ -118,7 +131,8 @@ def _apply(spark: SparkSession, model: Model, compute: _Kernel, result_type: str
     def isolation_forest(*features: pa.Array) -> pa.Array:
         return compute(shipped.forest(model_id), _matrix(features))
 
-    return isolation_forest(*FEATURES)
+    # Marked so that a filter on the result doesn't make Spark score the records twice.
+    return isolation_forest.asNondeterministic()(*FEATURES)
 
 
 def _score_broadcast(flights: DataFrame, forests: DataFrame) -> DataFrame:

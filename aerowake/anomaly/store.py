@@ -1,26 +1,47 @@
 """Saved models: a table of models and a table of their trees, side by side in one folder."""
 
 import logging
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerowake.anomaly.forest import Model
+from aerowake.functions.periods import DAY, period_number
+from aerowake.operators.joins import lookup
 from aerowake.schemas import MODELS, TREES
 from aerowake.sources.folders import Folder
 from aerowake.sources.tables import TABLE_SCHEMAS, empty_frame, read_table, table_path
+from aerowake.workspace import materialize, measure
 
-# The most trees that are loaded and broadcast at once. A tree of 256 samples takes up to 12 KB.
-MAX_LOADED_TREES = 2_500
+# About how many tree nodes are loaded and broadcast together: some twenty usual models.
+NODES_PER_BLOCK = 250_000
 
-# The most models whose save times are laid side by side in one job.
-MAX_LISTED_MODELS = 10_000
+_AGE = ("saved_at", "model_id")
 
 _log = logging.getLogger(__name__)
 
 
+class ModelBlocks(Sequence[list[Model]]):
+    """Any number of models, oldest first, in blocks that are loaded only when asked for."""
+
+    def __init__(self, forests: DataFrame):
+        nodes_before = F.sum("size").over(Window.orderBy(*_AGE)) - F.col("size")
+        sizes = forests.groupBy(*_AGE).agg(F.sum(F.size("nodes")).alias("size"))
+        block = F.floor(nodes_before / NODES_PER_BLOCK).alias("block")
+        self._forests, self._index = forests, materialize(sizes.select("model_id", block))
+        self._blocks = sorted(self._index.agg(F.collect_set("block")).first()[0])
+
+    def __len__(self) -> int:
+        return len(self._blocks)
+
+    def __getitem__(self, place: int) -> list[Model]:
+        members = self._index.filter(F.col("block") == self._blocks[place])
+        trees = self._forests.join(members, "model_id", "semi").toArrow()
+        return Model.all_from_tree_rows(trees.sort_by([(name, "ascending") for name in _AGE]))
+
+
 class ModelStore:
     """A folder's models for all traffic, or those for the fleet of one ``country``.
 
@@ -38,9 +59,10 @@ class ModelStore:
 
     def current(self, default: Model | None = None) -> Model | None:
         """The complete model that was saved last, else ``default``. Having neither is logged."""
-        trees = self._newest_trees()
+        newest = self._complete().orderBy(*map(F.desc, _AGE)).limit(1)
+        trees = self._table("stored_trees").join(newest, "model_id").toArrow()
         if trees.num_rows:
-            return _models(trees.filter(pc.field("model_id") == trees["model_id"][0]))[0]
+            return Model.from_tree_rows(trees)
         if default is None:
             _log.warning("no complete model in %s; train one to enable scoring", self._folder)
         return default
@@ -52,30 +74,32 @@ class ModelStore:
             raise LookupError(f"no complete model in {self._folder}")
         return model
 
-    def all(self) -> list[Model]:
+    def __iter__(self) -> Iterator[Model]:
         """Every complete model, oldest first."""
-        return _models(self._newest_trees())[::-1]
+        return (model for block in ModelBlocks(self.forests()) for model in block)
 
     def forests(self) -> DataFrame:
         """One row per tree of every complete model, with that model's columns."""
-        own = self._table("stored_models").filter(F.col("model_country").eqNullSafe(self._country))
-        return self._table("stored_trees").join(own, "model_id")
-
-    def in_force(self, at: Column) -> Column:
-        """The ``model_id`` that was current at the timestamp ``at``; null before the first save."""
-        saves = self.forests().select(F.unix_micros("saved_at").alias("micros"), "model_id")
-        history = saves.distinct().orderBy("micros", "model_id").take(MAX_LISTED_MODELS + 1)
-        if len(history) > MAX_LISTED_MODELS:
-            raise ValueError(f"{self._folder} holds more than {MAX_LISTED_MODELS} models")
-
-        def search(entries: list[Row | None]) -> Column:
-            if len(entries) == 1:
-                return F.lit(entries[0] and entries[0].model_id).cast("bigint")
-            half = len(entries) // 2
-            is_later = F.unix_micros(at) >= entries[half].micros
-            return F.when(is_later, search(entries[half:])).otherwise(search(entries[:half]))
-
-        return search([None, *history])
+        return self._table("stored_trees").join(self._own(), "model_id")
+
+    def with_model_in_force(self, rows: DataFrame, at: str) -> DataFrame:
+        """Add the ``model_id`` that was current at the timestamp ``at``; null before the first.
+
+        A row is joined to the few models that were in force on its day, however many there are.
+        """
+        saves = self._complete().filter(F.col("saved_at").isNotNull())
+        replaced = F.coalesce(F.lead("saved_at").over(Window.orderBy(*_AGE)), "saved_at")
+        days = measure(
+            saves.withColumn("days", F.sequence(_day(F.col("saved_at")), _day(replaced)))
+            .select(F.explode("days").alias("_day"), F.struct(*_AGE).alias("save"))
+            .groupBy("_day")
+            .agg(F.collect_list("save").alias("_saves"))
+        )
+        last_day = days.frame.agg(F.max("_day")).first()[0]
+        dated = rows.withColumn("_day", F.least(_day(F.col(at)), F.lit(last_day)))
+        latest = F.array_max(F.filter("_saves", lambda save: save.saved_at <= F.col(at)))
+        found = lookup(dated, days, ["_day"])
+        return found.select(*rows.columns, latest.model_id.alias("model_id"))
 
     def save(self, model: Model) -> None:
         """Add one model."""
@@ -98,12 +122,12 @@ class ModelStore:
             return read_table(self._spark, self._folder, name)
         return empty_frame(self._spark, TABLE_SCHEMAS[name])
 
-    def _newest_trees(self) -> pa.Table:
-        newest_first = self.forests().orderBy(F.desc("saved_at"), F.desc("model_id"))
-        return newest_first.limit(MAX_LOADED_TREES + 1).toArrow()
+    def _own(self) -> DataFrame:
+        return self._table("stored_models").filter(F.col("model_country").eqNullSafe(self._country))
+
+    def _complete(self) -> DataFrame:
+        return self._own().join(self._table("stored_trees"), "model_id", "semi")
 
 
-def _models(trees: pa.Table) -> list[Model]:
-    if trees.num_rows > MAX_LOADED_TREES:
-        raise ValueError("too many trees to load; pass forests() to score_by_model instead")
-    return Model.all_from_tree_rows(trees)
+def _day(instant: Column) -> Column:
+    return period_number(F.unix_seconds(instant), DAY)

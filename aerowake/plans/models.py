@@ -1,13 +1,13 @@
 """Training anomaly models, scoring the archive with them, and judging them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerowake.anomaly import clipping, cutoffs, diagnostics, families, scoring, training
 from aerowake.anomaly.regimes import flight_regimes
-from aerowake.anomaly.store import ModelStore
+from aerowake.anomaly.store import ModelBlocks, ModelStore
 from aerowake.functions.validity import is_trainable
 from aerowake.jobs import scoring as jobs
+from aerowake.jobs.history import ScoredHistory
 from aerowake.jobs.trainer import train_on_snapshots
 from aerowake.operators.snapshots import collection_runs
 from aerowake.plans.inputs import archive, clean_archive, scored_archive
@@ -77,12 +77,19 @@ def score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_history(states, model, scratch_folder(spark, "scores"))
 
 
+def expire_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored history once its unflagged records of over six hours ago are deleted."""
+    history = ScoredHistory(spark, scratch_folder(spark, "history"))
+    history.append(scored_archive(spark, data_dir))
+    history.expire()
+    return history.read()
+
+
 def score_with_model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past alerts reproduced: each record scored by the model that was current when it came."""
     store = ModelStore(spark, data_dir)
-    flights = clean_archive(spark, data_dir, spread=True).select(
-        "state_id", store.in_force(F.col("received_at")).alias("model_id"), *FEATURES
-    )
+    flights = store.with_model_in_force(clean_archive(spark, data_dir, spread=True), "received_at")
+    flights = flights.select("state_id", "model_id", *FEATURES)
     return scoring.score_by_model(flights, store.forests()).drop(*FEATURES)
 
 
@@ -95,7 +102,8 @@ def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset at which each stored model would flag 5% of today's training set."""
-    return diagnostics.recalibrate(training_set(spark, data_dir), ModelStore(spark, data_dir).all())
+    blocks = ModelBlocks(ModelStore(spark, data_dir).forests())
+    return diagnostics.recalibrate(training_set(spark, data_dir), blocks)
 
 
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +114,7 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored models differ on the same traffic."""
     flights = clean_archive(spark, data_dir, spread=True)
-    return diagnostics.compare_models(flights, ModelStore(spark, data_dir).all())
+    return diagnostics.compare_models(flights, ModelBlocks(ModelStore(spark, data_dir).forests()))
 
 
 def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pyarrow.compute as pc
@@ -9,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerowake import schemas
-from aerowake.anomaly import scoring, training
+from aerowake.anomaly import diagnostics, scoring, training
 from aerowake.anomaly.cutoffs import exact_cutoffs
 from aerowake.anomaly.families import backtest_hourly, score_by_country
 from aerowake.anomaly.forest import Forest
-from aerowake.anomaly.store import ModelStore
+from aerowake.anomaly.store import ModelBlocks, ModelStore
 from aerowake.jobs.scoring import score_history
 from aerowake.jobs.trainer import train_on_archive
 from aerowake.plans import models, streams
@@ -22,7 +23,7 @@ from aerowake.sources.tables import empty_frame, read_table
 from aerowake.workspace import measure
 from tests.comparison import assert_same_rows, shared_rows
 from tests.plain_forest import agreement, features_of, walked_scores
-from tests.rows import flight, frame, instant, states, values
+from tests.rows import MIDNIGHT, flight, frame, instant, states, values
 
 LATEST_FIT_VECTORS = """
     WHERE NOT on_ground AND baro_altitude > 0 AND velocity >= 0
@@ -133,7 +134,7 @@ def test_nothing_is_saved_from_too_few_aircraft(spark, tmp_path):
 def test_the_store_returns_the_newest_complete_model(spark, small_dir, model, tmp_path, caplog):
     store = ModelStore(spark, str(tmp_path))
     assert store.current() is None and "no complete model" in caplog.text
-    assert store.all() == []
+    assert list(store) == []
 
     store.save(replace(model, model_id=11, saved_at=instant(2)))
     store.save(replace(model, model_id=12, saved_at=instant(1)))
@@ -143,12 +144,61 @@ def test_the_store_returns_the_newest_complete_model(spark, small_dir, model, tm
     trees = read_table(spark, small_dir, "stored_trees").filter("model_id = 2")
     store.save_all(empty_frame(spark, schemas.MODELS), trees)
 
-    assert [stored.model_id for stored in store.all()] == [12, 11]
+    assert [stored.model_id for stored in store] == [12, 11]
     loaded = store.required()
     assert loaded.model_id == 11 and loaded.trees.to_pylist() == model.trees.to_pylist()
     assert (loaded.score_offset, loaded.feature_means) == (model.score_offset, model.feature_means)
 
 
+@pytest.fixture(scope="module")
+def forty_models(spark, small_dir, tmp_path_factory):
+    """Variants of the stored models, saved in pairs every ten hours. They fill several blocks."""
+    number = F.col("number")
+    forests = ModelStore(spark, small_dir).forests()
+    ids = F.lit(sorted(set(values(forests, "model_id"))))
+    variants = forests.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(39))))
+    variants = variants.filter(F.col("model_id") == ids[number % F.size(ids)]).withColumns(
+        {
+            "model_id": (100 - number).cast("bigint"),
+            "saved_at": F.timestamp_seconds(MIDNIGHT + F.floor(number / 2) * 36_000),
+            "score_offset": F.col("score_offset") + number / 500,
+            "feature_scales": F.transform("feature_scales", lambda x: x * (1 + number / 50)),
+        }
+    )
+    store = ModelStore(spark, str(tmp_path_factory.mktemp("models")))
+    trees = variants.select("tree_id", "model_id", "nodes")
+    store.save_all(variants.drop("tree_id", "nodes").distinct(), trees)
+    return store
+
+
+def test_forty_models_are_compared_recalibrated_and_put_in_force(spark, forty_models):
+    arrival = F.timestamp_seconds(MIDNIGHT + (F.col("id") - 10) * 12_000)
+    flights = fleet(spark, 90).withColumn("received_at", arrival)
+    blocks, stored = ModelBlocks(forty_models.forests()), list(forty_models)
+    assert len(blocks) > 1 and len(stored) == 40
+    points = features_of(flights.orderBy("id").toArrow())
+    scores = {model.model_id: walked_scores(model, points) for model in stored}
+
+    def figures(older, newer):
+        flags = np.bincount((scores[older] < 0) + 2 * (scores[newer] < 0), minlength=4)
+        gap = np.abs(scores[older] - scores[newer]).mean()
+        return older, newer, 90, *flags[[3, 1, 2]], pytest.approx(gap)
+
+    compared = diagnostics.compare_models(flights, blocks)
+    pairs = sorted(combinations(scores, 2))
+    assert values(compared, *compared.columns) == [figures(*pair) for pair in pairs]
+    offsets = dict(values(diagnostics.recalibrate(flights, blocks), "model_id", "new_offset"))
+    cutoffs = {m.model_id: np.quantile(scores[m.model_id], 0.05) + m.score_offset for m in stored}
+    assert offsets == pytest.approx(cutoffs)
+
+    governed = forty_models.with_model_in_force(flights, "received_at")
+    scored = scoring.score_by_model(governed, forty_models.forests())
+    for n, at, model_id, score in values(scored, "id", "received_at", "model_id", "anomaly_score"):
+        saved = [(model.saved_at, model.model_id) for model in stored if model.saved_at <= at]
+        assert model_id == (max(saved)[1] if saved else None)
+        assert score == (pytest.approx(scores[model_id][n]) if saved else None)
+
+
 def test_without_a_model_no_rows_are_scored(spark, tmp_path):
     assert score_history(states(spark, [flight()]), None, str(tmp_path)).isEmpty()
 
@@ -203,11 +253,11 @@ def test_large_fleets_get_models_of_their_own(spark, sample_dir, any_size, tmp_p
         scores, aircraft = scored.filter(own), samples.filter(own)
         assert agreement(scores["anomaly_score"], aircraft, aircraft) > 0.85
         assert abs(pc.sum(scores["is_anomaly"]).as_py() - 0.05 * sum(own)) <= 1
-        [saved] = ModelStore(spark, str(tmp_path), country).all()
+        [saved] = ModelStore(spark, str(tmp_path), country)
         assert np.allclose(scores["anomaly_score"], walked_scores(saved, features_of(aircraft)))
 
     rest = scored["model_country"].is_null()
-    scores, [fallback] = scored.filter(rest)["anomaly_score"], store.all()
+    scores, [fallback] = scored.filter(rest)["anomaly_score"], store
     assert agreement(scores, samples, samples.filter(rest)) > 0.85
     assert np.allclose(scores, walked_scores(fallback, features_of(samples.filter(rest))))
 

@@ -11,6 +11,10 @@ from aerowake.sources.tables import read_table
 from tests.comparison import executed_plan
 
 
+def python_steps(rows):
+    return re.findall(r"\) (\w+EvalPython|MapIn\w+)", executed_plan(rows))
+
+
 def test_cleaning_reaches_the_scan(spark, small_dir):
     plan = executed_plan(traffic.top_countries(spark, small_dir))
     pushed, read = (re.search(f"{part}: (.*)", plan)[1] for part in ("PushedFilters", "ReadSchema"))
@@ -27,10 +31,15 @@ def test_rules_need_neither_a_shuffle_nor_python(spark, small_dir):
     assert not re.search("Exchange|Python", executed_plan(safety.rule_flags(spark, small_dir)))
 
 
-@pytest.mark.parametrize("name", ["most_anomalous_aircraft", "compare_models"])
+@pytest.mark.parametrize("name", ["most_anomalous_aircraft", "compare_models", "explain_anomalies"])
 def test_records_are_scored_in_one_arrow_pass(spark, small_dir, name):
-    plan = executed_plan(REPORTS[name](spark, small_dir))
-    assert re.findall(r"\) (\w+EvalPython)", plan) == ["ArrowEvalPython"]
+    [step] = python_steps(REPORTS[name](spark, small_dir))
+    assert "Arrow" in step
+
+
+def test_flagged_records_are_not_scored_again_to_be_stored(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("aerowake.jobs.scoring.replace_table", lambda rows, _path: rows)
+    assert python_steps(safety.batch_anomaly_summary(spark, small_dir)) == ["ArrowEvalPython"]
 
 
 @pytest.mark.parametrize("name", ["sample_map_points", "most_anomalous_aircraft"])

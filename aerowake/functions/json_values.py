@@ -4,12 +4,25 @@ Spark's own parser stops after the first value and turns anything into text on r
 expressions add the missing checks, and run the costly ones only for unusual input.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FAULT = "_fault"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
+# Spark reads these without quotes, which JSON doesn't allow. Forbidding that would also forbid
+# "NaN" in quotes as a double, so it is done only when a text is checked for wholeness.
+_NON_NUMBERS = ("NaN", "Infinity", "INF")
+_STRICT_OPTIONS = _OPTIONS | {"allowNonNumericNumbers": "false"}
+
+# The tokens of JSON for a string, and for a number that isn't misused as a key.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+
+STRING_MARK = "s"
+
 
 def parse_fields(text: Column, fields: str) -> Column:
     """A struct of the ``fields`` in ``text``, to be trusted only if ``is_whole_object``.
@@ -22,15 +35,53 @@ def parse_fields(text: Column, fields: str) -> Column:
 def is_whole_object(text: Column, parsed: Column) -> Column:
     """``text``, which ``parse_fields`` has ``parsed``, is exactly one JSON object in UTF-8."""
     plainly_whole = parsed[_FAULT].isNull() & _closes_only_at_end(text)
+    for word in _NON_NUMBERS:
+        plainly_whole &= ~text.contains(word)
     return (plainly_whole | _is_one_object(text)) & F.is_valid_utf8(text)
 
 
 def text_or_digits(text: Column, parsed: Column, key: str) -> Column:
-    """The string field ``key`` of the ``parsed`` text; null for a boolean, list or object."""
+    """The string field ``key`` of the ``parsed`` text, or a number there as it was written.
+
+    A boolean, list or object is null.
+    """
     value = parsed[key]
-    in_doubt = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
-    was_quoted = F.schema_of_variant(F.from_json(text, f"`{key}` variant")[key]) == "STRING"
-    return F.when(~in_doubt | was_quoted, value)
+    maybe_other = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
+    maybe_rewritten = value.contains(".") | value.contains("Infinity") | (value == "0")
+    marked_key = STRING_MARK + key
+    spelled = parse_fields(spelled_out(text), f"`{marked_key}` string")[marked_key]
+    return F.when(maybe_other | maybe_rewritten, typed(spelled, "string")).otherwise(value)
+
+
+def spelled_out(text: Column) -> Column:
+    """JSON whose values can all be read as text without losing their type or their digits.
+
+    Strings, keys among them, now begin with the ``STRING_MARK``, and numbers stand in quotes.
+    """
+    marked = F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1"')
+    return F.regexp_replace(marked, f"{_STRING}|{_NUMBER}", '"$1$2"')
+
+
+def typed(value: Column, kind: str) -> Column:
+    """A ``spelled_out`` value as a string, double, bigint or boolean; null if it isn't one.
+
+    A number serves as text, and the string "NaN" as a double.
+    """
+    if kind == "string":
+        is_number = F.substring(value, 1, 1).isin(*"-0123456789")
+        unmarked = F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
+        return unmarked.when(is_number, value)
+    if kind == "boolean":
+        return F.when(value.isin("true", "false"), value == "true")
+    number = F.when(~value.startswith(STRING_MARK), value).try_cast(kind)
+    if kind == "double":
+        return F.when(value == f"{STRING_MARK}NaN", math.nan).otherwise(finite_or_nan(number))
+    return number
+
+
+def finite_or_nan(number: Column) -> Column:
+    """Null in place of an infinity."""
+    return F.when(F.abs(number) != math.inf, number)
 
 
 def evaluated_once(value: Column | str) -> Column:
@@ -44,7 +95,7 @@ def _closes_only_at_end(text: Column) -> Column:
 
 
 def _is_one_object(text: Column) -> Column:
-    opens_with_object = F.from_json(text, f"{_FAULT} string", _OPTIONS)[_FAULT].isNull()
+    opens_with_object = F.from_json(text, f"{_FAULT} string", _STRICT_OPTIONS)[_FAULT].isNull()
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     return opens_with_object & (alone == 1) & (followed == 2)

@@ -1,12 +1,11 @@
 """Flight records to and from their JSON messages."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.functions.json_values import (
     evaluated_once,
+    finite_or_nan,
     is_whole_object,
     parse_fields,
     text_or_digits,
@@ -51,8 +50,7 @@ def _checked_record(text: Column, parsed: Column) -> Column:
     def field(key: str, kind: str) -> Column:
         if kind == "string":
             return text_or_digits(text, parsed, key)
-        value = parsed[key]
-        return F.when(F.abs(value) != math.inf, value) if kind == "double" else value
+        return finite_or_nan(parsed[key]) if kind == "double" else parsed[key]
 
     fields = (field(_JSON_KEYS[name], kind).alias(name) for name, kind in FLIGHT_TYPES.items())
     return F.when(is_whole_object(text, parsed), F.struct(*fields))

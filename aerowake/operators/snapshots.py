@@ -6,7 +6,14 @@ Reports reduce each response to its addresses where it is read, so no body is ev
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerowake.functions.json_values import evaluated_once, is_whole_object, parse_fields
+from aerowake.functions.json_values import (
+    STRING_MARK,
+    evaluated_once,
+    is_whole_object,
+    parse_fields,
+    spelled_out,
+    typed,
+)
 from aerowake.functions.periods import MINUTE, period_start
 from aerowake.functions.validity import is_trainable
 from aerowake.operators.joins import lookup
@@ -45,7 +52,7 @@ def flatten_states(snapshots: DataFrame) -> DataFrame:
     """One flight record per state vector of each good response, numbered by ``state_no``.
 
     Failed, unreadable and empty responses yield nothing. Callsigns lose their padding, and one
-    that was empty to begin with is null.
+    that was empty to begin with is null. So is any value of the wrong type.
     """
     kept = snapshots.drop("response_body", "http_status").columns
     return (
@@ -146,17 +153,18 @@ def _succeeded() -> Column:
 
 
 def _with_vectors(snapshots: DataFrame) -> DataFrame:
-    """Replace each body by its ``vectors``, as lists of texts; null if it failed or is damaged."""
-    body, parsed = F.col("response_body"), F.col("_json")
+    """Replace each body by its ``vectors`` of spelled-out values; null if failed or damaged."""
+    body, parsed, states = F.col("response_body"), F.col("_json"), f"{STRING_MARK}states"
     # An entry that isn't a list defeats the one-step parse, but must not cost the others.
     one_by_one = F.transform(
-        F.from_json(body, "states array<string>")["states"],
+        F.from_json(spelled_out(body), f"{states} array<string>")[states],
         lambda entry: F.from_json(entry, "array<string>"),
     )
-    vectors = F.coalesce(parsed["states"], one_by_one, F.array())
+    vectors = F.coalesce(parsed[states], one_by_one, F.array())
     readable = _succeeded() & is_whole_object(body, parsed)
+    in_one_step = parse_fields(spelled_out(body), f"{states} array<array<string>>")
     return (
-        snapshots.withColumn("_json", parse_fields(body, "states array<array<string>>"))
+        snapshots.withColumn("_json", in_one_step)
         .withColumn("vectors", evaluated_once(F.when(readable, vectors)))
         .drop("_json", "response_body")
     )
@@ -170,7 +178,7 @@ def _record(vector: Column) -> Column:
 
 
 def _vector_field(vector: Column, name: str) -> Column:
-    return F.get(vector, VECTOR_POSITIONS[name]).try_cast(FLIGHT_TYPES[name])
+    return typed(F.get(vector, VECTOR_POSITIONS[name]), FLIGHT_TYPES[name])
 
 
 def _length(values: Column) -> Column:

@@ -19,17 +19,23 @@ SELECT message_id, file_id, line_no, doc IS NOT NULL AS parsed,
     THEN (doc ->> '$.callsign') END AS callsign,
   CASE WHEN json_type(doc, '$.origin_country') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
     THEN (doc ->> '$.origin_country') END AS origin_country,
-  CASE WHEN json_type(doc, '$.longitude') <> 'VARCHAR' OR (doc ->> '$.longitude') = 'NaN'
+  CASE WHEN json_type(doc, '$.longitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$.longitude') = 'NaN'
     THEN try_cast((doc ->> '$.longitude') AS DOUBLE) END AS longitude,
-  CASE WHEN json_type(doc, '$.latitude') <> 'VARCHAR' OR (doc ->> '$.latitude') = 'NaN'
+  CASE WHEN json_type(doc, '$.latitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$.latitude') = 'NaN'
     THEN try_cast((doc ->> '$.latitude') AS DOUBLE) END AS latitude,
-  CASE WHEN json_type(doc, '$.baro_altitude') <> 'VARCHAR' OR (doc ->> '$.baro_altitude') = 'NaN'
+  CASE WHEN json_type(doc, '$.baro_altitude') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$.baro_altitude') = 'NaN'
     THEN try_cast((doc ->> '$.baro_altitude') AS DOUBLE) END AS baro_altitude,
-  CASE WHEN json_type(doc, '$.velocity') <> 'VARCHAR' OR (doc ->> '$.velocity') = 'NaN'
+  CASE WHEN json_type(doc, '$.velocity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$.velocity') = 'NaN'
     THEN try_cast((doc ->> '$.velocity') AS DOUBLE) END AS velocity,
-  CASE WHEN json_type(doc, '$.vertical_rate') <> 'VARCHAR' OR (doc ->> '$.vertical_rate') = 'NaN'
+  CASE WHEN json_type(doc, '$.vertical_rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$.vertical_rate') = 'NaN'
     THEN try_cast((doc ->> '$.vertical_rate') AS DOUBLE) END AS vertical_rate,
-  CASE WHEN json_type(doc, '$.heading') <> 'VARCHAR' OR (doc ->> '$.heading') = 'NaN'
+  CASE WHEN json_type(doc, '$.heading') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$.heading') = 'NaN'
     THEN try_cast((doc ->> '$.heading') AS DOUBLE) END AS heading,
   CASE WHEN json_type(doc, '$.on_ground') = 'BOOLEAN'
     THEN try_cast((doc ->> '$.on_ground') AS BOOLEAN) END AS on_ground,

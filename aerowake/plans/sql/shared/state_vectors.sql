@@ -7,17 +7,23 @@ SELECT snapshot_id, state_no,
     THEN (doc ->> '$[1]') END AS callsign,
   CASE WHEN json_type(doc, '$[2]') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
     THEN (doc ->> '$[2]') END AS origin_country,
-  CASE WHEN json_type(doc, '$[5]') <> 'VARCHAR' OR (doc ->> '$[5]') = 'NaN'
+  CASE WHEN json_type(doc, '$[5]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$[5]') = 'NaN'
     THEN try_cast((doc ->> '$[5]') AS DOUBLE) END AS longitude,
-  CASE WHEN json_type(doc, '$[6]') <> 'VARCHAR' OR (doc ->> '$[6]') = 'NaN'
+  CASE WHEN json_type(doc, '$[6]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$[6]') = 'NaN'
     THEN try_cast((doc ->> '$[6]') AS DOUBLE) END AS latitude,
-  CASE WHEN json_type(doc, '$[7]') <> 'VARCHAR' OR (doc ->> '$[7]') = 'NaN'
+  CASE WHEN json_type(doc, '$[7]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$[7]') = 'NaN'
     THEN try_cast((doc ->> '$[7]') AS DOUBLE) END AS baro_altitude,
-  CASE WHEN json_type(doc, '$[9]') <> 'VARCHAR' OR (doc ->> '$[9]') = 'NaN'
+  CASE WHEN json_type(doc, '$[9]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$[9]') = 'NaN'
     THEN try_cast((doc ->> '$[9]') AS DOUBLE) END AS velocity,
-  CASE WHEN json_type(doc, '$[11]') <> 'VARCHAR' OR (doc ->> '$[11]') = 'NaN'
+  CASE WHEN json_type(doc, '$[11]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$[11]') = 'NaN'
     THEN try_cast((doc ->> '$[11]') AS DOUBLE) END AS vertical_rate,
-  CASE WHEN json_type(doc, '$[10]') <> 'VARCHAR' OR (doc ->> '$[10]') = 'NaN'
+  CASE WHEN json_type(doc, '$[10]') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    OR (doc ->> '$[10]') = 'NaN'
     THEN try_cast((doc ->> '$[10]') AS DOUBLE) END AS heading,
   CASE WHEN json_type(doc, '$[8]') = 'BOOLEAN'
     THEN try_cast((doc ->> '$[8]') AS BOOLEAN) END AS on_ground,

@@ -5,6 +5,7 @@ All of it is made up for the tests, the damaged texts included.
 
 import math
 import shutil
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -26,6 +27,7 @@ _ODD_VALUES = {
     "position_time": [None, MIDNIGHT - 86_400, MIDNIGHT, MIDNIGHT + 119, MIDNIGHT + 4_000],
 }
 _DAMAGED = ["", "  ", "null", "7", "[]", "<html>", '{"icao24": "a0', "{} {}", '{"velocity": "1"}']
+_ILL_TYPED = ["12d", "Infinity", "7", "no", 0, True, [1], {"a": 1}]
 _SEARCHES = [None, "", " ", "nor", "^NORLAND$", "å", "land|ia", "(", "[", "nowhere"]
 
 
@@ -98,6 +100,8 @@ def _messages(random: Random) -> list[dict]:
 def _snapshots(random: Random) -> list[dict]:
     def call(number: int, size: int, **changes: object) -> dict:
         records = [record for _, record in _reports(random, size)]
+        for record, name, value in zip(records[::3], cycle(_ODD_VALUES), cycle(_ILL_TYPED)):
+            record[name] = value
         return poll(number, records, run_id=number % 4, fetched_at=instant(number // 9), **changes)
 
     bodies = [*_DAMAGED, None, '{"states": null}', '{"states": []}', '{"states": [["a1"], []]}']

@@ -8,6 +8,7 @@ import pytest
 from aerowake import schemas
 from aerowake.operators import cleaning, codec, snapshots
 from aerowake.operators.alerts import with_rule_flags
+from aerowake.operators.quality import late_record_losses
 from aerowake.plans import ingestion
 from aerowake.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -28,9 +29,15 @@ UNREADABLE = [
     b'{"icao24": "a"}]',
     b"{'icao24': 'a'}",
     b'{"icao24": "\xff"}',
+    b'{"icao24": "a", "velocity": NaN}',
+    b'{"icao24": "a", "other": [-Infinity]}',
+    b'{"icao24": +INF}',
 ]
 READABLE = {
     b"{}": {},
+    b'{"icao24": 1e5, "callsign": 1.50}': {"icao24": "1e5", "callsign": "1.50"},
+    b'{"icao24": 12e999, "callsign": -0}': {"icao24": "12e999", "callsign": "-0"},
+    b'{"callsign": "NaN", "icao24": "St. \\"1.0"}': {"callsign": "NaN", "icao24": 'St. "1.0'},
     b' {"icao24": "a"}\r\n': {"icao24": "a"},
     b'{"icao24": 123456, "callsign": " a}b\\t"}': {"icao24": "123456", "callsign": " a}b\t"},
     b'{"icao24": true, "callsign": "true"}': {"callsign": "true"},
@@ -139,6 +146,34 @@ def test_state_vectors_are_read_by_position(spark):
     ]
 
 
+def test_every_position_of_a_vector_takes_only_its_own_type(spark):
+    readings = {
+        "12": {"string": "12", "double": 12.0, "bigint": 12},
+        "0": {"string": "0", "double": 0.0, "bigint": 0},
+        "-1.50": {"string": "-1.50", "double": -1.5},
+        "1e5": {"string": "1e5", "double": 100_000.0},
+        "1e999": {"string": "1e999"},
+        "true": {"boolean": True},
+        **{f'"{s}"': {"string": s} for s in ("12", "12d", "Infinity", "no", "true", "[1]")},
+        **dict.fromkeys(["null", "[1]", '{"a": 1, "a": 2}'], {}),
+    }
+    vectors = ", ".join(f"[{', '.join([cell] * 12)}]" for cell in readings)
+    bodies = [f'{{"states": [{vectors}]}}', '{"states": [["a", NaN]]}', '{1: 2, "states": [[1]]}']
+    calls = [poll(n, [], response_body=body) for n, body in enumerate(bodies)]
+    records = snapshots.flatten_states(frame(spark, calls, schemas.SNAPSHOTS))
+    assert records.orderBy("state_no").select(*schemas.FLIGHT_FIELDS).toArrow().to_pylist() == [
+        {name: reading.get(kind) for name, kind in schemas.FLIGHT_TYPES.items()}
+        for reading in readings.values()
+    ]
+
+
+def test_losses_count_records_with_absurd_timestamps(spark):
+    times = [2**63 - 1, -(2**63), 0]
+    records = [flight(position_time=t, received_at=instant(10 * n)) for n, t in enumerate(times)]
+    losses = late_record_losses(states(spark, records), allowances=[60])
+    assert values(losses, "records", "dropped", "windows_hit") == [(3, 2, 2)]
+
+
 @pytest.mark.parametrize(("target", "calls"), [(3, 1), (4, 2), (5, 3), (800, 5)])
 def test_collection_takes_whole_calls_up_to_its_target(spark, target, calls):
     polls = [poll(n, [flight(icao24=str(n + k)) for k in range(3)]) for n in range(7)]

@@ -1,7 +1,7 @@
 """The dashboard's data job: from the monitor's folders to one table per panel.
 
-A refresh parses the last few minutes of records and the scored files that are new since the
-refresh before, however much history the folders hold.
+A refresh parses the last few minutes of records, and the scored and window files that are new
+since the refresh before, however much history the folders hold.
 """
 
 from functools import cache, partial
@@ -15,7 +15,7 @@ from aerowake.functions.periods import utc_clock
 from aerowake.functions.rules import is_flagged
 from aerowake.operators import panels
 from aerowake.operators.alerts import flag_totals
-from aerowake.operators.explorer import explore
+from aerowake.operators.explorer import explore_one
 from aerowake.operators.maps import map_points
 from aerowake.operators.traffic import top_countries
 from aerowake.session import side_by_side
@@ -33,7 +33,7 @@ _SCHEMAS = {
     WINDOW_OUTPUT: schemas.WINDOWS,
 }
 _NEWEST = ("processing_time", "message_id")
-_TOTALS = "flag_totals"
+_TOTALS, _WINDOWS = "flag_totals", "windows_so_far"
 
 
 class Dashboard:
@@ -46,6 +46,7 @@ class Dashboard:
         self._totals = VersionedTable(
             spark, self._outputs.path(_TOTALS), "callsign string, anomalies bigint"
         )
+        self._windows = VersionedTable(spark, self._outputs.path(_WINDOWS), schemas.WINDOWS)
 
     def refresh(self, search: str = "") -> dict[str, DataFrame]:
         """Replace every panel's table, and return the tables by name.
@@ -58,20 +59,20 @@ class Dashboard:
             name: JsonFolder(spark, self._monitor.path(name), schema)
             for name, schema in _SCHEMAS.items()
         }
-        flags, recent, last_scored = side_by_side(
+        flags, windows, recent, last_scored = side_by_side(
             spark,
             self._count_new_flags,
+            lambda: self._add_new_windows(folders[WINDOW_OUTPUT]),
             lambda: _recent_flights(folders[CLEANED_OUTPUT]),
             lambda: folders[SCORED_OUTPUT].newest(_fills_the_feed),
         )
-        searches = spark.range(1).select(F.lit(search).alias("search_text"))
         builders = {
             "headline": lambda: _headline(recent, flags, self._tables["headline"]),
             "map": lambda: map_points(recent, flags, "message_id"),
             "top_countries": lambda: top_countries(recent),
             "feed": lambda: panels.anomaly_feed(last_scored, _NEWEST),
-            "trend": lambda: read_trend(spark, folders[WINDOW_OUTPUT].path),
-            "explorer": lambda: explore(recent, searches, _NEWEST),
+            "trend": lambda: windows.orderBy("window_start"),
+            "explorer": lambda: explore_one(recent, search, _NEWEST),
             "freshness": lambda: _freshness(spark, folders),
         }
 
@@ -99,6 +100,17 @@ class Dashboard:
             run(self._outputs.keep_table(_TOTALS, scored.follow(), "append", self._totals, add))
         return self._totals.read()
 
+    def _add_new_windows(self, folder: JsonFolder) -> DataFrame:
+        """Add the window files that no refresh has seen yet to the stored windows."""
+
+        def add(lines: DataFrame, number: int) -> None:
+            both = self._windows.read().union(intact_rows(lines))
+            self._windows.replace(both.hint("rebalance"), number)
+
+        if folder.exists:
+            run(self._outputs.keep_table(_WINDOWS, folder.follow(), "append", self._windows, add))
+        return self._windows.read()
+
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
     """The windows of a JSON folder in time order, without those of damaged files."""

@@ -2,18 +2,21 @@
 
 A search is a Python regular expression, found anywhere in the name and ignoring case. The empty
 search matches every record, even one without a country; an invalid search matches none.
-Searches are tried on distinct country names, never on records.
+Searches are tried on distinct country names, never on records. One that backtracks without end
+fails the job with its text, instead of stalling it or passing for "no match".
 """
 
 import re
+import signal
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.operators.joins import lookup
-from aerowake.operators.ordering import top_per
+from aerowake.operators.ordering import top, top_per
 from aerowake.workspace import measure
 
 EXPLORER_LENGTH = 50
@@ -21,6 +24,9 @@ EXPLORER_LENGTH = 50
 # About how many searches, and how many names, one matching task holds.
 TEXTS_PER_BLOCK = 2000
 
+# The processor time that one search may take on a block of names. Usual ones take a thousandth.
+SEARCH_SECONDS = 2.0
+
 _MATCHES = pa.schema([("search_text", pa.string()), ("matched_country", pa.string())])
 
 
@@ -69,15 +75,40 @@ def explore(
     return answers.select("search_text", "place", *flights.columns)
 
 
+def explore_one(
+    flights: DataFrame, search: str, order: Sequence[str], limit: int = EXPLORER_LENGTH
+) -> DataFrame:
+    """What ``explore`` gives for a single search, by a filter and a top-k."""
+
+    @F.arrow_udf("boolean")
+    def matches(countries: pa.Array) -> pa.Array:
+        found = matching_names(search, countries.unique().to_pylist())
+        return pc.is_in(countries, pa.array(found, countries.type))
+
+    shown = flights.filter(matches("origin_country")) if search else flights
+    newest = top(shown, [F.desc(name) for name in order], limit)
+    return newest.select(F.lit(search).alias("search_text"), "place", *flights.columns)
+
+
 def matching_names(search: str, names: Iterable[str | None]) -> list[str | None]:
-    """The country names that one search matches."""
+    """The country names that one search matches. Its deadline needs a process's main thread."""
     if not search:
         return list(names)
     try:
         pattern = re.compile(search, re.IGNORECASE)
     except (re.error, OverflowError, RecursionError, ValueError):
         return []
-    return [name for name in names if name is not None and pattern.search(name)]
+
+    def give_up(*_: object) -> None:
+        raise TimeoutError(f"the search {search!r} takes over {SEARCH_SECONDS} seconds")
+
+    usual_handler = signal.signal(signal.SIGVTALRM, give_up)
+    signal.setitimer(signal.ITIMER_VIRTUAL, SEARCH_SECONDS)
+    try:
+        return [name for name in names if name is not None and pattern.search(name)]
+    finally:
+        signal.setitimer(signal.ITIMER_VIRTUAL, 0)
+        signal.signal(signal.SIGVTALRM, usual_handler)
 
 
 def _not_outnumbered(flights: DataFrame, order: Sequence[str], limit: int) -> DataFrame:

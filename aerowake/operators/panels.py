@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowake.functions.periods import BATCH_SECONDS, DAY, period_number, period_start
+from aerowake.functions.periods import BATCH_SECONDS, DAY, HOUR, period_number, period_start
 from aerowake.functions.rules import is_flagged, severity
 from aerowake.functions.validity import nan_as_null, zero_filled
 from aerowake.operators.joins import lookup
@@ -78,9 +78,8 @@ def headline_history(refreshes: DataFrame, scored: DataFrame) -> DataFrame:
         .withColumn("slot", _slot("refreshed_at"))
     )
     figures = measure(_figures_by_slot(scored, refreshes.select(_slot("refreshed_at"))))
-    visits = with_previous(
-        visits, ["session_id"], ["refreshed_at", "refresh_id"], F.col("slot"), ["slot"]
-    )
+    hour = period_start("refreshed_at", HOUR)
+    visits = with_previous(visits, ["session_id"], ["refreshed_at", "refresh_id"], hour, ["slot"])
     seen = lookup(visits, figures, ["slot"], "inner").select(
         "refresh_id",
         "session_id",

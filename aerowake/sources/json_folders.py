@@ -28,6 +28,12 @@ _CLOCK_SKEW = timedelta(minutes=1)
 
 _DAMAGE, _FILE = "_damaged_line", "_file"
 
+# On a mounted disk, Hadoop would fail the whole read on the checksum of one cut-off file.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def with_processing_hour(rows: DataFrame) -> DataFrame:
     """Add the folder's dividing column to rows stamped with a ``processing_time``."""
@@ -88,7 +94,7 @@ class JsonFolder:
         """
         if not self.exists:
             return empty_frame(self.spark, self.schema)
-        lines = self._lines(self.spark.read)
+        lines = self._listed_lines
         if since is None:
             return intact_rows(lines)
         is_text = dict(lines.dtypes)["processing_time"] == "string"
@@ -113,11 +119,15 @@ class JsonFolder:
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = f"{self.schema}, {_DAMAGE} string, {HOUR_COLUMN} string"
-        lines = reader.json(
+        lines = reader.options(**_WITHOUT_CHECKSUMS).json(
             self.path, schema, columnNameOfCorruptRecord=_DAMAGE, pathGlobFilter="*.json"
         )
         return lines.withColumn(_FILE, F.xxhash64("_metadata.file_path"))
 
+    @cached_property
+    def _listed_lines(self) -> DataFrame:
+        return self._lines(self.spark.read)
+
     @cached_property
     def _hours(self) -> list[datetime]:
         return [

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from aerowake.jobs.dashboard import PANELS, Dashboard
-from aerowake.schemas import CLEANED
+from aerowake.jobs.dashboard import PANELS, Dashboard, read_trend
+from aerowake.schemas import CLEANED, MESSAGES
 from aerowake.sources.json_folders import JsonFolder
-from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT
-from tests.rows import flight, instant, values
+from aerowake.sources.topics import FolderTopic
+from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT, run_monitor
+from aerowake.streaming.runner import Outputs
+from tests.rows import as_json, flight, instant, values, write_parquet
 
 
 class Monitor:
@@ -116,3 +118,26 @@ def test_flags_are_counted_from_each_file_only_once(monitor):
     [counted] = (monitor.folder / "monitor" / SCORED_OUTPUT).rglob("*.json")
     counted.write_text("")
     assert values(monitor.refresh()["headline"], "anomalies") == [1]
+
+
+def test_files_that_the_monitor_wrote_are_skipped_whole_once_cut(spark, monitor, model):
+    topic, output = monitor.folder / "topic", monitor.folder / "monitor"
+
+    def deliver(*seconds):
+        payloads = {at: as_json(flight(at, velocity=500.0)).encode() for at in seconds}
+        messages = [{"message_id": at, "payload": payload} for at, payload in payloads.items()]
+        write_parquet(topic / f"{seconds[0]}.parquet", messages, MESSAGES)
+        run_monitor(FolderTopic(str(topic)).subscribe(spark), model, Outputs(spark, str(output)))
+
+    deliver(0, 1, 600)
+    first_files = [path for path in output.rglob("part-*.json") if path.stat().st_size]
+    deliver(1200, 1201)
+    assert len(first_files) == 3
+    for path in first_files:
+        os.truncate(path, path.stat().st_size - 9)
+
+    panels = monitor.refresh()
+    assert values(panels["map"].filter("is_anomaly"), "message_id") == [1200, 1201]
+    assert values(panels["feed"], "message_id") == [1200, 1201]
+    assert values(panels["trend"], "window_start") == [instant(600)]
+    assert values(read_trend(spark, str(output / WINDOW_OUTPUT)), "window_start") == [instant(600)]

@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 from aerowake.functions.geo import earth_centred, great_circle_m
 from aerowake.functions.validity import is_airborne, is_on_globe
 from aerowake.operators.joins import lookup
-from aerowake.workspace import Measured, measure
+from aerowake.workspace import materialize
 
 _FIX = ("icao24", "position_time", "baro_altitude", "latitude", "longitude")
 
 # The edge of a grid cell, in multiples of the search distance along that axis.
 _CELL_REACHES = 5
 
-# An address with about this many fixes in one cell is a crowd. A probe of the reports spots
-# crowds; it decides only which of two exact joins handles them, and never the result.
-CROWD_FIXES = 1000
-_PROBED_SHARE = 0.01
+# About how many fixes of a cell meet as many others in one task.
+FIXES_PER_BLOCK = 1000
 
 
 def close_approaches(
@@ -38,21 +36,19 @@ def close_approaches(
     reaches |= {"position_time": seconds + 0.5, "baro_altitude": height_m + 1}
 
     reports = flights.filter(F.col("position_time").isNotNull() & is_airborne() & is_on_globe())
-    probe = _in_grid(reports.sample(_PROBED_SHARE, seed=0), reaches).groupBy("cell", "icao24")
-    crowds = probe.count().filter(F.col("count") >= CROWD_FIXES * _PROBED_SHARE).drop("count")
 
     def within(name: str, limit: float) -> Column:
         return F.abs(F.col(f"{name}_a") - F.col(f"{name}_b")) <= limit
 
+    pair = ("icao24_a", "icao24_b")
     ends = map(F.col, ("latitude_a", "longitude_a", "latitude_b", "longitude_b"))
     return (
-        _cellmates(_in_grid(reports, reaches), measure(crowds))
+        _cellmates(materialize(_in_grid(reports, reaches)))
         .filter(F.col("spills_a").bitwiseAND(F.col("spills_b")) == 0)
         .filter(within("position_time", seconds) & within("baro_altitude", height_m))
-        .filter(F.col("icao24_a") < F.col("icao24_b"))
         .withColumn("distance_m", great_circle_m(*ends))
         .filter(F.col("distance_m") <= distance_m)
-        .groupBy("icao24_a", "icao24_b")
+        .groupBy(F.least(*pair).alias(pair[0]), F.greatest(*pair).alias(pair[1]))
         .agg(
             F.sum(F.col("copies_a") * F.col("copies_b")).alias("close_pairs"),
             F.min(F.least("position_time_a", "position_time_b")).alias("first_time"),
@@ -74,17 +70,38 @@ def _in_grid(reports: DataFrame, reaches: Mapping[str, float]) -> DataFrame:
     return fixes.select(F.xxhash64(*cell).alias("cell"), spills.alias("spills"), "copies", *_FIX)
 
 
-def _cellmates(fixes: DataFrame, crowds: Measured) -> DataFrame:
-    """The fixes that share a cell, side by side. Those of one crowd never meet each other."""
+def _cellmates(fixes: DataFrame) -> DataFrame:
+    """Each two fixes of different addresses that share a cell, side by side in either order.
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*(name if name == "cell" else f"{name}_{suffix}" for name in rows.columns))
-
-    first = side(fixes, "a").hint("merge")
-    if not crowds.rows:
-        return first.join(side(fixes, "b"), "cell")
-    apart, crowded = (lookup(fixes, crowds, ["cell", "icao24"], how) for how in ("anti", "semi"))
-    visitors = first.join(side(crowds.frame, "b"), "cell").filter("icao24_a < icao24_b")
-    return first.join(side(apart, "b"), "cell").unionByName(
-        visitors.join(side(crowded, "b"), ["cell", "icao24_b"])
+    A cell is cut into blocks by hash, and each two blocks meet in a task of their own. The cell's
+    busiest address has blocks to itself, which never meet each other.
+    """
+    cells = (
+        fixes.groupBy("cell", "icao24")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.max_by(F.xxhash64("icao24"), "count").alias("busiest"),
+            F.ceil(F.max("count") / FIXES_PER_BLOCK).alias("own_blocks"),
+            F.ceil((F.sum("count") - F.max("count")) / FIXES_PER_BLOCK).alias("mixed_blocks"),
+        )
+        .filter("mixed_blocks > 0")
     )
+    own, mixed, lot = F.col("own_blocks"), F.col("mixed_blocks"), F.xxhash64(*_FIX)
+    is_busiest = F.xxhash64("icao24") == F.col("busiest")
+    block = F.when(is_busiest, mixed + F.pmod(lot, own)).otherwise(F.pmod(lot, mixed))
+    to_meet = F.sequence(F.lit(0), F.when(is_busiest, mixed).otherwise(mixed + own) - 1)
+    seated = lookup(fixes, cells, ["cell"], "inner").select(
+        *fixes.columns, block.alias("block"), F.explode(to_meet).alias("other")
+    )
+    tile = ["cell", "low", "high"]
+    # The work grows with the square of the bytes, so adaptive execution must not merge these tasks.
+    tasks = int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(suffix: str, low: str, high: str) -> DataFrame:
+        named = (F.col(name).alias(f"{name}_{suffix}") for name in fixes.columns if name != "cell")
+        rows = seated.select("cell", F.col(low).alias("low"), F.col(high).alias("high"), *named)
+        return rows.filter("low <= high").repartition(tasks, *tile)
+
+    met = side("a", "block", "other").hint("merge").join(side("b", "other", "block"), tile)
+    return met.filter("icao24_a < icao24_b OR (low < high AND icao24_a > icao24_b)")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aerowake.anomaly.store import ModelStore
+from aerowake.functions.rules import low_altitude
 from aerowake.jobs.scoring import list_flagged
-from aerowake.operators import alerts, identities, maps, proximity, tracks, traffic
+from aerowake.operators import airfields, alerts, identities, maps, proximity, tracks, traffic
 from aerowake.plans.inputs import clean_archive, scored_archive
 from aerowake.workspace import scratch_folder
 
@@ -43,6 +44,15 @@ def alert_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.alert_hotspots(clean_archive(spark, data_dir))
 
 
+def low_alerts_nearest_airfield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each low flight was from an airfield, which tells approaches from trouble."""
+    flights = clean_archive(spark, data_dir)
+    fields = airfields.find_airfields(flights)
+    return airfields.with_nearest_airfield(flights.filter(low_altitude()), fields).select(
+        "state_id", "icao24", "baro_altitude", "field_y", "field_x", "distance_m"
+    )
+
+
 def mass_descent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when most aircraft descended or climbed together."""
     return traffic.mass_movements(clean_archive(spark, data_dir))

@@ -1,13 +1,17 @@
 """The building blocks for hot keys and large tables give what the obvious way would give."""
 
-from itertools import pairwise
+import math
+import re
+from collections import Counter
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerowake.operators import explorer, ordering, proximity
+from aerowake.operators import airfields, explorer, ordering, proximity
 from aerowake.operators.components import connected_components
 from aerowake.operators.joins import lookup
 from aerowake.session import session_defaults
@@ -97,6 +101,38 @@ def test_a_stuck_transponder_is_not_paired_with_itself(spark):
     ]
 
 
+def test_a_cell_full_of_addresses_is_split_and_loses_no_pair(spark, monkeypatch, any_size):
+    monkeypatch.setattr(proximity, "FIXES_PER_BLOCK", 50)
+    fixes = [(f"{max(n % 60, 20)}", n % 13, 47.25 + n * 1e-6) for n in range(600)]
+    reports = states(spark, [flight(second, icao24=a, latitude=y) for a, second, y in fixes])
+    pairs = combinations(sorted(fixes), 2)
+    expected = Counter((a[0], b[0]) for a, b in pairs if a[0] != b[0] and abs(a[1] - b[1]) <= 5)
+    found = proximity.close_approaches(reports)
+    assert re.search(r"hashpartitioning\(cell#\w+, low#\w+, high#", executed_plan(found))
+    assert {(a, b): count for a, b, count, *_ in found.collect()} == expected
+
+
+def test_the_nearest_airfield_is_found_anywhere_on_the_globe(spark, any_size):
+    random = Random(5)
+    spots = [(random.uniform(-90, 90), random.uniform(-180, 180)) for _ in range(330)]
+    spots += [(47 + random.random(), 179 + random.random()) for _ in range(110)]
+    fields, low = [*spots[::11], (47.5, -179.99)], [*spots, (90.0, 180.0)]
+    ground = [flight(on_ground=True, latitude=y, longitude=x) for y, x in fields]
+    ground += [report | {"icao24": "other"} for report in ground]
+    found = airfields.with_nearest_airfield(
+        states(spark, [flight(latitude=y, longitude=x) for y, x in low]),
+        airfields.find_airfields(states(spark, ground)).repartition(3),
+    )
+
+    def in_space(spot):
+        y, x = map(math.radians, spot)
+        return math.cos(y) * math.cos(x), math.cos(y) * math.sin(x), math.sin(y)
+
+    nearest = (min(fields, key=lambda f: math.dist(in_space(f), in_space(spot))) for spot in low)
+    expected = [(n, math.floor(16 * y), math.floor(16 * x)) for n, (y, x) in enumerate(nearest)]
+    assert values(found, "state_id", "field_y", "field_x") == expected
+
+
 def test_approaches_are_seen_across_the_date_line_and_the_pole(spark):
     places = {"a": (0.0, 179.995), "b": (0.0, -179.995), "c": (89.995, 0.0), "d": (89.995, 180.0)}
     reports = [flight(icao24=name, latitude=y, longitude=x) for name, (y, x) in places.items()]
@@ -116,3 +152,9 @@ def test_searches_match_the_same_in_small_blocks(spark, monkeypatch):
 
     plain = explorer.explore(flights, searches, ["state_id"], limit=1, literal=True)
     assert values(plain, "search_text", "state_id") == [("", 39)]
+
+
+def test_a_runaway_search_fails_with_its_text(spark):
+    flights = states(spark, [flight(origin_country="A" * 147)])
+    with pytest.raises(PythonException, match=re.escape("the search '(.*)*#' takes over")):
+        explorer.explore_one(flights, "(.*)*#", ["state_id"]).collect()

@@ -22,7 +22,7 @@ from aerowake.session import build_session
 from aerowake.sources.files import list_files
 from aerowake.sources.tables import read_parquet, stream_parquet
 from aerowake.sources.topics import open_topic
-from aerowake.streaming import ingest, live_tables, monitor, watches
+from aerowake.streaming import ingest, live_tables, monitor, refreshing, watches
 from aerowake.streaming.runner import Outputs, run
 
 REPORTS = {
@@ -80,13 +80,21 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     """Keep cleaned flights, country and window figures and anomaly scores up to date."""
     outputs = Outputs(spark, options.output, options.live)
-    bookmark = outputs.path("_checkpoints/bookmark") if options.from_newest else None
-    messages = open_topic(options.topic, bookmark).subscribe(spark)
     model = ModelStore(spark, options.models).current()
-    monitor.run_monitor(messages, model, outputs, [EXTRA_OUTPUTS[name] for name in options.also])
+    also = [EXTRA_OUTPUTS[name] for name in options.also]
+    monitor.run_monitor(_subscribe(outputs, options), model, outputs, also, options.list_flagged)
     _show(monitor.read_countries(outputs))
 
 
+def _refresh_model(spark: SparkSession, options: Namespace) -> None:
+    """Score the stream, first with the current model and then with one retrained every hour."""
+    outputs = Outputs(spark, options.output, options.live)
+    first_model = ModelStore(spark, options.models).required()
+    flights = clean_messages(_subscribe(outputs, options))
+    store = ModelStore(spark, outputs.path("models"))
+    run(refreshing.start_refreshed_scoring(flights, outputs, first_model, store))
+
+
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Compute the table of every dashboard panel from the monitor's output."""
     panels = Dashboard(spark, options.monitor, options.output)
@@ -152,6 +160,14 @@ def _report(spark: SparkSession, options: Namespace) -> None:
         _show(rows)
 
 
+def _subscribe(outputs: Outputs, options: Namespace) -> DataFrame:
+    bookmark = outputs.path("_checkpoints/bookmark") if options.from_newest else None
+    # A run that ends after what is waiting would find nothing behind the newest offsets.
+    from_oldest = options.from_oldest or not (options.live or options.from_newest)
+    topic = open_topic(options.topic, bookmark, from_oldest, options.batch_limit)
+    return topic.subscribe(outputs.spark)
+
+
 def _states(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_parquet(spark, options.archive, schemas.STATES, spread=True)
 
@@ -180,12 +196,20 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     live = "keep running instead of ending after what is waiting"
+
+    def subscriber(action: Callable, **switches: str) -> argparse.ArgumentParser:
+        options = command(action, "topic", "models", "output", live=live, **switches)
+        start = options.add_mutually_exclusive_group()
+        start.add_argument("--from-newest", action="store_true", help="the default for live Kafka")
+        start.add_argument("--from-oldest", action="store_true", help="the default otherwise")
+        options.add_argument("--batch-limit", type=int, help="Kafka messages or files per batch")
+        return options
+
     command(_publish, "responses", "topic", "output", live=live)
     command(_train, "responses", "models", first_calls="stop each run at 800 aircraft or 5 calls")
-    options = command(
-        _monitor, "topic", "models", "output", live=live, from_newest="skip older messages"
-    )
+    options = subscriber(_monitor, list_flagged="also list each batch's flagged flights")
     options.add_argument("--also", nargs="+", default=[], choices=EXTRA_OUTPUTS, help="more jobs")
+    subscriber(_refresh_model)
     options = command(_dashboard, "monitor", "output", live=live)
     options.add_argument("--search", default="", help="the explorer's pattern for countries")
     command(_cold_start, "responses", "output")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.functions.periods import event_time
@@ -42,9 +42,9 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return judged.filter(F.col("reason").isNotNull())
 
 
-def with_processing_time(flights: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Stamp all records of a run or batch with one time, by default the present."""
-    return flights.withColumn("processing_time", F.lit(at) if at else F.current_timestamp())
+def with_processing_time(flights: DataFrame, at: datetime | Column | None = None) -> DataFrame:
+    """Stamp the records of a run or batch, by default all with the present time."""
+    return flights.withColumn("processing_time", F.current_timestamp() if at is None else F.lit(at))
 
 
 def timed(flights: DataFrame) -> DataFrame:

@@ -73,20 +73,23 @@ class KafkaTopic:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` connector on the class path.
 
     A new subscriber starts at the newest offsets, and carries on past messages that were lost.
+    ``messages_per_batch`` spreads a backlog over several batches.
     """
 
     servers: str
     name: str
     starting_offsets: str = "latest"
+    messages_per_batch: int | None = None
 
     @property
     def read_options(self) -> dict[str, str]:
+        limit = self.messages_per_batch
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": "false",
-        }
+        } | ({"maxOffsetsPerTrigger": str(limit)} if limit else {})
 
     @property
     def write_options(self) -> dict[str, str]:
@@ -110,17 +113,24 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(location: str, bookmark: str | None = None) -> Topic:
+def open_topic(
+    location: str,
+    bookmark: str | None = None,
+    from_oldest: bool = False,
+    batch_limit: int | None = None,
+) -> Topic:
     """The topic at ``kafka://host:port/name``, or in the folder at any other location.
 
-    A first subscription starts at the oldest message, or with a ``bookmark`` path at the newest.
+    A first subscription to Kafka starts at the newest message, unless ``from_oldest``. One to a
+    folder starts at the oldest, unless there is a ``bookmark`` path. A batch takes at most
+    ``batch_limit`` messages from Kafka, or files from a folder; the rest waits for the next.
     """
     if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(location, bookmark=bookmark)
+        return FolderTopic(location, files_per_batch=batch_limit, bookmark=bookmark)
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return KafkaTopic(servers, name, "latest" if bookmark else "earliest")
+    return KafkaTopic(servers, name, "earliest" if from_oldest else "latest", batch_limit)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 Jobs that each subscribed for themselves would each fetch and parse every message, and could
 start at different offsets. On the feed they see the same records and read only their columns.
+
+The feed is a second copy of the stream, and the library never deletes from it. A job that starts
+later replays all of it. Files that every job has passed may be expired by the storage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -33,15 +36,29 @@ def read_feed(outputs: Outputs) -> DataFrame:
     return outputs.read_parquet(_NAME, _SCHEMA)
 
 
-def run_jobs(messages: DataFrame, outputs: Outputs, jobs: Sequence[Job]) -> None:
-    """Feed the clean records among ``messages`` to all ``jobs``. If one fails, all end."""
+def run_jobs(
+    messages: DataFrame,
+    outputs: Outputs,
+    jobs: Sequence[Job],
+    followers: Sequence[Callable[[Outputs], StreamingQuery]] = (),
+) -> None:
+    """Feed the clean records among ``messages`` to all ``jobs``. If one fails, all end.
+
+    ``followers`` read what the jobs write, as the jobs read what the feed writes.
+    """
     with ExitStack() as started:
-        queries = [start_feed(messages, outputs)]
-        started.callback(queries[0].stop)
-        if not outputs.live:
-            run(queries.pop())
+        running: list[StreamingQuery] = []
+
+        def start(queries: Iterable[StreamingQuery]) -> None:
+            for query in queries:
+                started.callback(query.stop)
+                running.append(query)
+            if not outputs.live:
+                run(*running)
+                running.clear()
+
+        start([start_feed(messages, outputs)])
         flights = clean_flights(stream_parquet(outputs.spark, outputs.path(_NAME), _SCHEMA))
-        for job in jobs:
-            queries.append(job(flights, outputs))
-            started.callback(queries[-1].stop)
-        run(*queries)
+        start(job(flights, outputs) for job in jobs)
+        start(follower(outputs) for follower in followers)
+        run(*running)

@@ -17,6 +17,7 @@ from aerowake.sources.folders import Folder
 from aerowake.sources.json_folders import HOUR_COLUMN, JsonFolder, with_processing_hour
 from aerowake.sources.versioned import VersionedTable
 from aerowake.streaming.feed import run_jobs
+from aerowake.streaming.flagged import start_flagged_lists
 from aerowake.streaming.runner import Job, Outputs
 
 CLEANED_OUTPUT = "cleaned_flights"
@@ -26,23 +27,36 @@ SCORED_OUTPUT = "anomaly_detection"
 
 
 def run_monitor(
-    messages: DataFrame, model: Model | None, outputs: Outputs, also: Sequence[Job] = ()
+    messages: DataFrame,
+    model: Model | None,
+    outputs: Outputs,
+    also: Sequence[Job] = (),
+    list_flagged: bool = False,
+    clock: Column | None = None,
 ) -> None:
     """Run all four outputs, or without a model the three that need none, and ``also`` other jobs.
 
+    ``list_flagged`` adds the list of each batch's flagged flights. Records are stamped with the
+    time of their batch; a replay can give a column such as ``appended_at`` as its ``clock``.
+
     Returns once the waiting messages are consumed, unless the outputs are live. Raises the error
     of any output that fails.
     """
-    jobs = [start_windows, start_countries, start_cleaned, *also]
+    jobs, followers = [start_windows, start_countries, partial(start_cleaned, clock=clock)], []
     if model is not None:
-        jobs.insert(0, partial(start_scored, model=model))
-    run_jobs(messages, outputs, jobs)
+        ids = ["message_id", "appended_at"]
+        jobs.insert(0, partial(start_scored, model=model, ids=ids, clock=clock))
+        if list_flagged:
+            followers.append(partial(start_flagged_lists, outputs.path(SCORED_OUTPUT)))
+    run_jobs(messages, outputs, [*jobs, *also], followers)
 
 
-def start_cleaned(flights: DataFrame, outputs: Outputs) -> StreamingQuery:
-    """Append every record to the cleaned folder, stamped with the time of its batch."""
-    records = flights.drop("topic_partition", "log_offset", "appended_at")
-    return outputs.append_json(CLEANED_OUTPUT, _stamped(records))
+def start_cleaned(
+    flights: DataFrame, outputs: Outputs, clock: Column | None = None
+) -> StreamingQuery:
+    """Append every record to the cleaned folder, stamped by default with the time of its batch."""
+    records = _stamped(flights, clock).drop("topic_partition", "log_offset", "appended_at")
+    return outputs.append_json(CLEANED_OUTPUT, records)
 
 
 def start_countries(flights: DataFrame, outputs: Outputs) -> StreamingQuery:
@@ -58,10 +72,14 @@ def start_windows(flights: DataFrame, outputs: Outputs) -> StreamingQuery:
 
 
 def start_scored(
-    flights: DataFrame, outputs: Outputs, model: Model, ids: Sequence[str] = ("message_id",)
+    flights: DataFrame,
+    outputs: Outputs,
+    model: Model,
+    ids: Sequence[str] = ("message_id",),
+    clock: Column | None = None,
 ) -> StreamingQuery:
     """Append every record with its score and flags; each batch reports how many it flagged."""
-    scored = scored_records(_stamped(flights), model, [*ids, HOUR_COLUMN])
+    scored = scored_records(_stamped(flights, clock), model, [*ids, HOUR_COLUMN])
     figures = (F.count("*").alias("scored"), F.count_if(is_flagged()).alias("flagged"))
     return outputs.append_json(SCORED_OUTPUT, scored.observe(SCORED_OUTPUT, *figures))
 
@@ -108,8 +126,8 @@ def output_totals(outputs: Outputs) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _stamped(flights: DataFrame) -> DataFrame:
-    return with_processing_hour(with_processing_time(flights))
+def _stamped(flights: DataFrame, clock: Column | None) -> DataFrame:
+    return with_processing_hour(with_processing_time(flights, clock))
 
 
 def _country_table(outputs: Outputs) -> VersionedTable:

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from aerowake.anomaly.training import TooFewSamples, train, training_samples
 from aerowake.functions.periods import HOUR
 from aerowake.operators.cleaning import with_processing_time
 from aerowake.schemas import FEATURES, SCORED
-from aerowake.session import side_by_side
+from aerowake.sources.hourly import HourlyTable
 from aerowake.sources.versioned import VersionedTable
 from aerowake.streaming.runner import Outputs
 
@@ -38,15 +37,18 @@ def start_refreshed_scoring(
     old model; a new one is then trained on the aircraft heard within the last period, saved to
     ``store``, and used from the next batch on. ``first_model`` serves only until the stream has
     brought enough samples for a model of its own. With too few, the old model stays in force.
+
+    A batch's scores are stored before it is learned from, so no replay can change them.
     """
     scores = _score_table(outputs)
     samples = VersionedTable(outputs.spark, outputs.path(_SAMPLES), _SAMPLE_SCHEMA)
     model = store.current(default=first_model)
 
-    def score(batch: DataFrame, number: int) -> None:
+    def score(batch: DataFrame, number: int, now: int) -> None:
         model_id = F.lit(model.model_id).cast("bigint")
         stamped = with_processing_time(batch).withColumn("model_id", model_id)
-        scores.append(scored_records(stamped, model, ["model_id", "message_id"]), number)
+        scored = scored_records(stamped, model, ["model_id", "message_id"])
+        scores.add_batch(scored, "message_id", now // HOUR, number)
 
     def learn(batch: DataFrame, number: int, now: int) -> Model | None:
         kept = samples.read()
@@ -61,12 +63,10 @@ def start_refreshed_scoring(
         nonlocal model
         batch.persist()
         try:
-            now = batch.agg(F.max(F.unix_seconds("appended_at"))).first()[0]
+            now = batch.agg(F.max(F.zeroifnull(F.unix_seconds("appended_at")))).first()[0]
             if now is not None:
-                _, retrained = side_by_side(
-                    outputs.spark, partial(score, batch, number), partial(learn, batch, number, now)
-                )
-                model = retrained or model
+                score(batch, number, now)
+                model = learn(batch, number, now) or model
         finally:
             batch.unpersist()
 
@@ -78,8 +78,8 @@ def read_refreshed_scores(outputs: Outputs) -> DataFrame:
     return _score_table(outputs).read()
 
 
-def _score_table(outputs: Outputs) -> VersionedTable:
-    return VersionedTable(outputs.spark, outputs.path(_SCORES), f"model_id bigint, {SCORED}")
+def _score_table(outputs: Outputs) -> HourlyTable:
+    return HourlyTable(outputs.spark, outputs.path(_SCORES), f"model_id bigint, {SCORED}")
 
 
 def _retrain(samples: DataFrame, store: ModelStore, now: int) -> Model | None:

@@ -6,7 +6,7 @@ from aerowake.cli import main
 from aerowake.jobs.dashboard import Dashboard
 from aerowake.sources.tables import table_path
 from aerowake.sources.versioned import VersionedTable
-from aerowake.streaming import monitor, watches
+from aerowake.streaming import monitor, refreshing, watches
 from aerowake.streaming.runner import Outputs
 from tests.comparison import shared_rows
 from tests.rows import as_json, flight, values
@@ -53,6 +53,14 @@ def test_a_replayed_archive_can_be_monitored_without_a_model(spark, aerowake, sm
     assert cleaned == sorted(shared_rows(small_dir, "clean_states")["state_id"].to_pylist())
 
 
+def test_model_refresh_scores_every_clean_message(spark, aerowake, sample_dir, tmp_path):
+    topic = tmp_path / "topic"
+    aerowake("replay", archive=table_path(sample_dir, "flight_states"), topic=topic)
+    aerowake("refresh-model", topic=topic, models=sample_dir, output=tmp_path / "output")
+    scores = refreshing.read_refreshed_scores(Outputs(spark, str(tmp_path / "output")))
+    assert scores.count() == len(shared_rows(sample_dir, "clean_states"))
+
+
 def test_archive_jobs_write_their_tables(spark, aerowake, small_dir, tmp_path):
     archive, messages = (table_path(small_dir, f"flight_{kind}") for kind in ("states", "messages"))
     aerowake("backfill", archive=archive, output=tmp_path / "days")

@@ -4,15 +4,18 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from aerowake import schemas
 from aerowake.jobs import archive
+from aerowake.jobs.history import HISTORY, ScoredHistory
 from aerowake.plans import ingestion
 from aerowake.sources import topics, versioned
+from aerowake.sources.hourly import HourlyTable
 from aerowake.sources.versioned import VersionedTable
 from aerowake.workspace import scratch_folder
 from tests.comparison import assert_same_rows, shared_rows
-from tests.rows import MIDNIGHT, flight, frame, instant, states, values
+from tests.rows import MIDNIGHT, flight, frame, instant, states, values, write_parquet
 
 PAIRS = "key string, value int"
 
@@ -78,14 +81,42 @@ def test_merging_the_same_positions_again_changes_nothing(spark, tmp_path):
         ]
 
 
+def test_an_append_ignores_what_a_crashed_write_left_pending(spark, tmp_path):
+    table = HourlyTable(spark, str(tmp_path), PAIRS)
+    pending = tmp_path / "_temporary/0/task_202501010000000000_0001_m_000000/hour=1/part-0.parquet"
+    write_parquet(pending, [{"key": "a", "value": 1}], PAIRS)
+    table.add_missing(pairs(spark, a=1, b=2).selectExpr("*", "value AS hour"), ["key"], [1, 2])
+    assert values(table.read(), "key") == ["a", "b"] and values(table.read([2, 3]), "key") == ["b"]
+
+
+def test_expiry_keeps_alerts_can_be_repeated_and_deletes_only_its_own_files(spark, tmp_path):
+    def scored(*seconds):
+        ids = [2 * second + flag for second in seconds for flag in (0, 1)]
+        rows = [{"state_id": n, "received_at": instant(n // 2), "is_anomaly": False} for n in ids]
+        is_odd = F.col("state_id") % 2 == 1
+        return frame(spark, rows, HISTORY).withColumn("rule_based_anomaly", is_odd)
+
+    ScoredHistory(spark, str(tmp_path)).append(scored(0))
+    history = ScoredHistory(spark, str(tmp_path))
+    history.append(scored(3599, 3600, 7 * 3600))
+    for _ in range(2):
+        history.expire()
+        kept = ScoredHistory(spark, str(tmp_path)).read()
+        assert values(kept.filter("expired"), "state_id") == [1, 7199] and kept.count() == 6
+    assert len(list(tmp_path.rglob("flagged=false"))) == 3
+
+
 def test_a_kafka_subscriber_tolerates_lost_data():
-    options = topics.open_topic("kafka://one:9092,two:9092/flights", bookmark="path").read_options
+    options = topics.open_topic("kafka://one:9092,two:9092/flights").read_options
     assert options == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "flights",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
+    backlog = topics.open_topic("kafka://one:9092/flights", from_oldest=True, batch_limit=500)
+    limited = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}
+    assert limited.items() <= backlog.read_options.items()
     with pytest.raises(ValueError, match="expected kafka://"):
         topics.open_topic("kafka://one:9092")
 

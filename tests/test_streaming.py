@@ -15,14 +15,18 @@ from aerowake.jobs.archive import replay
 from aerowake.jobs.cold_start import cold_start
 from aerowake.operators.cleaning import clean_messages
 from aerowake.plans import streams
+from aerowake.sources.hourly import HourlyTable
 from aerowake.sources.tables import stream_parquet
 from aerowake.sources.topics import FolderTopic
-from aerowake.streaming import feed, ingest, live_tables, monitor, refreshing, watches
+from aerowake.streaming import feed, flagged, ingest, live_tables, monitor, refreshing, watches
 from aerowake.streaming.runner import Job, Outputs, run
 from tests.comparison import assert_same_rows, shared_rows
 from tests.plain_forest import features_of, walked_scores
 from tests.rows import MIDNIGHT, as_json, flight, instant, poll, states, values, write_parquet
 
+WEEK = 7 * 86_400
+LARGEST = 2**63 - 1
+
 
 class Stream:
     """A topic to send records to, and a folder for the outputs of the jobs that follow it."""
@@ -53,9 +57,9 @@ class Stream:
         self.send(*records, arrival=arrival)
         run(job(clean_messages(self.messages()), self.outputs))
 
-    def replay_last_batch(self, job: Job) -> None:
+    def replay_last_batch(self, job: Job, name: str = "*") -> None:
         """Run the job as if it had crashed after writing its last batch, before noting that."""
-        commit = max(Path(self.outputs.folder).glob("_checkpoints/*/commits/[0-9]"))
+        commit = max(Path(self.outputs.folder).glob(f"_checkpoints/{name}/commits/[0-9]"))
         commit.unlink()
         commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
         run(job(clean_messages(self.messages()), self.outputs))
@@ -207,6 +211,23 @@ def test_repeats_are_recognized_across_restarts_whatever_the_clocks_say(stream):
     assert values(watch.read(stream.outputs), "message_id") == [0, 1, 3, 4]
 
 
+def test_a_report_is_remembered_for_good_and_no_arrival_is_too_old(stream):
+    watch = watches.DISTINCT_REPORTS
+    stream.deliver(watch.start, flight(), flight(position_time=LARGEST))
+    stream.deliver(watch.start, flight(WEEK), arrival=WEEK)
+    stream.replay_last_batch(watch.start)
+    stream.deliver(watch.start, flight(), flight(position_time=LARGEST), arrival=WEEK)
+    stream.deliver(watch.start, flight(1), flight(position_time=-LARGEST - 1), arrival=-WEEK)
+    assert values(watch.read(stream.outputs), "message_id") == [0, 1, 2, 5, 6]
+
+
+def test_a_rule_hit_alerts_whatever_its_timestamp(stream):
+    times = [-LARGEST - 1, MIDNIGHT * 10**6, LARGEST - 1, LARGEST]
+    hits = [flight(velocity=500.0, position_time=stamp) for stamp in times]
+    stream.deliver(watches.RULE_ALERTS.start, *hits)
+    assert values(watches.RULE_ALERTS.read(stream.outputs), "position_time") == times[:3]
+
+
 def test_a_silent_aircraft_is_reported_without_a_further_message_of_its_own(stream):
     watch = watches.LOST_CONTACTS
     landed = flight(icao24="landed", on_ground=True)
@@ -225,6 +246,52 @@ def test_points_and_alerts_meet_whichever_comes_first(stream):
     assert values(watch.read(stream.outputs), "message_id") == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize(("batches", "step"), [(1, 1), (12, 1), (3, -1)])
+def test_marks_depend_neither_on_batches_nor_on_a_clock_that_runs_ahead(stream, batches, step):
+    seconds = [9 * 3600, LARGEST - MIDNIGHT, *range(0, 70 * 150, 150)][::step]
+    alerts = {9 * 3600, LARGEST - MIDNIGHT, *range(0, 70 * 150, 1650)}
+    records = [flight(at, velocity=500.0 if at in alerts else 200.0) for at in seconds]
+    for part in np.array_split(records, batches):
+        stream.send(*part)
+    one_by_one = FolderTopic(stream.topic.path, files_per_batch=1).subscribe(stream.outputs.spark)
+    run(watches.ALERT_MARKS.start(clean_messages(one_by_one), stream.outputs))
+    stream.replay_last_batch(watches.ALERT_MARKS.start)
+    expected = [n for n, at in enumerate(seconds) if any(0 <= at - hit <= 600 for hit in alerts)]
+    assert values(watches.ALERT_MARKS.read(stream.outputs), "message_id") == expected
+
+
+def test_each_batch_with_flagged_flights_is_listed_once(stream, model):
+    scored = stream.outputs.path(monitor.SCORED_OUTPUT)
+    for arrival, speeds in ((0, [500.0, 230.0, 600.0]), (15, [230.0]), (25, [700.0])):
+        stream.send(*(flight(velocity=speed) for speed in speeds), arrival=arrival)
+        monitor.run_monitor(stream.messages(), model, stream.outputs, list_flagged=True)
+    stream.replay_last_batch(lambda _, to: flagged.start_flagged_lists(scored, to), "flagged*")
+    lists = flagged.read_flagged_lists(stream.outputs)
+    expected = [(0, instant(0), 2), (2, instant(0), 2), (4, instant(20), 1)]
+    assert values(lists, "message_id", "batch_start", "batch_flagged") == expected
+    flags = monitor.read_scored(stream.outputs).filter("is_anomaly OR rule_based_anomaly")
+    assert_same_rows(lists.drop("batch_start", "batch_flagged"), flags)
+
+
+@pytest.mark.parametrize("step", [(ModelStore, "save"), (HourlyTable, "add_batch")])
+def test_no_crash_lets_a_batch_be_scored_by_its_own_model(spark, stream, model, monkeypatch, step):
+    """The job breaks off just after saving the model, or with half of the scores stored."""
+    store = ModelStore(spark, stream.outputs.path("models"))
+    job = partial(refreshing.start_refreshed_scoring, first_model=model, store=store)
+    proper = getattr(*step)
+
+    def crash(target, written, *rest):
+        proper(target, written.filter("message_id < 30") if rest else written, *rest)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        broken.setattr(*step, crash)
+        stream.deliver(job, *fleet(60))
+    run(job(clean_messages(stream.messages()), stream.outputs))
+    scores = values(refreshing.read_refreshed_scores(stream.outputs), "message_id", "model_id")
+    assert scores == [(n, model.model_id) for n in range(60)] and len(list(store)) == 1
+
+
 def test_scoring_switches_to_each_retrained_model(spark, stream, model):
     store = ModelStore(spark, stream.outputs.path("models"))
     job = partial(refreshing.start_refreshed_scoring, first_model=model, store=store)
@@ -234,7 +301,7 @@ def test_scoring_switches_to_each_retrained_model(spark, stream, model):
     stream.replay_last_batch(job)
     stream.deliver(job, *fleet(60), arrival=20_020)
 
-    [retrained] = store.all()
+    [retrained] = store
     scores = values(refreshing.read_refreshed_scores(stream.outputs), "message_id", "model_id")
     assert scores == [(n, (model if n < 90 else retrained).model_id) for n in range(150)]
 
@@ -278,7 +345,7 @@ def test_a_resumed_cold_start_keeps_its_model(spark, tmp_path):
         write_parquet(responses / f"{number}.parquet", [poll(number, fleet(60))], schemas.SNAPSHOTS)
         scored = cold_start(spark, str(responses), folder)
     assert values(scored, "snapshot_id", "in_training") == [(1, True)] * 60 + [(2, False)] * 60
-    assert len(ModelStore(spark, f"{folder}/models").all()) == 1
+    assert len(list(ModelStore(spark, f"{folder}/models"))) == 1
 
 
 def test_only_new_and_finished_files_are_ingested(stream, tmp_path):

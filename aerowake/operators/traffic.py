@@ -14,18 +14,19 @@ from aerowake.functions.periods import (
 )
 from aerowake.functions.rules import breaks_a_rule
 from aerowake.functions.sketches import aircraft_sketch, merged_sketch
-from aerowake.functions.validity import has_values, is_airborne, is_on_globe
+from aerowake.functions.validity import has_values, is_airborne, is_on_globe, nan_as_null
 from aerowake.operators.cleaning import timed
 from aerowake.operators.ordering import top
 
 TOP_COUNTRIES = 10
 
 
-def country_stats(flights: DataFrame, distinct: bool = False) -> DataFrame:
+def country_stats(flights: DataFrame, distinct: bool = False, known: bool = False) -> DataFrame:
     """Records, mean speed and mean altitude per country, busiest first.
 
     ``active_flights`` counts records. ``distinct`` adds the number of ``aircraft`` behind them,
-    which on a stream is an estimate.
+    which on a stream is an estimate. One NaN makes ``avg_velocity`` NaN; ``known`` adds the mean
+    of the other speeds, ``avg_known_velocity``.
     """
     figures = [
         F.count("*").alias("active_flights"),
@@ -36,6 +37,8 @@ def country_stats(flights: DataFrame, distinct: bool = False) -> DataFrame:
         figures.append(F.theta_sketch_estimate(aircraft_sketch()).alias("aircraft"))
     elif distinct:
         figures.append(F.count_distinct("icao24").alias("aircraft"))
+    if known:
+        figures.append(_shown_mean(nan_as_null("velocity")).alias("avg_known_velocity"))
     return flights.groupBy("origin_country").agg(*figures).orderBy(F.desc("active_flights"))
 
 
@@ -183,8 +186,8 @@ def mass_movements(flights: DataFrame, degrees: int = 10, min_rate: float = 2.0)
     )
 
 
-def _shown_mean(name: str) -> Column:
-    return F.round(F.avg(name), 2)
+def _shown_mean(value: Column | str) -> Column:
+    return F.round(F.avg(value), 2)
 
 
 def _watermarked(flights: DataFrame, lateness: int) -> DataFrame:

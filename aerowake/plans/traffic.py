@@ -8,7 +8,7 @@ from aerowake.plans.inputs import archive, clean_archive
 
 def country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's country table over the whole archive, with exact counts of aircraft."""
-    return traffic.country_stats(clean_archive(spark, data_dir), distinct=True)
+    return traffic.country_stats(clean_archive(spark, data_dir), distinct=True, known=True)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

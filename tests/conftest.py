@@ -34,13 +34,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Half a day of realistic traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A tenth of that traffic."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +72,9 @@ def any_size(request: pytest.FixtureRequest) -> None:
     """Run a test with the strategies for small data, and again with those for large data."""
     if request.param == "large":
         request.getfixturevalue("nothing_is_small")
+
+
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

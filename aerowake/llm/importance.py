@@ -15,21 +15,22 @@ def important_nodes(nodes: list[dict], threshold: float) -> list[int]:
     """Of the tree's rows for one page, those whose own text stays.
 
     Composite importance is summed up from the leaves. Plain paragraphs, headings and lists then
-    share that of their container, or are sure to stay in the main branch. So a sentence that many
-    articles happen to have isn't cut out of them.
+    share that of their container, or are sure to stay if that is the main one. So a sentence that
+    many articles happen to have isn't cut out of them.
     """
     nodes = sorted(nodes, key=lambda node: (node["depth"], node["node"]))
     composite = _composite_importance(nodes)
     furniture = _branches(nodes, [node for node in nodes if node["furniture"]])
-    main = _branches(nodes, _main_nodes([node for node in nodes if node["node"] not in furniture]))
+    core, *alike = _main_nodes([node for node in nodes if node["node"] not in furniture])
+    main = _branches(nodes, [core, *(n for n in alike if composite[n["node"]] >= threshold)])
 
-    kept, inherited = [], defaultdict(float)
+    kept, inherited = [], defaultdict(float, {core["node"]: 1.0} if core["depth"] else {})
     for node in nodes:
         key, parent = node["node"], node["parent"]
         if node["prose"] and node["depth"] > 1:
-            inherited[key] = 1.0 if key in main else max(inherited[parent], composite[parent])
-        prior = _FURNITURE_PRIOR if key in furniture or (main and key not in main) else 1.0
-        could_be_menu = node["label"] == "li" or key not in main
+            inherited[key] = max(inherited[parent], composite[parent])
+        prior = _FURNITURE_PRIOR if key in furniture or key not in main else 1.0
+        could_be_menu = node["label"] == "li" or inherited[key] < 1
         shared = inherited[key] * (node["unlinked"] if could_be_menu else 1.0)
         if node["speaks"] and prior * max(composite[key], node["content"], shared) >= threshold:
             kept.append(key)
@@ -60,7 +61,7 @@ def _branches(nodes: list[dict], tops: list[dict]) -> set[int]:
 
 
 def _main_nodes(nodes: list[dict]) -> list[dict]:
-    """The container that dominates the page's important text, with its like; none if in doubt."""
+    """The container that dominates the important text, then its like. In doubt, the whole page."""
     below, in_prose, titled = defaultdict(float), defaultdict(float), set()
     for node in reversed(nodes):
         key, parent = node["node"], node["parent"]
@@ -74,7 +75,7 @@ def _main_nodes(nodes: list[dict]) -> list[dict]:
 
     def beside(core: dict, *labels: str, prose: bool = False) -> list[dict]:
         siblings = (node for node in nodes if node["parent"] == core["parent"])
-        return [node for node in siblings if node["label"] in labels or (prose and node["prose"])]
+        return [core, *(n for n in siblings if n["label"] in labels or (prose and n["prose"]))]
 
     declared = [node for node in nodes if node["main"] and below[node["node"]]]
     least = _DECLARED_SHARE * below[None]
@@ -86,4 +87,4 @@ def _main_nodes(nodes: list[dict]) -> list[dict]:
     found = beside(core, core["label"], prose=True)
     has_title = not titled or any(node["node"] in titled for node in found)
     dominates = core["depth"] and in_prose[core["node"]] > _UNDECLARED_SHARE * below[None]
-    return found + declared if dominates and has_title else []
+    return found + declared if dominates and has_title else nodes[:1]

@@ -24,9 +24,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
-def shard_manifest(docs: DataFrame) -> DataFrame:
+def shard_manifest(docs: DataFrame, keep_order: bool = False) -> DataFrame:
     """The placement of ``docs``. Its law is balance by bytes, which says nothing of more shards."""
-    return assign_shards(docs, shards=8).select(
+    return assign_shards(docs, shards=8, keep_order=keep_order).select(
         "doc_id",
         "size",
         "text_crc32",

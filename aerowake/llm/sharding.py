@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowake.llm.frames import hash_range, materialize_with, utf8, whole_row
@@ -26,13 +26,18 @@ _LOOSE_CELLS = 2
 
 
 def assign_shards(
-    docs: DataFrame, shards: int = 8, cell_size: int = CELL_SIZE, carry: bool = False
+    docs: DataFrame,
+    shards: int = 8,
+    cell_size: int = CELL_SIZE,
+    keep_order: bool = False,
+    carry: bool = False,
 ) -> DataFrame:
     """One row per document: ``doc_id, size, text_crc32, shard, slot``.
 
     ``size`` is the text's UTF-8 bytes plus one for a separator. Slots count from 0 without gaps in
-    each shard, in a shuffled order that reruns repeat. A task differences about ``cell_size``
-    groups at a time. With ``carry``, the input row follows as ``document``.
+    each shard, in a shuffled order that reruns repeat. With ``keep_order`` they follow the order of
+    the rows in their files instead, which preserves a curriculum. A task differences about
+    ``cell_size`` groups at a time. With ``carry``, the input row follows as ``document``.
 
     A null text counts as an empty one. Repeated rows and rows without an id each get their own
     slot. A group larger than a shard's share gets a shard to itself, and with fewer groups than
@@ -46,27 +51,25 @@ def assign_shards(
             (F.octet_length(utf8()).cast("long") + 1).alias("size"),
             F.crc32(utf8()).alias("text_crc32"),
             F.unhex(F.substring(F.sha2(utf8(), 256), 1, 32)).alias("item"),
+            (_stored_place() if keep_order else F.xxhash64("doc_id", "text")).alias("order"),
             *([whole_row()] if carry else []),
         ),
         rows=F.count("*"),
     )
     groups = rows.groupBy("item").agg(F.sum("size").alias("weight"))
     placed = materialize(rows.join(_place(groups, shards, cell_size), "item"))
-    numbered = accumulate(
-        placed.withColumn("order", F.xxhash64("doc_id", "item")),
-        ["shard"],
-        ["order", "doc_id", "item"],
-        hash_range(F.col("order"), totals["rows"]),
-        {"so_far": (F.sum, F.lit(1))},
-    )
+    stretch = F.col("order.split") if keep_order else hash_range(F.col("order"), totals["rows"])
+    count = {"so_far": (F.sum, F.lit(1))}
+    numbered = accumulate(placed, ["shard"], ["order", "doc_id", "item"], stretch, count)
     slot = (F.col("so_far") - 1).alias("slot")
     return numbered.select("doc_id", "size", "text_crc32", "shard", slot, *["document"] * carry)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
+def write_shards(docs: DataFrame, path: str, shards: int = 8, keep_order: bool = False) -> None:
     """Write ``slot`` and ``document`` as Parquet: a folder per shard, its files in slot order."""
-    placed = assign_shards(docs, shards, carry=True).select("shard", "slot", "document")
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed = assign_shards(docs, shards, keep_order=keep_order, carry=True)
+    in_order = placed.select("shard", "slot", "document").orderBy("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def largest_differencing(weights: Sequence[int], parts: int) -> list[int]:
@@ -95,6 +98,13 @@ def largest_differencing(weights: Sequence[int], parts: int) -> list[int]:
     return part_of
 
 
+def _stored_place() -> Column:
+    """Orders rows by file, with part-99999 before part-100000, and by their place in it."""
+    name = F.substring_index(F.input_file_name(), "/", -1)
+    split = F.struct(F.length(name), name, F.input_file_block_start(), F.spark_partition_id())
+    return F.struct(split.alias("split"), F.monotonically_increasing_id())
+
+
 def _place(items: DataFrame, shards: int, cell_size: int) -> DataFrame:
     """The ``shard`` of each weighted ``item``. Each level of bundling at least halves the items."""
     items, totals = materialize_with(items, count=F.count("*"), weight=F.sum("weight"))

@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix a shard and a slot."""
-    return shard_manifest(docs)
+    """Give every row of the mix a shard, and a slot that keeps the training order."""
+    return shard_manifest(docs, keep_order=True)
 
 
 STAGES = [
@@ -61,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(table_path(output, name))
-        docs = read_corpus_table(spark, output, name)
+        docs = spark.read.parquet(table_path(output, name))
     return docs

@@ -16,6 +16,7 @@ from aerowake.llm.cotraining import CoTraining, score_quality, train_quality_mod
 from aerowake.llm.frames import read_corpus_table
 from aerowake.plans.sql import statements
 from tests.comparison import assert_same_rows
+from tests.llm.corpora import ODD_DOCUMENTS, documents
 
 SQL = statements(Path(queries.__file__).with_name("sql"))
 
@@ -104,4 +105,17 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
     assert clean == [row["doc_id"] for row in overlaps if not row["contaminated"]]
     assert set(mixed) < set(clean) and 1 < max(Counter(mixed).values()) <= 3
     assert sorted(row.doc_id for row in placed) == mixed
-    assert {row.shard for row in placed} == set(range(8))
+    for shard in range(8):
+        own = [row.doc_id for row in sorted(placed, key=lambda row: row.slot) if row.shard == shard]
+        assert own and own == [doc["doc_id"] for doc in stages[-1] if doc["doc_id"] in own]
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []])
+def test_every_stage_takes_odd_rows_and_extra_columns(spark, small_dir, tmp_path, rows):
+    docs = documents(spark, rows)
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, small_dir).write.parquet(str(tmp_path / name))
+        result = pq.read_table(tmp_path / name)
+        assert result.column_names == docs.columns or name == "sharding"
+        assert set(result["doc_id"].to_pylist()) <= {row[0] for row in rows}
+        assert bool(result) == bool(rows)

@@ -29,8 +29,8 @@ _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 class WarcLayout:
     """How records are laid out. A payload under ``revisit_bytes`` is never worth a revisit."""
 
-    segment_bytes: int = 32 << 10
-    chunk_bytes: int = 8 << 10
+    segment_bytes: int = 16 << 10
+    chunk_bytes: int = 4 << 10
     revisit_bytes: int = 100
     gzip_level: int = 1
 

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from aerowake.llm import queries
+from aerowake.llm.__main__ import main
 from aerowake.llm.cotraining import CoTraining, score_quality, train_quality_model
 from aerowake.llm.frames import read_corpus_table
 from aerowake.plans.sql import statements
@@ -87,6 +88,13 @@ def test_every_archived_page_comes_back_sound(spark, small_dir):
     assert {row.page_id: row.payload_bytes for row in found if not row.problem} == sizes
 
 
+@pytest.mark.parametrize("name", ["balanced_shards", "curriculum_mix"])
+def test_the_command_line_writes_a_row_per_document(spark, small_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("aerowake.llm.__main__.build_session", lambda _master: spark)
+    main([name, f"--tables={small_dir}", f"--output={tmp_path}/report.parquet"])
+    assert len(rows_of(tmp_path, "report")) == len(rows_of(small_dir, "documents"))
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     placed = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).collect()
     names = [name for name, _ in corpus_pipeline.STAGES]

@@ -19,7 +19,7 @@ from aerowake.operators.cleaning import clean_flights, clean_messages
 from aerowake.operators.snapshots import collected_snapshots
 from aerowake.plans import dashboard, ingestion, models, safety, streams, traffic
 from aerowake.session import build_session
-from aerowake.sources.files import list_files
+from aerowake.sources.files import list_all_files
 from aerowake.sources.tables import read_parquet, stream_parquet
 from aerowake.sources.topics import open_topic
 from aerowake.streaming import ingest, live_tables, monitor, refreshing, watches
@@ -117,7 +117,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite small landing files as one table, without corrupt files and copies."""
-    files = archive.compact_files(list_files(spark, options.landing), options.output)
+    files = archive.compact_files(list_all_files(spark, options.landing), options.output)
     _show(files.groupBy("status").count())
 
 

@@ -1,11 +1,15 @@
 """Real files as rows: whole, with their names and times, or as a stream of lines."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowake.operators.landing import DATA_FILE_PATTERN
 from aerowake.schemas import LANDING_FILES
-from aerowake.sources.folders import Folder
+from aerowake.sources.folders import Folder, arrow_location
 from aerowake.sources.tables import empty_frame
 
 
@@ -29,14 +33,30 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     if not Folder(spark, root).exists():
         return empty_frame(spark, LANDING_FILES)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    parts = F.split("path", "/")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.element_at(parts, -2).alias("folder"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    return _as_landing_files(files)
+
+
+def list_all_files(spark: SparkSession, root: str) -> DataFrame:
+    """As ``list_files``, and the hidden and zero-length files too, each with an empty text."""
+
+    def overlooked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = arrow_location(uri)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            below = [files.get_file_info(f"{top}/{name}")]
+            if not below[0].is_file:
+                below = files.get_file_info(fs.FileSelector(below[0].path, recursive=True))
+            rows = [
+                {"path": uri + file.path.removeprefix(top), "modificationTime": file.mtime}
+                for file in below
+                if file.is_file and (not file.size or file.base_name.startswith((".", "_")))
+            ]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+    uri, names = Folder(spark, root).uri, Folder(spark, root).names()
+    entries = spark.createDataFrame([(name,) for name in names], "name string")
+    others = entries.mapInArrow(overlooked, "path string, modificationTime timestamp")
+    return list_files(spark, root).union(_as_landing_files(others.withColumn("content", F.lit(""))))
 
 
 def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -50,3 +70,14 @@ def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None = N
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload")
     )
+
+
+def _as_landing_files(files: DataFrame) -> DataFrame:
+    parts = F.split("path", "/")
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.element_at(parts, -2).alias("folder"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("file_text"),
+    )

@@ -1,10 +1,19 @@
 """The few file-system operations that Spark's readers and writers don't offer."""
 
+import re
 from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """A path as PyArrow reaches it. That is for tasks, which have no access to Hadoop."""
+    if uri.startswith("file:") or "://" not in uri:
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class Folder:
     """A path on any file system that the session can reach."""
 
@@ -15,6 +24,11 @@ class Folder:
         self._location = self._as_path(path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the session's default file system if it names none."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -25,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="aerowake-")
+        folder = f"{tempfile.gettempdir()}/aerowake-{uuid.uuid4().hex}"
+        Folder(spark, folder).create_temporary()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

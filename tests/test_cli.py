@@ -82,12 +82,14 @@ def test_landing_files_can_be_ingested_or_compacted(spark, aerowake, tmp_path):
     (landing / "north").mkdir(parents=True)
     for name in ("part-1.json", "part-2.json", "part-3.json.tmp"):
         (landing / "north" / name).write_text(as_json(flight()))
+    (landing / "north" / "part-4.json").touch()
+    (landing / "north" / ".notes").write_text("hidden")
     aerowake("ingest", landing=landing, output=output)
     aerowake("compact", landing=landing, output=output)
 
     assert monitor.read_cleaned(Outputs(spark, output)).count() == 2
     files, records = (VersionedTable(spark, f"{output}/{name}") for name in ("files", "records"))
-    assert values(files.read(), "status") == ["ignored", "loaded", "replay"]
+    assert values(files.read(), "status") == ["empty", "ignored", "ignored", "loaded", "replay"]
     assert values(records.read(), "folder", "icao24") == [("north", "a00001")]
 
 

@@ -2,7 +2,6 @@
 
 import mmap
 import posixpath
-import re
 import shutil
 import tempfile
 import uuid
@@ -12,17 +11,19 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
+from aerowake.sources.folders import arrow_location
+
 
 def open_file(path: str) -> pa.NativeFile:
     """Read a file's bytes as they are stored."""
-    files, name = _locate(path)
+    files, name = arrow_location(path)
     return files.open_input_stream(name, compression=None)
 
 
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, however many attempts of a task write it."""
-    files, name = _locate(path)
+    files, name = arrow_location(path)
     folder = posixpath.dirname(name)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     files.create_dir(folder)
@@ -33,7 +34,7 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
 
 def map_file(path: str) -> pa.Buffer:
     """Map a file into memory: in place if it is mounted, otherwise by a nameless local copy."""
-    files, name = _locate(path)
+    files, name = arrow_location(path)
     if isinstance(files, fs.LocalFileSystem):
         with pa.memory_map(name) as mapped:
             return mapped.read_buffer()
@@ -41,9 +42,3 @@ def map_file(path: str) -> pa.Buffer:
         shutil.copyfileobj(remote, copy)
         copy.flush()
         return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), posixpath.abspath(re.sub("^file:(//)?", "", path))
-    return fs.FileSystem.from_uri(path)

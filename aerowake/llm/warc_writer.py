@@ -51,13 +51,13 @@ def write_warc(
         raise FileExistsError(f"{path} is not empty")
     folder.create()
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    run = uuid.uuid4()
+    run, uri = uuid.uuid4(), folder.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
         rows = (row for chunk, _ in text_chunks(batches) for row in chunk.to_pylist())
         if first := next(rows, None):
-            with create_file(f"{path}/{name}") as archive:
+            with create_file(f"{uri}/{name}") as archive:
                 for place, page in enumerate(chain([first], rows)):
                     for record in _records(page, uuid.uuid5(run, f"{name} {place}"), stamp, layout):
                         archive.write(zlib.compress(record, layout.gzip_level, _GZIP_WINDOW))

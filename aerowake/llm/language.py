@@ -55,7 +55,7 @@ def learn_languages(
     dictionary_bytes: int = DICTIONARY_BYTES,
     model_bytes: int = MODEL_BYTES,
 ) -> LanguageModel:
-    """Make a dictionary for each ``lang`` from equal excerpts of a sample of its distinct texts.
+    """Make a dictionary for each ``lang`` from random excerpts of a sample of its distinct texts.
 
     At most ``sample_documents`` texts per language are drawn, by their hash, from all documents.
     A dictionary has at most ``dictionary_bytes``, and less if all would exceed ``model_bytes``.
@@ -70,7 +70,8 @@ def learn_languages(
     room = min(dictionary_bytes, model_bytes // max(totals["count"], 1))
     excerpt_bytes = F.floor(room / F.least("texts", F.lit(sample_documents))).cast("int")
     likely_drawn = F.col("draw") / 2.0**64 + 0.5 <= 2 * sample_documents / F.col("texts")
-    excerpt = F.col("text").substr(F.lit(1), excerpt_bytes).alias("excerpt")
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_bytes, F.lit(0)) + 1).cast("int")
+    excerpt = F.col("text").substr(start + 1, excerpt_bytes).alias("excerpt")
     drawn = lookup(labelled, languages, ["lang"]).filter(likely_drawn)
     drawn = drawn.select("lang", "texts", "draw", excerpt).distinct()
     sample = (

@@ -3,4 +3,7 @@
 Operators read their columns by name (``doc_id``, ``text``, ``lang``, ``source``, ``page_id``,
 ``url``, ``html``) and never look at the others, so extra columns can have any name. Where a result
 carries the input along, the whole row travels as one struct column, ``document``.
+
+Texts of any length are processed whole. A task holds a bounded run of them at a time, or one text
+if that alone is longer.
 """

@@ -1,7 +1,9 @@
 """From raw documents to training shards, in five stages.
 
 Every stage is written as Parquet and read back by the next, so a lost executor costs at most the
-stage at hand. All stages but the last return rows of the documents table.
+stage at hand. All stages but the last return rows of the documents table, with any extra
+columns unchanged whatever their names. Texts of any length are judged whole, and an empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +19,44 @@ from aerowake.workspace import scratch_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the co-trained classifier takes for junk or for toxic."""
+    """Drop what the co-trained classifier takes for junk or for toxic.
+
+    Each row is scored by itself, also with a null or repeated id. A null text is an empty one.
+    """
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Of repeated rows one stays. Documents without words or without an id are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+    """Drop documents of which benchmark passages make up a twentieth or more.
+
+    Each row is judged by its own text, and one without words is clean.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as its source's schedule asks."""
+    """Put the documents in training order, each as often as its source's schedule asks.
+
+    Null is a source like any other, repeated rows are separate documents, and documents without
+    words are left out.
+    """
     return mix(docs, diverging_schedules(docs)).select("document.*")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix a shard, and a slot that keeps the training order."""
+    """Give every row of the mix a shard, and a slot that keeps the training order.
+
+    Equal texts share a shard, and a null text is an empty one. Repeated rows get a slot each.
+    """
     return shard_manifest(docs, keep_order=True)
 
 

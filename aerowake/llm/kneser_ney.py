@@ -29,7 +29,7 @@ from aerowake.llm.ngram_model import (
     tokenize,
 )
 from aerowake.llm.tallies import BLOCK_TYPE, Tally
-from aerowake.llm.words import hash_columns, text_chunks
+from aerowake.llm.words import distinct_hashes, hash_columns, text_chunks
 from aerowake.sources.folders import Folder
 
 ORDER = 3
@@ -115,8 +115,9 @@ def _count_vocabulary(texts: DataFrame, folder: str, shards: int) -> DataFrame:
 def _ngrams(texts: Sequence[bytes], vocabulary: HashArrays, order: int) -> list[np.ndarray]:
     """The n-gram that ends in each token, as a column of ids for each place in it."""
     hashes, lengths = tokenize(texts)
-    ids = narrowest(vocabulary.look_up(hash_columns([hashes]))[:, 0])
-    padded, places = pad_starts(ids, lengths, order)
+    words, word_at = distinct_hashes(hashes)
+    ids = narrowest(vocabulary.look_up(hash_columns([words]))[:, 0])
+    padded, places = pad_starts(ids[word_at], lengths, order)
     return [padded[places - back] for back in reversed(range(order))]
 
 

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from aerowake.llm.frames import utf8
 from aerowake.llm.hash_arrays import HashArrays
 from aerowake.llm.task_files import create_file, open_file
-from aerowake.llm.words import Words, hash_columns, text_chunks
+from aerowake.llm.words import Words, distinct_hashes, hash_columns, text_chunks
 
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 CONTEXT_COLUMNS = 4
 
 _END_HASH = 0
+_SCORED_BYTES = 2 << 20
 _BASE_SMOOTHING = 0.1
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -95,7 +96,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for rows, texts in text_chunks(batches):
+        for rows, texts in text_chunks(batches, _SCORED_BYTES):
             yield pa.record_batch({"doc_id": rows["doc_id"]} | scorer.score(texts))
 
     schema = f"{docs.select('doc_id').schema.toDDL()}, {_SCORES}"
@@ -117,28 +118,43 @@ class _Scorer:
 
     def score(self, texts: Sequence[bytes]) -> dict[str, np.ndarray]:
         hashes, lengths = tokenize(texts)
-        ids, counts = self._vocabulary.look_up(hash_columns([hashes])).T
+        words, word_at = distinct_hashes(hashes)
+        ids, counts = self._vocabulary.look_up(hash_columns([words])).T
         smoothed_tokens = self._model.tokens + _BASE_SMOOTHING * (self._model.vocabulary_size + 1)
         per_token = {
-            "n_known": np.minimum(counts, 1),
-            "base_score": np.log10((counts + _BASE_SMOOTHING) / smoothed_tokens),
-            "score": np.log10(self._probabilities(ids, lengths)),
+            "n_known": np.minimum(counts, 1)[word_at],
+            "base_score": np.log10((counts + _BASE_SMOOTHING) / smoothed_tokens)[word_at],
+            "score": np.log10(self._probabilities(ids, word_at, lengths)),
         }
         starts = np.cumsum(lengths) - lengths
         sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
         return {"n_tokens": lengths} | sums
 
-    def _probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _probabilities(
+        self, ids: np.ndarray, word_at: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Work up from the uniform choice. An n-gram's row is also the next token's context."""
-        padded, places = pad_starts(ids, lengths, self._model.order)
-        chances = np.full(len(ids), 1 / (self._model.vocabulary_size + 1))
-        contexts = np.array([self._model.root])
-        for order, (table, discounts) in enumerate(zip(self._tables, self._model.discounts), 1):
+        model = self._model
+        padded, places = pad_starts(ids[word_at], lengths, model.order)
+        found = self._tables[0].look_up(hash_columns([np.append(ids, START_ID)]))
+        chances = np.full(len(found), 1 / (model.vocabulary_size + 1))
+        _interpolate(chances, found[:, 0], np.array([model.root]), model.discounts[0])
+
+        chances, row_at = chances[word_at], np.full(len(padded), len(ids))
+        row_at[places] = word_at
+        before = row_at[places - 1]
+        for order in range(2, model.order + 1):
+            contexts = found.take(before, axis=0)[:, 1:]
             grams = [np.roll(padded, back) for back in reversed(range(order))]
-            found = table.look_up(hash_columns(grams))
-            count, total = found[places, 0], contexts[:, 0]
-            kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = contexts[:, 1:] @ discounts
-            np.divide(kept + freed * chances, total, out=chances, where=total > 0)
-            contexts = found[places - 1, 1:]
+            found, before = self._tables[order - 1].look_up(hash_columns(grams)), places - 1
+            _interpolate(chances, found[places, 0], contexts, model.discounts[order - 1])
         return chances
+
+
+def _interpolate(
+    chances: np.ndarray, counts: np.ndarray, contexts: np.ndarray, discounts: Sequence[float]
+) -> None:
+    """Raise ``chances`` by one order. Where a context was never seen, they stay as they are."""
+    kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+    total, freed = contexts[:, 0], contexts[:, 1:] @ discounts
+    np.divide(kept + freed * chances, total, out=chances, where=total > 0)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import zstandard
 
 from aerowake.llm.hash_arrays import by_shard, narrowest
-from aerowake.llm.words import hash_columns, run_starts
+from aerowake.llm.words import hash_columns, hash_order, run_starts
 
 # A block lists the byte planes of each of its columns.
 BLOCK_TYPE = pa.list_(pa.list_(pa.binary()))
@@ -30,7 +30,7 @@ class Tally:
     def of(cls, tokens: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> "Tally":
         """Sum the counts of equal sequences."""
         keys = hash_columns(tokens)
-        order = np.argsort(keys)
+        order = hash_order(keys)
         starts = run_starts(keys[order])
         sums = [narrowest(np.add.reduceat(c[order], starts, dtype=np.uint64)) for c in counts]
         firsts = order[starts]

@@ -66,6 +66,26 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts random-looking values, at about half the cost of ``argsort``.
+
+    Each value carries its place in its lowest bits through a plain sort, which is vectorized.
+    """
+    bits = len(hashes).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
+    nearly = (tagged & ((1 << bits) - 1)).view(np.int64)
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, and for each of the given ones its place among them."""
+    order = hash_order(hashes)
+    starts = run_starts(hashes[order])
+    places = np.empty(len(hashes), np.int64)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+    return hashes[order[starts]], places
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     differs = np.ones(len(values), np.bool_)

@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aerowake.llm.frames import utf8
@@ -30,6 +29,7 @@ from aerowake.llm.ngram_model import (
 )
 from aerowake.llm.tallies import BLOCK_TYPE, Tally
 from aerowake.llm.words import distinct_hashes, hash_columns, text_chunks
+from aerowake.session import session_defaults
 from aerowake.sources.folders import Folder
 
 ORDER = 3
@@ -39,6 +39,9 @@ TOKENS_PER_SHARD = 1_500_000
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 _COUNTED_BYTES = 8 << 20
 
+# Once its tables are written, a job's shuffle files needn't wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # What a finished shard reports: the sum of its counts, and how many are 1, 2, 3, 4 and greater.
 _REPORT = ("total", "ones", "twos", "threes", "fours", "more")
 _MESSAGE = pa.schema(
@@ -160,4 +163,5 @@ def _finish_shards(messages: DataFrame, shards: int, order: int, finish: Finishe
 
 def _reports(messages: DataFrame) -> dict[int, list[int]]:
     """Run the counting, and sum the shards' reports by order."""
-    return {order: sums for order, *sums in messages.groupBy("order").sum(*_REPORT).collect()}
+    with session_defaults(messages.sparkSession, _FREE_SHUFFLES):
+        return {order: sums for order, *sums in messages.groupBy("order").sum(*_REPORT).collect()}

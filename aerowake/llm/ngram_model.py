@@ -26,7 +26,8 @@ from aerowake.llm.hash_arrays import HashArrays
 from aerowake.llm.task_files import create_file, open_file
 from aerowake.llm.words import Words, distinct_hashes, hash_columns, text_chunks
 
-UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
+# An unknown word has the id 0, which is what a table gives for an absent key.
+START_ID, FIRST_WORD_ID = 1, 2
 CONTEXT_COLUMNS = 4
 
 _END_HASH = 0

@@ -92,12 +92,12 @@ def _records(page: dict, record_id: uuid.UUID, stamp: str, layout: WarcLayout) -
         PAGE_ID_FIELD: page["page_id"],
     }
     if page["original"]:
-        reference = {
+        pointer = {
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To-Target-URI": page["original"]["url"],
             "WARC-Refers-To-Date": stamp,
         }
-        yield format_record({"WARC-Type": "revisit"} | fields | reference, b"")
+        yield format_record({"WARC-Type": "revisit"} | fields | pointer, b"")
         return
 
     block = chunked_response(page["text"], layout.chunk_bytes)

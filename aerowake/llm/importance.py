@@ -10,6 +10,8 @@ _FURNITURE_PRIOR = 0.25
 # is, and if it doesn't.
 _DECLARED_SHARE, _UNDECLARED_SHARE = 1 / 4, 1 / 2
 
+_TABLE_PARTS = ("table", "thead", "tbody", "tfoot", "tr", "td", "th")
+
 
 def important_nodes(nodes: list[dict], threshold: float) -> list[int]:
     """Of the tree's rows for one page, those whose own text stays.
@@ -20,16 +22,16 @@ def important_nodes(nodes: list[dict], threshold: float) -> list[int]:
     """
     nodes = sorted(nodes, key=lambda node: (node["depth"], node["node"]))
     composite = _composite_importance(nodes)
-    furniture = _branches(nodes, [node for node in nodes if node["furniture"]])
-    core, *alike = _main_nodes([node for node in nodes if node["node"] not in furniture])
+    core, *alike = _main_nodes([node for node in nodes if not node["furniture"]])
     main = _branches(nodes, [core, *(n for n in alike if composite[n["node"]] >= threshold)])
 
     kept, inherited = [], defaultdict(float, {core["node"]: 1.0} if core["depth"] else {})
     for node in nodes:
         key, parent = node["node"], node["parent"]
-        if node["prose"] and node["depth"] > 1:
+        is_plain = node["prose"] and node["label"].isalnum() and node["depth"] > 1
+        if is_plain or (node["label"] in _TABLE_PARTS and inherited[parent] == 1):
             inherited[key] = max(inherited[parent], composite[parent])
-        prior = _FURNITURE_PRIOR if key in furniture or key not in main else 1.0
+        prior = _FURNITURE_PRIOR if node["furniture"] or key not in main else 1.0
         could_be_menu = node["label"] == "li" or inherited[key] < 1
         shared = inherited[key] * (node["unlinked"] if could_be_menu else 1.0)
         if node["speaks"] and prior * max(composite[key], node["content"], shared) >= threshold:
@@ -83,8 +85,12 @@ def _main_nodes(nodes: list[dict]) -> list[dict]:
         core = max(trusted, key=lambda n: (n["label"].startswith("article"), below[n["node"]]))
         return beside(core, core["label"], "h1")
 
-    core = max((node for node in nodes if not node["prose"]), key=lambda n: in_prose[n["node"]])
-    found = beside(core, core["label"], prose=True)
-    has_title = not titled or any(node["node"] in titled for node in found)
-    dominates = core["depth"] and in_prose[core["node"]] > _UNDECLARED_SHARE * below[None]
-    return found + declared if dominates and has_title else nodes[:1]
+    containers = {node["node"]: node for node in nodes if not node["prose"]}
+    core = containers[max(containers, key=in_prose.get)]
+    if not core["depth"] or in_prose[core["node"]] <= _UNDECLARED_SHARE * below[None]:
+        return nodes[:1]
+    if not titled or core["node"] in titled:
+        return beside(core, core["label"], prose=not titled) + declared
+    # The article begins at its title, so it is the smallest branch that has both.
+    spans = (node for key, node in reversed(containers.items()) if key in titled)
+    return [next(node for node in spans if core["node"] in _branches(nodes, [node])), *declared]

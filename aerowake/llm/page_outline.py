@@ -48,6 +48,9 @@ _LAYOUT_SWITCH = re.compile(r"\S*\b(?:has|with|no)[-_]\S+")
 _NUMBERS = re.compile(r"\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A text is substantial from this share of the page's longest one.
+_SUBSTANTIAL_SHARE = 1 / 4
+
 
 class Node(NamedTuple):
     """A place in a site's layout. The same place has the same ``node`` on every page of a host."""
@@ -70,17 +73,17 @@ class Block(NamedTuple):
     linked: int
 
 
-def outline(host: str, html: str) -> tuple[list[Node], list[Block]]:
-    """The nodes of a page, parents first, and its texts in page order.
+def outline(host: str, html: str) -> tuple[list[Node], list[Block], int]:
+    """The nodes of a page, parents first, its texts in page order, and its voice.
 
     Sibling paragraphs, headings and list items of one kind are one node, however many there are.
     Other siblings of one kind are told apart by their place. ``style`` stands for the sequence of
-    a node's children.
+    a node's children. Pages whose substantial texts are the same have the same voice.
     """
     reader = _Reader()
     reader.feed(html)
     reader.close()
-    _clear_wrappers(reader.root)
+    _settle_furniture(reader.root)
 
     nodes: dict[int, Node] = {}
     reader.root.key = _hash(host)
@@ -88,7 +91,7 @@ def outline(host: str, html: str) -> tuple[list[Node], list[Block]]:
     for element, parent, depth in pending:
         labels = [child.label for child in element.children]
         style = _hash(" ".join(label for label, _ in groupby(labels)))
-        marks = element.furniture, element.main, element.label in _PROSE
+        marks = element.furniture, element.main, element.tag in _PROSE
         if element.key not in nodes:
             nodes[element.key] = Node(element.key, parent, depth, element.label, style, *marks)
         seen: dict[str, int] = {}
@@ -97,7 +100,7 @@ def outline(host: str, html: str) -> tuple[list[Node], list[Block]]:
             child.key = _hash(f"{element.key} {child.label} {seen[child.label]} {child.furniture}")
             pending.append((child, element.key, depth + 1))
     blocks = [Block(element.key, text, linked) for element, text, linked in reader.blocks]
-    return list(nodes.values()), blocks
+    return list(nodes.values()), blocks, _voice(reader.blocks)
 
 
 def _hash(text: str) -> int:
@@ -201,8 +204,8 @@ class _Reader(HTMLParser):
             self._pieces, self._linked = [], 0
 
 
-def _clear_wrappers(root: _Element) -> None:
-    """What holds the title and most of the text is no furniture, even if it is a form."""
+def _settle_furniture(root: _Element) -> None:
+    """A form or a titled element around most of the text is a wrapper, whatever its name."""
     elements = [root]
     for element in elements:
         elements.extend(element.children)
@@ -211,8 +214,17 @@ def _clear_wrappers(root: _Element) -> None:
             element.chars += child.chars
             element.titled |= child.titled
     for element in elements:
-        if element.titled and element.tag != "header" and 2 * element.chars > root.chars:
+        could_wrap = element.tag == "form" or (element.titled and element.tag != "header")
+        if could_wrap and 2 * element.chars > root.chars:
             element.furniture = False
+        for child in element.children:
+            child.furniture |= element.furniture
+
+
+def _voice(blocks: list[tuple[_Element, str, int]]) -> int:
+    texts = [text for element, text, _ in blocks if not element.furniture]
+    least = max(map(len, texts), default=0) * _SUBSTANTIAL_SHARE
+    return _hash("\n".join(text for text in texts if len(text) >= least))
 
 
 def _names_furniture(names: str) -> bool:

@@ -32,7 +32,7 @@ _HOST = re.compile(r"(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)")
 _OUTLINE = (
     "host string, nodes array<struct<node: long, parent: long, depth: int, label: string, "
     "style: long, furniture: boolean, main: boolean, prose: boolean>>, "
-    "blocks array<struct<node: long, text: string, linked: int>>"
+    "blocks array<struct<node: long, text: string, linked: int>>, voice long"
 )
 
 
@@ -60,7 +60,7 @@ def extract_main_text(
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page into ``page_id, url, host, nodes, blocks``."""
+    """Parse each page into ``page_id, url, host, nodes, blocks, voice``."""
     schema = StructType.fromDDL(f"{pages.select('page_id', 'url').schema.toDDL()}, {_OUTLINE}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -68,8 +68,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
         for rows, sources in text_chunks(batches):
             hosts = [_HOST.match((url or "").strip().lower())[1] for url in rows["url"].to_pylist()]
             sources = (source.decode(errors="replace") for source in sources)
-            nodes, blocks = zip(*map(outline, hosts, sources))
-            columns = [rows["page_id"], rows["url"], hosts, nodes, blocks]
+            columns = [rows["page_id"], rows["url"], hosts, *zip(*map(outline, hosts, sources))]
             yield pa.record_batch(columns, arrow_schema)
 
     return pages.select("page_id", "url", utf8("html").alias("text")).mapInArrow(parse, schema)
@@ -80,8 +79,6 @@ def site_style_tree(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFram
 
     Repetition counts against a node only once ``min_pages`` different pages have it.
     """
-    longest = F.array_max(F.transform("blocks.text", lambda t: F.struct(F.length(t), F.hash(t))))
-    outlines = outlines.withColumn("voice", F.xxhash64(longest))
     facts = ["node", "host", "parent", "depth", "label", "furniture", "main", "prose"]
     layouts = (
         outlines.select("host", "voice", F.inline("nodes"))

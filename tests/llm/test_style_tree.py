@@ -51,17 +51,29 @@ def test_the_dominant_branch_is_found_on_a_single_page(spark):
     story, aside = [prose(n, 60) for n in range(3)], prose(9, 40)
     body = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in story)
     split = "<h1>Title</h1>" + "".join(f"<section><p>{text}</section>" for text in story)
+    rest = " ".join(story[1:])
     layouts = [
         f"<div class=a>{aside}</div><div class=b>{body}</div><div class=c><div><p>{aside}",
         f"<table><tr><td class=a><a href=x>{aside}</a><td>{body}<td class=c>{aside}</table>",
         f"<form><div class='page sidebar-left'>{body}<footer>{aside}</footer></div></form>",
         f"<main><article>{body}</article><div><article>{aside}</article></div></main>",
+        f"<div><h1 id=t>Title</h1><p class=lead>{story[0]}<p class=b>{rest}</div>",
+        f"<div><h1>Title</h1><div>{story[0]}</div><div id=b>{rest}</div></div>{aside}",
         f"<div>{split}</div><div><a href=x>{aside}</a></div>",
     ]
     found = extracted(spark, [(n, f"//{n}.example", html) for n, html in enumerate(layouts)])
     assert [row.text for row in found] == [" ".join(["Title", *story])] * len(layouts)
 
 
+def test_a_notice_longer_than_the_article_goes_and_a_repeated_table_head_stays(spark):
+    def page(n):
+        figures = f"<table><tr><th>Figure<tr><td>{n}</table>"
+        return f"<div class=a>{prose(99, 80)}</div><div class=b><p>{prose(n, 30)}{figures}</div>"
+
+    texts = sorted(extracted(spark, [(n, "//a.example", page(n)) for n in range(5)]))
+    assert [row.text for row in texts] == [f"{prose(n, 30)} Figure {n}" for n in range(5)]
+
+
 def test_the_tree_merges_the_pages_of_a_host(spark):
     rows = [(n, f"HTTP://user@Plain.example:80/{n}", unmarked_page(n)) for n in range(20)]
     tree = site_style_tree(outline_pages(table(spark, PAGES, rows))).collect()

@@ -1,9 +1,9 @@
 """A quality classifier by co-training (Blum and Mitchell, 1998).
 
 One classifier reads a document's content and another its metadata. In turns, each searches all
-unlabelled documents for those that it is surest of, and the other learns from them as if they
-were labelled. In the end the two calibrated views are weighed into one probability. Both labels,
-``quality`` and ``toxic``, are learned this way in the same passes.
+unlabelled documents for those that it is sure of, and the other learns from a draw of them as if
+they were labelled. In the end the two calibrated views are weighed into one probability. Both
+labels, ``quality`` and ``toxic``, are learned this way in the same passes.
 """
 
 import math
@@ -37,7 +37,7 @@ class CoTraining:
     """The settings of training, which also bound what is gathered in one place.
 
     That is ``max_labelled`` labelled documents, drawn by the hash of their id, and for each target
-    and view up to ``lessons`` more pseudo-labelled ones with every one of the ``exchanges``.
+    and view about ``lessons`` more pseudo-labelled ones with every one of the ``exchanges``.
     """
 
     max_labelled: int = 10_000
@@ -104,7 +104,7 @@ def train_quality_model(
         pool = scratch.store("unlabelled", pool.select(*VIEWS).distinct())
         for turn in range(1, settings.exchanges + 1):
             quotas = _quotas(taught, turn * settings.lessons)
-            lessons = _surest(pool, classifiers, quotas, settings.confidence)
+            lessons = _confident(pool, classifiers, quotas, settings.confidence)
             classifiers, blends = _fit(taught, lessons, settings.ridge)
             exchanged.append(len(lessons))
     return QualityModel(cues, classifiers, blends, tuple(exchanged))
@@ -222,10 +222,13 @@ def _quotas(taught: pa.Table, lessons: int) -> dict[tuple[str, int], int]:
     return {key: math.ceil(lessons * (share or 0)) for key, share in shares.items()}
 
 
-def _surest(
+def _confident(
     pool: DataFrame, classifiers: Classifiers, quotas: dict[tuple[str, int], int], confidence: float
 ) -> pa.Table:
-    """The documents of the whole pool that each view is surest of, as the other view sees them."""
+    """A draw from all the documents that each view is sure of, as the other view sees them.
+
+    One pass counts them, and a second takes each with the chance that fills its quota.
+    """
     least = math.log(confidence / (1 - confidence))
     pupils = dict(zip(VIEWS, reversed(VIEWS)))
 
@@ -233,17 +236,18 @@ def _surest(
         for batch in filter(len, batches):
             features = {view: _features(batch[view].to_pylist()) for view in VIEWS}
             for ((target, view), classifier), label in product(classifiers.items(), (0, 1)):
-                sureness = classifier.log_odds(features[view]).round(9) * (1 if label else -1)
-                quota = quotas[target, label]
-                chosen = np.flatnonzero(sureness >= max(least, np.sort(sureness)[-quota:][0]))
-                facts = {"target": target, "pupil": pupils[view], "label": label, "quota": quota}
+                sureness = classifier.log_odds(features[view]) * (1 if label else -1)
+                sure = batch.filter(sureness >= least)
+                facts = {"target": target, "pupil": pupils[view], "label": label}
                 yield pa.record_batch(
-                    {name: pa.repeat(value, len(chosen)) for name, value in facts.items()}
-                    | {"sureness": sureness[chosen], "features": batch[pupils[view]].take(chosen)}
+                    {name: pa.repeat(value, len(sure)) for name, value in facts.items()}
+                    | {"draw": sure["draw"], "features": sure[pupils[view]]}
                 )
 
-    schema = "target string, pupil string, label long, quota long, sureness double, features binary"
-    keys, order = ["target", "pupil", "label"], [F.desc("sureness"), F.col("features")]
-    best = top_per(pool.mapInArrow(nominate, schema), keys, order, max(1, *quotas.values()))
-    lessons = best.filter("place <= quota").toArrow()
-    return lessons.sort_by([(name, "ascending") for name in (*keys, "place")])
+    schema = "target string, pupil string, label long, draw double, features binary"
+    draw = F.xxhash64(*VIEWS) / 2.0**64 + 0.5
+    nominees = pool.withColumn("draw", draw).mapInArrow(nominate, schema)
+    kind, chance = F.concat_ws(" ", "target", "pupil", "label"), F.lit(0.0)
+    for name, target, label, count in nominees.groupBy(kind, "target", "label").count().collect():
+        chance = F.when(kind == name, quotas[target, label] / count).otherwise(chance)
+    return nominees.filter(F.col("draw") < chance).toArrow().sort_by("draw")

@@ -79,37 +79,35 @@ def site_style_tree(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFram
 
     Repetition counts against a node only once ``min_pages`` different pages have it.
     """
-    facts = ["node", "host", "parent", "depth", "label", "furniture", "main", "prose"]
+    facts = ["host", "parent", "depth", "label", "furniture", "main", "prose"]
     layouts = (
         outlines.select("host", "voice", F.inline("nodes"))
-        .groupBy(*facts, "voice")
+        .groupBy("node", *facts, "voice")
         .agg(F.min("style").alias("style"))
-        .groupBy(*facts, "style")
-        .count()
-        .groupBy(*facts)
-        .agg(
-            F.sum("count").alias("pages"),
-            F.count("*").alias("styles"),
-            _mean_log("count", weight="count").alias("style_spread"),
-        )
+        .groupBy("node", *facts, "style")
+        .agg(F.count("*").alias("shown"))
     )
     texts = (
         outlines.select("voice", F.inline("blocks"))
         .groupBy("node", F.xxhash64("text").alias("saying"), "voice")
         .agg(F.max(F.length("text")).alias("chars"), F.max("linked").alias("linked"))
         .groupBy("node", "saying")
-        .agg(F.count("*").alias("count"), *(F.sum(n).alias(n) for n in ("chars", "linked")))
+        .agg(F.count("*").alias("said"), *(F.sum(n).alias(n) for n in ("chars", "linked")))
+    )
+    most_spread = F.when(F.col("pages") >= max(min_pages, 2), F.log("pages"))
+    novelty = 1 - F.zeroifnull(F.col("text_spread") / most_spread)
+    return (
+        layouts.unionByName(texts, allowMissingColumns=True)
         .groupBy("node")
         .agg(
+            *(F.max(name).alias(name) for name in facts),
+            F.sum("shown").alias("pages"),
+            F.count("shown").alias("styles"),
+            _mean_log("shown", weight="shown").alias("style_spread"),
             F.sum("chars").alias("chars"),
             (1 - F.sum("linked") / F.sum("chars")).alias("unlinked"),
-            _mean_log("count", weight="chars").alias("text_spread"),
+            _mean_log("said", weight="chars").alias("text_spread"),
         )
-    )
-    most_spread = F.when(F.col("pages") >= max(min_pages, 2), F.log("pages"))
-    novelty = 1 - F.zeroifnull(F.col("text_spread") / most_spread)
-    return (
-        layouts.join(texts, "node", "left")
         .fillna({"chars": 0, "unlinked": 1.0})
         .withColumn("presentation", F.zeroifnull(1 - F.col("style_spread") / most_spread))
         .withColumn("content", novelty * F.col("unlinked"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerowake.workspace import Measured, measure
 
-# The commonest keys are split; each of the others then holds under 1 / HOT_KEYS of the rows.
+# Keys that stand out among the commonest are split. No other has over 2 / HOT_KEYS of the rows.
 HOT_KEYS = 1000
 
 
@@ -35,8 +35,10 @@ def lookup(
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     commonest = rows.groupBy(key_hash).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    usual = commonest[-1]["count"] if len(commonest) == HOT_KEYS else 0
+    hot = [key for key, count in commonest if count > 2 * max(usual, 1)]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin([key for key, _ in commonest]), partitions).otherwise(1)
+    salts = F.when(key_hash.isin(hot), partitions).otherwise(1)
 
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -5,11 +5,14 @@ highest order. Each lower order is derived from the one above: every distinct n-
 its suffix's continuation count, and its own count to its context's figures.
 
 Every shuffle goes by the hash of the whole sequence, after summing inside the task. A frequent
-word or context therefore costs one row per task, and no shard gets more than its share.
+word or context therefore costs one row per task, and no shard gets more than its share. Rows are
+summed as they arrive, so a shard's memory doesn't grow with the number of tasks that feed it.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ from aerowake.sources.folders import Folder
 
 ORDER = 3
 TOKENS_PER_SHARD = 1_500_000
+FAN_OUT = 4096
 
 # The discounts to use where the counts are too few to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -48,35 +52,63 @@ _MESSAGE = pa.schema(
     [("shard", "int32"), ("block", BLOCK_TYPE), *((name, "int64") for name in ("order", *_REPORT))]
 )
 
-# Finishes a shard, given its number and blocks. Gives its counts, and blocks for the next order.
-Finisher = Callable[[int, list], tuple[np.ndarray, list[dict]]]
+# Finishes a shard, given its number and tally. Gives its counts, and blocks for the next order.
+Finisher = Callable[[int, Tally], tuple[np.ndarray, list[dict]]]
+
+
+@dataclass(frozen=True)
+class _Route:
+    """How tallies reach their shards: directly, or beyond ``fan_out`` shards by way of a relay.
+
+    If every task wrote to every shard, blocks would grow in number with the square of the corpus
+    and shrink to single n-grams. With a relay, a task writes to the square root of the shards.
+    """
+
+    shards: int
+    fan_out: int
+
+    @property
+    def span(self) -> int:
+        return 1 if self.shards <= self.fan_out else math.ceil(math.sqrt(self.shards))
+
+    def send(self, tokens: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> list[dict]:
+        """The relays depend on the partition alone, so a retried task picks the same ones."""
+        lane = TaskContext.get().partitionId()
+        return Tally.of(tokens, counts).blocks(self.shards, self.span, lane)
 
 
 def train_ngram_model(
-    docs: DataFrame, folder: str, order: int = ORDER, tokens_per_shard: int = TOKENS_PER_SHARD
+    docs: DataFrame,
+    folder: str,
+    order: int = ORDER,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+    fan_out: int = FAN_OUT,
 ) -> NgramModel:
     """Count all texts of ``docs`` into a new or empty ``folder`` that all executors share.
 
     Tokens are the words, with A-Z in lower case, and an end. A null text is an empty one, and
     repeated rows count as often as they stand. An empty table gives a model that knows no token.
-    ``tokens_per_shard`` bounds the memory of a task and doesn't change the counts.
+    ``tokens_per_shard`` bounds the memory of a task, and with more than ``fan_out`` shards each
+    order takes two shuffles instead of one. Neither changes the counts.
     """
     if Folder(docs.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     texts = docs.select(utf8())
     vocabulary_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tokens, *spectrum = _reports(_count_vocabulary(texts, folder, vocabulary_shards))[0]
+    words = _count_vocabulary(texts, folder, _Route(vocabulary_shards, fan_out))
+    tokens, *spectrum = _reports(words)[0]
     shards = max(math.ceil(tokens / tokens_per_shard), vocabulary_shards)
+    route = _Route(shards, fan_out)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = HashArrays(table_folder(folder, 0), vocabulary_shards, 2)
         for rows, _ in text_chunks(batches, _COUNTED_BYTES):
             pieces = [_ngrams(chunk, vocabulary, order) for _, chunk in text_chunks([rows])]
-            yield _counted([np.concatenate(column) for column in zip(*pieces)], shards)
+            yield _counted([np.concatenate(column) for column in zip(*pieces)], route)
 
     messages = texts.mapInArrow(count_ngrams, from_arrow_schema(_MESSAGE))
     for level in range(order, 0, -1):
-        messages = _finish_shards(messages, shards, level, _finisher(folder, level, order, shards))
+        messages = _finish_order(messages, route, folder, level, is_highest=level == order)
     reports = _reports(messages)
 
     total, ones, twos, *more = reports[1]
@@ -96,23 +128,22 @@ def estimate_discounts(spectrum: Sequence[int]) -> list[float]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _count_vocabulary(texts: DataFrame, folder: str, shards: int) -> DataFrame:
+def _count_vocabulary(texts: DataFrame, folder: str, route: _Route) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in text_chunks(batches, _COUNTED_BYTES):
             hashes = [tokenize(chunk)[0] for _, chunk in text_chunks([rows])]
-            yield _counted([np.concatenate(hashes)], shards)
+            yield _counted([np.concatenate(hashes)], route)
 
-    def number_words(shard: int, blocks: list) -> tuple[np.ndarray, list[dict]]:
+    def number_words(shard: int, words: Tally) -> tuple[np.ndarray, list[dict]]:
         """Frequent words get small ids, which compress well, without a global sort."""
-        words = Tally.from_blocks(blocks, tokens=1, counts=1)
         count, ids = words.counts[0], np.empty(len(words.keys), np.int64)
-        ids[np.argsort(count, kind="stable")[::-1]] = np.arange(len(ids)) * shards + shard
+        ids[np.argsort(count, kind="stable")[::-1]] = np.arange(len(ids)) * route.shards + shard
         values = [ids + FIRST_WORD_ID, count]
         write_shard(table_folder(folder, 0), shard, words.keys, values, np.uint64)
         return count, []
 
     messages = texts.mapInArrow(count_words, from_arrow_schema(_MESSAGE))
-    return _finish_shards(messages, shards, 0, number_words)
+    return _finish_shards(messages, route, 0, (1, 1), number_words)
 
 
 def _ngrams(texts: Sequence[bytes], vocabulary: HashArrays, order: int) -> list[np.ndarray]:
@@ -124,41 +155,65 @@ def _ngrams(texts: Sequence[bytes], vocabulary: HashArrays, order: int) -> list[
     return [padded[places - back] for back in reversed(range(order))]
 
 
-def _counted(tokens: list[np.ndarray], shards: int) -> pa.RecordBatch:
-    tally = Tally.of(tokens, [np.ones(len(tokens[0]), np.uint8)])
-    return pa.RecordBatch.from_pylist(tally.blocks(shards), _MESSAGE)
+def _counted(tokens: list[np.ndarray], route: _Route) -> pa.RecordBatch:
+    blocks = route.send(tokens, [np.ones(len(tokens[0]), np.uint8)])
+    return pa.RecordBatch.from_pylist(blocks, _MESSAGE)
 
 
-def _finisher(folder: str, order: int, highest: int, shards: int) -> Finisher:
-    def finish(shard: int, blocks: list) -> tuple[np.ndarray, list[dict]]:
-        grams = Tally.from_blocks(blocks, order, 1 if order == highest else 1 + CONTEXT_COLUMNS)
+def _finish_order(
+    messages: DataFrame, route: _Route, folder: str, order: int, is_highest: bool
+) -> DataFrame:
+    def finish(shard: int, grams: Tally) -> tuple[np.ndarray, list[dict]]:
         write_shard(table_folder(folder, order), shard, grams.keys, grams.counts, np.uint32)
         seen = np.flatnonzero(grams.counts[0])
         count, tokens = grams.counts[0][seen], [column[seen] for column in grams.tokens]
         if order == 1:
             return count, []
         zero = np.zeros(len(count), np.uint8)
-        suffixes = Tally.of(tokens[1:], [zero + 1, *[zero] * CONTEXT_COLUMNS]).blocks(shards)
-        contexts = Tally.of(tokens[:-1], [zero, count, count == 1, count == 2, count > 2])
-        return count, suffixes + contexts.blocks(shards)
+        suffixes = route.send(tokens[1:], [zero + 1, *[zero] * CONTEXT_COLUMNS])
+        contexts = route.send(tokens[:-1], [zero, count, count == 1, count == 2, count > 2])
+        return count, suffixes + contexts
+
+    columns = order, 1 if is_highest else 1 + CONTEXT_COLUMNS
+    return _finish_shards(messages, route, order, columns, finish)
+
 
-    return finish
+def _finish_shards(
+    messages: DataFrame, route: _Route, order: int, columns: tuple[int, int], finish: Finisher
+) -> DataFrame:
+    """Sum each shard's blocks, which have so many ``columns`` of tokens and counts, in one task.
 
+    Reports of earlier orders are passed along.
+    """
 
-def _finish_shards(messages: DataFrame, shards: int, order: int, finish: Finisher) -> DataFrame:
-    """Give each shard's blocks to one task. Reports of earlier orders are passed along."""
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reports: list[dict] = []
+        for part in Tally.partial_sums(_blocks(batches, reports), *columns):
+            yield pa.RecordBatch.from_pylist(part.blocks(route.shards), _MESSAGE)
+        yield pa.RecordBatch.from_pylist(reports, _MESSAGE)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        received = [row for batch in batches for row in batch.to_pylist()]
-        counts, onward = finish(shard, [row["block"] for row in received if row["block"]])
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, reports = TaskContext.get().partitionId(), []
+        parts = Tally.partial_sums(_blocks(batches, reports), *columns)
+        counts, onward = finish(shard, reduce(Tally.plus, parts))
         spectrum = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)[1:]
         report = dict(zip(_REPORT, [int(counts.sum()), *spectrum.tolist()]))
-        reports = [row for row in received if not row["block"]]
         reports.append({"shard": shard, "order": order} | report)
         yield pa.RecordBatch.from_pylist(onward + reports, _MESSAGE)
 
-    return messages.repartitionById(shards, "shard").mapInArrow(run, messages.schema)
+    for step in (relay, receive) if route.span > 1 else (receive,):
+        messages = messages.repartitionById(route.shards, "shard").mapInArrow(step, messages.schema)
+    return messages
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], reports: list[dict]) -> Iterator[list]:
+    """The blocks among the messages. The others are put aside in ``reports``."""
+    for batch in batches:
+        for message in batch.to_pylist():
+            if message["block"]:
+                yield message["block"]
+            else:
+                reports.append(message)
 
 
 def _reports(messages: DataFrame) -> dict[int, list[int]]:

@@ -4,7 +4,7 @@ There are nearly as many n-grams as tokens. As rows of a shuffle they would take
 room of their text; sorted, split into byte planes and compressed, they take less than it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,7 @@ from aerowake.llm.words import hash_columns, hash_order, run_starts
 
 # A block lists the byte planes of each of its columns.
 BLOCK_TYPE = pa.list_(pa.list_(pa.binary()))
+ROWS_AT_ONCE = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -37,20 +38,34 @@ class Tally:
         return cls(keys[firsts], [column[firsts] for column in tokens], sums)
 
     @classmethod
-    def from_blocks(cls, blocks: Iterable[list], tokens: int, counts: int) -> "Tally":
-        """Sum blocks that have so many columns of each kind."""
-        columns = [[np.zeros(0, np.uint8)] for _ in range(tokens + counts)]
+    def partial_sums(
+        cls, blocks: Iterable[list], tokens: int, counts: int, rows_at_once: int = ROWS_AT_ONCE
+    ) -> Iterator["Tally"]:
+        """Sum blocks with so many columns of each kind into one or more tallies of bounded size."""
+        blocks, rows = iter(blocks), rows_at_once
         expand = zstandard.ZstdDecompressor().decompress
-        for block in blocks:
-            for column, planes in zip(columns, block):
-                stacked = np.column_stack([np.frombuffer(expand(p), np.uint8) for p in planes])
-                column.append(stacked.view(f"<u{len(planes)}").ravel())
-            columns[0][-1] = narrowest(np.cumsum(columns[0][-1], dtype=np.uint64))
-        columns = [np.concatenate(column) for column in columns]
-        return cls.of(columns[:tokens], columns[tokens:])
-
-    def blocks(self, shards: int) -> list[dict]:
-        """A ``block`` for each ``shard`` that gets anything. Sequences are spread by their hash."""
+        while rows >= rows_at_once:
+            columns, rows = [[np.zeros(0, np.uint8)] for _ in range(tokens + counts)], 0
+            while rows < rows_at_once and (block := next(blocks, None)):
+                for column, planes in zip(columns, block):
+                    stacked = np.column_stack([np.frombuffer(expand(p), np.uint8) for p in planes])
+                    column.append(stacked.view(f"<u{len(planes)}").ravel())
+                columns[0][-1] = narrowest(np.cumsum(columns[0][-1], dtype=np.uint64))
+                rows += len(stacked)
+            columns = [np.concatenate(column) for column in columns]
+            yield cls.of(columns[:tokens], columns[tokens:])
+
+    def plus(self, other: "Tally") -> "Tally":
+        """The sequences of both tallies, with their counts summed."""
+        tokens = [np.concatenate(pair) for pair in zip(self.tokens, other.tokens)]
+        return Tally.of(tokens, [np.concatenate(pair) for pair in zip(self.counts, other.counts)])
+
+    def blocks(self, shards: int, span: int = 1, lane: int = 0) -> list[dict]:
+        """A ``block`` for each ``shard`` that gets anything. Sequences are spread by their hash.
+
+        With a ``span``, so many neighbouring shards share a block, and ``lane`` picks the one of
+        them that gets it and must pass it on.
+        """
         order = np.argsort(self.tokens[0])
         first, *others = (column[order] for column in (*self.tokens, *self.counts))
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -63,5 +78,6 @@ class Tally:
             steps = np.diff(first[rows], prepend=first.dtype.type(0))
             return [planes(steps), *(planes(column[rows]) for column in others)]
 
-        parts = by_shard(self.keys[order], shards)
+        keys = self.keys[order]
+        parts = by_shard(keys % shards // span * span + lane % span if span > 1 else keys, shards)
         return [{"shard": shard, "block": block(rows)} for shard, rows in parts]

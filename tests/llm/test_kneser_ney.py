@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from aerowake.llm.hash_arrays import HashArrays, write_shard
 from aerowake.llm.kneser_ney import train_ngram_model
 from aerowake.llm.ngram_model import NgramModel, score_documents
+from aerowake.llm.tallies import Tally
 from aerowake.llm.words import scramble
 from tests.llm.corpora import ODD_DOCUMENTS, documents, words_of
 
@@ -89,6 +91,30 @@ def test_scores_equal_the_plain_model_on_seen_and_unseen_texts(spark, tmp_path,
     assert sum(plain.chance(context, word) for word in [*plain.tokens, "?"]) == pytest.approx(1)
 
 
+def test_counts_that_go_through_relays_give_the_same_model(spark, tmp_path):
+    texts = zipf_texts(1, 400)
+    docs = documents(spark, enumerate(texts))
+    model = train_ngram_model(docs, str(tmp_path), tokens_per_shard=1200, fan_out=1)
+    assert model.shards == 7
+    assert_scores_match(spark, model, PlainModel(texts, 3), list(enumerate(texts)))
+
+
+def test_neither_a_sender_nor_a_relay_writes_to_more_than_a_span_of_shards():
+    tally = Tally.of([np.arange(20_000)], [np.ones(20_000, np.uint8)])
+    sent = tally.blocks(100, span=10, lane=13)
+    assert [message["shard"] for message in sent] == list(range(3, 100, 10))
+    [relayed] = Tally.partial_sums([sent[2]["block"]], 1, 1)
+    assert [message["shard"] for message in relayed.blocks(100)] == list(range(20, 30))
+
+
+@pytest.mark.parametrize("senders", [0, 1, 300, 301])
+def test_blocks_of_any_number_of_senders_are_summed_a_few_at_a_time(senders):
+    [message] = Tally.of([np.arange(50)], [np.full(50, 2, np.uint8)]).blocks(1)
+    parts = list(Tally.partial_sums([message["block"]] * senders, 1, 1, rows_at_once=150))
+    assert all((part.counts[0] <= 6).all() for part in parts)
+    assert reduce(Tally.plus, parts).counts[0].tolist() == [2 * senders] * 50 * bool(senders)
+
+
 def test_odd_rows_are_counted_and_scored(spark, tmp_path):
     model = train_ngram_model(documents(spark, ODD_DOCUMENTS), str(tmp_path))
     plain = PlainModel([row[1] for row in ODD_DOCUMENTS], 3)

@@ -15,8 +15,9 @@ import pyarrow as pa
 from aerowake.llm.task_files import create_file, map_file
 from aerowake.llm.words import hash_columns, run_starts
 
+MAPPED_SHARDS = 4096
+
 _KEYS_PER_BUCKET = 16
-_MAPPED_SHARDS = 4096
 
 
 def narrowest(values: np.ndarray) -> np.ndarray:
@@ -62,7 +63,7 @@ class HashArrays:
 
     def __init__(self, folder: str, shards: int, width: int):
         self._folder, self._shards, self._width = folder, shards, width
-        self._arrays = lru_cache(_MAPPED_SHARDS)(self._map)
+        self._arrays = lru_cache(MAPPED_SHARDS)(self._map)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """One row of values for each key; zeros where the table doesn't have it."""

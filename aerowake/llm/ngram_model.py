@@ -1,4 +1,4 @@
-"""A stored n-gram model with interpolated modified Kneser-Ney smoothing, and scoring with it.
+"""A stored n-gram model with interpolated modified Kneser-Ney smoothing.
 
 With ``a`` the adjusted count of an n-gram and ``D`` the discount for that count,
 
@@ -13,27 +13,20 @@ the n-gram as a context: its total, and how many continuations have a count of 1
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aerowake.llm.frames import utf8
 from aerowake.llm.hash_arrays import HashArrays
 from aerowake.llm.task_files import create_file, open_file
-from aerowake.llm.words import Words, distinct_hashes, hash_columns, text_chunks
+from aerowake.llm.words import Words
 
 # An unknown word has the id 0, which is what a table gives for an absent key.
 START_ID, FIRST_WORD_ID = 1, 2
 CONTEXT_COLUMNS = 4
 
 _END_HASH = 0
-_SCORED_BYTES = 2 << 20
-_BASE_SMOOTHING = 0.1
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -56,6 +49,27 @@ class NgramModel:
     def order(self) -> int:
         return len(self.discounts)
 
+    @property
+    def uniform_chance(self) -> float:
+        return 1 / (self.vocabulary_size + 1)
+
+    def vocabulary(self) -> HashArrays:
+        return HashArrays(table_folder(self.folder, 0), self.vocabulary_shards, 2)
+
+    def table(self, order: int) -> HashArrays:
+        width = 1 if order == self.order else 1 + CONTEXT_COLUMNS
+        return HashArrays(table_folder(self.folder, order), self.shards, width)
+
+    def interpolate(
+        self, order: int, lower: np.ndarray, counts: np.ndarray, contexts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The chances at ``order`` from those one ``lower``, which stay where a context is new."""
+        discounts = self.discounts[order - 1]
+        contexts = np.array([self.root]) if order == 1 else contexts
+        kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+        total, freed = contexts[:, 0], contexts[:, 1:] @ discounts
+        return np.divide(kept + freed * lower, total, out=lower.copy(), where=total > 0)
+
     def save(self) -> None:
         """Write the description, which marks the model as complete."""
         with create_file(f"{self.folder}/model.json") as stream:
@@ -82,80 +96,3 @@ def pad_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.nda
     """Put a whole context of start tokens before each text. Also gives where ``ids`` went."""
     padded = np.insert(ids, np.repeat(np.cumsum(lengths) - lengths, order - 1), START_ID)
     return padded, np.flatnonzero(padded != START_ID)
-
-
-def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """One row per document: ``doc_id, n_tokens, n_known, base_score, score, perplexity``.
-
-    ``score`` is the log10 probability of the whole text, and ``base_score`` the same under single
-    words with 0.1 added to each count. Nothing is shuffled or broadcast.
-
-    A null or empty text is its end token alone. Unknown words have a probability too, so scores
-    are always finite; a model of no text gives 0. Every row is scored by itself, whether its id
-    is null or repeated. An empty table gives no rows.
-    """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(model)
-        for rows, texts in text_chunks(batches, _SCORED_BYTES):
-            yield pa.record_batch({"doc_id": rows["doc_id"]} | scorer.score(texts))
-
-    schema = f"{docs.select('doc_id').schema.toDDL()}, {_SCORES}"
-    scored = docs.select("doc_id", utf8()).mapInArrow(score, schema)
-    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-
-
-class _Scorer:
-    """A task's view of the model's tables."""
-
-    def __init__(self, model: NgramModel):
-        self._model = model
-        self._vocabulary = HashArrays(table_folder(model.folder, 0), model.vocabulary_shards, 2)
-        widths = [1 + CONTEXT_COLUMNS] * (model.order - 1) + [1]
-        self._tables = [
-            HashArrays(table_folder(model.folder, order), model.shards, width)
-            for order, width in enumerate(widths, 1)
-        ]
-
-    def score(self, texts: Sequence[bytes]) -> dict[str, np.ndarray]:
-        hashes, lengths = tokenize(texts)
-        words, word_at = distinct_hashes(hashes)
-        ids, counts = self._vocabulary.look_up(hash_columns([words])).T
-        smoothed_tokens = self._model.tokens + _BASE_SMOOTHING * (self._model.vocabulary_size + 1)
-        per_token = {
-            "n_known": np.minimum(counts, 1)[word_at],
-            "base_score": np.log10((counts + _BASE_SMOOTHING) / smoothed_tokens)[word_at],
-            "score": np.log10(self._probabilities(ids, word_at, lengths)),
-        }
-        starts = np.cumsum(lengths) - lengths
-        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-        return {"n_tokens": lengths} | sums
-
-    def _probabilities(
-        self, ids: np.ndarray, word_at: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
-        """Work up from the uniform choice. An n-gram's row is also the next token's context."""
-        model = self._model
-        padded, places = pad_starts(ids[word_at], lengths, model.order)
-        found = self._tables[0].look_up(hash_columns([np.append(ids, START_ID)]))
-        chances = np.full(len(found), 1 / (model.vocabulary_size + 1))
-        _interpolate(chances, found[:, 0], np.array([model.root]), model.discounts[0])
-
-        chances, row_at = chances[word_at], np.full(len(padded), len(ids))
-        row_at[places] = word_at
-        before = row_at[places - 1]
-        for order in range(2, model.order + 1):
-            contexts = found.take(before, axis=0)[:, 1:]
-            grams = [np.roll(padded, back) for back in reversed(range(order))]
-            found, before = self._tables[order - 1].look_up(hash_columns(grams)), places - 1
-            _interpolate(chances, found[places, 0], contexts, model.discounts[order - 1])
-        return chances
-
-
-def _interpolate(
-    chances: np.ndarray, counts: np.ndarray, contexts: np.ndarray, discounts: Sequence[float]
-) -> None:
-    """Raise ``chances`` by one order. Where a context was never seen, they stay as they are."""
-    kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-    total, freed = contexts[:, 0], contexts[:, 1:] @ discounts
-    np.divide(kept + freed * chances, total, out=chances, where=total > 0)

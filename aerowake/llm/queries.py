@@ -10,7 +10,7 @@ from aerowake.llm.frames import read_corpus_table
 from aerowake.llm.kneser_ney import train_ngram_model
 from aerowake.llm.language import identify_languages, learn_languages
 from aerowake.llm.near_duplicates import near_duplicate_groups
-from aerowake.llm.ngram_model import score_documents
+from aerowake.llm.ngram_scoring import score_documents
 from aerowake.llm.rule_ledger import BASE_POLICY, apply_policy, write_ledger
 from aerowake.llm.sharding import assign_shards
 from aerowake.llm.style_tree import extract_main_text

@@ -10,9 +10,11 @@ import pytest
 
 from aerowake.llm.hash_arrays import HashArrays, write_shard
 from aerowake.llm.kneser_ney import train_ngram_model
-from aerowake.llm.ngram_model import NgramModel, score_documents
+from aerowake.llm.ngram_model import NgramModel
+from aerowake.llm.ngram_scoring import score_documents
 from aerowake.llm.tallies import Tally
 from aerowake.llm.words import scramble
+from tests.comparison import executed_plan
 from tests.llm.corpora import ODD_DOCUMENTS, documents, words_of
 
 START, END = " start", " end"
@@ -71,11 +73,15 @@ def zipf_texts(seed, count):
 
 
 def assert_scores_match(spark, model, plain, rows):
-    scored = score_documents(documents(spark, rows), model).collect()
+    """Both where the texts are read, and with tokens that travel to their shards."""
     expected = [(row[0], *plain.figures(row[1])) for row in rows]
-    in_order = (sorted(side, key=lambda row: repr(tuple(row[:3]))) for side in (scored, expected))
-    for got, wanted in zip(*in_order, strict=True):
-        assert got[:3] == wanted[:3] and got[3:5] == pytest.approx(wanted[3:], rel=1e-9)
+    for mapped_shards, stops in (model.shards, 0), (model.shards - 1, 2 * model.order - 1):
+        scored = score_documents(documents(spark, rows), model, mapped_shards)
+        assert executed_plan(scored).count("REBALANCE_PARTITIONS_BY_COL") == stops
+        sides = scored.collect(), expected
+        in_order = (sorted(side, key=lambda row: repr(tuple(row[:3]))) for side in sides)
+        for got, wanted in zip(*in_order, strict=True):
+            assert got[:3] == wanted[:3] and got[3:5] == pytest.approx(wanted[3:], rel=1e-9)
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
@@ -127,6 +133,7 @@ def test_a_model_of_no_text_and_no_text_to_score(spark, tmp_path):
     model = train_ngram_model(documents(spark), str(tmp_path))
     assert_scores_match(spark, model, PlainModel([], 3), [(1, "some words"), (2, None)])
     assert score_documents(documents(spark), model).collect() == []
+    assert score_documents(documents(spark), model, mapped_shards=0).collect() == []
 
 
 @pytest.mark.parametrize("key_type", [np.uint32, np.uint64])

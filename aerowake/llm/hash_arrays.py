@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from aerowake.llm.task_files import create_file, map_file
-from aerowake.llm.words import hash_columns, run_starts
+from aerowake.llm.words import distinct_hashes, hash_columns, run_starts
 
 MAPPED_SHARDS = 4096
 
@@ -25,14 +25,6 @@ def narrowest(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has any of the keys, with the places of those keys in ascending order."""
-    shard_of = narrowest(keys % shards)
-    order = np.argsort(shard_of, kind="stable")
-    for start, end in pairwise([*run_starts(shard_of[order]), len(keys)]):
-        yield int(shard_of[order[start]]), order[start:end]
-
-
 def write_shard(
     folder: str, shard: int, keys: np.ndarray, columns: Sequence[np.ndarray], key_type: type
 ) -> None:
@@ -43,7 +35,9 @@ def write_shard(
     """
     bits = max(1, (len(keys) // _KEYS_PER_BUCKET).bit_length())
     buckets, rests = _cut(keys, bits, np.dtype(key_type))
-    _, examples, rows = np.unique(hash_columns(columns), return_index=True, return_inverse=True)
+    kinds, rows = distinct_hashes(hash_columns(columns))
+    examples = np.empty(len(kinds), np.int64)
+    examples[rows] = np.arange(len(rows))
     values = np.column_stack([column[examples].astype(np.int64) for column in columns])
     arrays = {
         "directory": narrowest(np.searchsorted(buckets, np.arange((1 << bits) + 1))),
@@ -67,19 +61,31 @@ class HashArrays:
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """One row of values for each key; zeros where the table doesn't have it."""
-        found = np.zeros((len(keys), self._width), np.int64)
-        for shard, places in by_shard(keys, self._shards):
+        found, count = [np.zeros((1, self._width), np.uint8)], 1
+        found_at = np.zeros(len(keys), np.int64)
+        for shard, places in _by_shard(keys, self._shards):
             directory, stored, rows, values = self._arrays(shard)
             if len(stored):
-                at, hit = _search(directory, stored, keys[places])
-                found[places[hit]] = values.reshape(-1, self._width)[rows[at[hit]]]
-        return found
+                at, hit = _search(directory, stored, keys.take(places))
+                hits = np.flatnonzero(hit)
+                found.append(values.reshape(-1, self._width).take(rows.take(at[hits]), axis=0))
+                found_at[places[hits]] = np.arange(count, count + len(hits))
+                count += len(hits)
+        return np.concatenate(found).take(found_at, axis=0).astype(np.int64)
 
     def _map(self, shard: int) -> list[np.ndarray]:
         batch = pa.ipc.open_file(map_file(_shard_path(self._folder, shard))).get_batch(0)
         return [column.values.to_numpy() for column in batch.columns]
 
 
+def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that has any of the keys, with the places of those keys in ascending order."""
+    shard_of = narrowest(keys % shards)
+    order = np.argsort(shard_of, kind="stable")
+    for start, end in pairwise([*run_starts(shard_of[order]), len(keys)]):
+        yield int(shard_of[order[start]]), order[start:end]
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:05d}.arrow"
 

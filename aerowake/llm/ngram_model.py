@@ -66,8 +66,9 @@ class NgramModel:
         """The chances at ``order`` from those one ``lower``, which stay where a context is new."""
         discounts = self.discounts[order - 1]
         contexts = np.array([self.root]) if order == 1 else contexts
-        kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-        total, freed = contexts[:, 0], contexts[:, 1:] @ discounts
+        kept = counts - np.take([0, *discounts], counts, mode="clip")
+        total, *continuations = contexts.T
+        freed = sum(each * count for each, count in zip(discounts, continuations, strict=True))
         return np.divide(kept + freed * lower, total, out=lower.copy(), where=total > 0)
 
     def save(self) -> None:

@@ -6,12 +6,13 @@ room of their text; sorted, split into byte planes and compressed, they take les
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from aerowake.llm.hash_arrays import by_shard, narrowest
+from aerowake.llm.hash_arrays import narrowest
 from aerowake.llm.words import hash_columns, hash_order, run_starts
 
 # A block lists the byte planes of each of its columns.
@@ -32,10 +33,19 @@ class Tally:
         """Sum the counts of equal sequences."""
         keys = hash_columns(tokens)
         order = hash_order(keys)
-        starts = run_starts(keys[order])
-        sums = [narrowest(np.add.reduceat(c[order], starts, dtype=np.uint64)) for c in counts]
-        firsts = order[starts]
-        return cls(keys[firsts], [column[firsts] for column in tokens], sums)
+        keys = keys.take(order)
+        bounds = np.append(run_starts(keys), len(keys))
+        firsts = order.take(bounds[:-1])
+
+        def sums(column: np.ndarray) -> np.ndarray:
+            if not column.any():
+                return np.zeros(len(firsts), np.uint8)
+            running = np.zeros(len(order) + 1, np.int64)
+            running[1:] = column.take(order)
+            return narrowest(np.diff(running.cumsum(out=running).take(bounds)))
+
+        tokens = [column.take(firsts) for column in tokens]
+        return cls(keys.take(bounds[:-1]), tokens, [sums(column) for column in counts])
 
     @classmethod
     def partial_sums(
@@ -48,10 +58,9 @@ class Tally:
             columns, rows = [[np.zeros(0, np.uint8)] for _ in range(tokens + counts)], 0
             while rows < rows_at_once and (block := next(blocks, None)):
                 for column, planes in zip(columns, block):
-                    stacked = np.column_stack([np.frombuffer(expand(p), np.uint8) for p in planes])
-                    column.append(stacked.view(f"<u{len(planes)}").ravel())
+                    column.append(_from_planes([expand(plane) for plane in planes]))
                 columns[0][-1] = narrowest(np.cumsum(columns[0][-1], dtype=np.uint64))
-                rows += len(stacked)
+                rows += len(columns[0][-1])
             columns = [np.concatenate(column) for column in columns]
             yield cls.of(columns[:tokens], columns[tokens:])
 
@@ -66,18 +75,48 @@ class Tally:
         With a ``span``, so many neighbouring shards share a block, and ``lane`` picks the one of
         them that gets it and must pass it on.
         """
-        order = np.argsort(self.tokens[0])
-        first, *others = (column[order] for column in (*self.tokens, *self.counts))
+        targets = self.keys % shards
+        if span > 1:
+            targets = (targets // span * span + lane % span) % shards
+        targets = narrowest(targets)
+        order = _sorted_order(self.tokens[0])
+        order = order.take(np.argsort(targets.take(order), kind="stable"))
+        columns = (targets, *self.tokens, *self.counts)
+        targets, first, *others = (column.take(order) for column in columns)
+        starts = run_starts(targets)
+        steps = first - np.roll(first, 1)
+        steps[starts] = first[starts]
         squeeze = zstandard.ZstdCompressor(level=1).compress
+        split = [_byte_planes(column) for column in (steps, *others)]
+
+        def block(rows: slice) -> list[list[bytes]]:
+            return [[squeeze(plane) for plane in _needed(planes[:, rows])] for planes in split]
+
+        spans = pairwise([*starts, len(targets)])
+        return [{"shard": int(targets[a]), "block": block(slice(a, b))} for a, b in spans]
+
+
+def _sorted_order(values: np.ndarray) -> np.ndarray:
+    """Moved to the leading bits, small numbers sort as quickly as hashes."""
+    unused_bits = 64 - int(values.max(initial=1)).bit_length()
+    return hash_order(values.astype(np.uint64) << unused_bits)
+
+
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    """A row for each byte of the values, lowest first."""
+    return np.stack([(column >> 8 * byte).astype(np.uint8) for byte in range(column.itemsize)])
+
 
-        def planes(column: np.ndarray) -> list[bytes]:
-            matrix = narrowest(column).view(np.uint8).reshape(len(column), -1)
-            return [squeeze(plane.tobytes()) for plane in matrix.T]
+def _needed(planes: np.ndarray) -> np.ndarray:
+    while len(planes) > 1 and not planes[-1].any():
+        planes = planes[:-1]
+    return planes
 
-        def block(rows: np.ndarray) -> list[list[bytes]]:
-            steps = np.diff(first[rows], prepend=first.dtype.type(0))
-            return [planes(steps), *(planes(column[rows]) for column in others)]
 
-        keys = self.keys[order]
-        parts = by_shard(keys % shards // span * span + lane % span if span > 1 else keys, shards)
-        return [{"shard": shard, "block": block(rows)} for shard, rows in parts]
+def _from_planes(planes: Sequence[bytes]) -> np.ndarray:
+    kind = np.min_scalar_type(256 ** len(planes) - 1)
+    column = np.frombuffer(planes[-1], np.uint8).astype(kind)
+    for plane in reversed(planes[:-1]):
+        column <<= 8
+        column |= np.frombuffer(plane, np.uint8)
+    return column

@@ -18,6 +18,8 @@ ALPHANUMERIC = bytes(code > 127 or chr(code).isalnum() for code in range(256))
 CHUNK_BYTES = 1 << 20
 
 _ROW_BYTES = 256
+# So many hashes stay in the processor's cache from one step of mixing to the next.
+_CACHED_ROWS = 8192
 _LONGEST_PACKED_WORD = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -50,8 +52,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each row of some integer columns."""
     hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        hashes = scramble(hashes ^ column.astype(np.uint64, copy=False))
+    for start in range(0, len(hashes), _CACHED_ROWS):
+        rows = slice(start, start + _CACHED_ROWS)
+        for column in columns:
+            hashes[rows] = scramble(hashes[rows] ^ column[rows].astype(np.uint64, copy=False))
     return hashes
 
 
@@ -71,10 +75,14 @@ def hash_order(hashes: np.ndarray) -> np.ndarray:
 
     Each value carries its place in its lowest bits through a plain sort, which is vectorized.
     """
-    bits = len(hashes).bit_length()
-    tagged = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64))
-    nearly = (tagged & ((1 << bits) - 1)).view(np.int64)
-    return nearly[np.argsort(hashes[nearly], kind="stable")]
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~place_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= place_bits
+    order = tagged.view(np.int64)
+    nearly = hashes.take(order)
+    return order if (nearly[:-1] <= nearly[1:]).all() else order[np.argsort(nearly, kind="stable")]
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

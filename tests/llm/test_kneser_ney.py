@@ -121,6 +121,20 @@ def test_blocks_of_any_number_of_senders_are_summed_a_few_at_a_time(senders):
     assert reduce(Tally.plus, parts).counts[0].tolist() == [2 * senders] * 50 * bool(senders)
 
 
+@pytest.mark.parametrize("bits", [1, 8, 17, 33, 64])
+def test_blocks_give_back_tokens_and_counts_of_any_width(bits):
+    numbers = np.arange(20_000, dtype=np.uint64)
+    tokens = [scramble(numbers % 9000) >> 64 - bits, numbers % 3]
+    counts = numbers**3
+    sent = [message["block"] for message in Tally.of(tokens, [counts]).blocks(5)]
+    [tally] = Tally.partial_sums(sent, 2, 1)
+    expected = Counter()
+    for *gram, count in zip(*(column.tolist() for column in (*tokens, counts))):
+        expected[tuple(gram)] += count
+    grams = zip(*(column.tolist() for column in tally.tokens))
+    assert dict(zip(grams, tally.counts[0].tolist())) == expected
+
+
 def test_odd_rows_are_counted_and_scored(spark, tmp_path):
     model = train_ngram_model(documents(spark, ODD_DOCUMENTS), str(tmp_path))
     plain = PlainModel([row[1] for row in ODD_DOCUMENTS], 3)

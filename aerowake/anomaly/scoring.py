@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from aerowake.anomaly.forest import Forest, Model
 from aerowake.functions.periods import utc_text
 from aerowake.functions.rules import breaks_a_rule
+from aerowake.functions.validity import is_trainable
 from aerowake.operators.cleaning import fill_features
 from aerowake.operators.joins import lookup
 from aerowake.schemas import FEATURES, SCORED, column_names
@@ -42,10 +43,21 @@ def with_flags(flights: DataFrame, model: Model | None) -> DataFrame:
     return with_anomaly_score(flights, model).withColumn("rule_based_anomaly", breaks_a_rule())
 
 
-def scored_records(flights: DataFrame, model: Model | None, ids: Sequence[str]) -> DataFrame:
-    """Stamped flights as the scored output shows them: ``ids``, filled features and both flags."""
+def scored_records(
+    flights: DataFrame, model: Model | None, ids: Sequence[str], airborne_only: bool = False
+) -> DataFrame:
+    """Stamped flights as the scored output shows them: ``ids``, filled features and both flags.
+
+    With ``airborne_only``, the model judges only complete airborne records, like those it was
+    trained on. The others stay, without a score, and only the rules can flag them.
+    """
+    flagged = with_flags(flights, model)
+    if airborne_only:
+        score = F.when(is_trainable(), F.col("anomaly_score"))
+        verdict = {"anomaly_score": score, "is_anomaly": (score < 0).eqNullSafe(True)}
+        flagged = flagged.withColumns(verdict)
     return (
-        fill_features(with_flags(flights, model))
+        fill_features(flagged)
         .withColumn("processing_time", utc_text("processing_time"))
         .select(*ids, *column_names(SCORED)[1:])
     )

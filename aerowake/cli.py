@@ -82,7 +82,8 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
     outputs = Outputs(spark, options.output, options.live)
     model = ModelStore(spark, options.models).current()
     also = [EXTRA_OUTPUTS[name] for name in options.also]
-    monitor.run_monitor(_subscribe(outputs, options), model, outputs, also, options.list_flagged)
+    switches = {"list_flagged": options.list_flagged, "airborne_only": options.airborne_only}
+    monitor.run_monitor(_subscribe(outputs, options), model, outputs, also, **switches)
     _show(monitor.read_countries(outputs))
 
 
@@ -98,10 +99,10 @@ def _refresh_model(spark: SparkSession, options: Namespace) -> None:
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Compute the table of every dashboard panel from the monitor's output."""
     panels = Dashboard(spark, options.monitor, options.output)
-    _show(panels.refresh(options.search)["headline"])
+    _show(panels.refresh(options.search, options.recent_flags)["headline"])
     while options.live:
         time.sleep(REFRESH_SECONDS)
-        _show(panels.refresh(options.search)["headline"])
+        _show(panels.refresh(options.search, options.recent_flags)["headline"])
 
 
 def _cold_start(spark: SparkSession, options: Namespace) -> None:
@@ -207,10 +208,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_publish, "responses", "topic", "output", live=live)
     command(_train, "responses", "models", first_calls="stop each run at 800 aircraft or 5 calls")
-    options = subscriber(_monitor, list_flagged="also list each batch's flagged flights")
+    options = subscriber(
+        _monitor,
+        list_flagged="also list each batch's flagged flights",
+        airborne_only="let the model judge only complete airborne records",
+    )
     options.add_argument("--also", nargs="+", default=[], choices=EXTRA_OUTPUTS, help="more jobs")
     subscriber(_refresh_model)
-    options = command(_dashboard, "monitor", "output", live=live)
+    recent_flags = "count flags over the batches shown instead of all time"
+    options = command(_dashboard, "monitor", "output", live=live, recent_flags=recent_flags)
     options.add_argument("--search", default="", help="the explorer's pattern for countries")
     command(_cold_start, "responses", "output")
     command(_ingest, "landing", "output", live=live)

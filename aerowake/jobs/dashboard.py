@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowake import schemas
-from aerowake.functions.periods import utc_clock
+from aerowake.functions.periods import utc_clock, utc_text
 from aerowake.functions.rules import is_flagged
 from aerowake.operators import panels
 from aerowake.operators.alerts import flag_totals
@@ -48,11 +48,12 @@ class Dashboard:
         )
         self._windows = VersionedTable(spark, self._outputs.path(_WINDOWS), schemas.WINDOWS)
 
-    def refresh(self, search: str = "") -> dict[str, DataFrame]:
+    def refresh(self, search: str = "", recent_flags: bool = False) -> dict[str, DataFrame]:
         """Replace every panel's table, and return the tables by name.
 
-        Flights are those of the five newest batches, while flags count from all time. Damaged
-        files are skipped, and a missing folder gives zeros and empty panels.
+        Flights are those of the five newest batches, while flags count from all time, or with
+        ``recent_flags`` from the first of those batches on. Damaged files are skipped, and a
+        missing folder gives zeros and empty panels.
         """
         spark = self._spark
         folders = {
@@ -66,6 +67,9 @@ class Dashboard:
             lambda: _recent_flights(folders[CLEANED_OUTPUT]),
             lambda: folders[SCORED_OUTPUT].newest(_fills_the_feed),
         )
+        if recent_flags:
+            batches = panels.newest_batches(recent, "processing_time")
+            flags = _flags_since(folders[SCORED_OUTPUT], batches[-1]) if batches else flags.limit(0)
         builders = {
             "headline": lambda: _headline(recent, flags, self._tables["headline"]),
             "map": lambda: map_points(recent, flags, "message_id"),
@@ -126,6 +130,12 @@ def _recent_flights(cleaned: JsonFolder) -> DataFrame:
     return flights.filter(F.unix_seconds("processing_time") >= min(batches(flights), default=0))
 
 
+def _flags_since(scored: JsonFolder, second: int) -> DataFrame:
+    is_earlier = F.col("processing_time") < utc_text(F.timestamp_seconds(F.lit(second)))
+    newest = scored.newest(lambda rows: not rows.filter(is_earlier).isEmpty())
+    return flag_totals(newest.filter(~is_earlier))
+
+
 def _fills_the_feed(scored: DataFrame) -> bool:
     return len(scored.take(panels.FEED_LENGTH)) == panels.FEED_LENGTH
 

@@ -33,19 +33,21 @@ def run_monitor(
     also: Sequence[Job] = (),
     list_flagged: bool = False,
     clock: Column | None = None,
+    airborne_only: bool = False,
 ) -> None:
     """Run all four outputs, or without a model the three that need none, and ``also`` other jobs.
 
     ``list_flagged`` adds the list of each batch's flagged flights. Records are stamped with the
     time of their batch; a replay can give a column such as ``appended_at`` as its ``clock``.
+    ``airborne_only`` leaves records on the ground or with missing features to the rules alone.
 
     Returns once the waiting messages are consumed, unless the outputs are live. Raises the error
     of any output that fails.
     """
     jobs, followers = [start_windows, start_countries, partial(start_cleaned, clock=clock)], []
     if model is not None:
-        ids = ["message_id", "appended_at"]
-        jobs.insert(0, partial(start_scored, model=model, ids=ids, clock=clock))
+        score = partial(start_scored, model=model, airborne_only=airborne_only)
+        jobs.insert(0, partial(score, ids=["message_id", "appended_at"], clock=clock))
         if list_flagged:
             followers.append(partial(start_flagged_lists, outputs.path(SCORED_OUTPUT)))
     run_jobs(messages, outputs, [*jobs, *also], followers)
@@ -77,9 +79,10 @@ def start_scored(
     model: Model,
     ids: Sequence[str] = ("message_id",),
     clock: Column | None = None,
+    airborne_only: bool = False,
 ) -> StreamingQuery:
     """Append every record with its score and flags; each batch reports how many it flagged."""
-    scored = scored_records(_stamped(flights, clock), model, [*ids, HOUR_COLUMN])
+    scored = scored_records(_stamped(flights, clock), model, [*ids, HOUR_COLUMN], airborne_only)
     figures = (F.count("*").alias("scored"), F.count_if(is_flagged()).alias("flagged"))
     return outputs.append_json(SCORED_OUTPUT, scored.observe(SCORED_OUTPUT, *figures))
 

@@ -43,10 +43,10 @@ class Monitor:
         path.write_text("".join(json.dumps(row) + "\n" for row in rows) + tail)
         return path
 
-    def refresh(self, search: str = "") -> dict:
+    def refresh(self, search: str = "", recent_flags: bool = False) -> dict:
         """Refresh the panels as a new process would."""
         folders = (str(self.folder / name) for name in ("monitor", "panels"))
-        return Dashboard(self._spark, *folders).refresh(search)
+        return Dashboard(self._spark, *folders).refresh(search, recent_flags)
 
 
 @pytest.fixture
@@ -83,6 +83,20 @@ def test_panels_show_recent_flights_and_the_flags_of_all_time(monitor, is_live):
     assert None not in values(panels["freshness"], "newest_clock")
 
 
+@pytest.mark.parametrize("is_live", [False, True])
+def test_recent_flags_cover_the_same_batches_as_the_flights(monitor, is_live):
+    monitor.is_live = is_live
+    assert values(monitor.refresh(recent_flags=True)["headline"], "anomalies") == [0]
+    monitor.add_batch(-1, flight(callsign="OLD", is_anomaly=True))
+    monitor.add_batch(0, flight(callsign="NEW", is_anomaly=True))
+    for second in (10, 20, 30, 400):
+        monitor.add_batch(second, flight(callsign="OLD"))
+
+    panels = monitor.refresh(recent_flags=True)
+    assert values(panels["headline"], "active_flights", "anomalies") == [(5, 1)]
+    assert values(panels["map"].filter("is_anomaly"), "callsign") == ["NEW"]
+
+
 def test_a_refresh_shows_the_change_since_the_last_and_skips_damaged_files(monitor):
     def headline():
         figures = ("active_flights", "flights_delta", "anomalies", "anomalies_delta")

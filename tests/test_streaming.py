@@ -94,6 +94,16 @@ def test_the_scored_folder_holds_every_clean_message(spark, awkward_dir, model):
     assert np.array_equal(scored["is_anomaly"], expected < 0)
 
 
+def test_airborne_only_leaves_other_records_to_the_rules(stream, model):
+    unfit = flight(on_ground=True), flight(on_ground=None), flight(velocity=500.0, heading=None)
+    stream.send(flight(), *unfit)
+    monitor.run_monitor(stream.messages(), model, stream.outputs, airborne_only=True)
+    cruising, *others = monitor.read_scored(stream.outputs).orderBy("message_id").collect()
+    assert cruising.is_anomaly == (cruising.anomaly_score < 0)
+    assert [(row.anomaly_score, row.is_anomaly) for row in others] == [(None, False)] * 3
+    assert [row.rule_based_anomaly for row in others] == [False, False, True]
+
+
 def test_distinct_reports_are_one_message_of_each_report(spark, awkward_dir):
     reports = streams.stream_distinct_reports(spark, awkward_dir).toArrow()
     identity = reports.column_names[:4]

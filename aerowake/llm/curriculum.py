@@ -4,6 +4,7 @@ A schedule is a row ``source, weights``: the source's weight at evenly spaced mo
 start of training (0) to its end (1), with straight lines between. Its integral decides how many
 words the source gives. Each source is read in a shuffled order, over and over, and a document is
 placed at the moment at which the source's cumulative demand reaches the document's middle word.
+A range sort by that moment interleaves the sources into one training order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,19 +33,47 @@ def plan_mix(
     seed: int = 0,
     carry: bool = False,
 ) -> DataFrame:
-    """One row per document: ``doc_id, source, size, source_size, target, taken, positions``.
+    """Per document: ``doc_id, source, size, source_size, target, taken, positions, places``.
 
     The sources share ``budget`` times the words of the corpus by their mean weights. None is read
     more than ``max_epochs`` times; what it can't give is shared among the others. Documents are
     taken whole, so a source misses its ``target`` by at most half a document. ``positions`` has
-    one moment for each time that the document is taken. With ``carry``, the input row follows as
-    ``document``.
+    one moment for each time that the document is taken, and ``places`` that reading's number in
+    the training order, gapless from 0. With ``carry``, the input row follows as ``document``.
 
     Null is a source like any other. Documents without words, and sources without a schedule or
     without weight, are never taken; null and negative weights count as 0, and of two schedules
     for one source the greater holds. Repeated rows and rows without an id are separate documents.
     The result doesn't depend on row order or partitioning. An empty table gives no rows.
     """
+    plan = _positioned(docs, schedules, budget, max_epochs, seed, carry)
+    plan = materialize(plan.withColumn("row", F.monotonically_increasing_id()))
+    places = F.coalesce("places", F.array().cast("array<long>"))
+    return plan.join(_places(_in_training_order(plan, "row")), "row", "left").select(
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size(places)).alias("taken"),
+        "positions",
+        places.alias("places"),
+        *["document"] * carry,
+    )
+
+
+def mix(
+    docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """The training stream of :func:`plan_mix`: ``position, epoch, document``, range-sorted."""
+    plan = _positioned(docs, schedules, budget, max_epochs, seed, carry=True)
+    return _in_training_order(plan, "document")
+
+
+def _positioned(
+    docs: DataFrame, schedules: DataFrame, budget: float, max_epochs: int, seed: int, carry: bool
+) -> DataFrame:
+    """Each document with its source's figures and the ``positions`` at which it is read."""
     rows = docs.select(
         "doc_id",
         "source",
@@ -74,19 +103,28 @@ def plan_mix(
         "size",
         "source_size",
         "target",
-        (size * F.size("positions")).alias("taken"),
+        "middle",
         "positions",
         *["document"] * carry,
     )
 
 
-def mix(
-    docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
-) -> DataFrame:
-    """The training stream of :func:`plan_mix`: ``position, epoch, document``, range-sorted."""
-    plan = plan_mix(docs, schedules, budget, max_epochs, seed, carry=True)
-    taken = plan.select(F.posexplode("positions").alias("epoch", "position"), "document")
-    return taken.select("position", "epoch", "document").orderBy("position", "document.source")
+def _in_training_order(plan: DataFrame, column: str) -> DataFrame:
+    """One row per reading, range-sorted: ``position``, ``epoch`` and a ``column`` of the plan."""
+    readings = plan.select("*", F.posexplode("positions").alias("epoch", "position"))
+    in_order = readings.orderBy("position", "source", "epoch", "middle")
+    return in_order.select("position", "epoch", column)
+
+
+def _places(stream: DataFrame) -> DataFrame:
+    """Per ``row``, its ``places`` in a sorted stream. Only the ranges' counts meet in one task."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    readings = materialize(stream.select("row", F.spark_partition_id().alias("range"), serial))
+    ranges = readings.groupBy("range").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    shifts = ranges.select("range", (before - F.col("first")).alias("shift"))
+    places = F.sort_array(F.collect_list(F.col("serial") + F.col("shift")))
+    return readings.join(F.broadcast(shifts), "range").groupBy("row").agg(places.alias("places"))
 
 
 def _stretches(rows: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:

@@ -38,10 +38,12 @@ def shard_manifest(docs: DataFrame, keep_order: bool = False) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words training takes from each document, and at which moments."""
+    """How many words training takes from each document, at which moments and in which order."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, diverging_schedules(docs))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return plan.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions", "places"
+    )
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from aerowake.llm.curriculum import diverging_schedules, mix, plan_mix
+from aerowake.session import session_defaults
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_any_order, prose, table, words_of
 
 SCHEDULES = "source string, weights array<double>"
@@ -65,6 +66,23 @@ def test_the_stream_is_sorted_and_follows_each_schedule(spark):
         assert np.abs(words / words[-1] - wanted).max() < 0.005
 
 
+@pytest.mark.parametrize("rows", [sources(a=90, b=30, c=2, d=9) * 2, ODD_DOCUMENTS, []])
+def test_the_plan_gives_every_reading_its_place_in_the_stream(spark, rows):
+    docs = documents(spark, rows)
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, diverging_schedules(docs)).collect()
+    readings = [
+        (place, position, epoch, row.doc_id)
+        for row in plan
+        for epoch, (place, position) in enumerate(zip(row.places, row.positions, strict=True))
+    ]
+    stream = mix(docs, diverging_schedules(docs)).collect()
+    assert len(plan) == len(rows)
+    assert sorted(readings) == [
+        (place, row.position, row.epoch, row.document.doc_id) for place, row in enumerate(stream)
+    ]
+
+
 def test_the_plan_ignores_partitioning_and_sources_without_weight(spark):
     docs = documents(spark, sources(a=50, b=50, unlisted=9, zero=9, blank=9))
     schedules = [("a", [1, 2]), ("b", [3, None]), ("zero", [0, -1]), ("blank", []), ("gone", [9])]

@@ -1,16 +1,20 @@
 """Folders of JSON-lines files, the form in which the monitor hands its outputs on."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from aerowake.functions.periods import utc_hour_label, utc_text
 from aerowake.operators.joins import lookup
+from aerowake.session import session_defaults
 from aerowake.sources.files import list_files
 from aerowake.sources.folders import Folder
 from aerowake.sources.tables import empty_frame
@@ -18,6 +22,16 @@ from aerowake.workspace import materialize
 
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# A gzip file can't be split among tasks, so a new one is begun every so many rows.
+_GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "50000",
+}
+
+# With a file open for each hour, a task needn't sort its rows by hour and spill them on the way.
+_OPEN_HOURS = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
+
 # Folders that grow with the traffic are divided by this column, so readers can skip old hours.
 HOUR_COLUMN = "processing_hour"
 _HOUR_FORMAT = "%Y-%m-%dT%H"
@@ -26,7 +40,7 @@ _HOUR_FORMAT = "%Y-%m-%dT%H"
 _FIRST_LOOK_BACK = timedelta(minutes=2)
 _CLOCK_SKEW = timedelta(minutes=1)
 
-_DAMAGE, _FILE = "_damaged_line", "_file"
+_DAMAGE, _FILE, _GZIP_FILE = "_damaged_line", "_file", "_gzip_file"
 
 # On a mounted disk, Hadoop would fail the whole read on the checksum of one cut-off file.
 _WITHOUT_CHECKSUMS = {
@@ -41,27 +55,47 @@ def with_processing_hour(rows: DataFrame) -> DataFrame:
 
 
 def write_json(rows: DataFrame, path: str) -> None:
-    """Write a new folder, divided by hour if the rows carry one."""
+    """Write a new folder of gzip files, divided by hour if the rows carry one."""
     hour = [HOUR_COLUMN] if HOUR_COLUMN in rows.columns else []
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*hour).json(path)
+    with session_defaults(rows.sparkSession, _OPEN_HOURS if hour else {}):
+        rows.write.options(**WRITE_OPTIONS, **_GZIP_OPTIONS).partitionBy(*hour).json(path)
 
 
 def intact_rows(lines: DataFrame, keep: Column | None = None) -> DataFrame:
     """Those of a folder's ``lines`` that pass ``keep`` and lie in a file without a bad line.
 
     The files are parsed once and the rows materialized, so all later steps see the same state of
-    a growing folder.
+    a growing folder. A gzip file must also be complete and match its checksum.
     """
     damaged = F.col(_DAMAGE).isNotNull()
     if keep is not None:
         lines = lines.filter(keep | damaged)
-    damage = Observation()
-    lines = materialize(lines.drop(HOUR_COLUMN).observe(damage, F.count_if(damaged).alias("lines")))
-    if damage.get["lines"]:
+    seen = Observation()
+    figures = (F.count_if(damaged).alias("bad_lines"), F.collect_set(_GZIP_FILE).alias("gzip"))
+    lines = materialize(lines.observe(seen, *figures).drop(HOUR_COLUMN, _GZIP_FILE))
+    if seen.get["bad_lines"]:
         lines = lookup(lines, lines.filter(damaged).select(_FILE).distinct(), [_FILE], "anti")
+    if uris := seen.get["gzip"]:
+        lines = lookup(lines, _broken_gzip_files(lines.sparkSession, uris), [_FILE], "anti")
     return lines.drop(_FILE, _DAMAGE)
 
 
+def _broken_gzip_files(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Those of the files that don't unpack. A task holds one unpacked file at a time.
+
+    Read by lines, such a file may just stop early, without a bad line. Read whole, it gives no row.
+    """
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    reader = spark.read.options(**_WITHOUT_CHECKSUMS, ignoreCorruptFiles=True)
+    sound = reader.text(paths, wholetext=True).select(_file_id())
+    files = spark.createDataFrame(pa.table({"uri": uris})).select(F.xxhash64("uri").alias(_FILE))
+    return files.exceptAll(sound)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
 @dataclass(frozen=True)
 class JsonFolder:
     """One look at a folder, read with a fixed schema. A missing folder has no rows."""
@@ -119,10 +153,14 @@ class JsonFolder:
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = f"{self.schema}, {_DAMAGE} string, {HOUR_COLUMN} string"
+        if not Folder(self.spark, f"{self.path}/_spark_metadata").exists():
+            # Leave broken gzip files to ``intact_rows``. A stream's folder has none.
+            reader = reader.option("ignoreCorruptFiles", True)
         lines = reader.options(**_WITHOUT_CHECKSUMS).json(
-            self.path, schema, columnNameOfCorruptRecord=_DAMAGE, pathGlobFilter="*.json"
+            self.path, schema, columnNameOfCorruptRecord=_DAMAGE, pathGlobFilter="*.{json,json.gz}"
         )
-        return lines.withColumn(_FILE, F.xxhash64("_metadata.file_path"))
+        uri = F.col("_metadata.file_path")
+        return lines.withColumns({_FILE: _file_id(), _GZIP_FILE: F.when(uri.endswith(".gz"), uri)})
 
     @cached_property
     def _listed_lines(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """The dashboard's data job on hand-written monitor folders."""
 
+import gzip
 import json
 import os
 import uuid
@@ -8,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from aerowake.jobs.dashboard import PANELS, Dashboard, read_trend
+from aerowake.plans.inputs import clean_archive
 from aerowake.schemas import CLEANED, MESSAGES
-from aerowake.sources.json_folders import JsonFolder
+from aerowake.sources.json_folders import JsonFolder, with_processing_hour, write_json
 from aerowake.sources.topics import FolderTopic
 from aerowake.streaming.monitor import CLEANED_OUTPUT, SCORED_OUTPUT, WINDOW_OUTPUT, run_monitor
 from aerowake.streaming.runner import Outputs
@@ -134,6 +136,38 @@ def test_flags_are_counted_from_each_file_only_once(monitor):
     assert values(monitor.refresh()["headline"], "anomalies") == [1]
 
 
+def test_an_archive_is_written_far_smaller_than_its_json_and_read_whole(spark, small_dir, tmp_path):
+    names = {"state_id": "message_id", "received_at": "processing_time"}
+    flights = clean_archive(spark, small_dir).withColumnsRenamed(names)
+    write_json(with_processing_hour(flights), str(tmp_path / "cleaned"))
+
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    assert 3 * stored < sum(map(len, values(flights.selectExpr("to_json(struct(*)) line"), "line")))
+    found = JsonFolder(spark, str(tmp_path / "cleaned"), CLEANED).intact()
+    assert values(found, *names.values()) == values(flights, *names.values())
+
+
+def test_damaged_gzip_files_are_skipped_whole(spark, tmp_path):
+    # The damage is made up for the test.
+    changes = [
+        lambda data: data,
+        lambda data: data[: len(data) // 2],
+        lambda data: data[:-8] + bytes(4) + data[-4:],
+        lambda data: data[20:],
+        lambda data: b"",
+    ]
+    monitor = Monitor(spark, tmp_path / "100% a+b")
+    for second, change in enumerate(changes):
+        monitor.add_batch(second, *[flight(is_anomaly=True)] * 2000)
+        for path in list(monitor.folder.rglob("*.json")):
+            path.with_suffix(".json.gz").write_bytes(change(gzip.compress(path.read_bytes())))
+            path.unlink()
+    monitor.add_batch(-1, flight(is_anomaly=True))
+
+    figures = ("active_flights", "anomalies", "last_received_at")
+    assert values(monitor.refresh()["headline"], *figures) == [(2001, 2001, instant(0))]
+
+
 def test_files_that_the_monitor_wrote_are_skipped_whole_once_cut(spark, monitor, model):
     topic, output = monitor.folder / "topic", monitor.folder / "monitor"
 

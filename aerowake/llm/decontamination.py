@@ -20,8 +20,9 @@ WINDOW_WORDS = 13
 MIN_PERCENT = 5
 HASHES_PER_SCAN = 2_000_000
 
-# All of ASCII but its letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits separates words. The characters are listed singly: Java
+# looks those up in one table, but tries ranges one after another, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = rf"[^{_SEPARATORS}]+"
 _LONGEST_OPENING = 3
 

@@ -1,5 +1,7 @@
 """Benchmark decontamination against a plain search."""
 
+import re
+
 import pytest
 
 from aerowake.llm.decontamination import (
@@ -92,3 +94,20 @@ def test_either_table_may_be_empty(spark, items):
     assert find_contamination(documents(spark), items).collect() == []
     unhit = find_contamination(documents(spark, ROWS[:3]), table(spark, BENCHMARK)).collect()
     assert [(row.n_hit, row.contaminated) for row in unhit] == [(0, False)] * 3
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark, items):
+    # These texts, control characters and all, are made up for the test.
+    codes = [*range(0x180), 0x2028, 0x3000, 0x1F600]
+    rows = [(code, f"stands{chr(code)}twice") for code in codes]
+    found = find_contamination(documents(spark, rows), items).drop("spans", "document")
+    verdicts = [(code, *brute_force(text)) for code, text in rows]
+    assert in_any_order(found.collect()) == in_any_order(verdicts)
+
+
+@pytest.mark.parametrize("operator", [find_contamination, cut_contaminated_spans])
+def test_words_are_matched_without_slow_character_ranges(spark, items, operator):
+    plan = executed_plan(operator(documents(spark, ROWS[:1]), items))
+    classes = re.findall(r"regexp_\w+\([^,]+, \^?\[(.+?)\]", plan)
+    assert classes
+    assert [members for members in classes if "-" in members] == []
